@@ -32,10 +32,12 @@ def in_set(name: str, numbers: Iterable[int]) -> Column:
     return F.expr(f"`{name}` IN ({listed})") if listed else F.lit(False)
 
 
-def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """``withColumn`` for a costly expression that later filters refer to.
+def compute_once(rows: DataFrame, /, **columns: Column) -> DataFrame:
+    """``withColumns`` for costly expressions that later filters refer to.
 
     Spark pushes a filter below a projection by copying the projected expression into it, once for
-    every mention. It cannot push a filter below the generator that yields the value.
+    every mention. It cannot push a filter below the generator that yields the values.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    values = F.struct(*(value.alias(name) for name, value in columns.items()))
+    generated = rows.withColumn("_computed", F.explode(F.array(values)))
+    return generated.drop(*columns).select("*", "_computed.*").drop("_computed")

@@ -35,15 +35,14 @@ def with_document(rows: DataFrame, source: ColumnOrName, name: str = "document")
     """Add the text or bytes in ``source`` as a variant column, null unless they are strict JSON.
 
     Spark stops reading after the first value and overlooks whatever follows it. So the text is
-    parsed as the first element of a list whose second is the text's own hash: if anything follows
-    the value, the list is malformed or has something else in second place.
+    parsed as the first member of an object whose second is named by the text's own hash: if anything
+    follows the value, that object is malformed or does not consist of just those two.
     """
-    text, seal = to_text(source, on_invalid="null"), F.xxhash64(source)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = compute_once(rows, "_sealed", F.try_parse_json(sealed))
-    intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    document = F.when(intact, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return compute_once(parsed, name, document).drop("_sealed")
+    text, seal = to_text(source, on_invalid="null"), F.xxhash64(source).cast("string")
+    sealed = F.concat(F.lit('{"":'), text, F.lit(',"'), seal, F.lit('":0}'))
+    parsed = compute_once(rows, _sealed=members(F.try_parse_json(sealed)))
+    intact = (F.size("_sealed") == 2) & F.map_contains_key("_sealed", seal)
+    return compute_once(parsed, **{name: F.when(intact, F.col("_sealed")[""])}).drop("_sealed")
 
 
 def member(document: ColumnOrName, name: str) -> Column:

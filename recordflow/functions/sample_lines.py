@@ -8,27 +8,39 @@ from pyspark.sql import functions as F
 from recordflow.functions.columns import ColumnOrName, as_column
 
 # Possessive quantifiers keep matching linear, and off the call stack, for lines of any length.
-_LABEL = r"[A-Za-z_][A-Za-z0-9_]*+"
+_LABEL = r"[A-Za-z_]\w*+"
 _TEXT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 _PAIR = rf'{_LABEL}="{_TEXT}"'
 _NAMED_PAIR = rf'(?s)({_LABEL})="({_TEXT})"'
-DECIMAL = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
+_MARGIN = r"[ \t\r]*+"
+DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 _SAMPLE_LINE = (
-    r"(?s)\A([A-Za-z_:][A-Za-z0-9_:]*+)"
+    rf"(?s)\A{_MARGIN}([A-Za-z_:]\w*+(?::\w*+)*+)"
     rf"(?:\{{(?:({_PAIR}(?:,{_PAIR})*+),?+)?\}})?"
     rf" ++({DECIMAL}|NaN|[+-]Inf)"
-    r"(?: ++([0-9]{1,13}+))?\z"
+    rf"(?: ++(\d{{1,13}}+))?{_MARGIN}\z"
 )
 
 
+def is_remark(line: ColumnOrName) -> Column:
+    """Whether a line is blank or a ``#`` comment."""
+    return as_column(line).rlike(rf"\A{_MARGIN}(?:#|\z)")
+
+
 def sample_fields(line: ColumnOrName) -> Column:
-    """A trimmed line's name, label pairs, number and time, as four texts of which two may be empty.
+    """A sample line's name, label pairs, number and time, as four texts of which two may be empty.
 
-    A line of any other form gives an array of one.
+    Spaces, tabs and carriage returns around the line do not count. A line of any other form gives
+    an array of one.
     """
     return F.split(F.regexp_replace(line, _SAMPLE_LINE, "$1\n$2\n$3\n$4"), "\n")
 
 
+def has_distinct_labels(sorted_text: ColumnOrName) -> Column:
+    """Whether no label comes twice in a :func:`label_text`, where equal names are neighbours."""
+    return as_column(sorted_text).rlike(rf'(?s)\A(?:(\w++)="{_TEXT}"(?:,(?!\1=)|\z))*+\z')
+
+
 def label_pairs(joined: ColumnOrName) -> Column:
     """The ``LABEL="text"`` pairs of a comma-joined list, as written."""
     return F.regexp_extract_all(joined, F.lit(_NAMED_PAIR), 0)

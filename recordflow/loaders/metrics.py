@@ -34,7 +34,7 @@ class SampleCollector:
 
     def load(self, scrapes: DataFrame) -> None:
         """Parse and store the scrapes that were not loaded before."""
-        lines = parse_scrapes(self._lines.missing(scrapes, ["scrape_id"]).distinct())
+        lines = parse_scrapes(self._lines.missing(scrapes, ["scrape_id"]))
         well_formed = F.col("well_formed")
         stored = {
             "labels": label_map("label_text"),

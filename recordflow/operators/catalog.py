@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions import documents as doc
-from recordflow.functions.columns import floor_div, is_finite
+from recordflow.functions.columns import compute_once, floor_div, is_finite
 from recordflow.operators.reduce import keep_last
 from recordflow.operators.split_window import SplitWindow, last_before
 
@@ -22,21 +22,24 @@ def read_pages(pages: DataFrame, service: str) -> DataFrame:
 
     An entry is an array element that is an object with a string ``id``. Its ``name`` and
     ``price_cents`` are null unless they have the right type. A page that is no strict JSON array
-    has a null ``id`` and keeps its ``body_text``. Works on batches and streams.
+    has a null ``id`` and keeps its ``body_text``.
     """
-    parsed = doc.with_document(pages.where(F.col("service_name") == service), "body_text")
-    listed = parsed.withColumn("listed", doc.elements("document"))
+    # A page takes far longer to parse than to shuffle, so a few small files are worth spreading.
+    own = pages.where(F.col("service_name") == service).hint("rebalance")
+    listed = doc.with_document(own, "body_text").withColumn("listed", doc.elements("document"))
     unreadable = F.col("listed").isNull()
     elements = listed.withColumns(
         {"unreadable": unreadable, "body_text": F.when(unreadable, F.col("body_text"))}
     ).select("*", F.posexplode_outer("listed").alias("position", "entry"))
-    entry_id, price = doc.as_string(doc.member("entry", "id")), doc.member("entry", "price")
-    return elements.where(F.col("unreadable") | entry_id.isNotNull()).select(
+    entries = compute_once(
+        elements, id=doc.as_string(doc.member("entry", "id")), price=doc.member("entry", "price")
+    )
+    return entries.where(F.col("unreadable") | F.col("id").isNotNull()).select(
         *ENTRY_ORDER,
-        entry_id.alias("id"),
+        "id",
         doc.as_string(doc.member("entry", "name")).alias("name"),
-        (doc.kind_of(price) == "number").alias("has_price"),
-        doc.as_cents(price).alias("price_cents"),
+        (doc.kind_of("price") == "number").alias("has_price"),
+        doc.as_cents("price").alias("price_cents"),
         "body_text",
     )
 

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import recordflow
+from recordflow.functions.columns import ColumnOrName
 from recordflow.operators.split_window import SPAN, SplitWindow
 from recordflow.schemas import COORDINATES, PARTITION
 
@@ -72,18 +73,22 @@ def handle_in_order(
     """Give ``handler`` every row once, each group of ``by`` in the given order."""
 
     def handle(chunks: Chunks) -> Chunks:
-        first = next(chunks)
-        state = first["_state"][0].as_py() or cloudpickle.dumps(handler.initial)
+        first, state = next(chunks), handler.initial
+        if pickled := first["_state"][0].as_py():
+            first, state = first.slice(1), cloudpickle.loads(pickled)
         plain = (chunk.drop_columns([SPAN, "_state"]) for chunk in chain([first], chunks))
-        return handler.handle(cloudpickle.loads(state), plain)
+        return handler.handle(state, filter(len, plain))
 
     rows = rows.select(*handler.columns)
     window = SplitWindow(rows, by, order) if isinstance(handler, SplittableHandler) else None
     if window and window.is_split:
-        started = window.attach(window.with_spans(rows), _start_states(rows, window, handler))
+        # The state in which a span begins travels as one extra row, sorted ahead of its records.
+        starts = _start_states(rows, window, handler)
+        spanned = window.with_spans(rows).unionByName(starts, allowMissingColumns=True)
     else:
-        started = rows.withColumns({SPAN: F.lit(0), "_state": F.lit(None).cast("binary")})
-    return _map_groups(started, [SPAN, *by], order, handle, handler.schema)
+        spanned = rows.withColumns({SPAN: F.lit(0), "_state": F.lit(None).cast("binary")})
+    state_first = [F.col("_state").isNull(), *order]
+    return _map_groups(spanned, [SPAN, *by], state_first, handle, handler.schema)
 
 
 def _start_states(rows: DataFrame, window: SplitWindow, handler: SplittableHandler) -> DataFrame:
@@ -115,7 +120,7 @@ def _start_states(rows: DataFrame, window: SplitWindow, handler: SplittableHandl
 def _map_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[ColumnOrName],
     work: Callable[[Chunks], Chunks],
     schema: str,
 ) -> DataFrame:

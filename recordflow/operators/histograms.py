@@ -31,7 +31,7 @@ def _bucket_samples(stored: DataFrame, metric: str) -> DataFrame:
 
 def _with_bound(buckets: DataFrame) -> DataFrame:
     """Split ``label_pairs`` into ``bound`` and the other labels; drop rows without just one bound."""
-    found = compute_once(buckets, "le", F.filter("label_pairs", lambda p: p.rlike(_BOUND_PAIR)))
+    found = compute_once(buckets, le=F.filter("label_pairs", lambda p: p.rlike(_BOUND_PAIR)))
     pair = F.get("le", 0)
     return found.where(F.size("le") == 1).select(
         *(name for name in buckets.columns if name != "label_pairs"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,14 +26,21 @@ def lookup_join(
     The lookup is measured first, so stage it if it is costly. If it is small it is broadcast and
     the rows are not shuffled. Otherwise both sides are shuffled, with the hot keys salted.
     """
+    return prepare_lookup(rows, lookup, on, how)(lookup)
+
+
+def prepare_lookup(
+    rows: DataFrame, example: DataFrame, on: Sequence[str], how: str = "inner"
+) -> Callable[[DataFrame], DataFrame]:
+    """:func:`lookup_join` for many lookups of the size of ``example``, measuring only once."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep its own unmatched rows, as {how!r} asks")
-    if measure_bytes(lookup) <= settings.BROADCAST_BYTES.get(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), list(on), how)
+    if measure_bytes(example) <= settings.BROADCAST_BYTES.get(rows.sparkSession):
+        return lambda lookup: rows.join(F.broadcast(lookup), list(on), how)
     if rows.isStreaming:
         # A stream cannot be searched for hot keys ahead of time; adaptive execution splits them.
-        return rows.join(lookup, list(on), how)
-    return _salted_join(rows, lookup, on, how)
+        return lambda lookup: rows.join(lookup, list(on), how)
+    return _prepare_salted(rows, on, how)
 
 
 def measure_bytes(table: DataFrame) -> int:
@@ -56,7 +63,9 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return fixed
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def _prepare_salted(
+    rows: DataFrame, on: Sequence[str], how: str
+) -> Callable[[DataFrame], DataFrame]:
     salts = settings.HOT_KEY_SALTS.get(rows.sparkSession)
     # The salt comes from the row's content, so a retried task sends it to the same place again.
     plain = [
@@ -66,13 +75,14 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     ]
     # Keys are hashed as text because the sides may hold them in integers of different widths.
     key_hash = F.xxhash64(*(F.col(name).cast("string") for name in on))
-    rows, lookup = rows.withColumn("_key", key_hash), lookup.withColumn("_key", key_hash)
-    is_hot = in_set("_key", rows.stat.freqItems(["_key"], HOT_SHARE).first()[0])
-    one_salt = F.when(is_hot, F.pmod(F.hash(*plain), F.lit(salts))).otherwise(0)
+    hashed = rows.withColumn("_key", key_hash)
+    is_hot = in_set("_key", hashed.stat.freqItems(["_key"], HOT_SHARE).first()[0])
+    one_salt = F.when(is_hot, F.pmod(F.xxhash64(*plain), F.lit(salts))).otherwise(0).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    return (
-        rows.withColumn("_salt", one_salt)
-        .drop("_key")
-        .join(lookup.withColumn("_salt", every_salt).drop("_key"), [*on, "_salt"], how)
-        .drop("_salt")
-    )
+    salted = hashed.withColumn("_salt", one_salt).drop("_key")
+
+    def join(lookup: DataFrame) -> DataFrame:
+        copies = lookup.withColumn("_key", key_hash).withColumn("_salt", every_salt).drop("_key")
+        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+
+    return join

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.clock import local_stamp
@@ -103,12 +103,10 @@ def route_to_existing(
     ``partitions`` has one row per ``topic`` and ``partition_id``. A key's hash picks among them in
     rising order. A topic that has none gets partition 0.
     """
-    topic = Window.partitionBy("topic")
-    slot = F.row_number().over(topic.orderBy("partition_id")) - 1
-    slots = partitions.select("topic", "partition_id", slot.alias("_slot"))
-    counts = partitions.groupBy("topic").agg(F.count("*").alias("_slots"))
-    routed = lookup_join(messages, counts, ["topic"], "left").withColumn(
-        "_slot", partition_for("record_key", F.col("_slots"), spread, key_hash)
+    choices = partitions.groupBy("topic").agg(
+        F.sort_array(F.collect_list("partition_id")).alias("_choices")
     )
-    placed = lookup_join(routed, slots, ["topic", "_slot"], "left")
-    return placed.fillna({"partition_id": 0}).drop("_slot", "_slots")
+    index = partition_for("record_key", F.array_size("_choices"), spread, key_hash).cast("int")
+    chosen = F.coalesce(F.get("_choices", index), F.lit(0))
+    offered = lookup_join(messages, choices, ["topic"], "left")
+    return offered.withColumn("partition_id", chosen).drop("_choices")

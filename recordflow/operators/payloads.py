@@ -75,12 +75,12 @@ def decode_json(records: DataFrame, fields: Sequence[Field], check_types: bool =
         .otherwise("ok")
     )
     if_ok = {field.column: F.when(F.col("status") == "ok", F.col(field.column)) for field in fields}
-    return compute_once(decoded, "status", status).withColumns(if_ok).drop("document")
+    return compute_once(decoded, status=status).withColumns(if_ok).drop("document")
 
 
 def _with_fields(parsed: DataFrame, fields: Sequence[Field]) -> DataFrame:
     found = parsed.withColumns({f.column: doc.member("document", f.member) for f in fields})
-    return found.withColumns({f.column: _READERS[f.sql_type](f.column) for f in fields})
+    return compute_once(found, **{f.column: _READERS[f.sql_type](f.column) for f in fields})
 
 
 def decode_posts(records: DataFrame) -> DataFrame:
@@ -96,7 +96,14 @@ def payload_leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     ``text_value`` or ``number_value``.
     """
     parsed = doc.with_document(records, "record_value").where(F.col("document").isNotNull())
-    leaves = parsed.select(*keep, F.inline(_leaves("document", "record_value")))
+    # Most values are flat objects, whose members Spark's generated code can take apart by itself.
+    top = parsed.select(*keep, "document", F.explode_outer(doc.members("document"))).select(
+        *keep,
+        F.coalesce(_pointer_step(F.col("key")), F.lit("")).alias("pointer"),
+        F.coalesce("value", "document").alias("node"),
+    )
+    here, nested = F.struct("pointer", "node"), doc.type_of("node").isin("object", "array")
+    leaves = top.select(*keep, F.inline(F.when(nested, _leaves_under(here)).otherwise(F.array(here))))
     kind = F.col("kind")
     text, number = (F.try_variant_get("node", "$", sql_type) for sql_type in ("string", "double"))
     return leaves.withColumn("kind", doc.kind_of("node")).select(
@@ -108,16 +115,18 @@ def payload_leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     )
 
 
-def _leaves(document: str, source: str) -> Column:
-    """Walk a document level by level inside its row, giving an array of ``(pointer, node)``."""
+def _pointer_step(name: Column) -> Column:
+    escaped = F.replace(F.replace(name, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
+    return F.concat(F.lit("/"), escaped)
+
 
-    def at(pointer: Column, node: Column) -> Column:
-        return F.struct(pointer.alias("pointer"), node.alias("node"))
+def _leaves_under(root: Column) -> Column:
+    """Walk a ``(pointer, node)`` level by level inside its row, giving an array of its leaves."""
 
     def opened(parent: Column) -> Column:
-        def child(step: Column, node: Column) -> Column:
-            escaped = F.replace(F.replace(step, F.lit("~"), F.lit("~0")), F.lit("/"), F.lit("~1"))
-            return at(F.concat(parent["pointer"], F.lit("/"), escaped), node)
+        def child(name: Column, node: Column) -> Column:
+            pointer = F.concat(parent["pointer"], _pointer_step(name))
+            return F.struct(pointer.alias("pointer"), node.alias("node"))
 
         members, elements = doc.members(parent["node"]), doc.elements(parent["node"])
         children = F.coalesce(
@@ -136,16 +145,16 @@ def _leaves(document: str, source: str) -> Column:
         deeper = walk(F.concat(state["leaves"], childless), F.flatten(level["children"]))
         return F.when(F.size(level) > 0, deeper).otherwise(state)
 
-    # Every level below the top needs an opening bracket, so their number bounds the depth.
-    brackets = F.regexp_count(F.col(source).cast("string"), F.lit(r"[\[{]"))
-    none_yet = F.array().cast("array<struct<pointer: string, node: variant>>")
-    start = walk(none_yet, F.array(at(F.lit(""), F.col(document))))
+    # Every level below the root needs an opening bracket, so their number bounds the depth.
+    brackets = F.regexp_count(F.to_json(root["node"]), F.lit(r"[\[{]"))
+    start = walk(F.slice(F.array(root), 1, 0), F.array(root))
     return F.aggregate(F.sequence(F.lit(0), brackets), start, descend)["leaves"]
 
 
 def member_drift(records: DataFrame) -> DataFrame:
     """Per topic, top-level member and kind: how many objects have it, and since and until when."""
-    objects = doc.with_document(records, "record_value").where(doc.is_object("document"))
+    braced = records.where(F.col("record_value").cast("string").contains("{"))
+    objects = doc.with_document(braced, "record_value").where(doc.is_object("document"))
     # An object is counted at its first member, and an empty one in a row without a member.
     members = objects.select(
         "topic",

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.clock import utc_day
 from recordflow.operators.joins import lookup_join
-from recordflow.operators.offset_index import with_records_between
+from recordflow.operators.offset_index import BLOCK, with_records_between
 from recordflow.operators.reduce import top_rows
 from recordflow.operators.topic_stats import partition_ranges
 from recordflow.schemas import GROUP_PARTITION, PARTITION
+from recordflow.sources.workspace import stage
 
 
 def saved_positions(commits: DataFrame) -> DataFrame:
@@ -80,9 +81,21 @@ def read_subscribed(records: DataFrame, subscriptions: DataFrame, saved: DataFra
 
 
 def next_records(pending: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` pending records of each group and partition, numbered ``batch_index``."""
-    taken = top_rows(pending, GROUP_PARTITION, ["record_offset"], limit)
-    return taken.withColumn("batch_index", F.col("place").cast("bigint") - 1).drop("place")
+    """The first ``limit`` pending records of each group and partition, numbered ``batch_index``.
+
+    Counting the records in each block of offsets first shows where to stop, so that the rest of a
+    long backlog is neither sorted nor shuffled.
+    """
+    block_end = F.col("record_offset").bitwiseOR(BLOCK - 1).alias("block_end")
+    blocks = top_rows(
+        pending.groupBy(*GROUP_PARTITION, block_end).count(), GROUP_PARTITION, ["block_end"], limit
+    )
+    so_far = F.sum("count").over(Window.partitionBy(*GROUP_PARTITION).orderBy("block_end"))
+    needed = blocks.withColumn("before", so_far - F.col("count")).where(F.col("before") < limit)
+    stops = stage(needed.groupBy(*GROUP_PARTITION).agg(F.max("block_end").alias("_stop")))
+    near = lookup_join(pending, stops, GROUP_PARTITION).where("record_offset <= _stop")
+    taken = top_rows(near, GROUP_PARTITION, ["record_offset"], limit)
+    return taken.select(*pending.columns, (F.col("place").cast("bigint") - 1).alias("batch_index"))
 
 
 def positions_after(processed: DataFrame) -> DataFrame:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.operators.joins import lookup_join
+from recordflow.operators.joins import prepare_lookup
 from recordflow.operators.shop_orders import REQUEST_ORDER
 from recordflow.operators.split_window import group_sum, last_before, with_running
 from recordflow.sources.workspace import stage
 
+# The scores are written out, which cuts their lineage, and checked after this many steps.
+STEPS_PER_STAGE = 4
+
 
 def product_links(orders: DataFrame) -> DataFrame:
     """Links from a ``source`` product to the one ordered next, with their ``share`` of the source."""
@@ -32,37 +37,35 @@ def rank_by_flow(orders: DataFrame, damping: float = 0.85, tolerance: float = 0.
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must be in [0, 1) and tolerance must be positive")
     orders = stage(orders.select("user_id", "product_id", *REQUEST_ORDER))
-    links = stage(product_links(orders))
-    sources = links.select(F.col("source").alias("product_id"), F.lit(True).alias("leads_on"))
-    products = orders.select("product_id", F.lit(False).alias("leads_on")).unionByName(sources)
+    # A link without weight from each product to itself keeps all products in every step's result.
+    stays = orders.select("product_id").distinct().withColumn("source", F.col("product_id"))
+    links = stage(product_links(orders).unionByName(stays.withColumn("share", F.lit(0.0))))
     scores = stage(
-        products.groupBy("product_id").agg(
-            F.max("leads_on").alias("leads_on"),
-            F.lit(1.0).alias("score"),
-            F.lit(float("inf")).alias("moved"),
+        links.groupBy("source").agg(
+            F.lit(1.0).alias("score"), (F.max("share") > 0).alias("leads_on")
         )
     )
-    followed_mass = F.avg(F.when(F.col("leads_on"), F.col("score")).otherwise(0.0))
-    # Scores are kept at a mean of 1, and ``moved`` is in units of the jump mass.
-    while True:
-        count, followed, moved = scores.agg(F.count("*"), followed_mass, F.max("moved")).first()
-        if not count or moved <= tolerance / (2 + tolerance):
-            return scores.select("product_id", (F.col("score") / max(count, 1)).alias("score"))
-        scores = stage(_walk_one_step(scores, links, damping, jump=1 - damping * followed))
+    along_links = prepare_lookup(links, scores, ["source"])
+    jumping = F.col("score") * F.when(F.col("leads_on"), 1 - damping).otherwise(1.0)
+    (total, jump), moved = scores.agg(F.sum("score"), F.avg(jumping)).first(), math.inf
+    while total and moved > tolerance / (2 + tolerance):
+        for _ in range(STEPS_PER_STAGE):
+            scores = _arrive(along_links(scores), damping, jump)
+        scores = stage(scores)
+        total, jump, moved = scores.agg(F.sum("score"), F.avg(jumping), F.max("moved")).first()
+    return scores.select("source", F.col("score") / F.lit(total)).toDF("product_id", "score")
 
 
-def _walk_one_step(scores: DataFrame, links: DataFrame, damping: float, jump: float) -> DataFrame:
-    at_source = scores.select(F.col("product_id").alias("source"), "score")
-    inflow = lookup_join(links, at_source, ["source"]).select(
-        "product_id", (F.col("score") * F.col("share")).alias("inflow")
-    )
-    score = jump + damping * F.coalesce(F.sum("inflow"), F.lit(0.0))
-    return (
-        scores.unionByName(inflow, allowMissingColumns=True)
-        .groupBy("product_id")
-        .agg(
-            F.max("leads_on").alias("leads_on"),
-            score.alias("score"),
-            (F.abs(score - F.max("score")) / jump).alias("moved"),
-        )
+def _arrive(walks: DataFrame, damping: float, jump: float) -> DataFrame:
+    """The scores after one step, and how far each has ``moved`` in units of the jump mass."""
+
+    def own(name: str) -> Column:
+        return F.max(F.when(F.col("source") == F.col("product_id"), F.col(name)))
+
+    score = jump + damping * F.sum(F.col("score") * F.col("share"))
+    arrived = walks.groupBy("product_id").agg(
+        score.alias("score"),
+        own("leads_on").alias("leads_on"),
+        (F.abs(score - own("score")) / jump).alias("moved"),
     )
+    return arrived.withColumnRenamed("product_id", "source")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,38 +24,40 @@ def succeeded() -> Column:
 
 
 def parse_scrapes(scrapes: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
-    """One row for each line of a successful scrape that is neither blank nor a comment.
+    """One row for each line of a distinct successful scrape that is neither blank nor a comment.
 
     ``well_formed`` lines give a sample, timed by the line itself or else by the scrape. The sample
     columns of other lines are null. With ``metrics``, only lines that start with one of those names
-    are parsed at all. Works on batches and streams.
+    are parsed at all.
     """
-    pieces = F.posexplode(F.split("body_text", "\n")).alias("line_no", "line")
+    # Dropping repeats first also spreads the work: scrapes compress so well that one small file can
+    # hold minutes of parsing, and shuffling a body costs far less than parsing it.
+    bodies = scrapes.where(succeeded()).dropDuplicates(["scrape_id"])
     line = F.col("line")
-    lines = (
-        scrapes.where(succeeded())
-        .select("scrape_id", *TARGET, "scraped_at", pieces)
-        .withColumn("line", F.btrim(line, F.lit(" \t\r")))
-        .where((line != "") & ~line.startswith("#"))
+    lines = bodies.select(
+        "scrape_id",
+        *TARGET,
+        "scraped_at",
+        F.posexplode(F.split("body_text", "\n")).alias("line_no", "line"),
     )
-    if metrics is not None:
-        name = F.substring_index(F.substring_index(line, " ", 1), "{", 1)
-        lines = lines.where(name.isin(list(metrics)))
+    if metrics is None:
+        lines = lines.where(~sample_lines.is_remark(line))
+    else:
+        lines = lines.where(line.rlike(rf"\A\s*+(?:{'|'.join(map(re.escape, metrics))})[ {{]"))
     name, labels, number, millis = (F.get("fields", index) for index in range(4))
-    names = F.col("label_names")
-    well_formed = number.isNotNull() & (F.size(names) == F.size(F.array_distinct(names)))
-    sample = {
-        "metric_name": name,
-        "label_text": sample_lines.label_text(sample_lines.label_pairs(labels)),
-        "sample_ts": F.coalesce(
-            F.when(millis != "", F.timestamp_millis(millis.cast("bigint"))), "scraped_at"
-        ),
-        "sample_value": number.cast("double"),
-    }
-    parsed = compute_once(lines, "fields", sample_lines.sample_fields(line))
-    parsed = parsed.withColumn("label_names", sample_lines.label_names(labels))
-    as_struct = F.struct(*(value.alias(column) for column, value in sample.items()))
-    return compute_once(parsed, "sample", F.when(well_formed, as_struct)).select(
+    sorted_labels = sample_lines.label_text(sample_lines.label_pairs(labels))
+    labelled = lines.withColumn("fields", sample_lines.sample_fields(line)).withColumn(
+        "label_text", F.when(labels.contains(","), sorted_labels).otherwise(labels)
+    )
+    own_time = F.when(millis != "", F.timestamp_millis(millis.cast("bigint")))
+    sample = F.struct(
+        name.alias("metric_name"),
+        "label_text",
+        F.coalesce(own_time, "scraped_at").alias("sample_ts"),
+        number.cast("double").alias("sample_value"),
+    )
+    well_formed = sample_lines.has_distinct_labels("label_text")
+    return compute_once(labelled, sample=F.when(well_formed, sample)).select(
         "scrape_id",
         F.col("line_no").cast("bigint"),
         *TARGET,

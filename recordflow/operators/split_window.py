@@ -22,6 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from recordflow import settings
 from recordflow.functions.columns import ColumnOrName, as_column, in_set
@@ -96,9 +97,8 @@ class SplitWindow:
     def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
         self.by, self.order = list(by), list(order)
         self.row_count = rows.count()
-        self._key = F.struct("_group", *self.order)
-        self._cuts: list[str] = []
-        self._cut_groups: list[int] = []
+        self._is_divided = F.lit(False)
+        self._search_steps: list[Column] = []
         spark = rows.sparkSession
         spans = math.ceil(self.row_count / settings.ROWS_PER_SPAN.get(spark))
         if spans > 1:
@@ -108,7 +108,7 @@ class SplitWindow:
     @property
     def is_split(self) -> bool:
         """False if all the rows together are few enough for one task."""
-        return bool(self._cuts)
+        return bool(self._search_steps)
 
     def with_columns(
         self, rows: DataFrame, columns: Mapping[str, Running], descending: bool = False
@@ -136,7 +136,7 @@ class SplitWindow:
                 .agg(*(of_span(running).alias(name) for name, running in inherited.items()))
                 .withColumns({n: over(r, F.col(n), self.by, [SPAN]) for n, r in inherited.items()})
             )
-            rows = self.attach(self.with_spans(rows), inheritance)
+            rows = self._attach(self.with_spans(rows), inheritance)
         else:
             keys = self.by
             rows = rows.withColumns({name: F.lit(None) for name in inherited})
@@ -152,10 +152,9 @@ class SplitWindow:
 
     def divided_rows(self, rows: DataFrame) -> DataFrame:
         """Like :meth:`with_spans`, but only the rows of groups that contain a cut point."""
-        return self._search(self._with_group(rows).where(in_set("_group", self._cut_groups)))
+        return self._search(self._with_group(rows).where(self._is_divided))
 
-    def attach(self, spanned: DataFrame, per_span: DataFrame) -> DataFrame:
-        """Add the columns of a table with one row for each span of :meth:`divided_rows`."""
+    def _attach(self, spanned: DataFrame, per_span: DataFrame) -> DataFrame:
         twins = {name: f"_twin_{name}" for name in (SPAN, *self.by)}
         same_span = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
         bounded = F.broadcast(per_span.withColumnsRenamed(twins))
@@ -169,34 +168,34 @@ class SplitWindow:
     def _choose_cuts(self, rows: DataFrame, spans: int) -> None:
         fraction = min(1.0, spans * SAMPLES_PER_SPAN / self.row_count)
         sample = self._with_group(rows.select(*self.by, *self.order).sample(fraction, seed=0))
-        keys = F.col("keys")
+        key, keys = F.struct("_group", *self.order), F.col("keys")
         picks = F.transform(
             F.sequence(F.lit(1), F.lit(spans - 1)),
             lambda cut: F.get(keys, (cut / spans * F.size(keys)).cast("int")),
         )
         cuts = (
-            sample.agg(F.sort_array(F.collect_list(self._key)).alias("keys"))
+            sample.agg(F.sort_array(F.collect_list(key)).alias("keys"))
             .where(F.size(keys) > 0)
             .select(F.explode(picks).alias("cut"))
             .select("cut._group", F.to_json("cut", EXACT_TIMES))
             .collect()
         )
-        self._cut_groups = [group for group, _ in cuts]
-        self._cuts = [cut for _, cut in cuts]
+        self._is_divided = in_set("_group", (group for group, _ in cuts))
+        # A binary search, with one expression for each level of the search tree.
+        level_type = ArrayType(sample.select("_group", *self.order).schema)
+        stride = len(cuts) + 1
+        while stride > 1:
+            listed = ",".join(cut for _, cut in cuts[stride // 2 - 1 :: stride])
+            level = F.from_json(F.lit(f"[{listed}]"), level_type, EXACT_TIMES)
+            turn = F.when(F.get(level, SPAN) <= key, 1).otherwise(0)
+            self._search_steps.append(F.col(SPAN) * 2 + turn)
+            stride //= 2
 
     def _search(self, grouped: DataFrame) -> DataFrame:
-        """A binary search of the cut points, one projection for each level of the search tree."""
-        key_type = grouped.select("_group", *self.order).schema.toNullable().toDDL()
-        span = F.col(SPAN)
         # Undivided groups start below zero, where they meet no cut point on any level.
-        rows = grouped.withColumn(SPAN, F.when(in_set("_group", self._cut_groups), 0).otherwise(-1))
-        stride = len(self._cuts) + 1
-        while stride > 1:
-            listed = ",".join(self._cuts[stride // 2 - 1 :: stride])
-            level = F.from_json(F.lit(f"[{listed}]"), f"array<struct<{key_type}>>", EXACT_TIMES)
-            turn = F.when(F.get(level, span) <= self._key, 1).otherwise(0)
-            rows = rows.withColumn(SPAN, span * 2 + turn)
-            stride //= 2
+        rows = grouped.withColumn(SPAN, F.when(self._is_divided, 0).otherwise(-1))
+        for step in self._search_steps:
+            rows = rows.withColumn(SPAN, step)
         return rows.drop("_group")
 
 

@@ -19,7 +19,7 @@ from recordflow.sources.batches import write_report
 from recordflow.sources.tables import follow_table, read_table
 from recordflow.sources.workspace import new_folder
 from recordflow.streaming.counters import PollCounter
-from recordflow.streaming.readers import TopicCopier
+from recordflow.streaming.readers import LogCopier
 
 # Explicit resets as group, topic, partition and next offset.
 RESETS = (("line-printer", "test-topic", 0, 100),)
@@ -63,7 +63,7 @@ def drain_and_resume(
     spark: SparkSession, data_dir: str, *, deliveries: int = 3, time_limit: timedelta = 10 * MINUTE
 ) -> DataFrame:
     """Copy the log in scheduled runs that each stop by themselves, and describe the copy."""
-    copier = TopicCopier(spark, new_folder(spark, "drained-log"))
+    copier = LogCopier(spark, new_folder(spark, "drained-log"))
     records = read_table(spark, data_dir, "topic_records")
     copied = copier.backfill(records, "appended_at", deliveries, time_limit)
     value_bytes = total_bytes("record_value").alias("value_bytes")

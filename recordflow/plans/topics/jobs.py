@@ -25,7 +25,7 @@ from recordflow.sources.tables import follow_table, read_table, read_topic
 from recordflow.sources.topics import TopicStore
 from recordflow.sources.workspace import new_folder
 from recordflow.streaming.counters import ThroughputCounter
-from recordflow.streaming.readers import LatestByKey, TopicCopier
+from recordflow.streaming.readers import LatestByKey, TopicSubscriber
 
 logger = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ def topics_subscribe(
     spark: SparkSession, data_dir: str, *, topics: Sequence[str] = SUBSCRIBED_TOPICS
 ) -> DataFrame:
     """Follow several topics at once and land each in a folder of its own."""
-    job = TopicCopier(spark, new_folder(spark, "subscribed-topics"), topics)
+    job = TopicSubscriber(spark, new_folder(spark, "subscribed-topics"), topics)
     job.drain(follow_table(spark, data_dir, "topic_records"))
     return job.result().select(*COORDINATES, "record_ts", *hex_fields())
 
@@ -163,7 +163,9 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
 def throughput_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each topic's records and bytes per sliding hour, by the time the records were sent."""
     job = ThroughputCounter(spark, new_folder(spark, "throughput"))
-    return job.backfill(read_table(spark, data_dir, "topic_records"), "appended_at")
+    records = read_table(spark, data_dir, "topic_records")
+    needed = records.select("topic", "record_value", "record_ts", "appended_at")
+    return job.backfill(needed, "appended_at")
 
 
 def throughput_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 PARTITION = ("topic", "partition_id")
 COORDINATES = (*PARTITION, "record_offset")
 GROUP_PARTITION = ("group_id", *PARTITION)
-SEND = ("topic", "producer_id", "producer_seq")
+SEND = ("producer_id", "producer_seq", "topic")
 TARGET = ("job_name", "instance_name")
 SERIES = (*TARGET, "metric_name", "label_text")
 

@@ -5,45 +5,41 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from recordflow.functions.clock import shift
 from recordflow.operators.bursts import first_of_bursts
 from recordflow.sources.batches import BatchTable
 
 
-def debounced_writer(
-    stream: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    pause: timedelta,
-    memory_path: str,
-    sink: Callable[[DataFrame, int], object],
-) -> DataStreamWriter:
-    """Hand ``sink`` the rows that do not follow another of their key by at most ``pause``.
+class Debouncer:
+    """Lets a row pass unless it follows another of its key by at most ``pause``.
 
-    ``order`` is the time column followed by tie breakers, and batches must arrive in that order.
-    Rows with a null in their key always pass. Between batches only the keys of the last ``pause``
-    are remembered, in a table at ``memory_path``.
+    ``key`` declares the key columns as DDL; rows with a null among them always pass. ``order`` is
+    the time column followed by tie breakers, and batches must arrive in that order. Between batches
+    only the keys of the last ``pause`` are remembered, in a table at ``path``.
 
     Spark's ``dropDuplicatesWithinWatermark`` would not do: it keeps an arbitrary copy rather than
     the first, and a dropped copy does not renew its memory.
     """
-    time = order[0]
-    schema = stream.select(*key, time).schema.toNullable()
-    memory = BatchTable(stream.sparkSession, memory_path, schema)
-    unkeyed = F.greatest(F.lit(False), *(F.col(name).isNull() for name in key))
-
-    def write_batch(rows: DataFrame, batch_id: int) -> None:
-        keyed, seen = rows.where(~unkeyed), memory.read()
-        passing = first_of_bursts(keyed, seen, key, order, pause)
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: str, order: Sequence[str], pause: timedelta
+    ) -> None:
+        self.memory = BatchTable(spark, path, f"{key}, {order[0]} timestamp")
+        *self._key, self._time = self.memory.schema.names
+        self._order, self._pause = order, pause
+
+    def feed(self, rows: DataFrame, batch_id: int, sink: Callable[[DataFrame, int], object]) -> None:
+        """Hand the passing rows of a batch to ``sink``, which must ignore a replayed batch."""
+        key, time = self._key, self._time
+        unkeyed = F.greatest(F.lit(False), *(F.col(name).isNull() for name in key))
+        keyed, seen = rows.where(~unkeyed), self.memory.read()
+        passing = first_of_bursts(keyed, seen, key, self._order, self._pause)
         # The output goes first: if it has to be replayed, the memory is still as it was.
         sink(passing.unionByName(rows.where(unkeyed)), batch_id)
         times = keyed.select(*key, time).unionByName(seen)
-        recent = times.where(F.col(time) >= times.agg(shift(F.max(time), -pause)).scalar())
-        memory.replace(recent.groupBy(*key).agg(F.max(time).alias(time)), batch_id)
-        memory.vacuum()
-
-    return stream.writeStream.foreachBatch(write_batch)
+        recent = times.where(F.col(time) >= times.agg(shift(F.max(time), -self._pause)).scalar())
+        self.memory.replace(recent.groupBy(*key).agg(F.max(time).alias(time)), batch_id)
+        self.memory.vacuum()

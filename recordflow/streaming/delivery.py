@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,9 +17,11 @@ from recordflow.operators.time_range import TimeRange
 from recordflow.schemas import APPEND_ORDER, SEND, TABLES
 from recordflow.sources.batches import BatchTable, MergeTable
 from recordflow.sources.topics import TopicStore
-from recordflow.streaming.debounce import debounced_writer
+from recordflow.streaming.debounce import Debouncer
 from recordflow.streaming.job import StreamJob
 
+_SEND_SCHEMA = "producer_id bigint, producer_seq bigint, topic string"
+
 
 class StreamPublisher(StreamJob):
     """Publishes a stream of messages so that a batch replayed after a crash lands only once.
@@ -59,13 +62,11 @@ class RetryFilter(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, memory: timedelta = 10 * MINUTE) -> None:
         super().__init__(spark, folder)
-        self.memory = memory
+        self.debouncer = Debouncer(spark, f"{folder}/recent", _SEND_SCHEMA, APPEND_ORDER, memory)
         self._clean = BatchTable(spark, f"{folder}/clean", TABLES["topic_records"])
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return debounced_writer(
-            records, SEND, APPEND_ORDER, self.memory, f"{self.folder}/recent", self._clean.append
-        )
+        return records.writeStream.foreachBatch(partial(self.debouncer.feed, sink=self._clean.append))
 
     def result(self) -> DataFrame:
         return self._clean.read()
@@ -81,7 +82,6 @@ class DeliveryWatch(StreamJob):
     """
 
     _ATTEMPT = ("producer_id", "producer_seq", "topic", "sent_at", "send_error")
-    _SEND_SCHEMA = "producer_id bigint, producer_seq bigint, topic string"
 
     def __init__(
         self,
@@ -93,12 +93,12 @@ class DeliveryWatch(StreamJob):
         super().__init__(spark, folder)
         self.timeout, self.clock_lead = timeout, clock_lead
         self._arrivals = BatchTable(
-            spark, f"{folder}/arrivals", f"{self._SEND_SCHEMA}, appended_at timestamp"
+            spark, f"{folder}/arrivals", f"{_SEND_SCHEMA}, appended_at timestamp"
         )
         self._verdicts = MergeTable(
             spark,
             f"{folder}/verdicts",
-            f"{self._SEND_SCHEMA}, sent_at timestamp, send_error string, confirmed boolean",
+            f"{_SEND_SCHEMA}, sent_at timestamp, send_error string, confirmed boolean",
             lambda rows: rows.groupBy(*self._ATTEMPT).agg(F.max("confirmed").alias("confirmed")),
         )
 

@@ -31,13 +31,13 @@ class MetricsRelay(StreamJob):
         )
 
     def writer(self, scrapes: DataFrame) -> DataStreamWriter:
-        return finite(scraped_samples(scrapes)).select(*SAMPLE).writeStream.foreachBatch(self._relay)
+        return scrapes.where(succeeded()).writeStream.foreachBatch(self._relay)
 
     def result(self) -> DataFrame:
         return self._newest.merged().withColumn("line", sample_line())
 
-    def _relay(self, samples: DataFrame, batch_id: int) -> None:
-        self._newest.upsert(samples, batch_id)
+    def _relay(self, scrapes: DataFrame, batch_id: int) -> None:
+        self._newest.upsert(finite(scraped_samples(scrapes)), batch_id)
         self.export.replace(self.result(), batch_id)
 
 

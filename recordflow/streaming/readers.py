@@ -20,26 +20,33 @@ from recordflow.sources.decoded import DecodedTable
 from recordflow.streaming.job import StreamJob
 
 
-class TopicCopier(StreamJob):
-    """Lands each of the given topics, or of all, in a folder of its own.
+class LogCopier(StreamJob):
+    """Copies every record of a stream, once, into one Parquet table."""
 
-    Partitions and topics that first appear later are picked up too.
-    """
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.output = f"{folder}/records"
+
+    def writer(self, records: DataFrame) -> DataStreamWriter:
+        return records.writeStream.format("parquet").options(path=self.output)
 
-    def __init__(self, spark: SparkSession, folder: str, topics: Sequence[str] | None = None) -> None:
+    def result(self) -> DataFrame:
+        return self.spark.read.schema(TABLES["topic_records"]).parquet(self.output)
+
+
+class TopicSubscriber(LogCopier):
+    """Lands each of some topics in a folder of its own, including partitions that appear later."""
+
+    def __init__(self, spark: SparkSession, folder: str, topics: Sequence[str]) -> None:
         super().__init__(spark, folder)
         self.topics = topics
-        self.output = f"{folder}/records"
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        if self.topics is not None:
-            records = of_topics(records, *self.topics)
-        filed = records.withColumn("topic_folder", folder_name("topic"))
-        return filed.writeStream.format("parquet").partitionBy("topic_folder").options(path=self.output)
+        filed = of_topics(records, *self.topics).withColumn("topic_folder", folder_name("topic"))
+        return super().writer(filed).partitionBy("topic_folder")
 
     def result(self) -> DataFrame:
-        stored = self.spark.read.schema(TABLES["topic_records"]).parquet(self.output)
-        return stored.drop("topic_folder")
+        return super().result().drop("topic_folder")
 
 
 class LinePrinter(StreamJob):

@@ -81,21 +81,7 @@ class EvolvingTable(StreamJob):
         objects = parsed.withColumn("members", doc.members("document"))
         self._slots.append(self._new_slots(objects), batch_id)
         slots = self._known_slots()
-        known = [f"{slot.type} {slot.member}" for slot in slots]
-
-        def has_no_slot(member: Column, value: Column) -> Column:
-            slot_name = F.concat_ws(" ", doc.type_of(value), member)
-            return ~F.is_variant_null(value) & ~slot_name.isin(known)
-
-        def stored(slot: _Slot) -> Column:
-            value = F.try_element_at("members", F.lit(slot.member))
-            return F.when(doc.type_of(value) == slot.type, _STORAGE[slot.type][0](value))
-
-        columns = {slot.column: stored(slot) for slot in slots} | {
-            "other_members": F.nullif(F.to_json(F.map_filter("members", has_no_slot)), F.lit("{}")),
-            "status": F.when(F.col("members").isNull(), "not_object").otherwise("ok"),
-        }
-        self._table(slots).append(objects.withColumns(columns), batch_id)
+        self._table(slots).append(_fill_slots(objects, slots), batch_id)
 
     def _new_slots(self, objects: DataFrame) -> DataFrame:
         """Slots for the members and types that have none yet, the most frequent first."""
@@ -117,6 +103,25 @@ class EvolvingTable(StreamJob):
         return DecodedTable(self.spark, f"{self.folder}/records", schema)
 
 
+def _fill_slots(objects: DataFrame, slots: Sequence[_Slot]) -> DataFrame:
+    """Add the slots' columns, ``other_members`` and ``status`` to rows with a map of ``members``."""
+
+    def stored(slot: _Slot) -> Column:
+        return F.when(doc.type_of(slot.column) == slot.type, _STORAGE[slot.type][0](slot.column))
+
+    def has_no_slot(member: Column, value: Column) -> Column:
+        known = [f"{slot.type} {slot.member}" for slot in slots]
+        return ~F.is_variant_null(value) & ~F.concat_ws(" ", doc.type_of(value), member).isin(known)
+
+    found = objects.withColumns({slot.column: F.col("members")[slot.member] for slot in slots})
+    filled = found.withColumns({slot.column: stored(slot) for slot in slots})
+    taken = F.array(F.lit(False), *(F.col(slot.column).isNotNull() for slot in slots))
+    some_left = F.size(F.array_remove(taken, False)) < F.size("members")
+    others = F.nullif(F.to_json(F.map_filter("members", has_no_slot)), F.lit("{}"))
+    status = F.when(F.col("members").isNull(), "not_object").otherwise("ok")
+    return filled.withColumns({"other_members": F.when(some_left, others), "status": status})
+
+
 def _claim_name(member: str, kind: str, taken: set[str]) -> str:
     """A plain column name that differs, even ignoring case, from those ``taken``, which it joins."""
     name = re.sub(r"\W", "_", member) or "_"

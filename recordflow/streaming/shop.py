@@ -24,7 +24,8 @@ from recordflow.operators.shop_orders import (
 from recordflow.operators.time_range import TimeRange
 from recordflow.sources.batches import BatchTable, MergeTable
 from recordflow.sources.topics import TopicStore
-from recordflow.streaming.debounce import debounced_writer
+from recordflow.sources.workspace import cached
+from recordflow.streaming.debounce import Debouncer
 from recordflow.streaming.job import StreamJob
 
 CONFIRMATIONS_TOPIC = "order-confirmations"
@@ -146,31 +147,28 @@ class OrderNotifier(StreamJob):
         partitions: int = 3,
     ) -> None:
         super().__init__(spark, folder)
-        self.pause = pause
+        self._debouncer = Debouncer(spark, f"{folder}/recent", _ORDER_SCHEMA, REQUEST_ORDER, pause)
         self.outbox = TopicStore(
             spark, f"{folder}/outbox", partitions=partitions, headers="request_id bigint"
         )
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
-        content = [field.column for field in SHOP_ORDER]
-        memory = f"{self.folder}/recent"
-        return debounced_writer(
-            posted_orders(requests), content, REQUEST_ORDER, self.pause, memory, self._confirm
-        )
+        return posted_orders(requests).writeStream.foreachBatch(self._screen)
 
     def result(self) -> DataFrame:
         received_at = F.col("record_ts").alias("received_at")
         confirmed = read_fields(self.outbox.replay(), SHOP_ORDER)
         return confirmed.select("request_id", "user_id", "product_id", "quantity", received_at)
 
+    def _screen(self, orders: DataFrame, batch_id: int) -> None:
+        with cached(orders):
+            self._debouncer.feed(orders, batch_id, self._confirm)
+
     def _confirm(self, orders: DataFrame, batch_id: int) -> None:
         content = {field.member: field.column for field in SHOP_ORDER}
         payload = json_object(requestId="request_id", **content)
-        orders = orders.persist()
-        try:
+        with cached(orders):
             messages = as_messages(
                 orders, CONFIRMATIONS_TOPIC, payload, key="user_id", sent_at="received_at"
             )
             self.outbox.publish(messages, REQUEST_ORDER, batch_id=batch_id)
-        finally:
-            orders.unpersist()
