@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
+from copy import deepcopy
 from itertools import chain, groupby, pairwise
 from typing import Any
 
@@ -73,7 +74,7 @@ def handle_in_order(
     """Give ``handler`` every row once, each group of ``by`` in the given order."""
 
     def handle(chunks: Chunks) -> Chunks:
-        first, state = next(chunks), handler.initial
+        first, state = next(chunks), deepcopy(handler.initial)
         if pickled := first["_state"][0].as_py():
             first, state = first.slice(1), cloudpickle.loads(pickled)
         plain = (chunk.drop_columns([SPAN, "_state"]) for chunk in chain([first], chunks))

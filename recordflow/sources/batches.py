@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from recordflow.sources.workspace import locate
 
@@ -102,11 +102,12 @@ class BatchTable:
             for batch in self._current()
             if batch_ids is None or batch.number in batch_ids
         ]
-        reader = self.spark.read.format(self._file_format).schema(self.schema)
-        if not folders:
-            return reader.load([]).withColumn("batch_id", F.lit(0).cast("bigint")).limit(0)
-        number = F.substring_index("batch", "-", 1).cast("bigint").alias("batch_id")
-        return reader.option("basePath", self.path).load(folders).select(*self.schema.names, number)
+        with_folder = StructType([*self.schema, StructField("batch", StringType())])
+        reader = self.spark.read.format(self._file_format).schema(with_folder)
+        # The limit tells the optimizer that there are no rows, so joins with them vanish.
+        rows = reader.load(folders, basePath=self.path) if folders else reader.load([]).limit(0)
+        number = F.substring_index("batch", "-", 1).cast("bigint")
+        return rows.select(*self.schema.names, number.alias("batch_id"))
 
     def missing(
         self, rows: DataFrame, identity: Sequence[str], among: Column | None = None

@@ -38,8 +38,8 @@ def shared_folder(spark: SparkSession) -> str:
     folder = "file://" + tempfile.mkdtemp(prefix="recordflow-")
     file_system, location = locate(spark, folder)
     file_system.deleteOnExit(location)
-    spark.conf.set(SHARED_FOLDER, folder)
-    return folder
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession, name: str) -> str:

@@ -35,7 +35,13 @@ class _CountingJob(StreamJob):
         return self._table.merged()
 
     def _upsert_changes(self, counts: DataFrame) -> DataStreamWriter:
-        return counts.writeStream.outputMode("update").foreachBatch(self._table.upsert)
+        return counts.writeStream.outputMode("update").foreachBatch(self._upsert)
+
+    def _upsert(self, changes: DataFrame, batch_id: int) -> None:
+        if batch_id < self._table.next_batch_id():
+            # The table already has this replayed batch, but Spark's state has yet to count it.
+            changes.write.format("noop").save(mode="append")
+        self._table.upsert(changes, batch_id)
 
 
 class PollCounter(_CountingJob):

@@ -6,8 +6,9 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from recordflow import settings
 from recordflow.session import get_session
+from tests import odd_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = get_session("local[*]", config)
@@ -35,6 +37,12 @@ def large_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A folder of small tables full of awkward rows."""
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.build())
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings for one test."""
@@ -55,7 +63,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 @pytest.fixture
 def as_if_large(configure: Callable[[str, object], None]) -> None:
     """Make a few rows take the paths of a very large table: cut groups and salted joins."""
-    configure(settings.ROWS_PER_SPAN.name, 4)
-    configure(settings.BROADCAST_BYTES.name, -1)
-    configure(settings.HOT_KEY_SALTS.name, 3)
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    for name, value in AS_IF_LARGE.items():
+        configure(name, value)

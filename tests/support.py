@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 import math
+import os
 from collections.abc import Iterable, Mapping
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -14,9 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from recordflow import settings
 from recordflow.schemas import TABLES
+from recordflow.sources.tables import follow_folder
 
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
+NOT_JSON = object()
+
+# Settings under which a few rows take the paths of a very large table.
+AS_IF_LARGE = {
+    settings.ROWS_PER_SPAN.name: "4",
+    settings.BROADCAST_BYTES.name: "-1",
+    settings.HOT_KEY_SALTS.name: "3",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+}
 
 
 def at(seconds: float) -> datetime:
@@ -55,7 +68,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         connection.execute("SET TimeZone = 'UTC'")
         for name in TABLES:
             connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -76,9 +89,9 @@ def in_order(rows: Iterable[tuple]) -> list[tuple]:
     return sorted(rows, key=key)
 
 
-def assert_same(result: DataFrame, expected: pa.Table) -> None:
+def assert_same(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows in any order, allowing for rounding in floats."""
-    actual = result.toArrow()
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
     assert actual.column_names == expected.column_names
     assert actual.schema.types == expected.schema.types
     for found, wanted in zip(rows_of(actual), rows_of(expected)):
@@ -91,3 +104,50 @@ def _same_value(found: object, wanted: object) -> bool:
         both_nan = math.isnan(found) and math.isnan(wanted)
         return both_nan or math.isclose(found, wanted, rel_tol=1e-9, abs_tol=1e-9)
     return found == wanted
+
+
+def strict_loads(payload: bytes | str | None) -> object:
+    """Parse strict JSON with Python's own parser; ``NOT_JSON`` for anything else."""
+
+    def refuse(text: str) -> None:
+        raise ValueError(text)
+
+    def without_repeats(pairs: list[tuple]) -> dict:
+        return dict(pairs) if len(dict(pairs)) == len(pairs) else refuse("repeated member")
+
+    try:
+        text = payload.decode() if isinstance(payload, bytes) else payload
+        return json.loads(text, parse_constant=refuse, object_pairs_hook=without_repeats)
+    except (TypeError, ValueError):
+        return NOT_JSON
+
+
+def grouped(rows: Iterable[dict], *key: str) -> dict[tuple, list[dict]]:
+    """Dicts by the values of their ``key`` entries, keeping their order."""
+    groups: dict[tuple, list[dict]] = {}
+    for row in rows:
+        groups.setdefault(tuple(row[name] for name in key), []).append(row)
+    return groups
+
+
+def dicts_of(result: DataFrame) -> list[dict]:
+    """The rows as dicts, with instants in UTC."""
+    return result.toArrow().to_pylist()
+
+
+class Inbox:
+    """A folder in which a test lands files for a stream."""
+
+    def __init__(self, spark: SparkSession, folder: Path, table: str) -> None:
+        folder.mkdir()
+        self._spark, self.folder, self._table, self._files = spark, folder, table, 0
+
+    def land(self, rows: Iterable[Mapping | tuple]) -> None:
+        """Add one file. A stream takes files in the order of their modification times."""
+        self._files += 1
+        file = self.folder / f"{self._files}.parquet"
+        pq.write_table(arrow_table(self._table, rows), file)
+        os.utime(file, (START.timestamp() + self._files,) * 2)
+
+    def stream(self, files_per_batch: int | None = 1) -> DataFrame:
+        return follow_folder(self._spark, str(self.folder), TABLES[self._table], files_per_batch)
