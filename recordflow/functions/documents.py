@@ -35,8 +35,8 @@ def with_document(rows: DataFrame, source: ColumnOrName, name: str = "document")
     """Add the text or bytes in ``source`` as a variant column, null unless they are strict JSON.
 
     Spark stops reading after the first value and overlooks whatever follows it. So the text is
-    parsed as the first member of an object whose second is named by the text's own hash: if anything
-    follows the value, that object is malformed or does not consist of just those two.
+    parsed as the first member of an object whose second is named by the text's own hash: if
+    anything follows the value, that object is malformed or does not consist of just those two.
     """
     text, seal = to_text(source, on_invalid="null"), F.xxhash64(source).cast("string")
     sealed = F.concat(F.lit('{"":'), text, F.lit(',"'), seal, F.lit('":0}'))
@@ -63,7 +63,7 @@ def elements(document: ColumnOrName) -> Column:
 
 
 def is_object(document: ColumnOrName) -> Column:
-    """Whether the value is an object. Only objects cast to a struct, and this one copies nothing."""
+    """Whether the value is an object. Only objects cast to a struct; this one copies nothing."""
     return F.try_variant_get(document, "$", "struct<_: variant>").isNotNull()
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import catalog
 from recordflow.operators.reduce import keep_last
 from recordflow.sources.batches import BatchTable, MergeTable
-from recordflow.sources.workspace import cached, stage
+from recordflow.sources.workspace import cached, scratch_scope, stage
 
 _ENTRY_PLACE = "fetched_at timestamp, page_id bigint, position int"
 
@@ -28,7 +28,9 @@ class EntryTable:
             spark,
             f"{folder}/entries",
             f"id string, name string, price_cents bigint, first_seen timestamp, {_ENTRY_PLACE}",
-            lambda rows: keep_last(rows, ["id"], catalog.ENTRY_ORDER, first_seen=F.min("first_seen")),
+            lambda rows: keep_last(
+                rows, ["id"], catalog.ENTRY_ORDER, first_seen=F.min("first_seen")
+            ),
         )
 
     def load(self, pages: DataFrame, batch_id: int | None = None) -> None:
@@ -63,6 +65,7 @@ class PriceHistory:
             "product_id string, valid_from timestamp, valid_to timestamp, price_cents bigint",
         )
 
+    @scratch_scope()
     def load(self, pages: DataFrame) -> None:
         """Add the quotes of ``pages`` and work out anew the periods of the products they name."""
         batch_id = self._quotes.upsert(catalog.price_quotes(pages))

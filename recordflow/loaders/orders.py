@@ -12,7 +12,7 @@ from recordflow.operators.shop_orders import REQUEST_ORDER, screen_requests
 from recordflow.schemas import TABLES
 from recordflow.sources.batches import BatchTable
 from recordflow.sources.topics import TopicStore
-from recordflow.sources.workspace import stage
+from recordflow.sources.workspace import scratch_scope, stage
 
 
 class OrderIntake:
@@ -22,6 +22,7 @@ class OrderIntake:
         self.topics = TopicStore(spark, f"{folder}/topics", headers="request_id bigint")
         self.refused = BatchTable(spark, f"{folder}/refused", TABLES["order_requests"])
 
+    @scratch_scope()
     def load(self, requests: DataFrame) -> int:
         """Answer the requests that have no answer yet, and return how many were published."""
         identity = ["request_id"]
@@ -69,6 +70,7 @@ class DeadLetterRedrive:
             spark, f"{folder}/quarantine", f"{self._REPORT}, record_key binary, record_value binary"
         )
 
+    @scratch_scope()
     def load(self, records: DataFrame) -> int:
         """Handle the dead letters that were not handled before; return how many were recovered."""
         origin = list(self._ORIGIN.values())
@@ -85,6 +87,8 @@ class DeadLetterRedrive:
     def outcomes(self) -> DataFrame:
         """Every dead letter under its old coordinates, with its repair and recovered object."""
         report = [*self._ORIGIN.values(), "repair", "member_count"]
-        recovered = self.topics.replay().select(*report, to_text("record_value").alias("value_text"))
+        recovered = self.topics.replay().select(
+            *report, to_text("record_value").alias("value_text")
+        )
         handled = recovered.unionByName(self.quarantine.read().select(*report), True)
         return handled.withColumnsRenamed({new: old for old, new in self._ORIGIN.items()})

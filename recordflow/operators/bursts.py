@@ -51,15 +51,13 @@ def first_of_bursts(
     row = F.struct(*order, *(name for name in rows.columns if name not in (*key, *order)))
     # Only the first row of a slot can be kept, and only the last row before it can prevent that.
     # So each row runs for first in its own slot, and tells the following slot its time.
-    roles = F.array(
-        F.struct(slot.alias("_slot"), row.alias("_row"), F.lit(None).alias("_before")),
-        F.struct((slot + 1).alias("_slot"), F.lit(None).alias("_row"), F.col(time).alias("_before")),
-    )
+    nothing = F.lit(None)
+    roles = F.stack(F.lit(2), slot, row, nothing, slot + 1, nothing, F.col(time))
     earlier = seen.select(
         *key, F.explode(F.array(slot, slot + 1)).alias("_slot"), F.col(time).alias("_before")
     )
     slots = (
-        rows.select(*key, F.inline(roles))
+        rows.select(*key, roles.alias("_slot", "_row", "_before"))
         .unionByName(earlier, allowMissingColumns=True)
         .groupBy(*key, "_slot")
         .agg(F.min("_row").alias("_row"), F.max("_before").alias("_before"))

@@ -11,9 +11,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.clock import shift
+from recordflow.functions.clock import MINUTE, micros, micros_between, shift
 from recordflow.operators.joins import lookup_join
-from recordflow.operators.reduce import keep_first
+from recordflow.operators.reduce import keep_first, percentile_rank, values_at_ranks
 from recordflow.operators.split_window import max_before, with_running
 from recordflow.schemas import APPEND_ORDER, PARTITION, SEND
 
@@ -94,6 +94,19 @@ def drop_retried_copies(records: DataFrame) -> DataFrame:
     return unnamed.unionByName(first_copies)
 
 
+def measure_clock_skew(records: DataFrame, tolerance: timedelta = MINUTE) -> DataFrame:
+    """How far each sender's clock runs ahead of the log's, in microseconds; negative if behind.
+
+    It is the sender's median, so that single delayed or retried records do not distort it.
+    """
+    leads = records.where(F.col("producer_id").isNotNull()).select(
+        "producer_id", micros_between("appended_at", "record_ts").alias("lead")
+    )
+    typical = values_at_ranks(leads, ["producer_id"], "lead", ahead_us=percentile_rank(50))
+    is_off = (F.abs("ahead_us") > micros(tolerance)).alias("is_off")
+    return typical.select("producer_id", F.col("size").alias("records"), "ahead_us", is_off)
+
+
 def audit_senders(records: DataFrame) -> DataFrame:
     """From the log alone, per topic and sender: sends that were repeated, lost or overtaken."""
     sends = records.where(names_its_send()).select(*SEND, "partition_id", "record_offset")

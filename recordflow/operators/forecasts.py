@@ -58,7 +58,8 @@ def _hourly_counts(records: DataFrame) -> DataFrame:
     """Each topic's ``actual`` records in every ``hour`` of the whole log, empty ones included."""
     hour = slot_number("appended_at", HOUR).alias("hour")
     counts = stage(records.groupBy("topic", hour).agg(F.count("*").alias("actual")))
-    first, last = (F.lit(h).cast("bigint") for h in counts.agg(F.min("hour"), F.max("hour")).first())
+    period = counts.agg(F.min("hour"), F.max("hour")).first()
+    first, last = (F.lit(bound).cast("bigint") for bound in period)
     topics = counts.select("topic").distinct()
     hours = topics.select(
         "topic", F.explode(F.sequence(first, last)).alias("hour"), last.alias("last_hour")

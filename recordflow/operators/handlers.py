@@ -192,7 +192,9 @@ class RunningChecksum(SplittableHandler):
         records = length = crc = 0
         for chunk in chunks:
             joined = b"".join(chunk["record_value"].drop_null().to_numpy(zero_copy_only=False))
-            records, length, crc = records + len(chunk), length + len(joined), zlib.crc32(joined, crc)
+            records += len(chunk)
+            length += len(joined)
+            crc = zlib.crc32(joined, crc)
         return records, _crc_shift(length), crc
 
     def advance(self, state: tuple[int, int], summary: tuple[int, int, int]) -> tuple[int, int]:

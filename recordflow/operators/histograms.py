@@ -30,7 +30,7 @@ def _bucket_samples(stored: DataFrame, metric: str) -> DataFrame:
 
 
 def _with_bound(buckets: DataFrame) -> DataFrame:
-    """Split ``label_pairs`` into ``bound`` and the other labels; drop rows without just one bound."""
+    """Split ``label_pairs`` into ``bound`` and ``label_text``; a row needs just one bound."""
     found = compute_once(buckets, le=F.filter("label_pairs", lambda p: p.rlike(_BOUND_PAIR)))
     pair = F.get("le", 0)
     return found.where(F.size("le") == 1).select(
@@ -45,9 +45,9 @@ def interpolate_percentiles(
 ) -> DataFrame:
     """Per histogram and ``pct``: its ``requests`` and the linearly interpolated ``latency_s``.
 
-    ``buckets`` has one ``count`` per histogram and ``bound``. A count is raised to that of any lower
-    bound, since buckets may be sampled at different times. A percentile in the unbounded bucket is
-    the highest finite bound. Histograms without requests or without such bounds give no rows.
+    ``buckets`` has one ``count`` per histogram and ``bound``. A count is raised to that of any
+    lower bound, since buckets may be sampled at different times. A percentile in the unbounded
+    bucket is the highest finite bound. Histograms without requests or such bounds give no rows.
     """
     whole = Window.partitionBy(*histogram)
     rising = whole.orderBy("bound")

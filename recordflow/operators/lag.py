@@ -77,7 +77,9 @@ def hourly_lag(commits: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _greatest_so_far(hourly: DataFrame, by: tuple[str, ...], value: str, hours: Column) -> DataFrame:
+def _greatest_so_far(
+    hourly: DataFrame, by: tuple[str, ...], value: str, hours: Column
+) -> DataFrame:
     """The greatest ``value`` of each group up to each of ``hours``, from its first value on."""
     groups = hourly.select(*by).distinct().withColumn("hours", hours)
     asked = groups.select(*by, F.explode("hours").alias("hour_end"), F.lit(True).alias("asked"))

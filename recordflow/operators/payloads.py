@@ -47,7 +47,9 @@ POST = (Field("author", "author"), Field("post_text", "content"), Field("created
 CHAT = (Field("user_name", "user"), Field("message", "message"))
 
 
-def read_fields(rows: DataFrame, fields: Sequence[Field], source: str = "record_value") -> DataFrame:
+def read_fields(
+    rows: DataFrame, fields: Sequence[Field], source: str = "record_value"
+) -> DataFrame:
     """Add a column for each field: null if its member is missing, mistyped or unreadable."""
     return _with_fields(doc.with_document(rows, source), fields).drop("document")
 
@@ -103,7 +105,8 @@ def payload_leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
         F.coalesce("value", "document").alias("node"),
     )
     here, nested = F.struct("pointer", "node"), doc.type_of("node").isin("object", "array")
-    leaves = top.select(*keep, F.inline(F.when(nested, _leaves_under(here)).otherwise(F.array(here))))
+    found = F.when(nested, _leaves_under(here)).otherwise(F.array(here))
+    leaves = top.select(*keep, F.inline(found))
     kind = F.col("kind")
     text, number = (F.try_variant_get("node", "$", sql_type) for sql_type in ("string", "double"))
     return leaves.withColumn("kind", doc.kind_of("node")).select(

@@ -5,13 +5,15 @@ A poll gives a record, an error, a notice that the partition's end is reached, o
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.clock import micros_between, utc_day
+from recordflow.functions.clock import MINUTE, micros, micros_between, utc_day
 from recordflow.operators.offset_index import with_records_between
 from recordflow.operators.reduce import percentile_rank, values_at_ranks
-from recordflow.operators.split_window import count_before, with_running
+from recordflow.operators.split_window import count_before, last_before, with_running
 from recordflow.schemas import COORDINATES, GROUP_PARTITION
 from recordflow.sources.workspace import stage
 
@@ -79,6 +81,19 @@ def count_polls(polls: DataFrame) -> DataFrame:
     )
 
 
+def find_stalls(polls: DataFrame, longest_pause: timedelta = 5 * MINUTE) -> DataFrame:
+    """Polls that came more than ``longest_pause`` after the previous poll of their run.
+
+    A broker takes such a reader for dead and hands its partitions to another member of the group.
+    """
+    times = polls.select("run_id", "poll_no", "group_id", "polled_at")
+    return (
+        with_running(times, ["run_id"], ["poll_no"], stalled_since=last_before("polled_at"))
+        .withColumn("stall_us", micros_between("stalled_since", "polled_at"))
+        .where(F.col("stall_us") > micros(longest_pause))
+    )
+
+
 def _received_records(polls: DataFrame) -> DataFrame:
     """One row for each group and record it received: how many ``times``, and when first."""
     received = deliveries(polls).groupBy("group_id", *COORDINATES)

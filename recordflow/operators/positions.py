@@ -73,7 +73,7 @@ def _is_pending() -> Column:
 
 
 def read_subscribed(records: DataFrame, subscriptions: DataFrame, saved: DataFrame) -> DataFrame:
-    """What each subscribed group has yet to read, from the earliest record where nothing is saved."""
+    """What each subscribed group has yet to read; all of a partition where nothing is saved."""
     assigned = subscriptions.select("group_id", "topic").join(
         records.select(*PARTITION).distinct(), "topic"
     )
@@ -133,6 +133,30 @@ def advance(saved: DataFrame, processed: DataFrame, resets: DataFrame | None = N
     )
 
 
+def translate(positions: DataFrame, position_map: DataFrame) -> DataFrame:
+    """Carry each group's progress over to the repartitioned copy of its topics.
+
+    ``position_map`` gives every record's old coordinates, ``new_partition`` and ``new_offset``. In
+    each new partition a group starts at its first unread record, so it loses none. ``rereads``
+    counts the records behind that one which it had already read.
+    """
+    stored = position_map.select(*PARTITION).distinct()
+    readers = positions.select("group_id", "topic").distinct().join(stored, "topic")
+    starts = stage(readers.join(positions, list(GROUP_PARTITION), "left"))
+    end = F.max("new_offset") + 1
+    start = F.coalesce(F.min(F.when(_is_pending(), F.col("new_offset"))), end)
+    return (
+        lookup_join(position_map, starts, PARTITION)
+        .groupBy("group_id", "topic", "new_partition")
+        .agg(
+            start.alias("next_offset"),
+            F.count_if(_is_pending()).alias("pending_records"),
+            (end - start - F.count_if(_is_pending())).alias("rereads"),
+        )
+        .withColumnRenamed("new_partition", "partition_id")
+    )
+
+
 def daily_rewind_points(records: DataFrame) -> DataFrame:
     """For each partition and each day of the log, where to rewind to replay what was sent since.
 

@@ -17,7 +17,7 @@ STEPS_PER_STAGE = 4
 
 
 def product_links(orders: DataFrame) -> DataFrame:
-    """Links from a ``source`` product to the one ordered next, with their ``share`` of the source."""
+    """Links from a ``source`` product to the next one ordered, each with its ``share`` of them."""
     paired = with_running(orders, ["user_id"], REQUEST_ORDER, source=last_before("product_id"))
     moves = paired.where(F.col("source") != F.col("product_id"))
     links = stage(moves.groupBy("source", "product_id").agg(F.count("*").alias("weight")))

@@ -59,7 +59,6 @@ def _seed_segments(baskets: DataFrame, products: DataFrame) -> DataFrame:
         "user_id",
         F.shiftrightunsigned(F.xxhash64("product_id"), 1).alias("segment"),
         telling.alias("votes"),
-        F.lit(1).alias("owned"),
     )
     return _elect(votes)
 
@@ -76,15 +75,15 @@ def _propagate(baskets: DataFrame, segments: DataFrame) -> DataFrame:
     return _elect(
         lookup_join(baskets, stage(homes.select("product_id", "segment", loyalty)), ["product_id"])
         .groupBy("user_id", "segment")
-        .agg(F.sum(F.col("orders") * F.col("loyalty")).alias("votes"), F.count("*").alias("owned"))
+        .agg(F.sum(F.col("orders") * F.col("loyalty")).alias("votes"))
     )
 
 
 def _elect(votes: DataFrame) -> DataFrame:
-    """Each user's ``segment`` with most votes, and how many products they have ``owned``."""
+    """Each user's ``segment`` with most votes."""
     # Rounding keeps the order in which votes were added up from deciding a tie.
     order = [-F.round("votes", 9), "segment"]
-    return stage(keep_first(votes, ["user_id"], order, owned=F.sum("owned")).drop("votes"))
+    return stage(keep_first(votes, ["user_id"], order).drop("votes"))
 
 
 def _segment_sales(baskets: DataFrame, segments: DataFrame) -> DataFrame:
@@ -95,19 +94,24 @@ def _segment_sales(baskets: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def _best_unowned(baskets: DataFrame, segments: DataFrame, ranked: DataFrame, count: int) -> DataFrame:
+def _best_unowned(
+    baskets: DataFrame, segments: DataFrame, ranked: DataFrame, count: int
+) -> DataFrame:
     """Read each user's suggestions off the ranked lists of their segment and of everybody.
 
-    A user who owns k products finds the best ``count`` others among the first k + ``count`` of a
-    list, so looking that far is exact.
+    A user who owns k products finds the best ``count`` others among the first ``count`` + k of a
+    list, so looking that far is exact. Each owned product asks for one of the further ranks, which
+    spreads the work for a user who owns very many.
     """
-    wanted = (
-        segments.withColumn("segment", F.explode(F.array("segment", F.lit(_EVERYBODY))))
-        .withColumn("rank", F.explode(F.sequence(F.lit(0), F.col("owned") + count - 1)))
-        .drop("owned")
+    first = segments.select("user_id", F.explode(F.lit(list(range(count)))).alias("rank"))
+    numbered = with_running(baskets, ["user_id"], ["product_id"], number=count_before())
+    further = numbered.select("user_id", (F.col("number") + count).alias("rank"))
+    wanted = lookup_join(first.unionByName(further), segments, ["user_id"]).withColumn(
+        "segment", F.explode(F.array("segment", F.lit(_EVERYBODY)))
     )
     candidates = lookup_join(wanted, ranked, ["segment", "rank"])
     preference = [F.col("segment") == _EVERYBODY, "rank"]
     best = keep_first(candidates, ["user_id", "product_id"], preference)
     unowned = best.join(baskets, ["user_id", "product_id"], "left_anti")
-    return top_rows(unowned, ["user_id"], preference, count).select("user_id", "place", "product_id")
+    placed = top_rows(unowned, ["user_id"], preference, count)
+    return placed.select("user_id", "place", "product_id")

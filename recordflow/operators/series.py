@@ -79,7 +79,8 @@ def merge_samples(samples: DataFrame) -> DataFrame:
 def counter_steps(samples: DataFrame, series: Sequence[str]) -> DataFrame:
     """How much each counter sample has grown since the one before it, however old that is.
 
-    A drop is a ``restart`` from zero, so its ``step`` is the value itself. First samples give no row.
+    A drop is a ``restart`` from zero, so its ``step`` is the value itself. A series' first sample
+    gives no row.
     """
     value, previous = F.col("sample_value"), F.col("previous")
     paired = SplitWindow(samples, series, ["sample_ts"]).with_columns(
@@ -151,7 +152,7 @@ def dashboard_figures(scrapes: DataFrame, interval: timedelta = HOUR) -> DataFra
 
 
 def count_series(stored: DataFrame) -> DataFrame:
-    """Per job, metric and UTC day: the active series, those seen for the first time, and samples."""
+    """Per job, metric and UTC day: the active series, the new ones among them, and samples."""
     series = [*TARGET, "metric_name", "label_pairs"]
     days = (
         stored.withColumn("label_pairs", sorted_pairs("label_pairs"))

@@ -31,7 +31,8 @@ def screen_requests(requests: DataFrame) -> DataFrame:
 
 def decode_orders(rows: DataFrame, source: str) -> DataFrame:
     """The rows whose ``source`` names a product and a user, with those ids and the quantity."""
-    return read_fields(rows, SHOP_ORDER, source).dropna(subset=["product_id", "user_id"]).drop(source)
+    decoded = read_fields(rows, SHOP_ORDER, source).drop(source)
+    return decoded.dropna(subset=["product_id", "user_id"])
 
 
 def posted_orders(requests: DataFrame) -> DataFrame:
@@ -67,7 +68,9 @@ def price_as_posted(orders: DataFrame, quotes: DataFrame) -> DataFrame:
     ahead of those of the same instant, and each order takes the nearest quote before it.
     """
     changes = quotes.select(
-        "product_id", F.col("fetched_at").alias("received_at"), F.struct("price_cents").alias("quote")
+        "product_id", F.col("fetched_at").alias("received_at"), F.struct("price_cents").alias(
+            "quote"
+        )
     )
     timeline = stage(orders.unionByName(changes, allowMissingColumns=True))
     priced = with_running(timeline, ["product_id"], REQUEST_ORDER, current=last_before("quote"))

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.clock import MINUTE, micros, micros_between
+from recordflow.functions.routing import partition_for
 from recordflow.operators.split_window import last_before, max_before, with_running
 from recordflow.schemas import COORDINATES, PARTITION
 
@@ -18,7 +20,7 @@ def total_bytes(field: str) -> Column:
 
 
 def offset_span() -> list[Column]:
-    """Aggregates for some records of a partition: ``records``, ``first_offset``, ``next_offset``."""
+    """Aggregates over a partition's records: ``records``, ``first_offset``, ``next_offset``."""
     return [
         F.count("*").alias("records"),
         F.min("record_offset").alias("first_offset"),
@@ -83,6 +85,27 @@ def measure_skew(records: DataFrame) -> DataFrame:
     )
 
 
+def compare_partition_counts(records: DataFrame, candidates: Sequence[int]) -> DataFrame:
+    """How evenly each topic's keyed records would spread over each number of partitions.
+
+    ``skew`` is the busiest partition's records over an even share. Adding partitions stops helping
+    once ``busiest_records`` nears ``top_key_records``, since one key is never split.
+    """
+    keyed = records.where(F.col("record_key").isNotNull())
+    per_key = keyed.groupBy("topic", "record_key").agg(F.count("*").alias("n"))
+    tried = per_key.withColumn("partitions", F.explode(F.lit(list(candidates))))
+    target = partition_for("record_key", F.col("partitions"), spread=F.lit(0))
+    loads = tried.groupBy("topic", "partitions", target).agg(
+        F.sum("n").alias("records"), F.max("n").alias("top_key_records")
+    )
+    return loads.groupBy("topic", "partitions").agg(
+        F.count("*").alias("used_partitions"),
+        F.max("records").alias("busiest_records"),
+        F.max("top_key_records").alias("top_key_records"),
+        (F.max("records") / F.sum("records") * F.col("partitions")).alias("skew"),
+    )
+
+
 def find_offset_gaps(records: DataFrame) -> DataFrame:
     """The ranges of offsets that are missing between the records of each partition."""
     offset, previous = F.col("record_offset"), F.col("previous")

@@ -93,10 +93,16 @@ def producer_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.audit_senders(read_table(spark, data_dir, "topic_records"))
 
 
+def sender_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the senders whose clocks are off, which explains late records and false timeouts."""
+    return delivery.measure_clock_skew(read_table(spark, data_dir, "topic_records"))
+
+
 def send_loss_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn how likely a send is to be lost, given its acknowledgement setting, size and topic."""
     return forecasts.model_send_loss(*_sends_and_records(spark, data_dir))
 
 
 def _sends_and_records(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, data_dir, "send_attempts"), read_table(spark, data_dir, "topic_records")
+    send_log = read_table(spark, data_dir, "send_attempts")
+    return send_log, read_table(spark, data_dir, "topic_records")

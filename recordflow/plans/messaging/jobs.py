@@ -40,7 +40,8 @@ def purchases_partition_summary(spark: SparkSession, data_dir: str) -> DataFrame
     place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     events = read_table(spark, data_dir, "events").withColumn("place", place)
     topics = TopicStore(spark, new_folder(spark, "purchase-events"), partitions=3)
-    topics.publish(messages.purchase_event_messages(events), ["event_id", "place"], spread="event_id")
+    purchases = messages.purchase_event_messages(events)
+    topics.publish(purchases, ["event_id", "place"], spread="event_id")
     cents = doc.as_cents(doc.member("document", "value"))
     stored = doc.with_document(topics.replay(), "record_value").withColumn("cents", cents)
     summary = describe_partitions(stored, F.coalesce(F.sum("cents"), F.lit(0)).alias("cents"))
@@ -92,7 +93,9 @@ def purchases_consume(
     return printer.backfill(read_topic(spark, data_dir, topic), "appended_at")
 
 
-def lines_publish(spark: SparkSession, data_dir: str, *, text_folder: str | None = None) -> DataFrame:
+def lines_publish(
+    spark: SparkSession, data_dir: str, *, text_folder: str | None = None
+) -> DataFrame:
     """Publish the non-empty lines of text inputs, keyed by their number within the input.
 
     The inputs are those of the ``lines`` program, or else the files in ``text_folder``. The total
@@ -132,6 +135,7 @@ def console_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check a new three-partition topic: pipe unkeyed lines in and write them back out as text."""
     folder = new_folder(spark, "console")
     topics = TopicStore(spark, f"{folder}/topics", partitions=3, headers=_LINE_HEADERS)
+    topics.create()
     lines = _typed_lines(spark, data_dir, "console")
     piped = messages.as_messages(lines, messages.POSTS_TOPIC, "line", sent_at="started_at")
     topics.publish(piped, _LINE_ORDER)

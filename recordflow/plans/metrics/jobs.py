@@ -77,7 +77,9 @@ def metrics_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 def fleet_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each job's hourly 99th latency percentile across all its instances."""
     hourly = histograms.fleet_percentiles(read_table(spark, data_dir, "metric_samples"))
-    return hourly.drop("pct").withColumnsRenamed({"window_start": "hour_start", "latency_s": "p99_s"})
+    return hourly.drop("pct").withColumnsRenamed(
+        {"window_start": "hour_start", "latency_s": "p99_s"}
+    )
 
 
 def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +101,8 @@ def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_outages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open an outage when a target fails three scrapes in a row, and close it on recovery."""
     tracker = OutageTracker(spark, new_folder(spark, "outages"))
-    return tracker.backfill(read_table(spark, data_dir, "scrape_bodies").drop("body_text"), "scraped_at")
+    statuses = read_table(spark, data_dir, "scrape_bodies").drop("body_text")
+    return tracker.backfill(statuses, "scraped_at")
 
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,12 +20,16 @@ def field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
     return presence_flags(read_table(spark, data_dir, "topic_records"))
 
 
-def utf8_transcode(spark: SparkSession, data_dir: str, *, fail_on_invalid: bool = False) -> DataFrame:
+def utf8_transcode(
+    spark: SparkSession, data_dir: str, *, fail_on_invalid: bool = False
+) -> DataFrame:
     """Decode every value as UTF-8, strictly and with substitution, and encode the text again."""
     return transcode_values(read_table(spark, data_dir, "topic_records"), fail_on_invalid)
 
 
-def json_decode_dynamic(spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC) -> DataFrame:
+def json_decode_dynamic(
+    spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC
+) -> DataFrame:
     """Decode JSON of any shape without a schema, giving every leaf value with its path."""
     return payload_leaves(read_topic(spark, data_dir, topic), ["partition_id", "record_offset"])
 
@@ -39,8 +43,10 @@ def custom_serde(spark: SparkSession, data_dir: str, *, serde: Serde | None = No
     return serde.deserialize(values).select("draft_id", value_hex, *fields)
 
 
-def dead_letter_redrive(spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC) -> DataFrame:
-    """Recover orders that were rejected only for their encoding or wrapping, and publish them again."""
+def dead_letter_redrive(
+    spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC
+) -> DataFrame:
+    """Recover orders rejected only for their encoding or wrapping, and publish them again."""
     redrive = DeadLetterRedrive(spark, new_folder(spark, "dead-letters"))
     redrive.load(read_topic(spark, data_dir, topic))
     return redrive.outcomes().drop("topic")

@@ -14,6 +14,7 @@ from recordflow.operators import lag, polls, positions
 from recordflow.operators.backlog import cut_into_reads
 from recordflow.operators.records import hex_fields
 from recordflow.operators.topic_stats import offset_span, total_bytes
+from recordflow.plans.topics.jobs import topic_repartition
 from recordflow.schemas import COORDINATES, PARTITION, POSITION
 from recordflow.sources.batches import write_report
 from recordflow.sources.tables import follow_table, read_table
@@ -26,7 +27,7 @@ RESETS = (("line-printer", "test-topic", 0, 100),)
 
 
 def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work out and save where each group starts: at its saved position, else by its reset policy."""
+    """Work out and save where each group starts: at its saved position or by its policy."""
     starts = _position_table(spark, data_dir).resolve(
         read_table(spark, data_dir, "subscriptions"), read_table(spark, data_dir, "topic_records")
     )
@@ -93,6 +94,12 @@ def positions_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions.daily_rewind_points(read_table(spark, data_dir, "topic_records"))
 
 
+def positions_translate(spark: SparkSession, data_dir: str, *, partitions: int = 3) -> DataFrame:
+    """Repartition the topics, and give each group new positions from which it misses nothing."""
+    position_map = topic_repartition(spark, data_dir, partitions=partitions)
+    return positions.translate(_saved(spark, data_dir), position_map)
+
+
 def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find commits that moved a group backward, and count the records it then reads again."""
     commits = read_table(spark, data_dir, "offset_commits")
@@ -119,6 +126,11 @@ def consumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return polls.audit_consumption(polled, read_table(spark, data_dir, "topic_records"))
 
 
+def reader_stalls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find pauses of over five minutes between a reader's polls, which cost it its partitions."""
+    return polls.find_stalls(read_table(spark, data_dir, "poll_results"))
+
+
 def end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure, day by day, the time from sending a record to a group's first receiving it."""
     polled = read_table(spark, data_dir, "poll_results")
@@ -130,7 +142,9 @@ def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.read_from(read_table(spark, data_dir, "topic_records"), _saved(spark, data_dir))
+    return positions.read_from(
+        read_table(spark, data_dir, "topic_records"), _saved(spark, data_dir)
+    )
 
 
 def _position_table(spark: SparkSession, data_dir: str) -> PositionTable:

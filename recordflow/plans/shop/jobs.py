@@ -72,8 +72,8 @@ def shop_orders_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 def shop_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily units and revenue per product, at the prices that held when each order came."""
     quotes = catalog.last_quotes(catalog.price_quotes(read_table(spark, data_dir, "catalog_pages")))
-    report = shop_orders.daily_revenue(shop_orders.price_as_posted(_orders(spark, data_dir), quotes))
-    by_day = report.hint("rebalance", "order_day")
+    priced = shop_orders.price_as_posted(_orders(spark, data_dir), quotes)
+    by_day = shop_orders.daily_revenue(priced).hint("rebalance", "order_day")
     return write_report(by_day, new_folder(spark, "daily-revenue"), partition_by=["order_day"])
 
 

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.render import record_block
 from recordflow.operators import forecasts, sketches, topic_stats
 from recordflow.operators.handlers import Handler, RunningChecksum, handle_in_order
 from recordflow.operators.messages import (
@@ -16,14 +17,20 @@ from recordflow.operators.messages import (
     purchase_messages,
     route_to_existing,
 )
-from recordflow.operators.records import compare_routes, hex_fields, record_metadata
+from recordflow.operators.records import (
+    compare_routes,
+    hex_fields,
+    in_partition_order,
+    record_metadata,
+    with_receive_ordinal,
+)
 from recordflow.operators.time_range import split_evenly
 from recordflow.schemas import APPEND_ORDER, COORDINATES, LOG_HEADERS
 from recordflow.sources.batches import write_report
 from recordflow.sources.broker import Broker, from_wire, to_wire
 from recordflow.sources.tables import follow_table, read_table, read_topic
 from recordflow.sources.topics import TopicStore
-from recordflow.sources.workspace import new_folder
+from recordflow.sources.workspace import new_folder, stage
 from recordflow.streaming.counters import ThroughputCounter
 from recordflow.streaming.readers import LatestByKey, TopicSubscriber
 
@@ -46,6 +53,18 @@ def topic_replay(spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPI
     return record_metadata(read_topic(spark, data_dir, topic))
 
 
+def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print the whole log to text files for reading and searching, in offset order per partition.
+
+    Each record is a block with its number in the topic and its time, without empty fields.
+    """
+    numbered = with_receive_ordinal(read_table(spark, data_dir, "topic_records"))
+    block = record_block("ordinal", show_time=True, empty_is_absent=True).alias("block")
+    blocks = stage(numbered.select(*COORDINATES, block))
+    in_partition_order(blocks).select("block").write.text(new_folder(spark, "printed-log"))
+    return blocks
+
+
 def topic_archive(spark: SparkSession, data_dir: str, *, compression: str = "zstd") -> DataFrame:
     """Land the whole log in a compressed table from which single partitions can be replayed."""
     folder = new_folder(spark, "archive")
@@ -103,7 +122,9 @@ def broker_bridge(
     else:
         logger.warning("no broker is set, so nothing is sent")
         unsent = write_report(to_wire(records), new_folder(spark, "unsent-records"))
-        unplaced = {"offset": F.lit(None).cast("bigint"), "timestamp": F.lit(None).cast("timestamp")}
+        unplaced = {
+            "offset": F.lit(None).cast("bigint"), "timestamp": F.lit(None).cast("timestamp")
+        }
         received = from_wire(unsent.withColumns(unplaced))
     sent = F.lit(broker is not None).alias("sent")
     return received.select(
@@ -127,7 +148,9 @@ def each_record_in_order(
 
     The default handler keeps a count and a running checksum, by which copies of a log are compared.
     """
-    return handle_in_order(read_table(spark, data_dir, "topic_records"), handler or RunningChecksum())
+    return handle_in_order(
+        read_table(spark, data_dir, "topic_records"), handler or RunningChecksum()
+    )
 
 
 def route_by_key(spark: SparkSession, data_dir: str, *, partitions: int = 3) -> DataFrame:
@@ -160,6 +183,14 @@ def partition_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_stats.measure_skew(read_table(spark, data_dir, "topic_records"))
 
 
+def partition_count_advice(
+    spark: SparkSession, data_dir: str, *, candidates: Sequence[int] = (1, 3, 6, 12, 24, 48)
+) -> DataFrame:
+    """Show how evenly each topic's keys would spread over more partitions, before adding any."""
+    records = read_table(spark, data_dir, "topic_records")
+    return topic_stats.compare_partition_counts(records, candidates)
+
+
 def throughput_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each topic's records and bytes per sliding hour, by the time the records were sent."""
     job = ThroughputCounter(spark, new_folder(spark, "throughput"))
@@ -174,7 +205,7 @@ def throughput_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each topic's distinct keys per day and overall, which is what keyed state must hold."""
+    """Estimate each topic's distinct keys per day and overall, for sizing keyed state."""
     return sketches.estimate_distinct_keys(read_table(spark, data_dir, "topic_records"))
 
 

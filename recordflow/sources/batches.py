@@ -8,18 +8,23 @@ and object stores work as well as file systems. A table has one writer at a time
 from __future__ import annotations
 
 import re
+import time
 import uuid
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from recordflow.sources.workspace import locate
+from recordflow.sources import folders
 
 COMPRESSIONS = ("none", "gzip", "snappy", "lz4", "zstd")
 
+# A long-running writer keeps a batch that it has replaced this long, for readers still at work.
+READER_GRACE = timedelta(hours=6)
+
 _FOLDER = re.compile(r"batch=(\d+)(?:-replaces-(\d+)-until-(\d+))?-[0-9a-f]{32}")
 
 
@@ -51,7 +56,9 @@ class BatchTable:
         self._partition_by = partition_by
         self._file_format = file_format
         self._compression = compression
-        self._own_folders: set[str] = set()
+        self._complete: set[str] = set()
+        self._own_current: dict[int, str] = {}
+        self._own_replaced: dict[str, float] = {}
 
     def batch_ids(self) -> list[int]:
         """The numbers of the batches that make up the table now, rising."""
@@ -66,7 +73,8 @@ class BatchTable:
     ) -> int:
         """Add ``rows`` as one batch and return its number.
 
-        A ``batch_id`` that the table has already passed is a replay and writes nothing. The earlier
+        Columns are matched by name: extra ones are left out and missing ones are null. A
+        ``batch_id`` that the table has already passed is a replay and writes nothing. The earlier
         batches numbered in ``replaces`` leave the table at the moment this one enters.
         """
         next_id = self.next_batch_id()
@@ -81,9 +89,12 @@ class BatchTable:
             .partitionBy(list(self._partition_by))
             .option("compression", self._compression)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(f"{self.path}/{folder}")
+            .save(self._at(folder))
         )
-        self._own_folders.add(folder)
+        for number in [number for number in self._own_current if number in replaces]:
+            self._own_replaced[self._own_current.pop(number)] = time.monotonic()
+        self._own_current[batch_id] = folder
+        self.vacuum(READER_GRACE)
         return batch_id
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> int:
@@ -97,15 +108,15 @@ class BatchTable:
 
     def read_numbered(self, batch_ids: Container[int] | None = None) -> DataFrame:
         """Like :meth:`read`, with the ``batch_id`` of each row."""
-        folders = [
-            f"{self.path}/{batch.folder}"
+        paths = [
+            self._at(batch.folder)
             for batch in self._current()
             if batch_ids is None or batch.number in batch_ids
         ]
         with_folder = StructType([*self.schema, StructField("batch", StringType())])
         reader = self.spark.read.format(self._file_format).schema(with_folder)
         # The limit tells the optimizer that there are no rows, so joins with them vanish.
-        rows = reader.load(folders, basePath=self.path) if folders else reader.load([]).limit(0)
+        rows = reader.load(paths, basePath=self.path) if paths else reader.load([]).limit(0)
         number = F.substring_index("batch", "-", 1).cast("bigint")
         return rows.select(*self.schema.names, number.alias("batch_id"))
 
@@ -119,31 +130,34 @@ class BatchTable:
         stored = self.read() if among is None else self.read().where(among)
         return rows.join(stored.select(*identity).distinct(), list(identity), "left_anti")
 
-    def vacuum(self) -> list[str]:
-        """Remove the replaced batches that this object wrote, and return the paths of the others.
+    def vacuum(self, grace: timedelta = timedelta(0)) -> None:
+        """Remove the batches that this object wrote and then replaced at least ``grace`` ago.
 
-        DataFrames read before the replacement stop working. Folders from other runs are left for
-        whoever owns the storage to remove.
+        DataFrames that were read before the replacement stop working.
         """
-        left = []
-        for batch in set(self._committed()) - set(self._current()):
-            path = f"{self.path}/{batch.folder}"
-            if batch.folder in self._own_folders:
-                file_system, location = locate(self.spark, path)
-                file_system.delete(location, True)
-            else:
-                left.append(path)
-        return sorted(left)
+        for folder, replaced_at in list(self._own_replaced.items()):
+            if time.monotonic() - replaced_at >= grace.total_seconds():
+                folders.remove_own(self.spark, self._at(folder))
+                del self._own_replaced[folder]
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that no longer count. Those of earlier runs are for their owner to remove."""
+        replaced = set(self._committed()) - set(self._current())
+        return sorted(self._at(batch.folder) for batch in replaced)
 
     def _committed(self) -> list[_Batch]:
-        file_system, markers = locate(self.spark, f"{self.path}/batch=*/_SUCCESS")
         batches = []
-        for marker in file_system.globStatus(markers) or []:
-            if found := _FOLDER.fullmatch(marker.getPath().getParent().getName()):
+        for found in filter(None, map(_FOLDER.fullmatch, folders.names_in(self.spark, self.path))):
+            folder = found.group()
+            if folder in self._complete or folders.exists(self.spark, self._at(folder, "_SUCCESS")):
                 number, first, until = map(int, found.groups(default="0"))
-                batches.append(_Batch(number, range(first, until), found.group()))
+                batches.append(_Batch(number, range(first, until), folder))
+        self._complete = {batch.folder for batch in batches}
         return sorted(batches, key=lambda batch: batch.number)
 
+    def _at(self, *names: str) -> str:
+        return "/".join([self.path, *names])
+
     def _current(self) -> list[_Batch]:
         current: list[_Batch] = []
         for batch in self._committed():

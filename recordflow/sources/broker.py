@@ -98,7 +98,7 @@ class Broker:
 
     def publish(self, records: DataFrame) -> None:
         """Send a table of records. Those of one task arrive in order, those of several may not."""
-        to_wire(records).write.format(CONNECTOR).options(**self.writer_options()).save(mode="append")
+        to_wire(records).write.save(format=CONNECTOR, mode="append", **self.writer_options())
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         """A writer that sends a stream of records; give it a checkpoint and start it."""

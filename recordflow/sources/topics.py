@@ -14,6 +14,7 @@ from recordflow.functions.text import folder_name
 from recordflow.operators.joins import lookup_join
 from recordflow.operators.split_window import SplitWindow, count_before
 from recordflow.schemas import COORDINATES, PARTITION, RECORD
+from recordflow.sources import folders
 from recordflow.sources.batches import BatchTable
 
 logger = logging.getLogger(__name__)
@@ -56,6 +57,19 @@ class TopicStore:
             spark, f"{path}/ends", "topic string, partition_id bigint, end_offset bigint"
         )
 
+    def create(self) -> None:
+        """Fix how the store routes keys. The first :meth:`publish` that routes does this too.
+
+        Raises:
+            ValueError: the store exists with another rule, so that keys would change partition.
+        """
+        rule = f"{self.key_hash}-modulo-{self.partitions}"
+        existing = folders.names_in(self._records.spark, f"{self.path}/routing")
+        if not existing:
+            folders.make(self._records.spark, f"{self.path}/routing/{rule}")
+        elif existing != [rule]:
+            raise ValueError(f"{self.path} routes keys by {existing[0]}, not by {rule}")
+
     def publish(
         self,
         messages: DataFrame,
@@ -76,6 +90,7 @@ class TopicStore:
         if batch_id is not None and batch_id < self._records.next_batch_id():
             return 0
         if "partition_id" not in messages.columns:
+            self.create()
             spread = F.xxhash64(*order) if spread is None else spread
             partition = partition_for("record_key", self.partitions, spread, self.key_hash)
             messages = messages.withColumn("partition_id", partition)

@@ -9,18 +9,16 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
-from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
-SHARED_FOLDER = "spark.checkpoint.dir"
+from recordflow.sources import folders
 
+SHARED_FOLDER = "spark.checkpoint.dir"
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """The Hadoop file system that holds ``path``, and the path in its terms."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,8 +34,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
     folder = "file://" + tempfile.mkdtemp(prefix="recordflow-")
-    file_system, location = locate(spark, folder)
-    file_system.deleteOnExit(location)
+    folders.remove_own_at_exit(spark, folder)
     context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
@@ -48,16 +45,25 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new empty folder in the shared folder, which lasts as long as the process."""
+    """A new empty folder, which lasts until its :func:`scratch_scope` or the process ends."""
     folder = new_folder(spark, name)
-    file_system, location = locate(spark, folder)
-    file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    folders.make(spark, folder)
+    folders.remove_own_at_exit(spark, folder)
+    if scope := _scope.get():
+        scope.callback(folders.remove_own, spark, folder)
     return folder
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made in a block at its end, so that endless jobs leave none."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def stage(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that lasts as long as the process.
+    """Compute ``rows`` once into a Parquet table in a scratch folder.
 
     Use it before reading a costly result several times. Unlike ``checkpoint()``, the table lets
     each reader skip the columns it does not need.

@@ -37,7 +37,9 @@ class ChatFanOut(StreamJob):
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        messages = of_topics(records, self.topic).select(*COORDINATES, "appended_at", "record_value")
+        messages = of_topics(records, self.topic).select(
+            *COORDINATES, "appended_at", "record_value"
+        )
         return messages.writeStream.foreachBatch(self._show)
 
     def result(self) -> DataFrame:

@@ -31,7 +31,9 @@ class Debouncer:
         *self._key, self._time = self.memory.schema.names
         self._order, self._pause = order, pause
 
-    def feed(self, rows: DataFrame, batch_id: int, sink: Callable[[DataFrame, int], object]) -> None:
+    def feed(
+        self, rows: DataFrame, batch_id: int, sink: Callable[[DataFrame, int], object]
+    ) -> None:
         """Hand the passing rows of a batch to ``sink``, which must ignore a replayed batch."""
         key, time = self._key, self._time
         unkeyed = F.greatest(F.lit(False), *(F.col(name).isNull() for name in key))

@@ -66,7 +66,9 @@ class RetryFilter(StreamJob):
         self._clean = BatchTable(spark, f"{folder}/clean", TABLES["topic_records"])
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.writeStream.foreachBatch(partial(self.debouncer.feed, sink=self._clean.append))
+        return records.writeStream.foreachBatch(
+            partial(self.debouncer.feed, sink=self._clean.append)
+        )
 
     def result(self) -> DataFrame:
         return self._clean.read()

@@ -65,7 +65,11 @@ class StreamJob(ABC):
         return bool(finished)
 
     def backfill(
-        self, history: DataFrame, time: str, deliveries: int = 2, time_limit: timedelta | None = None
+        self,
+        history: DataFrame,
+        time: str,
+        deliveries: int = 2,
+        time_limit: timedelta | None = None,
     ) -> DataFrame:
         """Feed a stored table to the job in the order of its ``time`` and return the result.
 

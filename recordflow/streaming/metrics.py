@@ -16,7 +16,7 @@ from recordflow.operators.scrapes import find_outages, scraped_samples, succeede
 from recordflow.operators.series import SAMPLE, finite, newest, with_label_text
 from recordflow.schemas import SERIES, TARGET
 from recordflow.sources.batches import BatchTable, MergeTable
-from recordflow.sources.workspace import stage
+from recordflow.sources.workspace import scratch_scope, stage
 from recordflow.streaming.job import StreamJob
 
 
@@ -71,8 +71,8 @@ class Resampler(StreamJob):
 class OutageTracker(StreamJob):
     """Keeps a table of open and closed outages: runs of at least ``failures`` failed scrapes.
 
-    A late scrape can lengthen, split or close an earlier outage. So each batch works out the outages
-    of the targets it names anew, from their last success before its earliest scrape.
+    A late scrape can lengthen, split or close an earlier outage. So each batch works out the
+    outages of the targets it names anew, from their last success before its earliest scrape.
     """
 
     def __init__(self, spark: SparkSession, folder: str, failures: int = 3) -> None:
@@ -98,10 +98,11 @@ class OutageTracker(StreamJob):
     def result(self) -> DataFrame:
         return self._outages.read()
 
+    @scratch_scope()
     def _track(self, attempts: DataFrame, batch_id: int) -> None:
         self._history.append(attempts, batch_id)
         history = self._history.read()
-        new = self._history.read([batch_id]).groupBy(*TARGET).agg(F.min("scraped_at").alias("since"))
+        new = attempts.groupBy(*TARGET).agg(F.min("scraped_at").alias("since"))
         place = F.struct("scraped_at", "scrape_id")
         settled = ~F.col("failed") & (F.col("scraped_at") < F.col("since"))
         anchors = stage(

@@ -72,7 +72,9 @@ class LinePrinter(StreamJob):
 class JsonTracker(StreamJob):
     """Decodes a topic's JSON values into a table, and quarantines those that do not decode."""
 
-    def __init__(self, spark: SparkSession, folder: str, topic: str, fields: Sequence[Field]) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, topic: str, fields: Sequence[Field]
+    ) -> None:
         super().__init__(spark, folder)
         self.topic, self.fields = topic, fields
         columns = ", ".join(f"`{field.column}` {field.sql_type}" for field in fields)
@@ -89,7 +91,7 @@ class JsonTracker(StreamJob):
 class LatestByKey(StreamJob):
     """Keeps the latest value of every key of a topic; a null value deletes the key.
 
-    The table remembers when a key was deleted, so an older record that arrives late cannot revive it.
+    The table remembers when a key was deleted, so an older record arriving late cannot revive it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: str) -> None:

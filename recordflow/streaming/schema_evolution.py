@@ -43,19 +43,23 @@ class _Slot(NamedTuple):
 class EvolvingTable(StreamJob):
     """Lands a topic's JSON objects with a column for each top-level member.
 
-    A new member adds a column. An integer column widens to double when a fraction arrives. Any other
-    change of type adds a column beside the first, such as ``quantity_string``, so no value is
-    coerced. Earlier files are never rewritten. Members beyond ``max_columns`` are kept as JSON in
-    ``other_members``, and records that are no objects are quarantined.
+    A new member adds a column. An integer column widens to double when a fraction arrives. Any
+    other change of type adds a column beside the first, such as ``quantity_string``, so no value
+    is coerced. Earlier files are never rewritten. Members beyond ``max_columns`` are kept as JSON
+    in ``other_members``, and records that are no objects are quarantined.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, topic: str, max_columns: int = 200) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, topic: str, max_columns: int = 200
+    ) -> None:
         super().__init__(spark, folder)
         self.topic, self.max_columns = topic, max_columns
         self._slots = BatchTable(spark, f"{folder}/slots", "number int, member string, type string")
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        values = of_topics(records, self.topic).select("partition_id", "record_offset", "record_value")
+        values = of_topics(records, self.topic).select(
+            "partition_id", "record_offset", "record_value"
+        )
         return values.writeStream.foreachBatch(self._land)
 
     def result(self) -> DataFrame:
@@ -104,7 +108,7 @@ class EvolvingTable(StreamJob):
 
 
 def _fill_slots(objects: DataFrame, slots: Sequence[_Slot]) -> DataFrame:
-    """Add the slots' columns, ``other_members`` and ``status`` to rows with a map of ``members``."""
+    """Add the slots' columns, ``other_members`` and ``status`` to rows with ``members``."""
 
     def stored(slot: _Slot) -> Column:
         return F.when(doc.type_of(slot.column) == slot.type, _STORAGE[slot.type][0](slot.column))
@@ -123,7 +127,7 @@ def _fill_slots(objects: DataFrame, slots: Sequence[_Slot]) -> DataFrame:
 
 
 def _claim_name(member: str, kind: str, taken: set[str]) -> str:
-    """A plain column name that differs, even ignoring case, from those ``taken``, which it joins."""
+    """Choose a plain column name that is not ``taken``, even ignoring case, and add it to them."""
     name = re.sub(r"\W", "_", member) or "_"
     if name.lower() in taken:
         name = f"{name}_{kind}"

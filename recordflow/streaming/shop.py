@@ -54,7 +54,9 @@ class OrderEnricher(StreamJob):
     ``products`` and ``users`` are tables with one entry per id.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, products: DataFrame, users: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, products: DataFrame, users: DataFrame
+    ) -> None:
         super().__init__(spark, folder)
         self.products, self.users = products, users
         self._orders = BatchTable(

@@ -18,21 +18,22 @@ QUANTITIES = [None, 0, -1, 1, 2, 2**31, 2**63 - 1, -(2**63)]
 
 # Seconds on and around the edges of pauses, windows, hours and days, and of a clock change.
 STARTS = [0, 0, 0, 3590, 86390, 2 * 86400, 6 * 86400 + 36000, 9 * 86400]
-STEPS = [0, 0, 0.000001, 5, 10, 10.000001, 20, 30, 60, 300, 600, 600.000001, 1800, 1800.000001, 3600]
-
-BROKEN_JSON = [
-    "", " ", "null", "7", "true", '"text"', "[]", "{}", "[1]", "[[]]", "[{}]", "[{}, {}]", "plain line",
-    '{"a":1', "{'a':1}", '{"a":1} x', '{"a":1}] x', '{"a":1},0]', '{"a":1}}', '1,"b":2', '{"a":1}{"a":1}',
-    '{"a":1,}', '{"a":NaN}', '{"a":01}', '{"a":1,"a":2}', '{"a":{"b":1,"\\u0062":2}}', "﻿{}",
-    '{"a":"line\nfeed"}', '"{\\"user\\": \\"ann\\"}"', '"[1]"', ' [ {"user": "ann", "n": 1.50} ] ',
+STEPS = [0, 0, 0.000001, 5, 10, 10.000001, 20, 30, 60, 300, 600, 600.000001]
+STEPS += [1800, 1800.000001, 3600]
+
+ODD_JSON = [
+    *["", " ", "null", "7", "true", '"text"', "[]", "{}", "[1]", "[[]]", "[{}]", "[{}, {}]"],
+    *["plain line", '{"a":1', "{'a':1}", '{"a":1,}', '{"a":NaN}', '{"a":01}', "\ufeff{}"],
+    *['{"a":1} x', '{"a":1}] x', '{"a":1},0]', '{"a":1}}', '1,"b":2', '{"a":1}{"a":1}'],
+    *['{"a":1,"a":2}', '{"a":{"b":1,"\\u0062":2}}', '{"a":"line\nfeed"}'],
+    *['"{\\"user\\": \\"ann\\"}"', '"[1]"', ' [ {"user": "ann", "n": 1.50} ] '],
     '{"":{"a/b":[null,{"~":[[],{}]},1e2,-0.5,false]},"A":1,"a":"{\\"x\\":1}"}',
-    '{"partition_id":1,"a.b":true,"a b":[1],"a`b":{"c":2}}', "[" * 40 + "1" + "]" * 40,
-]
-BROKEN_BYTES = [
-    None, b"\xffA", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf0\x9f\x9b", b'\xff{"a":1}',
-    b'{"user":"zo\xeb","message":"\xe1\x80"}',
+    '{"partition_id":1,"a.b":true,"a b":[1],"a`b":{"c":2}}',
+    "[" * 40 + "1" + "]" * 40,
 ]
-KEYS = [None, b"", b"0", b"1", b"ab", b"abc", b"abcd", b"\xff\xfe\x80\x81\xf0", b"hot", b"hot", b"hot"]
+BROKEN_BYTES = [None, b"\xffA", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf0\x9f\x9b", b'\xff{"a":1}']
+BROKEN_BYTES += [b'{"user":"zo\xeb","message":"\xe1\x80"}']
+KEYS = [None, b"", b"0", b"1", b"ab", b"abc", b"abcd", b"\xff\xfe\x80\x81\xf0", *[b"hot"] * 3]
 PARTITIONS = {
     ("purchases", 1): 0,
     ("purchases", 4): 2**33,
@@ -48,6 +49,7 @@ PARTITIONS = {
     ("", 0): 7,
     ("ü/../=%" + "long" * 80, 0): 0,
 }
+PARTITION_SIZES = [160, 30, 60, 30, 60, 30, 20, 20]
 GROUPS = ["line-printer", "a", "A", "", "b/c"]
 IDS = ["1", "1", "1", "01", "2", "3", "10", " 1", "", "é"]
 
@@ -107,7 +109,9 @@ def _shop_order(random: Random) -> dict:
 def _value(random: Random, topic: str) -> bytes | None:
     if random.random() < 0.25:
         return random.choice([*BROKEN_BYTES, None, b"", b"v" * 9000, b"w" * 17000])
-    stamps = ["2025-03-09T02:30:00", "2025-02-30T00:00:00", "2025-03-09 02:30:00", "2025-03-09T24:00:00"]
+    stamps = [
+        "2025-03-09T02:30:00", "2025-02-30T00:00:00", "2025-03-09 02:30:00", "2025-03-09T24:00:00"
+    ]
     shapes = {
         "orders": [
             _shop_order(random),
@@ -122,14 +126,24 @@ def _value(random: Random, topic: str) -> bytes | None:
 def _records(random: Random) -> list[tuple]:
     rows = []
     for number, ((topic, partition), offset) in enumerate(PARTITIONS.items()):
-        values = [_value(random, topic) for _ in range([160, 30, 60, 30, 60, 30, 20, 20, 4][min(number, 8)])]
+        size = PARTITION_SIZES[number] if number < len(PARTITION_SIZES) else 4
+        values = [_value(random, topic) for _ in range(size)]
         if partition == 0 and topic in ("orders", "chat-room", "my_test_topic"):
-            values += [text.encode() for text in BROKEN_JSON] + BROKEN_BYTES
+            values += [text.encode() for text in ODD_JSON] + BROKEN_BYTES
         for value in values:
             sent_at = random.choice([None, at(-2e9), *(_time(random) for _ in range(8))])
             sender = random.choice([None, 1, 1, 1, 2, -3]), random.choice([None, 0, 0, *range(12)])
             rows.append(
-                (topic, partition, offset, random.choice(KEYS), value, sent_at, _time(random), *sender)
+                (
+                    topic,
+                    partition,
+                    offset,
+                    random.choice(KEYS),
+                    value,
+                    sent_at,
+                    _time(random),
+                    *sender,
+                )
             )
             offset += random.choice([1] * 12 + [2, 5, 1500])
     random.shuffle(rows)
@@ -184,7 +198,7 @@ def _subscriptions(random: Random) -> list[tuple]:
 
 
 def _console_inputs(random: Random) -> list[tuple]:
-    typed = [*TEXTS, "\n", "\n\n", "a\n\n \nb\r\n", "a b\x85c\rd", "same\n" * 12]
+    typed = [*TEXTS, "\n", "\n\n", "a\n\n \nb\r\n", "a\u2028b\x85c\rd", "same\n" * 12]
     return [
         (
             number,
@@ -201,22 +215,37 @@ def _console_inputs(random: Random) -> list[tuple]:
 def _drafts(random: Random) -> list[tuple]:
     users = TEXTS + ["guest"] * 5
     return [
-        (number, random.choice(users), random.choice(TEXTS), random.choice(QUANTITIES), _time(random))
+        (
+            number,
+            random.choice(users),
+            random.choice(TEXTS),
+            random.choice(QUANTITIES),
+            _time(random),
+        )
         for number in _ids(random, 80)
     ]
 
 
 def _posts(random: Random) -> list[tuple]:
-    times = [None, datetime(2025, 3, 9, 2, 30, 7, 999999), datetime(1969, 12, 31, 23, 59, 59, 500000)]
+    times = [
+        None, datetime(2025, 3, 9, 2, 30, 7, 999999), datetime(1969, 12, 31, 23, 59, 59, 500000)
+    ]
     return [
-        (number, random.choice(TEXTS), random.choice([*TEXTS, "long " * 9000]), random.choice(times))
+        (
+            number,
+            random.choice(TEXTS),
+            random.choice([*TEXTS, "long " * 9000]),
+            random.choice(times),
+        )
         for number in _ids(random, 30)
     ]
 
 
 def _requests(random: Random) -> list[tuple]:
-    bodies = [*(_dump(random, _shop_order(random)) for _ in range(300)), *BROKEN_JSON, None]
-    return [(number, _time(random), body) for number, body in zip(_ids(random, len(bodies)), bodies)]
+    bodies = [*(_dump(random, _shop_order(random)) for _ in range(300)), *ODD_JSON, None]
+    return [
+        (number, _time(random), body) for number, body in zip(_ids(random, len(bodies)), bodies)
+    ]
 
 
 def _pages(random: Random) -> list[tuple]:
@@ -225,7 +254,7 @@ def _pages(random: Random) -> list[tuple]:
         listed = [_object(random, id=IDS[:-1], name=TEXTS, price=prices) for _ in range(4)]
         return listed + random.choice([[], [None], [7, [{"id": "1"}]]])
 
-    bodies = [*(_dump(random, entries()) for _ in range(50)), *BROKEN_JSON, None]
+    bodies = [*(_dump(random, entries()) for _ in range(50)), *ODD_JSON, None]
     return [
         (number, random.choice(["products", "products", "users", "Users"]), _time(random), body)
         for number, body in zip(_ids(random, len(bodies)), bodies)
@@ -241,8 +270,12 @@ def _scrapes(random: Random) -> list[tuple]:
     names += ["request_latency_seconds_sum", "request_latency_seconds_count"]
     labels = ["", "{}", '{a="1",b="2"}', '{b="2",a="1",}', '{p="x,y=\\"} #\\\\n\\n"}', '{job="j"}']
     numbers = ["0", "5", "12.5", "1.", ".5", "-3e2", "+7", "NaN", "+Inf", "-Inf"]
-    others = ["", " \t", "# HELP a b", " #a 1", "a", "a\t1", "1a 1", "a 1 2 3", "a nan", "a Inf", "a 1e"]
-    others += ["a{,} 1", 'a{a="1", b="2"} 1', 'a{a="1",b="",a="2"} 1', 'a{a="1} 1', "a 1 " + "9" * 14]
+    others = [
+        "", " \t", "# HELP a b", " #a 1", "a", "a\t1", "1a 1", "a 1 2 3", "a nan", "a Inf", "a 1e"
+    ]
+    others += [
+        "a{,} 1", 'a{a="1", b="2"} 1', 'a{a="1",b="",a="2"} 1', 'a{a="1} 1', "a 1 " + "9" * 14
+    ]
 
     def line() -> str:
         if random.random() < 0.25:
@@ -270,7 +303,8 @@ def _samples(random: Random) -> list[tuple]:
         if metric != "request_latency_seconds_bucket":
             return common
         bounds = ["0.5", "1", "1.0", "10", "2e0", "+Inf", "+Inf", "abc"]
-        return [*(common or []), *(f'le="{b}"' for b in random.sample(bounds, random.choice([1, 1, 1, 2])))]
+        chosen = random.sample(bounds, random.choice([1, 1, 1, 2]))
+        return [*(common or []), *(f'le="{bound}"' for bound in chosen)]
 
     metrics = ["up", "request_errors_total", "disk_used_bytes", "queue_depth", "queue_depth"]
     metrics += ["request_latency_seconds_bucket"] * 3

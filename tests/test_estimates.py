@@ -75,7 +75,9 @@ def test_heavy_keys_fill_all_places_when_the_sketch_forgets_most_keys(spark):
 
 
 def test_size_percentiles_are_within_a_thousandth_of_their_rank(spark, data_dir):
-    valued = [row for row in table_rows(data_dir, "topic_records") if row["record_value"] is not None]
+    valued = [
+        row for row in table_rows(data_dir, "topic_records") if row["record_value"] is not None
+    ]
     by_topic = grouped(valued, "topic")
     rows = rows_of(topics.value_size_quantiles_approx(spark, data_dir))
     assert len(rows) == 3 * len(by_topic)
@@ -190,7 +192,9 @@ def test_suggestions_beat_the_best_sellers_on_held_out_orders(spark, large_data)
     training = [order for order in orders if order["received_at"] <= cut_off]
     owned, later = owned_products(training), owned_products(orders[len(training) :])
     sellers = [product for product, _ in Counter(o["product_id"] for o in training).most_common()]
-    plain = {u: [p for p in sellers[: len(own) + 5] if p not in own][:5] for u, own in owned.items()}
+    plain = {
+        u: [p for p in sellers[: len(own) + 5] if p not in own][:5] for u, own in owned.items()
+    }
 
     def hits(suggested):
         return sum(bool(later.get(user, set()) & set(own)) for user, own in suggested.items())

@@ -18,7 +18,7 @@ from recordflow.functions.columns import floor_div
 from recordflow.functions.identifiers import order_id
 from recordflow.functions.routing import murmur2, partition_for
 from recordflow.functions.text import folder_name, split_lines, to_text
-from tests.odd_tables import BROKEN_BYTES, BROKEN_JSON
+from tests.odd_tables import BROKEN_BYTES, ODD_JSON
 from tests.support import NOT_JSON, at, frame, strict_loads
 
 
@@ -42,7 +42,8 @@ def test_ill_formed_bytes_are_replaced_as_unicode_recommends(spark):
 
 
 def test_ill_formed_bytes_can_give_null_or_fail(spark):
-    assert evaluate(spark, "binary", [b"\xffA", b"", None], to_text("x", "null")) == [None, "", None]
+    values = [b"\xffA", b"", None]
+    assert evaluate(spark, "binary", values, to_text("x", "null")) == [None, "", None]
     with pytest.raises(PySparkException, match="INVALID_UTF8"):
         frame(spark, "x binary", [(b"\xffA",)]).select(to_text("x", "fail")).collect()
     with pytest.raises(ValueError, match="on_invalid"):
@@ -72,7 +73,7 @@ def test_key_hashes_match_known_values(spark):
 
 
 def test_strict_json_agrees_with_python(spark):
-    payloads = [text.encode() for text in BROKEN_JSON] + BROKEN_BYTES
+    payloads = [text.encode() for text in ODD_JSON] + BROKEN_BYTES
     expected = [strict_loads(payload) is not NOT_JSON for payload in payloads]
     assert read_json(spark, payloads, F.isnotnull) == expected
 

@@ -25,7 +25,12 @@ def readings(spark):
     random = Random(1)
     groups = ["hot"] * 20 + [None, None, "", *"abcdefg"]
     rows = [
-        (random.choice(groups), at(random.randrange(9) / 1e6), tie, random.choice([None, -2, 0, 5, 9]))
+        (
+            random.choice(groups),
+            at(random.randrange(9) / 1e6),
+            tie,
+            random.choice([None, -2, 0, 5, 9]),
+        )
         for tie in random.sample(range(-(10**15), 10**15), 400)
     ]
     return frame(spark, "name string, time timestamp, tie bigint, value bigint", rows)

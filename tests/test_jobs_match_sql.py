@@ -27,7 +27,9 @@ def results(spark, request):
             session.conf.set(setting, value)
         return JOBS[name](session, data_dir).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
     with ThreadPoolExecutor(6) as pool:
         yield {
             (name, data): pool.submit(run, name, request.getfixturevalue(data), SETTINGS[data])

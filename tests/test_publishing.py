@@ -49,7 +49,9 @@ def test_console_lines_come_back_unkeyed_and_evenly_spread(spark, tmp_path, as_i
     lines = {-1: ["a", "", " ", "b\r"], 2: ["same"] * 300 + ["last"], 5: [""]}
     rows = rows_of(stored)
     assert [row[:4] for row in rows] == [
-        (number, line_no, line, True) for number in lines for line_no, line in enumerate(lines[number])
+        (number, line_no, line, True)
+        for number, own in lines.items()
+        for line_no, line in enumerate(own)
     ]
     for partition in range(3):
         offsets = [row[5] for row in rows if row[4] == partition]
@@ -84,7 +86,9 @@ def test_posts_come_back_unchanged_in_any_zone(spark, odd_data, configure):
     assert len(stored) == len(posts)
     for post in posts:
         stamp = post["written_at"] and post["written_at"].isoformat(timespec="seconds")
-        members = [("author", post["author"]), ("content", post["post_text"]), ("created_at", stamp)]
+        members = [
+            ("author", post["author"]), ("content", post["post_text"]), ("created_at", stamp)
+        ]
         value_text, *decoded = stored[post["post_id"]]
         assert list(json.loads(value_text).items()) == members
         assert decoded == [value for _, value in members]

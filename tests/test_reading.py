@@ -15,7 +15,7 @@ from recordflow.operators.serde import Serde
 from recordflow.plans.payloads.jobs import custom_serde
 from recordflow.plans.readers.jobs import backlog_catch_up, bounded_read, read_from_positions
 from recordflow.plans.topics.jobs import each_record_in_order
-from recordflow.schemas import COORDINATES, GROUP_PARTITION, PARTITION
+from recordflow.schemas import COORDINATES, GROUP_PARTITION, PARTITION, RECORD
 from recordflow.sources.tables import read_table
 from tests.support import at, dicts_of, frame, grouped, in_order, rows_of, table_rows
 
@@ -32,7 +32,8 @@ def by_offset(rows):
 
 def test_checksums_run_through_each_partition(spark, odd_data, whole_or_cut):
     expected = []
-    for partition, records in grouped(by_offset(table_rows(odd_data, "topic_records")), *PARTITION).items():
+    log = by_offset(table_rows(odd_data, "topic_records"))
+    for partition, records in grouped(log, *PARTITION).items():
         joined = b""
         for seen, record in enumerate(records):
             joined += record["record_value"] or b""
@@ -89,14 +90,14 @@ def test_reads_that_cross_spans_and_batches(spark, as_if_large, configure, limit
         | {"size": (size := random.choice([0, 0, 0, 1, 2, 6, 12, 70])), "record_value": b"x" * size}
         for offset in random.sample(range(5000), 1200)
     ]
-    schema = "group_id string, topic string, partition_id long, record_offset long, record_value binary"
-    reads = cut_into_reads(frame(spark, schema, pending), *limits)
+    reads = cut_into_reads(frame(spark, f"group_id string, {RECORD}", pending), *limits)
     assert rows_of(reads) == greedy_reads(pending, *limits)
 
 
 def test_a_bounded_read_is_the_beginning_of_a_longer_one(spark, odd_data):
     longer = bounded_read(spark, odd_data, limit=5000)
-    assert rows_of(bounded_read(spark, odd_data, limit=17)) == rows_of(longer.where("batch_index < 17"))
+    shorter = bounded_read(spark, odd_data, limit=17)
+    assert rows_of(shorter) == rows_of(longer.where("batch_index < 17"))
 
 
 def test_read_errors_can_be_skipped_or_fatal(spark):
@@ -119,13 +120,12 @@ def test_read_errors_can_be_skipped_or_fatal(spark):
 
 def test_python_serializers_agree_with_the_built_in_form(spark, odd_data):
     def dumps(draft):
-        texts = [draft[name] for name in ("user_name", "item_name")]
-        parts = [
-            struct.pack(">i", -1) if text is None else struct.pack(">i", len(text.encode())) + text.encode()
-            for text in texts
-        ]
+        payload = b""
+        for text in (draft["user_name"], draft["item_name"]):
+            encoded = (text or "").encode()
+            payload += struct.pack(">i", -1 if text is None else len(encoded)) + encoded
         quantity = draft["quantity"]
-        return b"".join(parts) + (b"\0" if quantity is None else struct.pack(">bq", 1, quantity))
+        return payload + (b"\0" if quantity is None else struct.pack(">bq", 1, quantity))
 
     def loads(payload):
         draft = {}
@@ -136,4 +136,5 @@ def test_python_serializers_agree_with_the_built_in_form(spark, odd_data):
         return {**draft, "quantity": struct.unpack(">q", payload[1:])[0] if payload[0] else None}
 
     serde = Serde.from_python(dumps, loads, "user_name string, item_name string, quantity bigint")
-    assert rows_of(custom_serde(spark, odd_data, serde=serde)) == rows_of(custom_serde(spark, odd_data))
+    built_in = custom_serde(spark, odd_data)
+    assert rows_of(custom_serde(spark, odd_data, serde=serde)) == rows_of(built_in)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recordflow.operators.messages import as_messages
 from recordflow.schemas import LOG_HEADERS
-from recordflow.sources import workspace
+from recordflow.sources import folders, workspace
 from recordflow.sources.batches import COMPRESSIONS, BatchTable, MergeTable
 from recordflow.sources.lines import lines_from_files
 from recordflow.sources.tables import read_table
@@ -45,16 +45,19 @@ def test_vacuum_removes_only_what_the_same_object_wrote(spark, numbers, tmp_path
     (foreign,) = tmp_path.iterdir()
     numbers.append(spark.range(1, 2))
     numbers.replace(numbers.read().selectExpr("id + 10 AS id"))
-    assert numbers.vacuum() == [str(foreign)]
+    assert len(numbers.replaced_folders()) == 2
+    numbers.vacuum()
+    assert numbers.replaced_folders() == [str(foreign)]
     assert foreign.exists() and len(list(tmp_path.iterdir())) == 2
     assert rows_of(numbers.read()) == [(10,), (11,)]
 
 
 def test_upserts_add_up_while_older_batches_are_absorbed(spark, tmp_path, monkeypatch):
+    def add_up(rows):
+        return rows.groupBy("id").agg(F.sum("n").alias("n"))
+
     monkeypatch.setattr(MergeTable, "FAN_IN", 2)
-    table = MergeTable(
-        spark, str(tmp_path), "id bigint, n bigint", lambda r: r.groupBy("id").agg(F.sum("n").alias("n"))
-    )
+    table = MergeTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
     for size in range(1, 8):
         table.upsert(spark.range(size).withColumn("n", F.lit(1)))
     assert table.batch_ids() == [3, 5, 6]
@@ -80,9 +83,17 @@ def test_offsets_go_on_from_earlier_runs(spark, tmp_path):
     assert rows_of(topics.ends()) == [("a", 1, 1), ("a", 2, 3), ("b", 2, 1)]
 
 
+def test_a_store_refuses_another_number_of_partitions(spark, tmp_path):
+    TopicStore(spark, str(tmp_path), partitions=3).create()
+    with pytest.raises(ValueError, match="routes keys by crc32-modulo-3"):
+        TopicStore(spark, str(tmp_path), partitions=4).publish(messages(spark, (1, "a")), ["seq"])
+
+
 def test_publishing_fails_if_a_record_is_not_stored(spark, tmp_path, monkeypatch):
     append = BatchTable.append
-    monkeypatch.setattr(BatchTable, "append", lambda self, rows, *rest: append(self, rows.limit(1), *rest))
+    monkeypatch.setattr(
+        BatchTable, "append", lambda self, rows, *rest: append(self, rows.limit(1), *rest)
+    )
     with pytest.raises(DeliveryError, match="2 records were sent"):
         TopicStore(spark, str(tmp_path)).publish(messages(spark, (1, "a"), (2, "a")), ["seq"])
 
@@ -137,6 +148,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert files and all(spark.conf.get(workspace.SHARED_FOLDER) in file for file in files)
 
 
+def test_a_scope_removes_only_the_rows_staged_inside_it(spark):
+    outside = workspace.stage(spark.range(3))
+    with workspace.scratch_scope():
+        files = workspace.stage(outside).inputFiles()
+    assert not any(folders.exists(spark, file) for file in files)
+    assert outside.count() == 3
+
+
 def test_only_a_local_session_may_leave_the_shared_folder_unset(spark, monkeypatch):
     context, chosen = spark.sparkContext, [None]
     monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
