@@ -7,6 +7,7 @@ import inspect
 import logging
 from collections.abc import Sequence
 
+from recordflow import settings
 from recordflow.plans.index import all_jobs
 from recordflow.session import get_session
 
@@ -20,6 +21,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("job", nargs="?", help="the job to run; leave it out to list them all")
     parser.add_argument("data_dir", nargs="?", help="the folder that holds <table>.parquet")
     parser.add_argument("--output", help="a new folder for the result, instead of showing it")
+    parser.add_argument("--state-dir", help="keep tables and progress here between runs")
     options = parser.parse_args(arguments)
     if options.job is None:
         for name, job in jobs.items():
@@ -32,7 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("recordflow").setLevel(logging.INFO)
-    result = jobs[options.job](get_session(), options.data_dir)
+    config = {settings.STATE_DIR: options.state_dir} if options.state_dir else {}
+    result = jobs[options.job](get_session(config=config), options.data_dir)
     if options.output:
         result.write.parquet(options.output)
     else:

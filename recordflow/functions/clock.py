@@ -21,6 +21,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def interval_text(length: timedelta) -> str:
+    """A length of time as Spark's windows, watermarks and triggers take it."""
+    return f"{micros(length)} microseconds"
+
+
 def shift(time: ColumnOrName, by: timedelta) -> Column:
     """The instant that lies exactly ``by`` later, whatever daylight saving does in between."""
     return F.timestamp_micros(F.unix_micros(time) + micros(by))

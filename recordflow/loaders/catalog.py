@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from recordflow.operators import catalog
 from recordflow.operators.reduce import keep_last
 from recordflow.sources.batches import BatchTable, MergeTable
-from recordflow.sources.workspace import cached, scratch_scope, stage
+from recordflow.sources.workspace import scratch_scope, stage
 
 _ENTRY_PLACE = "fetched_at timestamp, page_id bigint, position int"
 
@@ -33,13 +33,14 @@ class EntryTable:
             ),
         )
 
+    @scratch_scope()
     def load(self, pages: DataFrame, batch_id: int | None = None) -> None:
         """Upsert the entries of ``pages``. An older page never overwrites a newer entry."""
-        with cached(catalog.read_pages(pages, self.service)) as read:
-            unreadable = self.quarantine.missing(catalog.unreadable_of(read), ["page_id"])
-            self.quarantine.append(unreadable, batch_id)
-            entries = catalog.entries_of(read).withColumn("first_seen", F.col("fetched_at"))
-            self._entries.upsert(entries, batch_id)
+        read = stage(catalog.read_pages(pages, self.service))
+        unreadable = self.quarantine.missing(catalog.unreadable_of(read), ["page_id"])
+        self.quarantine.append(unreadable, batch_id)
+        entries = catalog.entries_of(read).withColumn("first_seen", F.col("fetched_at"))
+        self._entries.upsert(entries, batch_id)
 
     def read(self) -> DataFrame:
         """Per ``id``: the latest entry's name, price and ``fetched_at``, and ``first_seen``."""

@@ -29,15 +29,18 @@ class PositionTable:
         )
 
     def read(self) -> DataFrame:
-        """The positions, each with the ``saved_offset`` that it replaced and its ``basis``."""
-        return self._table.merged().select(*GROUP_PARTITION, "saved_offset", "next_offset", "basis")
+        """The current positions."""
+        return self._table.merged().select(*GROUP_PARTITION, "next_offset").dropna()
 
     def save(self, positions: DataFrame) -> None:
         """Set positions as they are, for instance those of a broker's commit log."""
-        self._upsert(positions.withColumns({"saved_offset": F.lit(None), "basis": F.lit("saved")}))
+        self._upsert(positions.withColumn("basis", F.lit("saved")))
 
     def advance(self, processed: DataFrame, resets: DataFrame | None = None) -> DataFrame:
-        """Move past ``processed`` records, apply explicit ``resets`` and return all positions."""
+        """Move past ``processed`` records and apply explicit ``resets``.
+
+        Returns all positions, each with the ``saved_offset`` that it replaced and its ``basis``.
+        """
         return self._upsert(advance(self.read(), processed, resets))
 
     def resolve(self, subscriptions: DataFrame, records: DataFrame) -> DataFrame:
@@ -45,8 +48,8 @@ class PositionTable:
 
         A restart therefore does not resolve ``latest`` again and skip what arrived in between.
         """
-        starts = resolve_starts(subscriptions, self.read().drop("basis"), records)
-        return self._upsert(starts.withColumn("saved_offset", F.lit(None))).drop("saved_offset")
+        starts = resolve_starts(subscriptions, self.read(), records)
+        return self._upsert(starts).drop("saved_offset")
 
     def _upsert(self, positions: DataFrame) -> DataFrame:
         revision = self._table.next_batch_id()

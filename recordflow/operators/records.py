@@ -1,4 +1,4 @@
-"""Row-by-row views of records. All but the orderings also work on streams."""
+"""Views and arrangements of records. Those that need no shuffle also work on streams."""
 
 from __future__ import annotations
 
@@ -74,6 +74,15 @@ def with_receive_ordinal(records: DataFrame) -> DataFrame:
     return with_running(records, ["topic"], order, ordinal=count_before())
 
 
+def gather_for_writing(records: DataFrame, *folder_columns: str) -> DataFrame:
+    """Shuffle records so that a quiet folder gets few files and a busy one many tasks.
+
+    Each task gets whole blocks of 2 ** 18 offsets, which lets later reads skip files by offset.
+    """
+    blocked = records.withColumn("_block", F.shiftright("record_offset", 18))
+    return blocked.hint("rebalance", *folder_columns, "_block").drop("_block")
+
+
 def in_partition_order(records: DataFrame) -> DataFrame:
     """The records in offset order within each partition, a large one spread over many tasks."""
     return records.orderBy(*COORDINATES)

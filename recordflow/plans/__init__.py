@@ -1,7 +1,5 @@
 """Ready-made jobs over a folder of input tables.
 
 Every job is a function ``(spark, data_dir) -> DataFrame`` in the ``jobs`` module of its subject.
-One that writes does so in a new folder under ``spark.checkpoint.dir`` and returns what it reads
-back from there. To keep tables from one run to the next, give the classes that the job uses a
-lasting folder instead.
+One that writes returns what it reads back; :mod:`recordflow.plans.running` says where it writes.
 """

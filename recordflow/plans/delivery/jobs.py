@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from recordflow.operators import delivery, forecasts
 from recordflow.operators.messages import purchase_messages
 from recordflow.operators.records import text_fields
+from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
 from recordflow.schemas import COORDINATES
 from recordflow.sources.batches import write_report
-from recordflow.sources.tables import follow_table, read_table
+from recordflow.sources.tables import read_table
 from recordflow.sources.topics import TopicStore
 from recordflow.sources.workspace import new_folder
 from recordflow.streaming.delivery import DeliveryWatch, RetryFilter, StreamPublisher
@@ -25,7 +26,7 @@ class _RecoveryDrill(RuntimeError):
 def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one receipt for every send, saying where it landed or why it did not."""
     receipts = delivery.make_receipts(*_sends_and_records(spark, data_dir))
-    return write_report(receipts, new_folder(spark, "receipts"))
+    return write_report(receipts, job_folder(spark, "receipts"))
 
 
 def produced_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +41,8 @@ def undelivered_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the stream of sends with that of stored records, and flag sends not stored in time."""
-    watch = DeliveryWatch(spark, new_folder(spark, "delivery-watch"))
-    watch.drain(
-        follow_table(spark, data_dir, "send_attempts"),
-        follow_table(spark, data_dir, "topic_records"),
-    )
-    return watch.result()
+    watch = DeliveryWatch(spark, job_folder(spark, "delivery-watch"))
+    return catch_up(watch, data_dir, "send_attempts", "topic_records")
 
 
 def dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,8 +54,8 @@ def dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_retries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop retried copies from a live log, remembering each send for only ten minutes."""
-    job = RetryFilter(spark, new_folder(spark, "clean-log"))
-    clean = job.backfill(read_table(spark, data_dir, "topic_records"), "appended_at")
+    job = RetryFilter(spark, job_folder(spark, "clean-log"))
+    clean = catch_up_with_restarts(job, data_dir, "topic_records")
     return clean.select(*COORDINATES, "producer_id", "producer_seq", "appended_at")
 
 

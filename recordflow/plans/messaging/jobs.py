@@ -15,10 +15,11 @@ from recordflow.operators import messages, payloads
 from recordflow.operators.positions import saved_positions
 from recordflow.operators.records import of_topics, text_fields
 from recordflow.operators.topic_stats import describe_partitions
+from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
 from recordflow.sources.batches import write_report
 from recordflow.sources.decoded import DecodedTable
 from recordflow.sources.lines import lines_from_column, lines_from_files
-from recordflow.sources.tables import follow_table, read_table, read_topic
+from recordflow.sources.tables import read_table, read_topic
 from recordflow.sources.topics import TopicStore
 from recordflow.sources.workspace import new_folder
 from recordflow.streaming.chat import ChatFanOut, ChatSessions
@@ -53,10 +54,10 @@ def purchases_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the stored records, each with the line that the sender logs for it.
     """
-    folder = new_folder(spark, "purchases")
+    folder = job_folder(spark, "purchases")
     topics = TopicStore(spark, folder, partitions=3, headers="draft_id bigint")
     purchases = messages.purchase_messages(read_table(spark, data_dir, "order_drafts"))
-    topics.publish(purchases, ["draft_id"], spread="draft_id")
+    topics.publish(purchases, ["draft_id"], spread="draft_id", identity=["draft_id"])
     return topics.replay().select(
         "draft_id",
         "partition_id",
@@ -89,8 +90,8 @@ def purchases_consume(
 ) -> DataFrame:
     """Follow the purchases topic as a reader group and print each record once, across a restart."""
     topic = messages.PURCHASES_TOPIC
-    printer = LinePrinter(spark, new_folder(spark, "printed-purchases"), topic, group)
-    return printer.backfill(read_topic(spark, data_dir, topic), "appended_at")
+    printer = LinePrinter(spark, job_folder(spark, "printed-purchases"), topic, group)
+    return catch_up_with_restarts(printer, data_dir, "topic_records", topic=topic)
 
 
 def lines_publish(
@@ -108,9 +109,9 @@ def lines_publish(
     else:
         lines = lines_from_files(spark, text_folder, keep_empty=False)
         outgoing, headers = messages.line_messages(lines), "input_id string"
-    folder = new_folder(spark, "lines")
+    folder = job_folder(spark, "typed-lines" if text_folder is None else "file-lines")
     topics = TopicStore(spark, f"{folder}/topics", partitions=3, headers=headers)
-    topics.publish(outgoing, _LINE_ORDER)
+    topics.publish(outgoing, _LINE_ORDER, identity=["input_id"])
     stored = topics.replay()
     write_report(stored.groupBy("input_id").agg(F.count("*").alias("sent")), f"{folder}/totals")
     return stored.select("input_id", *text_fields(), "topic", "partition_id", "record_offset")
@@ -123,10 +124,14 @@ def lines_consume(
     topic: str = messages.LINES_TOPIC,
     group: str = "line-printer",
 ) -> DataFrame:
-    """Print a group's pending records as numbered blocks, then save its new positions."""
+    """Print a group's pending records as numbered blocks, then save its new positions.
+
+    The first run starts from the positions in the commit log, and later runs from their own.
+    """
     commits = of_topics(read_table(spark, data_dir, "offset_commits"), topic)
-    printer = BlockPrinter(spark, new_folder(spark, "printed-lines"), topic, group)
-    printer.positions.save(saved_positions(commits.where(F.col("group_id") == group)))
+    printer = BlockPrinter(spark, job_folder(spark, "printed-lines", topic, group), topic, group)
+    if not printer.blocks.batch_ids():
+        printer.positions.save(saved_positions(commits.where(F.col("group_id") == group)))
     printer.consume(read_table(spark, data_dir, "topic_records"))
     return printer.blocks.read()
 
@@ -152,10 +157,10 @@ def console_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def food_orders_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each food order a UUID, publish it as unkeyed JSON and report where it landed."""
-    folder = new_folder(spark, "food-orders")
+    folder = job_folder(spark, "food-orders")
     topics = TopicStore(spark, f"{folder}/topics", headers="draft_id bigint")
     orders = messages.food_order_messages(read_table(spark, data_dir, "order_drafts"))
-    topics.publish(orders, ["draft_id"])
+    topics.publish(orders, ["draft_id"], identity=["draft_id"])
     reports = payloads.read_fields(topics.replay(), payloads.FOOD_ORDER).select(
         "draft_id",
         *(field.column for field in payloads.FOOD_ORDER),
@@ -169,14 +174,15 @@ def food_orders_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def food_orders_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the orders topic, decode each order and set unreadable records aside with a status."""
     topic = messages.ORDERS_TOPIC
-    tracker = JsonTracker(spark, new_folder(spark, "tracked-orders"), topic, payloads.FOOD_ORDER)
-    return tracker.backfill(read_topic(spark, data_dir, topic), "appended_at")
+    tracker = JsonTracker(spark, job_folder(spark, "tracked-orders"), topic, payloads.FOOD_ORDER)
+    return catch_up_with_restarts(tracker, data_dir, "topic_records", topic=topic)
 
 
 def posts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stamp posts with their writer's local time and publish them as unkeyed JSON."""
-    topics = TopicStore(spark, new_folder(spark, "posts"), headers="post_id bigint")
-    topics.publish(messages.post_messages(read_table(spark, data_dir, "post_drafts")), ["post_id"])
+    topics = TopicStore(spark, job_folder(spark, "posts"), headers="post_id bigint")
+    posts = messages.post_messages(read_table(spark, data_dir, "post_drafts"))
+    topics.publish(posts, ["post_id"], identity=["post_id"])
     return payloads.read_fields(topics.replay(), payloads.POST).select(
         "post_id", to_text("record_value").alias("value_text"), "author", "post_text", "created_at"
     )
@@ -188,16 +194,16 @@ def posts_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     No position is kept, so every run reads everything again.
     """
     columns = "author string, post_text string, created_at timestamp_ntz"
-    table = DecodedTable(spark, new_folder(spark, "decoded-posts"), columns)
+    table = DecodedTable(spark, job_folder(spark, "decoded-posts"), columns)
     table.replace(payloads.decode_posts(read_topic(spark, data_dir, messages.POSTS_TOPIC)))
     return table.decoded()
 
 
 def chat_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wrap every typed chat line with its sender and publish it in the order it was typed."""
-    topics = TopicStore(spark, new_folder(spark, "chat"), headers=_LINE_HEADERS)
+    topics = TopicStore(spark, job_folder(spark, "chat"), headers=_LINE_HEADERS)
     typed = messages.chat_messages(_typed_lines(spark, data_dir, "chat"))
-    topics.publish(typed, ["started_at", *_LINE_ORDER])
+    topics.publish(typed, ["started_at", *_LINE_ORDER], identity=["input_id"])
     stored = payloads.read_fields(topics.replay(), payloads.CHAT)
     return stored.select(*_LINE_ORDER, "record_offset", "user_name", "message")
 
@@ -205,15 +211,14 @@ def chat_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show every chat client each message that arrives while it is present."""
     subscriptions = read_table(spark, data_dir, "subscriptions")
-    job = ChatFanOut(spark, new_folder(spark, "chat-screens"), subscriptions)
-    return job.backfill(read_topic(spark, data_dir, job.topic), "appended_at")
+    job = ChatFanOut(spark, job_folder(spark, "chat-screens"), subscriptions)
+    return catch_up_with_restarts(job, data_dir, "topic_records", topic=job.topic)
 
 
 def chat_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each chat user's messages into sessions, which a pause of over 30 minutes ends."""
-    job = ChatSessions(spark, new_folder(spark, "chat-sessions"))
-    job.drain(follow_table(spark, data_dir, "topic_records"))
-    return job.result()
+    job = ChatSessions(spark, job_folder(spark, "chat-sessions"))
+    return catch_up(job, data_dir, "topic_records")
 
 
 def _typed_lines(

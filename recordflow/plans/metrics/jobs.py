@@ -8,29 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recordflow.loaders.metrics import RETENTION, MergedSamples, SampleCollector, expire_samples
 from recordflow.operators import histograms, scrapes, series
+from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
 from recordflow.schemas import TABLES
 from recordflow.sources.batches import BatchTable, write_report
-from recordflow.sources.tables import follow_table, read_table
+from recordflow.sources.tables import read_table
 from recordflow.sources.workspace import new_folder
 from recordflow.streaming.metrics import MetricsRelay, OutageTracker, Resampler
 
 
 def metrics_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse scrape bodies into a table of samples tagged by job and target."""
-    collector = SampleCollector(spark, new_folder(spark, "collected-samples"))
+    collector = SampleCollector(spark, job_folder(spark, "collected-samples"))
     collector.load(read_table(spark, data_dir, "scrape_bodies"))
     return collector.samples().drop("labels")
 
 
 def metrics_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow scrapes and export the newest sample of every series as text, for others to scrape."""
-    relay = MetricsRelay(spark, new_folder(spark, "relayed-metrics"))
-    return relay.backfill(read_table(spark, data_dir, "scrape_bodies"), "scraped_at")
+    relay = MetricsRelay(spark, job_folder(spark, "relayed-metrics"))
+    return catch_up_with_restarts(relay, data_dir, "scrape_bodies")
 
 
 def metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the freshly scraped samples of all jobs into the metric store, keeping their tags."""
-    store = MergedSamples(spark, new_folder(spark, "merged-samples"))
+    store = MergedSamples(spark, job_folder(spark, "merged-samples"))
     store.load(
         read_table(spark, data_dir, "scrape_bodies"), read_table(spark, data_dir, "metric_samples")
     )
@@ -39,9 +40,8 @@ def metrics_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_resample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thin a stream of samples to the last one of each series in every 30 seconds."""
-    resampler = Resampler(spark, new_folder(spark, "resampled-metrics"))
-    resampler.drain(follow_table(spark, data_dir, "metric_samples"))
-    return resampler.result()
+    resampler = Resampler(spark, job_folder(spark, "resampled-metrics"))
+    return catch_up(resampler, data_dir, "metric_samples")
 
 
 def metrics_retain(
@@ -85,7 +85,7 @@ def fleet_latency_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def monitoring_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw scrapes into the dashboard's hourly health, error and latency figures."""
     figures = series.dashboard_figures(read_table(spark, data_dir, "scrape_bodies"))
-    return write_report(figures, new_folder(spark, "dashboard"))
+    return write_report(figures, job_folder(spark, "dashboard"))
 
 
 def series_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,9 +100,8 @@ def scrape_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_outages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open an outage when a target fails three scrapes in a row, and close it on recovery."""
-    tracker = OutageTracker(spark, new_folder(spark, "outages"))
-    statuses = read_table(spark, data_dir, "scrape_bodies").drop("body_text")
-    return tracker.backfill(statuses, "scraped_at")
+    tracker = OutageTracker(spark, job_folder(spark, "outages"))
+    return catch_up_with_restarts(tracker, data_dir, "scrape_bodies", unused=["body_text"])
 
 
 def metric_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

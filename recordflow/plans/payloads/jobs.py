@@ -10,8 +10,8 @@ from recordflow.operators.messages import ORDERS_TOPIC
 from recordflow.operators.payloads import member_drift, payload_leaves
 from recordflow.operators.records import presence_flags, transcode_values
 from recordflow.operators.serde import Serde, length_prefixed
+from recordflow.plans.running import catch_up_with_restarts, job_folder
 from recordflow.sources.tables import read_table, read_topic
-from recordflow.sources.workspace import new_folder
 from recordflow.streaming.schema_evolution import EvolvingTable
 
 
@@ -47,7 +47,7 @@ def dead_letter_redrive(
     spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC
 ) -> DataFrame:
     """Recover orders rejected only for their encoding or wrapping, and publish them again."""
-    redrive = DeadLetterRedrive(spark, new_folder(spark, "dead-letters"))
+    redrive = DeadLetterRedrive(spark, job_folder(spark, "dead-letters", topic))
     redrive.load(read_topic(spark, data_dir, topic))
     return redrive.outcomes().drop("topic")
 
@@ -61,5 +61,5 @@ def payload_schema_evolve(
     spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC
 ) -> DataFrame:
     """Follow a JSON topic into a typed table that widens as new members and types arrive."""
-    table = EvolvingTable(spark, new_folder(spark, "evolving-table"), topic)
-    return table.backfill(read_topic(spark, data_dir, topic), "appended_at")
+    table = EvolvingTable(spark, job_folder(spark, "evolving-table", topic), topic)
+    return catch_up_with_restarts(table, data_dir, "topic_records", topic=topic)

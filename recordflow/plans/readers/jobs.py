@@ -14,11 +14,11 @@ from recordflow.operators import lag, polls, positions
 from recordflow.operators.backlog import cut_into_reads
 from recordflow.operators.records import hex_fields
 from recordflow.operators.topic_stats import offset_span, total_bytes
+from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
 from recordflow.plans.topics.jobs import topic_repartition
 from recordflow.schemas import COORDINATES, PARTITION, POSITION
 from recordflow.sources.batches import write_report
-from recordflow.sources.tables import follow_table, read_table
-from recordflow.sources.workspace import new_folder
+from recordflow.sources.tables import read_table
 from recordflow.streaming.counters import PollCounter
 from recordflow.streaming.readers import LogCopier
 
@@ -64,9 +64,10 @@ def drain_and_resume(
     spark: SparkSession, data_dir: str, *, deliveries: int = 3, time_limit: timedelta = 10 * MINUTE
 ) -> DataFrame:
     """Copy the log in scheduled runs that each stop by themselves, and describe the copy."""
-    copier = LogCopier(spark, new_folder(spark, "drained-log"))
-    records = read_table(spark, data_dir, "topic_records")
-    copied = copier.backfill(records, "appended_at", deliveries, time_limit)
+    copier = LogCopier(spark, job_folder(spark, "drained-log"))
+    copied = catch_up_with_restarts(
+        copier, data_dir, "topic_records", deliveries=deliveries, time_limit=time_limit
+    )
     value_bytes = total_bytes("record_value").alias("value_bytes")
     return copied.groupBy(*PARTITION).agg(*offset_span(), value_bytes)
 
@@ -109,15 +110,14 @@ def commit_rewinds(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_error_split(spark: SparkSession, data_dir: str, *, on_error: str = "split") -> DataFrame:
     """Write received records and read errors to separate folders, numbering each run's records."""
     labelled = polls.split_errors(read_table(spark, data_dir, "poll_results"), on_error)
-    stored = write_report(labelled, new_folder(spark, "polls"), partition_by=["outcome"])
+    stored = write_report(labelled, job_folder(spark, "polls"), partition_by=["outcome"])
     return stored.select("run_id", "poll_no", "outcome", "error_code", "ordinal", "after_error")
 
 
 def consumed_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep running counts of what each reader run has received, apart from errors and notices."""
-    counter = PollCounter(spark, new_folder(spark, "consumed-totals"))
-    counter.drain(follow_table(spark, data_dir, "poll_results"))
-    return counter.result()
+    counter = PollCounter(spark, job_folder(spark, "consumed-totals"))
+    return catch_up(counter, data_dir, "poll_results")
 
 
 def consumption_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,6 +148,6 @@ def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _position_table(spark: SparkSession, data_dir: str) -> PositionTable:
-    table = PositionTable(spark, new_folder(spark, "positions"))
+    table = PositionTable(spark, job_folder(spark, "positions"))
     table.save(_saved(spark, data_dir))
     return table

@@ -15,22 +15,23 @@ from recordflow.operators.messages import ORDERS_TOPIC
 from recordflow.operators.product_flow import rank_by_flow
 from recordflow.operators.recommendations import recommend_products
 from recordflow.operators.time_range import split_evenly
+from recordflow.plans.running import catch_up_with_restarts, job_folder
 from recordflow.sources.batches import write_report
-from recordflow.sources.tables import read_table, read_topic
-from recordflow.sources.workspace import new_folder, stage
+from recordflow.sources.tables import read_table
+from recordflow.sources.workspace import stage
 from recordflow.streaming.shop import CatalogFollower, OrderEnricher, OrderNotifier, UserTotals
 
 
 def shop_orders_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the posted bodies that are JSON to the orders topic, and refuse the rest."""
-    intake = OrderIntake(spark, new_folder(spark, "order-intake"))
+    intake = OrderIntake(spark, job_folder(spark, "order-intake"))
     intake.load(read_table(spark, data_dir, "order_requests"))
     return intake.answers()
 
 
 def shop_products_load(spark: SparkSession, data_dir: str, *, loads: int = 2) -> DataFrame:
     """Upsert the product service's lists, load by load, into a table of current products."""
-    products = EntryTable(spark, new_folder(spark, "products"), catalog.PRODUCTS_SERVICE)
+    products = EntryTable(spark, job_folder(spark, "products"), catalog.PRODUCTS_SERVICE)
     for pages in split_evenly(read_table(spark, data_dir, "catalog_pages"), "page_id", loads):
         products.load(pages)
     current = products.read().select("id", "name", "price_cents", "fetched_at")
@@ -39,8 +40,8 @@ def shop_products_load(spark: SparkSession, data_dir: str, *, loads: int = 2) ->
 
 def shop_users_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a table of current users up to date as the user service's lists land."""
-    follower = CatalogFollower(spark, new_folder(spark, "users"), catalog.USERS_SERVICE)
-    users = follower.backfill(read_table(spark, data_dir, "catalog_pages"), "fetched_at")
+    follower = CatalogFollower(spark, job_folder(spark, "users"), catalog.USERS_SERVICE)
+    users = catch_up_with_restarts(follower, data_dir, "catalog_pages")
     names = {"id": "user_id", "name": "user_name", "fetched_at": "last_seen"}
     return users.drop("price_cents").withColumnsRenamed(names)
 
@@ -49,12 +50,12 @@ def shop_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a product table out as the product service's JSON arrays, in pages of bounded size."""
     names = {"p_partkey": "id", "p_name": "name", "p_retailprice": "price"}
     products = read_table(spark, data_dir, "part").withColumnsRenamed(names)
-    return write_report(catalog.export_pages(products), new_folder(spark, "catalog-pages"))
+    return write_report(catalog.export_pages(products), job_folder(spark, "catalog-pages"))
 
 
 def product_price_history(spark: SparkSession, data_dir: str, *, loads: int = 2) -> DataFrame:
     """Merge the product lists, load by load, into a table of the periods in which prices held."""
-    history = PriceHistory(spark, new_folder(spark, "price-history"))
+    history = PriceHistory(spark, job_folder(spark, "price-history"))
     for pages in split_evenly(read_table(spark, data_dir, "catalog_pages"), "page_id", loads):
         history.load(pages)
     return history.read()
@@ -65,8 +66,8 @@ def shop_orders_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "catalog_pages")
     products = stage(catalog.latest_entries(pages, catalog.PRODUCTS_SERVICE))
     users = stage(catalog.latest_entries(pages, catalog.USERS_SERVICE))
-    enricher = OrderEnricher(spark, new_folder(spark, "enriched-orders"), products, users)
-    return enricher.backfill(read_topic(spark, data_dir, ORDERS_TOPIC), "appended_at")
+    enricher = OrderEnricher(spark, job_folder(spark, "enriched-orders"), products, users)
+    return catch_up_with_restarts(enricher, data_dir, "topic_records", topic=ORDERS_TOPIC)
 
 
 def shop_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +75,7 @@ def shop_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = catalog.last_quotes(catalog.price_quotes(read_table(spark, data_dir, "catalog_pages")))
     priced = shop_orders.price_as_posted(_orders(spark, data_dir), quotes)
     by_day = shop_orders.daily_revenue(priced).hint("rebalance", "order_day")
-    return write_report(by_day, new_folder(spark, "daily-revenue"), partition_by=["order_day"])
+    return write_report(by_day, job_folder(spark, "daily-revenue"), partition_by=["order_day"])
 
 
 def shop_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,14 +85,14 @@ def shop_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shop_user_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live view of each user's orders and units, counting repeated requests once."""
-    totals = UserTotals(spark, new_folder(spark, "user-totals"))
-    return totals.backfill(read_table(spark, data_dir, "order_requests"), "received_at")
+    totals = UserTotals(spark, job_folder(spark, "user-totals"))
+    return catch_up_with_restarts(totals, data_dir, "order_requests")
 
 
 def shop_notifications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one confirmation per order to an outbox topic, holding back double submissions."""
-    notifier = OrderNotifier(spark, new_folder(spark, "confirmations"))
-    return notifier.backfill(read_table(spark, data_dir, "order_requests"), "received_at")
+    notifier = OrderNotifier(spark, job_folder(spark, "confirmations"))
+    return catch_up_with_restarts(notifier, data_dir, "order_requests")
 
 
 def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

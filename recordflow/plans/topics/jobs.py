@@ -25,10 +25,11 @@ from recordflow.operators.records import (
     with_receive_ordinal,
 )
 from recordflow.operators.time_range import split_evenly
+from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
 from recordflow.schemas import APPEND_ORDER, COORDINATES, LOG_HEADERS
 from recordflow.sources.batches import write_report
 from recordflow.sources.broker import Broker, from_wire, to_wire
-from recordflow.sources.tables import follow_table, read_table, read_topic
+from recordflow.sources.tables import read_table, read_topic
 from recordflow.sources.topics import TopicStore
 from recordflow.sources.workspace import new_folder, stage
 from recordflow.streaming.counters import ThroughputCounter
@@ -43,9 +44,9 @@ def topics_subscribe(
     spark: SparkSession, data_dir: str, *, topics: Sequence[str] = SUBSCRIBED_TOPICS
 ) -> DataFrame:
     """Follow several topics at once and land each in a folder of its own."""
-    job = TopicSubscriber(spark, new_folder(spark, "subscribed-topics"), topics)
-    job.drain(follow_table(spark, data_dir, "topic_records"))
-    return job.result().select(*COORDINATES, "record_ts", *hex_fields())
+    job = TopicSubscriber(spark, job_folder(spark, "subscribed-topics", *sorted(topics)), topics)
+    landed = catch_up(job, data_dir, "topic_records")
+    return landed.select(*COORDINATES, "record_ts", *hex_fields())
 
 
 def topic_replay(spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC) -> DataFrame:
@@ -67,7 +68,7 @@ def topic_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_archive(spark: SparkSession, data_dir: str, *, compression: str = "zstd") -> DataFrame:
     """Land the whole log in a compressed table from which single partitions can be replayed."""
-    folder = new_folder(spark, "archive")
+    folder = job_folder(spark, "archive")
     archive = TopicStore(spark, folder, headers=LOG_HEADERS, compression=compression)
     archive.archive(read_table(spark, data_dir, "topic_records"))
     return archive.replay().select(
@@ -78,13 +79,15 @@ def topic_archive(spark: SparkSession, data_dir: str, *, compression: str = "zst
 def topic_append(spark: SparkSession, data_dir: str, *, batches: int = 2) -> DataFrame:
     """Append the drafts to a copy of the purchases topic, continuing each partition's offsets."""
     topics = TopicStore(
-        spark, new_folder(spark, "appended-purchases"), headers=f"{LOG_HEADERS}, draft_id bigint"
+        spark, job_folder(spark, "appended-purchases"), headers=f"{LOG_HEADERS}, draft_id bigint"
     )
-    topics.archive(read_topic(spark, data_dir, PURCHASES_TOPIC))
-    purchases = purchase_messages(read_table(spark, data_dir, "order_drafts"))
-    routed = route_to_existing(purchases, topics.ends(), spread="draft_id")
-    for batch in split_evenly(routed, "draft_id", batches):
-        topics.publish(batch.withColumn("appended_at", F.current_timestamp()), ["draft_id"])
+    drafts = topics.missing(read_table(spark, data_dir, "order_drafts"), ["draft_id"])
+    if topics.is_new:
+        topics.archive(read_topic(spark, data_dir, PURCHASES_TOPIC))
+    routed = route_to_existing(purchase_messages(drafts), topics.ends(), spread="draft_id")
+    stamped = routed.withColumn("appended_at", F.current_timestamp())
+    for batch in split_evenly(stamped, "draft_id", batches):
+        topics.publish(batch, ["draft_id"])
     appended = topics.replay().where(F.col("draft_id").isNotNull())
     return appended.select("draft_id", "partition_id", "record_offset")
 
@@ -94,12 +97,13 @@ def topic_repartition(spark: SparkSession, data_dir: str, *, partitions: int = 3
 
     Readers use the map from old to new coordinates to carry their progress over.
     """
-    folder = new_folder(spark, "repartitioned")
+    folder = job_folder(spark, "repartitioned", partitions)
     headers = f"{LOG_HEADERS}, old_partition bigint, old_offset bigint"
     topics = TopicStore(spark, f"{folder}/topics", partitions=partitions, headers=headers)
     old = {"partition_id": "old_partition", "record_offset": "old_offset"}
     records = read_table(spark, data_dir, "topic_records").withColumnsRenamed(old)
-    topics.publish(records, [old.get(name, name) for name in APPEND_ORDER], spread="old_partition")
+    order = [old.get(name, name) for name in APPEND_ORDER]
+    topics.publish(records, order, spread="old_partition", identity=["topic", *old.values()])
     position_map = topics.replay().select("topic", *old.values(), *old)
     named = position_map.toDF(*COORDINATES, "new_partition", "new_offset")
     return write_report(named, f"{folder}/position-map")
@@ -136,8 +140,8 @@ def latest_by_key_stream(
     spark: SparkSession, data_dir: str, *, topic: str = PURCHASES_TOPIC
 ) -> DataFrame:
     """Keep a table of the latest value of every key of a topic, with null values as deletions."""
-    job = LatestByKey(spark, new_folder(spark, "latest-by-key"), topic)
-    latest = job.backfill(read_topic(spark, data_dir, topic), "appended_at")
+    job = LatestByKey(spark, job_folder(spark, "latest-by-key", topic), topic)
+    latest = catch_up_with_restarts(job, data_dir, "topic_records", topic=topic)
     return latest.select(*hex_fields(), "partition_id", "record_offset", "appended_at")
 
 
@@ -193,10 +197,9 @@ def partition_count_advice(
 
 def throughput_windows_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each topic's records and bytes per sliding hour, by the time the records were sent."""
-    job = ThroughputCounter(spark, new_folder(spark, "throughput"))
-    records = read_table(spark, data_dir, "topic_records")
-    needed = records.select("topic", "record_value", "record_ts", "appended_at")
-    return job.backfill(needed, "appended_at")
+    job = ThroughputCounter(spark, job_folder(spark, "throughput"))
+    unused = ["record_offset", "record_key", "producer_id", "producer_seq"]
+    return catch_up_with_restarts(job, data_dir, "topic_records", unused=unused)
 
 
 def throughput_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

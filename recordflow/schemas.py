@@ -53,3 +53,11 @@ TABLES = {
     "events": "event_id bigint, user_id bigint, event_type string, value double",
     "part": "p_partkey bigint, p_name string, p_retailprice double",
 }
+
+# For the tables that are followed as streams, the column that says when a row arrived.
+ARRIVAL_TIMES = {
+    "topic_records": "appended_at",
+    "order_requests": "received_at",
+    "catalog_pages": "fetched_at",
+    "scrape_bodies": "scraped_at",
+}

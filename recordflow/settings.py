@@ -26,3 +26,9 @@ BROADCAST_BYTES = Setting("spark.recordflow.broadcastBytes", 64 * 1024 * 1024)
 
 # The number of tasks over which each hot key of a shuffled lookup is spread.
 HOT_KEY_SALTS = Setting("spark.recordflow.hotKeySalts", 1024)
+
+# The most input files that a streaming job takes into one batch.
+FILES_PER_BATCH = Setting("spark.recordflow.filesPerBatch", 10_000)
+
+# The folder in which jobs keep their tables and progress from one run to the next.
+STATE_DIR = "spark.recordflow.stateDir"

@@ -114,9 +114,11 @@ class BatchTable:
             if batch_ids is None or batch.number in batch_ids
         ]
         with_folder = StructType([*self.schema, StructField("batch", StringType())])
-        reader = self.spark.read.format(self._file_format).schema(with_folder)
-        # The limit tells the optimizer that there are no rows, so joins with them vanish.
-        rows = reader.load(paths, basePath=self.path) if paths else reader.load([]).limit(0)
+        if paths:
+            rows = self.spark.read.load(paths, self._file_format, with_folder, basePath=self.path)
+        else:
+            # The limit tells the optimizer that there are no rows, so joins with them vanish.
+            rows = self.spark.range(0).select().to(with_folder).limit(0)
         number = F.substring_index("batch", "-", 1).cast("bigint")
         return rows.select(*self.schema.names, number.alias("batch_id"))
 

@@ -12,10 +12,12 @@ from recordflow.functions.columns import ColumnOrName
 from recordflow.functions.routing import partition_for
 from recordflow.functions.text import folder_name
 from recordflow.operators.joins import lookup_join
+from recordflow.operators.records import gather_for_writing, of_topics
 from recordflow.operators.split_window import SplitWindow, count_before
 from recordflow.schemas import COORDINATES, PARTITION, RECORD
 from recordflow.sources import folders
 from recordflow.sources.batches import BatchTable
+from recordflow.sources.workspace import scratch_scope, stage
 
 logger = logging.getLogger(__name__)
 
@@ -57,6 +59,11 @@ class TopicStore:
             spark, f"{path}/ends", "topic string, partition_id bigint, end_offset bigint"
         )
 
+    @property
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        return not self._records.batch_ids()
+
     def create(self) -> None:
         """Fix how the store routes keys. The first :meth:`publish` that routes does this too.
 
@@ -70,25 +77,30 @@ class TopicStore:
         elif existing != [rule]:
             raise ValueError(f"{self.path} routes keys by {existing[0]}, not by {rule}")
 
+    @scratch_scope()
     def publish(
         self,
         messages: DataFrame,
         order: Sequence[str],
         *,
         spread: ColumnOrName | None = None,
+        identity: Sequence[str] = (),
         batch_id: int | None = None,
     ) -> int:
         """Append messages, all or none, and return how many there were.
 
         Messages without a ``partition_id`` column are routed by key, and those without a key by
         the integer ``spread``. In each partition the offsets go on without gaps in the order of the
-        ``order`` columns. Replaying a ``batch_id`` stores nothing and returns 0.
+        ``order`` columns. A message is left out if a stored record has the same ``identity``
+        columns, and replaying a ``batch_id`` stores nothing at all.
 
         Raises:
             DeliveryError: reading the batch back does not give as many records as were sent.
         """
         if batch_id is not None and batch_id < self._records.next_batch_id():
             return 0
+        if identity and not self.is_new:
+            messages = stage(self.missing(messages, identity))
         if "partition_id" not in messages.columns:
             self.create()
             spread = F.xxhash64(*order) if spread is None else spread
@@ -99,7 +111,7 @@ class TopicStore:
         if not sent:
             return 0
         records = window.with_columns(messages, {"record_offset": count_before()})
-        if self._records.batch_ids():
+        if not self.is_new:
             records = lookup_join(records, self.ends(), PARTITION, "left").withColumn(
                 "record_offset", F.col("record_offset") + F.coalesce("end_offset", F.lit(0))
             )
@@ -111,8 +123,7 @@ class TopicStore:
 
     def archive(self, records: DataFrame) -> None:
         """Store records at the coordinates they have, skipping those that are already there."""
-        # Rebalancing splits a busy partition over many tasks and gathers a quiet one in one file.
-        self._write(self.missing(records, COORDINATES).hint("rebalance", *PARTITION))
+        self._write(gather_for_writing(self.missing(records, COORDINATES), *PARTITION))
 
     def missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
         """Those of ``rows`` whose ``identity`` columns match no stored record."""
@@ -124,9 +135,8 @@ class TopicStore:
         """Every stored record, or only the folders of some topics and partitions."""
         records = self._records.read()
         if topics is not None:
-            folders = [folder_name(F.lit(topic)) for topic in topics]
-            records = records.where(F.col("topic_folder").isin(folders))
-            records = records.where(F.col("topic").isin(list(topics)))
+            own_folders = [folder_name(F.lit(topic)) for topic in topics]
+            records = of_topics(records.where(F.col("topic_folder").isin(own_folders)), *topics)
         if partitions is not None:
             records = records.where(F.col("partition_id").isin(list(partitions)))
         return records.drop("topic_folder")

@@ -72,12 +72,3 @@ def stage(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder, mode="append")
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in Spark's cache for several writes in a row. Lost parts are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()

@@ -14,7 +14,7 @@ from recordflow.operators.bursts import merge_sessions
 from recordflow.operators.chat import fan_out, with_chat_line
 from recordflow.operators.messages import CHAT_TOPIC
 from recordflow.operators.payloads import CHAT, read_fields
-from recordflow.operators.records import of_topics
+from recordflow.operators.records import gather_for_writing, of_topics
 from recordflow.schemas import COORDINATES
 from recordflow.sources.batches import BatchTable, MergeTable
 from recordflow.streaming.job import StreamJob
@@ -52,8 +52,8 @@ class ChatFanOut(StreamJob):
 
     def _show(self, messages: DataFrame, batch_id: int) -> None:
         shown = fan_out(with_chat_line(messages), self.subscriptions)
-        filed = shown.withColumn("group_folder", folder_name("group_id"))
-        self._screens.append(filed.hint("rebalance", "group_folder"), batch_id)
+        gathered = gather_for_writing(shown, "group_id", "partition_id")
+        self._screens.append(gathered.withColumn("group_folder", folder_name("group_id")), batch_id)
 
 
 class ChatSessions(StreamJob):

@@ -1,6 +1,6 @@
 """Running counts, kept by Spark's streaming aggregation and mirrored in a stored table.
 
-There is no watermark, because late rows must count however late they are. The state has one small
+By default there is no watermark, so late rows count however late they are. The state has one small
 row for each row of the result.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from recordflow.functions.clock import HOUR, MINUTE, micros
+from recordflow.functions.clock import HOUR, MINUTE, interval_text
 from recordflow.operators.polls import count_polls
 from recordflow.operators.topic_stats import total_bytes
 from recordflow.sources.batches import MergeTable
@@ -23,6 +23,10 @@ from recordflow.streaming.job import StreamJob
 class _CountingJob(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, schema: str, key: Sequence[str]) -> None:
         super().__init__(spark, folder)
+        # Every state partition writes files in every batch, and adaptive execution cannot merge
+        # them, so a number that suits large batch shuffles would be far too many.
+        cores = spark.sparkContext.defaultParallelism
+        self.query_settings["spark.sql.shuffle.partitions"] = str(cores)
 
         def newest_counts(rows: DataFrame) -> DataFrame:
             # Counts only grow, so the newest is the greatest.
@@ -59,7 +63,11 @@ class PollCounter(_CountingJob):
 
 
 class ThroughputCounter(_CountingJob):
-    """Counts each topic's records and bytes in sliding windows of the time they were sent."""
+    """Counts each topic's records and bytes in sliding windows of the time they were sent.
+
+    With ``lateness``, a window leaves the state once it lies that far behind the newest record, and
+    records for it no longer count. Beware that one sender's fast clock moves that limit too.
+    """
 
     def __init__(
         self,
@@ -67,15 +75,18 @@ class ThroughputCounter(_CountingJob):
         folder: str,
         length: timedelta = HOUR,
         slide: timedelta = 15 * MINUTE,
+        lateness: timedelta | None = None,
     ) -> None:
         schema = "topic string, window_start timestamp, records bigint, value_bytes bigint"
         super().__init__(spark, folder, schema, key=["topic", "window_start"])
-        self.length, self.slide = length, slide
+        self.length, self.slide, self.lateness = length, slide, lateness
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        length, slide = (f"{micros(span)} microseconds" for span in (self.length, self.slide))
-        window = F.window(F.coalesce("record_ts", "appended_at"), length, slide)
-        counts = records.groupBy("topic", window).agg(
+        timed = records.withColumn("sent_at", F.coalesce("record_ts", "appended_at"))
+        if self.lateness is not None:
+            timed = timed.withWatermark("sent_at", interval_text(self.lateness))
+        window = F.window("sent_at", interval_text(self.length), interval_text(self.slide))
+        counts = timed.groupBy("topic", window).agg(
             F.count("*").alias("records"), total_bytes("record_value").alias("value_bytes")
         )
         return self._upsert_changes(counts.withColumn("window_start", F.col("window.start")))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import logging
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from contextlib import ExitStack
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from recordflow.functions.clock import interval_text
 from recordflow.operators.time_range import split_evenly
 from recordflow.sources.tables import follow_folder
 from recordflow.sources.workspace import scratch_folder
@@ -17,6 +20,7 @@ from recordflow.sources.workspace import scratch_folder
 logger = logging.getLogger(__name__)
 
 _POLL_SECONDS = 0.02
+_LAUNCHING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -28,6 +32,8 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
+        # Session settings that hold for this job's query only.
+        self.query_settings: dict[str, str] = {}
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -41,8 +47,7 @@ class StreamJob(ABC):
         self, *streams: DataFrame, interval: timedelta = timedelta(seconds=10)
     ) -> StreamingQuery:
         """Follow the input until the returned query is stopped."""
-        every = f"{interval // timedelta(milliseconds=1)} milliseconds"
-        return self._checkpointed(streams).trigger(processingTime=every).start()
+        return self._launch(self.writer(*streams).trigger(processingTime=interval_text(interval)))
 
     def drain(self, *streams: DataFrame, time_limit: timedelta | None = None) -> bool:
         """Work off what is pending, save the progress and stop. Returns whether it finished.
@@ -50,7 +55,7 @@ class StreamJob(ABC):
         A run that reaches ``time_limit`` leaves the rest to the next one. It always completes one
         batch first, so that repeated runs get through whatever the limit is.
         """
-        query = self._checkpointed(streams).trigger(availableNow=True).start()
+        query = self._launch(self.writer(*streams).trigger(availableNow=True))
         try:
             if time_limit is None:
                 query.awaitTermination()
@@ -80,8 +85,14 @@ class StreamJob(ABC):
                 continue
         return self.result()
 
-    def _checkpointed(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
-        return self.writer(*streams).option("checkpointLocation", f"{self.folder}/progress")
+    def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
+        # A query takes a copy of the session's settings when it starts.
+        conf = self.spark.conf
+        with _LAUNCHING, ExitStack() as restore:
+            for name, value in self.query_settings.items():
+                restore.callback(conf.set, name, conf.get(name))
+                conf.set(name, value)
+            return writer.start(checkpointLocation=f"{self.folder}/progress")
 
 
 def deliver(history: DataFrame, time: str, deliveries: int) -> Iterator[DataFrame]:

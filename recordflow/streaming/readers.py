@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from recordflow.operators.reduce import keep_last
 from recordflow.schemas import APPEND_ORDER, TABLES
 from recordflow.sources.batches import MergeTable
 from recordflow.sources.decoded import DecodedTable
+from recordflow.sources.folders import safe_name
 from recordflow.streaming.job import StreamJob
 
 
@@ -53,8 +53,7 @@ class LinePrinter(StreamJob):
     """Prints each record of a topic once. Every group has its own output and progress."""
 
     def __init__(self, spark: SparkSession, folder: str, topic: str, group: str) -> None:
-        # Stream checkpoints do not cope with percent signs in their path.
-        super().__init__(spark, f"{folder}/group-{quote(group, safe='').replace('%', '+')}")
+        super().__init__(spark, f"{folder}/{safe_name(group)}")
         self.topic = topic
         self.output = f"{self.folder}/lines"
 

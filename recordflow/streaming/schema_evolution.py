@@ -16,14 +16,14 @@ from recordflow.sources.batches import BatchTable
 from recordflow.sources.decoded import DecodedTable
 from recordflow.streaming.job import StreamJob
 
-# How each type of member is read and stored. Nested values are kept as JSON text.
-_STORAGE = {
-    "string": (doc.as_string, "string"),
-    "integer": (doc.as_integer, "bigint"),
-    "number": (doc.as_number, "double"),
-    "boolean": (doc.as_boolean, "boolean"),
-    "object": (F.to_json, "string"),
-    "array": (F.to_json, "string"),
+# The SQL type in which each type of member is stored. Nested values are kept as JSON text.
+_SQL_TYPES = {
+    "string": "string",
+    "integer": "bigint",
+    "number": "double",
+    "boolean": "boolean",
+    "object": "string",
+    "array": "string",
 }
 _FIXED_COLUMNS = ("partition_id", "record_offset", "other_members")
 
@@ -85,7 +85,8 @@ class EvolvingTable(StreamJob):
         objects = parsed.withColumn("members", doc.members("document"))
         self._slots.append(self._new_slots(objects), batch_id)
         slots = self._known_slots()
-        self._table(slots).append(_fill_slots(objects, slots), batch_id)
+        filled = _fill_slots(objects, slots, full=len(slots) >= self.max_columns)
+        self._table(slots).append(filled, batch_id)
 
     def _new_slots(self, objects: DataFrame) -> DataFrame:
         """Slots for the members and types that have none yet, the most frequent first."""
@@ -102,28 +103,35 @@ class EvolvingTable(StreamJob):
         return sorted(_Slot(*row) for row in self._slots.read().collect())
 
     def _table(self, slots: Sequence[_Slot]) -> DecodedTable:
-        columns = [f"{slot.column} {_STORAGE[slot.type][1]}" for slot in slots]
+        columns = [f"{slot.column} {_SQL_TYPES[slot.type]}" for slot in slots]
         schema = ", ".join([*columns, "other_members string"])
         return DecodedTable(self.spark, f"{self.folder}/records", schema)
 
 
-def _fill_slots(objects: DataFrame, slots: Sequence[_Slot]) -> DataFrame:
-    """Add the slots' columns, ``other_members`` and ``status`` to rows with ``members``."""
+def _fill_slots(objects: DataFrame, slots: Sequence[_Slot], full: bool) -> DataFrame:
+    """Add the slots' columns, ``other_members`` and ``status`` to rows with ``members``.
 
-    def stored(slot: _Slot) -> Column:
-        return F.when(doc.type_of(slot.column) == slot.type, _STORAGE[slot.type][0](slot.column))
+    Members without a slot exist only once the table is ``full``.
+    """
+
+    def typed_name(member: Column, value: Column) -> Column:
+        return F.concat_ws(" ", doc.type_of(value), member)
+
+    names = {slot: f"{slot.type} {slot.member}" for slot in slots}
+    values = {
+        slot.column: F.variant_get(F.col("typed")[name], "$", _SQL_TYPES[slot.type])
+        for slot, name in names.items()
+    }
 
     def has_no_slot(member: Column, value: Column) -> Column:
-        known = [f"{slot.type} {slot.member}" for slot in slots]
-        return ~F.is_variant_null(value) & ~F.concat_ws(" ", doc.type_of(value), member).isin(known)
+        return ~F.is_variant_null(value) & ~typed_name(member, value).isin(list(names.values()))
 
-    found = objects.withColumns({slot.column: F.col("members")[slot.member] for slot in slots})
-    filled = found.withColumns({slot.column: stored(slot) for slot in slots})
-    taken = F.array(F.lit(False), *(F.col(slot.column).isNotNull() for slot in slots))
-    some_left = F.size(F.array_remove(taken, False)) < F.size("members")
     others = F.nullif(F.to_json(F.map_filter("members", has_no_slot)), F.lit("{}"))
     status = F.when(F.col("members").isNull(), "not_object").otherwise("ok")
-    return filled.withColumns({"other_members": F.when(some_left, others), "status": status})
+    typed = objects.withColumn("typed", F.transform_keys("members", typed_name))
+    return typed.withColumns(
+        {**values, "other_members": F.when(F.lit(full), others), "status": status}
+    )
 
 
 def _claim_name(member: str, kind: str, taken: set[str]) -> str:

@@ -24,7 +24,7 @@ from recordflow.operators.shop_orders import (
 from recordflow.operators.time_range import TimeRange
 from recordflow.sources.batches import BatchTable, MergeTable
 from recordflow.sources.topics import TopicStore
-from recordflow.sources.workspace import cached
+from recordflow.sources.workspace import scratch_scope, stage
 from recordflow.streaming.debounce import Debouncer
 from recordflow.streaming.job import StreamJob
 
@@ -162,15 +162,14 @@ class OrderNotifier(StreamJob):
         confirmed = read_fields(self.outbox.replay(), SHOP_ORDER)
         return confirmed.select("request_id", "user_id", "product_id", "quantity", received_at)
 
+    @scratch_scope()
     def _screen(self, orders: DataFrame, batch_id: int) -> None:
-        with cached(orders):
-            self._debouncer.feed(orders, batch_id, self._confirm)
+        self._debouncer.feed(stage(orders), batch_id, self._confirm)
 
     def _confirm(self, orders: DataFrame, batch_id: int) -> None:
         content = {field.member: field.column for field in SHOP_ORDER}
         payload = json_object(requestId="request_id", **content)
-        with cached(orders):
-            messages = as_messages(
-                orders, CONFIRMATIONS_TOPIC, payload, key="user_id", sent_at="received_at"
-            )
-            self.outbox.publish(messages, REQUEST_ORDER, batch_id=batch_id)
+        messages = as_messages(
+            stage(orders), CONFIRMATIONS_TOPIC, payload, key="user_id", sent_at="received_at"
+        )
+        self.outbox.publish(messages, REQUEST_ORDER, batch_id=batch_id)

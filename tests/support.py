@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -151,3 +154,25 @@ class Inbox:
 
     def stream(self, files_per_batch: int | None = 1) -> DataFrame:
         return follow_folder(self._spark, str(self.folder), TABLES[self._table], files_per_batch)
+
+
+@contextmanager
+def side_by_side(request: pytest.FixtureRequest, work: Callable[..., object]) -> Iterator[dict]:
+    """Start ``work`` for each selected case of a test module, since jobs on few rows mostly wait.
+
+    ``work`` takes a case's parameters. Yields its futures by the name of the test.
+    """
+    cases = [item for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    try:
+        yield {case.name: pool.submit(work, **case.callspec.params) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def session_with(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session of its own with some settings changed."""
+    session = spark.newSession()
+    for name, value in changes.items():
+        session.conf.set(name, value)
+    return session

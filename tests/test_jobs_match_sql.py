@@ -1,11 +1,9 @@
 """Every job that has a plain SQL statement must give exactly that statement's result."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from recordflow.plans.index import all_jobs, plain_sql
-from tests.support import AS_IF_LARGE, assert_same, run_sql
+from tests.support import AS_IF_LARGE, assert_same, run_sql, session_with, side_by_side
 
 JOBS = {name: job for name, job in all_jobs().items() if plain_sql(job)}
 
@@ -18,23 +16,14 @@ SETTINGS = {
 
 
 @pytest.fixture(scope="module")
-def results(spark, request):
-    """The selected cases, started side by side: a job on a few rows mostly waits."""
+def results(spark, request, sample_data, odd_data):
+    folders = {"sample_data": sample_data, "odd_data": odd_data}
 
-    def run(name, data_dir, settings):
-        session = spark.newSession()
-        for setting, value in settings.items():
-            session.conf.set(setting, value)
-        return JOBS[name](session, data_dir).toArrow()
+    def run(name, data):
+        return JOBS[name](session_with(spark, SETTINGS[data]), folders[data]).toArrow()
 
-    selected = [
-        item.callspec.params for item in request.session.items if item.module is request.module
-    ]
-    with ThreadPoolExecutor(6) as pool:
-        yield {
-            (name, data): pool.submit(run, name, request.getfixturevalue(data), SETTINGS[data])
-            for name, data in ((case["name"], case["data"]) for case in selected)
-        }
+    with side_by_side(request, run) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -42,4 +31,4 @@ def results(spark, request):
 def test_job_matches_its_sql(request, results, name, data):
     expected = run_sql(plain_sql(JOBS[name]), request.getfixturevalue(data))
     assert expected.num_rows > 0 or data == "sample_data"
-    assert_same(results[name, data].result(), expected)
+    assert_same(results[request.node.name].result(), expected)
