@@ -34,7 +34,8 @@ class SampleCollector:
 
     def load(self, scrapes: DataFrame) -> None:
         """Parse and store the scrapes that were not loaded before."""
-        lines = parse_scrapes(self._lines.missing(scrapes, ["scrape_id"]))
+        identity = ["scrape_id"]
+        lines = parse_scrapes(self._lines.missing(scrapes.dropDuplicates(identity), identity))
         well_formed = F.col("well_formed")
         stored = {
             "labels": label_map("label_text"),

@@ -26,7 +26,8 @@ class OrderIntake:
     def load(self, requests: DataFrame) -> int:
         """Answer the requests that have no answer yet, and return how many were published."""
         identity = ["request_id"]
-        unanswered = self.refused.missing(self.topics.missing(requests, identity), identity)
+        distinct = requests.dropDuplicates(identity)
+        unanswered = self.refused.missing(self.topics.missing(distinct, identity), identity)
         screened = stage(screen_requests(unanswered))
         self.refused.append(screened.where(~F.col("accepted")))
         accepted = screened.where("accepted")

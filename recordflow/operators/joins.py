@@ -11,8 +11,11 @@ from pyspark.sql import types as T
 from recordflow import settings
 from recordflow.functions.columns import in_set
 
-# A key is hot if it holds this share of the rows, so there are at most a thousand hot keys.
-HOT_SHARE = 0.001
+# Only this many of the busiest keys are salted. Any other holds less than a thousandth of the rows.
+MAX_HOT_KEYS = 1000
+
+# A key with a whole span's worth of rows is expected this many times in the sample.
+SAMPLES_PER_HOT_KEY = 100
 
 _ROW_OVERHEAD_BYTES = 32
 _FIELD_BYTES = 8
@@ -76,7 +79,7 @@ def _prepare_salted(
     # Keys are hashed as text because the sides may hold them in integers of different widths.
     key_hash = F.xxhash64(*(F.col(name).cast("string") for name in on))
     hashed = rows.withColumn("_key", key_hash)
-    is_hot = in_set("_key", hashed.stat.freqItems(["_key"], HOT_SHARE).first()[0])
+    is_hot = in_set("_key", _hot_values(hashed, "_key"))
     one_salt = F.when(is_hot, F.pmod(F.xxhash64(*plain), F.lit(salts))).otherwise(0).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = hashed.withColumn("_salt", one_salt).drop("_key")
@@ -86,3 +89,12 @@ def _prepare_salted(
         return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
     return join
+
+
+def _hot_values(rows: DataFrame, column: str) -> list[int]:
+    """The values that, judging by a sample, have more rows than one task should get."""
+    too_many = settings.ROWS_PER_SPAN.get(rows.sparkSession)
+    fraction = min(1.0, SAMPLES_PER_HOT_KEY / too_many)
+    counts = rows.select(column).sample(fraction, seed=0).groupBy(column).count()
+    hot = counts.where(F.col("count") > too_many * fraction).orderBy(F.desc("count"))
+    return [value for value, _ in hot.take(MAX_HOT_KEYS)]

@@ -5,6 +5,7 @@ A poll gives a record, an error, a notice that the partition's end is reached, o
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +30,8 @@ def _is_record() -> Column:
     return F.col("error_code").isNull() & F.col("record_offset").isNotNull()
 
 
-def _is_error() -> Column:
-    return F.col("error_code").isNotNull() & (F.col("error_code") != END_OF_PARTITION)
+def _is_error(harmless: Sequence[str] = (END_OF_PARTITION,)) -> Column:
+    return F.col("error_code").isNotNull() & ~F.col("error_code").isin(list(harmless))
 
 
 def deliveries(polls: DataFrame) -> DataFrame:
@@ -38,8 +39,10 @@ def deliveries(polls: DataFrame) -> DataFrame:
     return polls.where(_is_record()).dropna(subset=list(COORDINATES))
 
 
-def split_errors(polls: DataFrame, on_error: str = "split") -> DataFrame:
-    """The records and errors of each run, without empty polls and end-of-partition notices.
+def split_errors(
+    polls: DataFrame, on_error: str = "split", harmless: Sequence[str] = (END_OF_PARTITION,)
+) -> DataFrame:
+    """The records and errors of each run, without empty polls and ``harmless`` error codes.
 
     Adds the ``outcome`` (``record`` or ``error``), the record's ``ordinal`` in its run, and
     ``after_error`` for rows that a reader which stops at its first error never reaches.
@@ -50,15 +53,15 @@ def split_errors(polls: DataFrame, on_error: str = "split") -> DataFrame:
     """
     if on_error not in ERROR_MODES:
         raise ValueError(f"on_error must be one of {ERROR_MODES}, not {on_error!r}")
-    if on_error == "fail":
-        if error := polls.where(_is_error()).orderBy("run_id", "poll_no").first():
-            raise PollError(f"poll {error.poll_no} of run {error.run_id}: {error.error_code!r}")
+    is_error = _is_error(harmless)
+    if on_error == "fail" and (first := polls.where(is_error).orderBy("run_id", "poll_no").first()):
+        raise PollError(f"poll {first.poll_no} of run {first.run_id}: {first.error_code!r}")
     numbered = with_running(
-        polls.where(_is_record() | _is_error()),
+        polls.where(_is_record() | is_error),
         ["run_id"],
         ["poll_no"],
         ordinal=count_before(_is_record()),
-        errors_before=count_before(_is_error()),
+        errors_before=count_before(is_error),
     )
     labelled = numbered.withColumns(
         {

@@ -74,10 +74,14 @@ def _is_pending() -> Column:
 
 def read_subscribed(records: DataFrame, subscriptions: DataFrame, saved: DataFrame) -> DataFrame:
     """What each subscribed group has yet to read; all of a partition where nothing is saved."""
-    assigned = subscriptions.select("group_id", "topic").join(
-        records.select(*PARTITION).distinct(), "topic"
-    )
-    return read_from(records, assigned.join(saved, list(GROUP_PARTITION), "left"))
+    pending = _for_each_reader(records, subscriptions, saved).where(_is_pending())
+    return pending.select("group_id", *records.columns)
+
+
+def _for_each_reader(records: DataFrame, readers: DataFrame, saved: DataFrame) -> DataFrame:
+    """Each record once for every group that reads its topic, with that group's position if any."""
+    copies = lookup_join(records, readers.select("group_id", "topic"), ["topic"])
+    return lookup_join(copies, saved, GROUP_PARTITION, "left")
 
 
 def next_records(pending: DataFrame, limit: int) -> DataFrame:
@@ -140,13 +144,11 @@ def translate(positions: DataFrame, position_map: DataFrame) -> DataFrame:
     each new partition a group starts at its first unread record, so it loses none. ``rereads``
     counts the records behind that one which it had already read.
     """
-    stored = position_map.select(*PARTITION).distinct()
-    readers = positions.select("group_id", "topic").distinct().join(stored, "topic")
-    starts = stage(readers.join(positions, list(GROUP_PARTITION), "left"))
+    readers = positions.select("group_id", "topic").distinct()
     end = F.max("new_offset") + 1
     start = F.coalesce(F.min(F.when(_is_pending(), F.col("new_offset"))), end)
     return (
-        lookup_join(position_map, starts, PARTITION)
+        _for_each_reader(position_map, readers, positions)
         .groupBy("group_id", "topic", "new_partition")
         .agg(
             start.alias("next_offset"),

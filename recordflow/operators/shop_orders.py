@@ -23,8 +23,8 @@ MAX_QUANTITY = 2**31 - 1
 
 
 def screen_requests(requests: DataFrame) -> DataFrame:
-    """Each distinct request, ``accepted`` if its body is one strict JSON object or array."""
-    parsed = doc.with_document(requests.distinct(), "body_text")
+    """Add ``accepted``: whether the request's body is one strict JSON object or array."""
+    parsed = doc.with_document(requests, "body_text")
     accepted = doc.is_object("document") | doc.elements("document").isNotNull()
     return parsed.withColumn("accepted", accepted).drop("document")
 

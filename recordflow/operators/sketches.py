@@ -1,10 +1,10 @@
-"""Estimates of keys and sizes that shuffle small sketches instead of records."""
+"""Estimates of keys and sizes that shuffle small summaries instead of records."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.clock import utc_day
@@ -12,6 +12,14 @@ from recordflow.operators.joins import lookup_join
 from recordflow.operators.reduce import top_rows
 from recordflow.sources.workspace import stage
 
+# Every task makes a sketch. They are merged in this many groups first, so that no single task has
+# to merge those of a million others.
+MERGE_GROUPS = 512
+
+
+def _merge_group() -> Column:
+    return F.spark_partition_id() % MERGE_GROUPS
+
 
 def _keyed(records: DataFrame) -> DataFrame:
     return records.where(F.col("record_key").isNotNull())
@@ -23,7 +31,7 @@ def estimate_distinct_keys(records: DataFrame, precision: int = 14) -> DataFrame
     The standard error is about ``1.04 / sqrt(2 ** precision)``: 0.8 percent by default.
     """
     # The sketch skips empty byte strings, so keys are hashed first to make the empty key count.
-    daily = _keyed(records).groupBy("topic", utc_day("appended_at").alias("day"))
+    daily = _keyed(records).groupBy("topic", utc_day("appended_at").alias("day"), _merge_group())
     sketches = daily.agg(
         F.count("*").alias("records"),
         F.hll_sketch_agg(F.xxhash64("record_key"), precision).alias("sketch"),
@@ -44,9 +52,13 @@ def estimate_heavy_keys(records: DataFrame, count: int = 10, tracked: int = 10_0
     stands out the sketch forgets nearly all of them; such a topic is counted exactly instead.
     """
     keys = _keyed(records).select("topic", F.hex("record_key").alias("key_hex"))
-    busiest = F.call_function("approx_top_k", "key_hex", F.lit(count), F.lit(tracked))
+    partial = keys.groupBy("topic", _merge_group()).agg(
+        F.count("*").alias("records"),
+        F.expr(f"approx_top_k_accumulate(key_hex, {tracked})").alias("sketch"),
+    )
+    busiest = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {count})")
     sketched = stage(
-        keys.groupBy("topic").agg(F.count("*").alias("keyed_records"), busiest.alias("top"))
+        partial.groupBy("topic").agg(F.sum("records").alias("keyed_records"), busiest.alias("top"))
     )
     listed_records = F.aggregate("top.count", F.lit(0).cast("bigint"), lambda total, n: total + n)
     complete = (F.size("top") == count) | (listed_records == F.col("keyed_records"))
@@ -61,18 +73,24 @@ def estimate_heavy_keys(records: DataFrame, count: int = 10, tracked: int = 10_0
     return ranked.select("topic", "place", "keyed_records", "key_hex", "estimate")
 
 
-def estimate_size_percentiles(
-    records: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 10_000
-) -> DataFrame:
-    """Percentiles of each topic's value sizes, within ``1 / accuracy`` of the true rank."""
-    sizes = F.percentile_approx(
-        F.octet_length("record_value"), [percent / 100 for percent in percents], accuracy
+def size_percentiles(records: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+    """Percentiles of each topic's value sizes.
+
+    Sizes repeat so much that a count for each is smaller than a quantile sketch, and exact: n
+    different sizes take at least n * n / 2 bytes of values.
+    """
+    size = F.octet_length("record_value").cast("bigint").alias("size_bytes")
+    histogram = records.where(F.col("record_value").isNotNull()).groupBy("topic", size).count()
+    topic = Window.partitionBy("topic")
+    ranked = histogram.withColumns(
+        {
+            "reached": F.sum("count").over(topic.orderBy("size_bytes")),
+            "records": F.sum("count").over(topic),
+        }
     )
-    per_topic = (
-        records.where(F.col("record_value").isNotNull())
-        .groupBy("topic")
-        .agg(F.count("*").alias("records"), sizes.cast("array<bigint>").alias("sizes"))
+    return (
+        ranked.withColumn("pct", F.explode(F.lit(list(percents))))
+        .where(F.col("reached") * 100 >= F.col("records") * F.col("pct"))
+        .groupBy("topic", "pct", "records")
+        .agg(F.min("size_bytes").alias("size_bytes"))
     )
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "sizes")
-    rows = per_topic.select("*", F.explode(by_percent).alias("pct", "size_bytes"))
-    return rows.select("topic", "pct", "records", "size_bytes")

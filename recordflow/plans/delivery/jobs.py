@@ -47,7 +47,8 @@ def delivery_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the first copy of every record that was sent again, by sender and sequence number."""
-    sends = delivery.drop_retried_copies(read_table(spark, data_dir, "topic_records"))
+    records = read_table(spark, data_dir, "topic_records").drop("record_key", "record_ts")
+    sends = delivery.drop_retried_copies(records)
     value_hex = F.hex("record_value").alias("value_hex")
     return sends.select(*COORDINATES, "producer_id", "producer_seq", value_hex, "copies")
 

@@ -127,7 +127,8 @@ def broker_bridge(
         logger.warning("no broker is set, so nothing is sent")
         unsent = write_report(to_wire(records), new_folder(spark, "unsent-records"))
         unplaced = {
-            "offset": F.lit(None).cast("bigint"), "timestamp": F.lit(None).cast("timestamp")
+            "offset": F.lit(None).cast("bigint"),
+            "timestamp": F.lit(None).cast("timestamp"),
         }
         received = from_wire(unsent.withColumns(unplaced))
     sent = F.lit(broker is not None).alias("sent")
@@ -218,5 +219,5 @@ def heavy_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate percentiles of the value sizes of each topic, for choosing batch and fetch sizes."""
-    return sketches.estimate_size_percentiles(read_table(spark, data_dir, "topic_records"))
+    """Give percentiles of the value sizes of each topic, for choosing batch and fetch sizes."""
+    return sketches.size_percentiles(read_table(spark, data_dir, "topic_records"))

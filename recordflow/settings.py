@@ -18,7 +18,7 @@ class Setting:
         return int(spark.conf.get(self.name, str(self.default)))
 
 
-# Ordered work on more rows than this is cut into spans of at most about this size.
+# About the most rows of one key that a task should get. Larger groups are cut or salted.
 ROWS_PER_SPAN = Setting("spark.recordflow.rowsPerSpan", 100_000)
 
 # A lookup table that measures more than this is shuffled instead of broadcast.

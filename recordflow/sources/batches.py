@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import re
 import time
-import uuid
 from collections.abc import Callable, Container, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
@@ -57,39 +56,50 @@ class BatchTable:
         self._file_format = file_format
         self._compression = compression
         self._complete: set[str] = set()
-        self._own_current: dict[int, str] = {}
-        self._own_replaced: dict[str, float] = {}
+        self._own_current: dict[int, folders.OwnFolder] = {}
+        self._own_replaced: dict[folders.OwnFolder, float] = {}
 
     def batch_ids(self) -> list[int]:
         """The numbers of the batches that make up the table now, rising."""
         return [batch.number for batch in self._current()]
 
     def next_batch_id(self) -> int:
-        """The lowest number that :meth:`append` would not take for a replay."""
+        """The number after that of the newest batch."""
         return max(self.batch_ids(), default=-1) + 1
 
+    def is_replay(self, batch_id: int) -> bool:
+        """Whether ``batch_id`` is that of the newest batch, the only one that a stream repeats.
+
+        Raises:
+            ValueError: it is older, so the stream has lost its progress and started again.
+        """
+        newest = self.next_batch_id() - 1
+        if batch_id < newest:
+            raise ValueError(f"{self.path} is at batch {newest} and cannot take batch {batch_id}")
+        return batch_id == newest
+
     def append(
         self, rows: DataFrame, batch_id: int | None = None, replaces: range = range(0)
     ) -> int:
         """Add ``rows`` as one batch and return its number.
 
-        Columns are matched by name: extra ones are left out and missing ones are null. A
-        ``batch_id`` that the table has already passed is a replay and writes nothing. The earlier
-        batches numbered in ``replaces`` leave the table at the moment this one enters.
+        Columns are matched by name: extra ones are left out and missing ones are null. A replayed
+        ``batch_id`` writes nothing. The earlier batches numbered in ``replaces`` leave the table at
+        the moment this one enters.
         """
-        next_id = self.next_batch_id()
-        batch_id = next_id if batch_id is None else batch_id
-        if batch_id < next_id:
+        if batch_id is None:
+            batch_id = self.next_batch_id()
+        elif self.is_replay(batch_id):
             return batch_id
         replacing = f"-replaces-{replaces.start}-until-{replaces.stop}" if replaces else ""
-        folder = f"batch={batch_id:06d}{replacing}-{uuid.uuid4().hex}"
+        folder = folders.OwnFolder(self.spark, self.path, f"batch={batch_id:06d}{replacing}")
         (
             rows.to(self.schema)
             .write.format(self._file_format)
             .partitionBy(list(self._partition_by))
             .option("compression", self._compression)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(self._at(folder))
+            .save(folder.path, mode="append")
         )
         for number in [number for number in self._own_current if number in replaces]:
             self._own_replaced[self._own_current.pop(number)] = time.monotonic()
@@ -139,7 +149,7 @@ class BatchTable:
         """
         for folder, replaced_at in list(self._own_replaced.items()):
             if time.monotonic() - replaced_at >= grace.total_seconds():
-                folders.remove_own(self.spark, self._at(folder))
+                folder.remove()
                 del self._own_replaced[folder]
 
     def replaced_folders(self) -> list[str]:

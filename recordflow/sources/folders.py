@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -38,14 +39,19 @@ def make(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
-def remove_own(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that the caller has named and made itself in this process."""
-    file_system, location = _locate(spark, folder)
-    file_system.cancelDeleteOnExit(location)
-    file_system.delete(location, True)
+class OwnFolder:
+    """A new folder under ``parent`` with a unique name. No other folder is ever removed."""
 
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
+        self._file_system.mkdirs(self._location)
 
-def remove_own_at_exit(spark: SparkSession, folder: str) -> None:
-    """Like :func:`remove_own`, but when the process ends."""
-    file_system, location = _locate(spark, folder)
-    file_system.deleteOnExit(location)
+    def remove(self) -> None:
+        """Remove the folder and what was written into it."""
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove the folder when the process ends."""
+        self._file_system.deleteOnExit(self._location)

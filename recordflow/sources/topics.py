@@ -97,7 +97,7 @@ class TopicStore:
         Raises:
             DeliveryError: reading the batch back does not give as many records as were sent.
         """
-        if batch_id is not None and batch_id < self._records.next_batch_id():
+        if batch_id is not None and self._records.is_replay(batch_id):
             return 0
         if identity and not self.is_new:
             messages = stage(self.missing(messages, identity))

@@ -14,7 +14,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.sources import folders
+from recordflow.sources.folders import OwnFolder
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 
@@ -33,9 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that all executors can reach")
-    folder = "file://" + tempfile.mkdtemp(prefix="recordflow-")
-    folders.remove_own_at_exit(spark, folder)
-    context.setCheckpointDir(folder)
+    temporary = OwnFolder(spark, f"file://{tempfile.gettempdir()}", "recordflow")
+    temporary.remove_at_exit()
+    context.setCheckpointDir(temporary.path)
     return context.getCheckpointDir()
 
 
@@ -46,12 +46,11 @@ def new_folder(spark: SparkSession, name: str) -> str:
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
     """A new empty folder, which lasts until its :func:`scratch_scope` or the process ends."""
-    folder = new_folder(spark, name)
-    folders.make(spark, folder)
-    folders.remove_own_at_exit(spark, folder)
+    folder = OwnFolder(spark, shared_folder(spark), name)
+    folder.remove_at_exit()
     if scope := _scope.get():
-        scope.callback(folders.remove_own, spark, folder)
-    return folder
+        scope.callback(folder.remove)
+    return folder.path
 
 
 @contextmanager

@@ -42,7 +42,7 @@ class _CountingJob(StreamJob):
         return counts.writeStream.outputMode("update").foreachBatch(self._upsert)
 
     def _upsert(self, changes: DataFrame, batch_id: int) -> None:
-        if batch_id < self._table.next_batch_id():
+        if self._table.is_replay(batch_id):
             # The table already has this replayed batch, but Spark's state has yet to count it.
             changes.write.format("noop").save(mode="append")
         self._table.upsert(changes, batch_id)

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from recordflow.functions.clock import interval_text
 from recordflow.operators.time_range import split_evenly
 from recordflow.sources.tables import follow_folder
-from recordflow.sources.workspace import scratch_folder
+from recordflow.sources.workspace import scratch_folder, scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -69,6 +69,7 @@ class StreamJob(ABC):
         logger.info("%s %s", self.folder, "finished" if finished else "reached its time limit")
         return bool(finished)
 
+    @scratch_scope()
     def backfill(
         self,
         history: DataFrame,

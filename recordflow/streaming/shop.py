@@ -109,8 +109,9 @@ class UserTotals(StreamJob):
         period = TimeRange.of(requests, "received_at")
         if period is None:
             return
-        unseen = self._ledger.missing(requests, ["request_id"], among=period.covers("received_at"))
-        self._ledger.append(posted_orders(unseen).distinct(), batch_id)
+        distinct = requests.dropDuplicates(["request_id"])
+        unseen = self._ledger.missing(distinct, ["request_id"], among=period.covers("received_at"))
+        self._ledger.append(posted_orders(unseen), batch_id)
         single_orders = self._ledger.read([batch_id]).withColumns(
             {
                 "order_count": F.lit(1),

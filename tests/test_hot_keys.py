@@ -90,10 +90,10 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, configure):
     configure(settings.BROADCAST_BYTES.name, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", "false")
-    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 1, id) AS key", "id")
-    joined = lookup_join(rows, spark.range(40_000).toDF("key"), ["key"])
+    rows = spark.range(400_000).selectExpr("if(id % 2 = 0, 1, id) AS key", "id")
+    joined = lookup_join(rows, spark.range(400_000).toDF("key"), ["key"])
     per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(per_task) == 40_000
+    assert sum(per_task) == 400_000
     assert max(per_task) < 1.3 * statistics.mean(per_task)
 
 

@@ -26,9 +26,11 @@ def test_a_new_table_is_empty(numbers):
     assert numbers.read().count() == 0
 
 
-def test_a_replayed_batch_is_ignored(spark, numbers):
-    for batch_id, size in [(0, 1), (1, 2), (1, 9), (0, 9)]:
+def test_a_replayed_batch_is_ignored_and_an_older_one_refused(spark, numbers):
+    for batch_id, size in [(0, 1), (1, 2), (1, 9)]:
         numbers.append(spark.range(size), batch_id)
+    with pytest.raises(ValueError, match="is at batch 1"):
+        numbers.append(spark.range(9), 0)
     assert rows_of(numbers.read_numbered()) == [(0, 0), (0, 1), (1, 1)]
 
 
