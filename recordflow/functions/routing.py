@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from recordflow.functions.columns import ColumnOrName, as_column
+from recordflow.functions.columns import ColumnOrName
 
 # The 32-bit MurmurHash2: the seed that JVM message clients use, and the algorithm's multiplier.
 MURMUR_SEED = 0x9747B28C
@@ -21,23 +21,17 @@ def _fold(word: Column, bits: int) -> Column:
     return word.bitwiseXOR(F.shiftright(word, bits))
 
 
-def _little_endian(key: Column, start: Column) -> Column:
-    """The unsigned value of the up to four bytes from 1-based position ``start``."""
-    flipped = F.concat(*(F.substring(key, start + step, 1) for step in (3, 2, 1, 0)))
-    return F.conv(F.hex(flipped), 16, 10).cast("bigint")
+def _word(digits: Column) -> Column:
+    """Up to four bytes, given in hexadecimal, as a little-endian number."""
+    flipped = F.concat(*(F.substring(digits, start, 2) for start in (7, 5, 3, 1)))
+    bits = F.conv(flipped, 16, 10).cast("bigint")
+    return F.struct(bits.alias("bits"), (F.length(digits) == 8).alias("whole"))
 
 
 def murmur2(key: ColumnOrName) -> Column:
     """The MurmurHash2 of binary keys with the top bit cleared."""
-    key = as_column(key)
     length = F.octet_length(key)
-    whole_words = F.shiftright(length, 2)
-    words = F.transform(
-        F.array_repeat(F.lit(0), F.shiftright(length + 3, 2)),
-        lambda _, index: F.struct(
-            _little_endian(key, index * 4 + 1).alias("bits"), (index < whole_words).alias("whole")
-        ),
-    )
+    words = F.transform(F.regexp_extract_all(F.hex(key), F.lit(".{1,8}"), 0), _word)
 
     def absorb(state: Column, word: Column) -> Column:
         scrambled = _multiply(_fold(_multiply(word["bits"]), 24))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -99,10 +99,14 @@ def payload_leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """
     parsed = doc.with_document(records, "record_value").where(F.col("document").isNotNull())
     # Most values are flat objects, whose members Spark's generated code can take apart by itself.
-    top = parsed.select(*keep, "document", F.explode_outer(doc.members("document"))).select(
-        *keep,
-        F.coalesce(_pointer_step(F.col("key")), F.lit("")).alias("pointer"),
-        F.coalesce("value", "document").alias("node"),
+    # Any other value goes on whole, and only then is it carried along with the exploded rows.
+    split = parsed.withColumn("members", doc.members("document"))
+    whole = F.when(F.size("members") > 0, None).otherwise(F.col("document")).alias("whole")
+    top = (
+        split.select(*keep, whole, "members")
+        .select(*keep, "whole", F.explode_outer("members"))
+        .withColumn("pointer", F.coalesce(_pointer_step(F.col("key")), F.lit("")))
+        .withColumn("node", F.coalesce("value", "whole"))
     )
     here, nested = F.struct("pointer", "node"), doc.type_of("node").isin("object", "array")
     found = F.when(nested, _leaves_under(here)).otherwise(F.array(here))
@@ -142,16 +146,24 @@ def _leaves_under(root: Column) -> Column:
     def walk(leaves: Column, level: Column) -> Column:
         return F.struct(leaves.alias("leaves"), F.transform(level, opened).alias("level"))
 
-    def descend(state: Column, _: Column) -> Column:
+    def descend(state: Column) -> Column:
         level = state["level"]
         childless = F.filter(level, lambda node: F.size(node["children"]) == 0)["parent"]
-        deeper = walk(F.concat(state["leaves"], childless), F.flatten(level["children"]))
-        return F.when(F.size(level) > 0, deeper).otherwise(state)
+        return walk(F.concat(state["leaves"], childless), F.flatten(level["children"]))
+
+    def repeat(step: Callable[[Column], Column], start: Column, times: Column) -> Column:
+        return F.aggregate(
+            F.sequence(F.lit(1), F.least(times, F.lit(32))),
+            start,
+            lambda state, _: F.when(F.size(state["level"]) > 0, step(state)).otherwise(state),
+        )
 
-    # Every level below the root needs an opening bracket, so their number bounds the depth.
+    # The depth is bounded by the number of opening brackets, and by the parser's 1,000 levels. Even
+    # a turn with nothing left to do copies all leaves, so two loops of 32 replace one of 1,024.
     brackets = F.regexp_count(F.to_json(root["node"]), F.lit(r"[\[{]"))
     start = walk(F.slice(F.array(root), 1, 0), F.array(root))
-    return F.aggregate(F.sequence(F.lit(0), brackets), start, descend)["leaves"]
+    outer_turns = F.shiftright(brackets, 5) + 1
+    return repeat(lambda state: repeat(descend, state, brackets + 1), start, outer_turns)["leaves"]
 
 
 def member_drift(records: DataFrame) -> DataFrame:
