@@ -86,10 +86,12 @@ def handle_in_order(
         # The state in which a span begins travels as one extra row, sorted ahead of its records.
         starts = _start_states(rows, window, handler)
         spanned = window.with_spans(rows).unionByName(starts, allowMissingColumns=True)
+        gathered = window.one_task_per_span(spanned)
     else:
-        spanned = rows.withColumns({SPAN: F.lit(0), "_state": F.lit(None).cast("binary")})
+        unsplit = {SPAN: F.lit(0), "_state": F.lit(None).cast("binary")}
+        gathered = rows.repartition(*by).withColumns(unsplit)
     state_first = [F.col("_state").isNull(), *order]
-    return _map_groups(spanned, [SPAN, *by], state_first, handle, handler.schema)
+    return _map_groups(gathered, [*by, SPAN], state_first, handle, handler.schema)
 
 
 def _start_states(rows: DataFrame, window: SplitWindow, handler: SplittableHandler) -> DataFrame:
@@ -113,9 +115,10 @@ def _start_states(rows: DataFrame, window: SplitWindow, handler: SplittableHandl
                 state = cloudpickle.dumps(after)
             yield chunk.select(keys).append_column("_state", pa.array(starts))
 
-    divided = window.divided_rows(rows)
+    divided = window.one_task_per_span(window.divided_rows(rows))
     summaries = _map_groups(divided, keys, window.order, summarize, f"{key_types}, _summary binary")
-    return _map_groups(summaries, window.by, [SPAN], advance, f"{key_types}, _state binary")
+    by_group = summaries.repartition(*window.by)
+    return _map_groups(by_group, window.by, [SPAN], advance, f"{key_types}, _state binary")
 
 
 def _map_groups(
@@ -125,7 +128,10 @@ def _map_groups(
     work: Callable[[Chunks], Chunks],
     schema: str,
 ) -> DataFrame:
-    """Like ``applyInArrow``, but with each group sorted and streamed instead of loaded whole."""
+    """Like ``applyInArrow``, but with each group sorted and streamed instead of loaded whole.
+
+    The rows of a group must already be in one task.
+    """
 
     def pieces(batches: Chunks) -> Chunks:
         for batch in filter(len, batches):
@@ -138,7 +144,7 @@ def _map_groups(
         for _, group in groupby(pieces(batches), lambda piece: [piece[key][0] for key in keys]):
             yield from work(group)
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return rows.sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
 
 
 class EachRecord(Handler):

@@ -72,34 +72,37 @@ def _is_pending() -> Column:
     return F.col("next_offset").isNull() | (F.col("record_offset") >= F.col("next_offset"))
 
 
-def read_subscribed(records: DataFrame, subscriptions: DataFrame, saved: DataFrame) -> DataFrame:
-    """What each subscribed group has yet to read; all of a partition where nothing is saved."""
-    pending = _for_each_reader(records, subscriptions, saved).where(_is_pending())
-    return pending.select("group_id", *records.columns)
-
-
 def _for_each_reader(records: DataFrame, readers: DataFrame, saved: DataFrame) -> DataFrame:
     """Each record once for every group that reads its topic, with that group's position if any."""
     copies = lookup_join(records, readers.select("group_id", "topic"), ["topic"])
     return lookup_join(copies, saved, GROUP_PARTITION, "left")
 
 
-def next_records(pending: DataFrame, limit: int) -> DataFrame:
-    """The first ``limit`` pending records of each group and partition, numbered ``batch_index``.
+def next_records(
+    records: DataFrame, subscriptions: DataFrame, saved: DataFrame, limit: int
+) -> DataFrame:
+    """Each subscribed group's next ``limit`` records of every partition, numbered ``batch_index``.
 
-    Counting the records in each block of offsets first shows where to stop, so that the rest of a
-    long backlog is neither sorted nor shuffled.
+    A group without a saved position starts at the earliest record. Counting the records in each
+    block of offsets first shows which blocks a group needs, so the rest of its backlog is neither
+    copied nor sorted.
     """
-    block_end = F.col("record_offset").bitwiseOR(BLOCK - 1).alias("block_end")
-    blocks = top_rows(
-        pending.groupBy(*GROUP_PARTITION, block_end).count(), GROUP_PARTITION, ["block_end"], limit
+    block_end = F.col("record_offset").bitwiseOR(BLOCK - 1)
+    blocks = records.groupBy(*PARTITION, block_end.alias("record_offset")).count()
+    ahead = _for_each_reader(blocks, subscriptions, saved).where(_is_pending())
+    # The first block may have been read already, so only the later ones are sure to count.
+    sure = F.when(F.col("place") > 1, F.col("count")).otherwise(0)
+    so_far = F.sum(sure).over(Window.partitionBy(*GROUP_PARTITION).orderBy("record_offset"))
+    needed = stage(
+        top_rows(ahead, GROUP_PARTITION, ["record_offset"], limit + 1)
+        .withColumn("sure_before", so_far - sure)
+        .where(F.col("sure_before") < limit)
+        .select(*GROUP_PARTITION, "next_offset", block_end.alias("_block"))
     )
-    so_far = F.sum("count").over(Window.partitionBy(*GROUP_PARTITION).orderBy("block_end"))
-    needed = blocks.withColumn("before", so_far - F.col("count")).where(F.col("before") < limit)
-    stops = stage(needed.groupBy(*GROUP_PARTITION).agg(F.max("block_end").alias("_stop")))
-    near = lookup_join(pending, stops, GROUP_PARTITION).where("record_offset <= _stop")
-    taken = top_rows(near, GROUP_PARTITION, ["record_offset"], limit)
-    return taken.select(*pending.columns, (F.col("place").cast("bigint") - 1).alias("batch_index"))
+    near = lookup_join(records.withColumn("_block", block_end), needed, [*PARTITION, "_block"])
+    taken = top_rows(near.where(_is_pending()), GROUP_PARTITION, ["record_offset"], limit)
+    batch_index = (F.col("place").cast("bigint") - 1).alias("batch_index")
+    return taken.select("group_id", *records.columns, batch_index)
 
 
 def positions_after(processed: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ SPAN = "_span"
 # There are at most 2 ** MAX_DEPTH spans. That bounds the sample, the cut points in the plan and
 # the table of inherited values, which has at most two rows for each cut point.
 MAX_DEPTH = 15
-SAMPLES_PER_SPAN = 16
+SAMPLES_PER_SPAN = 32
 
 
 @dataclass(frozen=True)
@@ -102,7 +102,7 @@ class SplitWindow:
         spark = rows.sparkSession
         spans = math.ceil(self.row_count / settings.ROWS_PER_SPAN.get(spark))
         if spans > 1:
-            spans = max(spans, 4 * spark.sparkContext.defaultParallelism)
+            spans = max(spans, spark.sparkContext.defaultParallelism)
             self._choose_cuts(rows, 2 ** min(MAX_DEPTH, (spans - 1).bit_length()))
 
     @property
@@ -129,14 +129,14 @@ class SplitWindow:
 
         inherited = {f"_inherited_{name}": running for name, running in columns.items()}
         if self.is_split:
-            keys = [SPAN, *self.by]
+            keys = [*self.by, SPAN]
             inheritance = (
                 self.divided_rows(rows)
                 .groupBy(*keys)
                 .agg(*(of_span(running).alias(name) for name, running in inherited.items()))
                 .withColumns({n: over(r, F.col(n), self.by, [SPAN]) for n, r in inherited.items()})
             )
-            rows = self._attach(self.with_spans(rows), inheritance)
+            rows = self._attach(self.one_task_per_span(self.with_spans(rows)), inheritance)
         else:
             keys = self.by
             rows = rows.withColumns({name: F.lit(None) for name in inherited})
@@ -154,6 +154,10 @@ class SplitWindow:
         """Like :meth:`with_spans`, but only the rows of groups that contain a cut point."""
         return self._search(self._with_group(rows).where(self._is_divided))
 
+    def one_task_per_span(self, spanned: DataFrame) -> DataFrame:
+        """Shuffle by ``SPAN`` itself. Hashing it would give some tasks many spans and some none."""
+        return spanned.repartitionById(2 ** len(self._search_steps), SPAN)
+
     def _attach(self, spanned: DataFrame, per_span: DataFrame) -> DataFrame:
         twins = {name: f"_twin_{name}" for name in (SPAN, *self.by)}
         same_span = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
@@ -187,16 +191,15 @@ class SplitWindow:
         while stride > 1:
             listed = ",".join(cut for _, cut in cuts[stride // 2 - 1 :: stride])
             level = F.from_json(F.lit(f"[{listed}]"), level_type, EXACT_TIMES)
-            turn = F.when(F.get(level, SPAN) <= key, 1).otherwise(0)
-            self._search_steps.append(F.col(SPAN) * 2 + turn)
+            turn = F.when(F.get(level, SPAN) <= F.col("_place"), 1).otherwise(0)
+            self._search_steps.append(F.shiftleft(SPAN, 1).bitwiseOR(turn))
             stride //= 2
 
     def _search(self, grouped: DataFrame) -> DataFrame:
-        # Undivided groups start below zero, where they meet no cut point on any level.
-        rows = grouped.withColumn(SPAN, F.when(self._is_divided, 0).otherwise(-1))
+        rows = grouped.withColumns({SPAN: F.lit(0), "_place": F.struct("_group", *self.order)})
         for step in self._search_steps:
             rows = rows.withColumn(SPAN, step)
-        return rows.drop("_group")
+        return rows.drop("_group", "_place")
 
 
 def with_running(

@@ -12,6 +12,7 @@ from recordflow.functions.clock import MINUTE, micros, micros_between
 from recordflow.functions.routing import partition_for
 from recordflow.operators.split_window import last_before, max_before, with_running
 from recordflow.schemas import COORDINATES, PARTITION
+from recordflow.sources.workspace import stage
 
 
 def total_bytes(field: str) -> Column:
@@ -107,10 +108,23 @@ def compare_partition_counts(records: DataFrame, candidates: Sequence[int]) -> D
 
 
 def find_offset_gaps(records: DataFrame) -> DataFrame:
-    """The ranges of offsets that are missing between the records of each partition."""
-    offset, previous = F.col("record_offset"), F.col("previous")
-    paired = with_running(
-        records.select(*COORDINATES), PARTITION, ["record_offset"], previous=last_before(offset)
+    """The ranges of offsets that are missing between the records of each partition.
+
+    Every 64 offsets are reduced to one word of bits before the shuffle, and only words with a hole
+    in or before them are unpacked again.
+    """
+    offset, previous, base = F.col("record_offset"), F.col("previous"), F.col("base")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), offset.bitwiseAND(63).cast("int"))
+    words = records.groupBy(*PARTITION, offset.bitwiseAND(-64).alias("base")).agg(
+        F.bit_or(bit).alias("bits"), F.max(offset).alias("last")
+    )
+    present = F.filter(F.sequence(base, base + 63), lambda _, index: F.getbit("bits", index) == 1)
+    paired = (
+        with_running(stage(words), PARTITION, ["base"], previous=last_before("last"))
+        .where((F.col("bits") != -1) | (previous + 1 < base))
+        .withColumn("record_offset", present)
+        .withColumn("previous", F.array_prepend(offset, previous))
+        .select(*PARTITION, F.inline(F.arrays_zip("previous", "record_offset")))
     )
     return paired.where(previous + 1 < offset).select(
         *PARTITION,

@@ -41,13 +41,13 @@ def read_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bounded_read(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
     """Give each subscribed group only the next records of each partition, as one poll would."""
-    pending = positions.read_subscribed(
+    taken = positions.next_records(
         read_table(spark, data_dir, "topic_records"),
         read_table(spark, data_dir, "subscriptions"),
         _saved(spark, data_dir),
+        limit,
     )
     value_hex = F.hex("record_value").alias("value_hex")
-    taken = positions.next_records(pending, limit)
     return taken.select("group_id", *COORDINATES, "batch_index", value_hex)
 
 
@@ -56,7 +56,7 @@ def advance_positions(
 ) -> DataFrame:
     """Move the saved positions past what readers have received, and apply explicit resets."""
     received = polls.deliveries(read_table(spark, data_dir, "poll_results"))
-    explicit = spark.createDataFrame(list(resets), POSITION)
+    explicit = spark.createDataFrame(list(resets), POSITION).coalesce(1)
     return _position_table(spark, data_dir).advance(received, explicit)
 
 

@@ -18,39 +18,54 @@ LOG_HEADERS = "appended_at timestamp, producer_id bigint, producer_seq bigint"
 POSITION = "group_id string, topic string, partition_id bigint, next_offset bigint"
 
 TABLES = {
+    # The stored message log, one row per topic, partition and offset. record_ts is the sender's
+    # clock and appended_at the log's. A retried send is stored again under its producer_seq.
     "topic_records": f"{RECORD}, {LOG_HEADERS}",
+    # What senders logged, one row per producer_id and producer_seq. Whole rows may repeat.
     "send_attempts": (
         "producer_id bigint, producer_seq bigint, topic string, sent_at timestamp, "
         "value_bytes bigint, acks string, send_error string"
     ),
+    # What readers logged, one row per run_id and poll_no. An empty poll has no coordinates.
     "poll_results": (
         "run_id bigint, poll_no bigint, group_id string, polled_at timestamp, topic string, "
         "partition_id bigint, record_offset bigint, error_code string"
     ),
+    # The log of saved read positions. The greatest commit_id of a group and partition counts.
     "offset_commits": f"commit_id bigint, {POSITION}, committed_at timestamp",
+    # The reader groups, one row each. left_at is null while the group is present.
     "subscriptions": (
         "group_id string, topic string, reset_policy string, joined_at timestamp, "
         "left_at timestamp"
     ),
+    # Text given to the sending programs lines, chat and console, one row per run.
     "console_inputs": (
         "input_id bigint, program_name string, topic string, user_name string, "
         "started_at timestamp, typed_text string"
     ),
+    # Purchases and food orders that are yet to be published, in the order of draft_id.
     "order_drafts": (
         "draft_id bigint, user_name string, item_name string, quantity bigint, placed_at timestamp"
     ),
+    # Posts that are yet to be published. written_at is the writer's local time.
     "post_drafts": "post_id bigint, author string, post_text string, written_at timestamp_ntz",
+    # The bodies posted to the shop. Whole rows may repeat.
     "order_requests": "request_id bigint, received_at timestamp, body_text string",
+    # Answers of the products and users services, each meant to be a JSON array.
     "catalog_pages": "page_id bigint, service_name string, fetched_at timestamp, body_text string",
+    # Raw metric scrapes with their planned interval in seconds. Whole rows may repeat.
     "scrape_bodies": (
         "scrape_id bigint, job_name string, instance_name string, scraped_at timestamp, "
         "interval_s int, http_status int, body_text string"
     ),
+    # The metric store. label_pairs holds LABEL="text" pairs in any order.
     "metric_samples": (
         "job_name string, instance_name string, metric_name string, label_pairs array<string>, "
         "sample_ts timestamp, sample_value double"
     ),
+    # What users did, of which the purchases are used. Rows and ids may repeat.
     "events": "event_id bigint, user_id bigint, event_type string, value double",
+    # A product table to export, one row per p_partkey.
     "part": "p_partkey bigint, p_name string, p_retailprice double",
 }
 

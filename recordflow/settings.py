@@ -19,7 +19,7 @@ class Setting:
 
 
 # About the most rows of one key that a task should get. Larger groups are cut or salted.
-ROWS_PER_SPAN = Setting("spark.recordflow.rowsPerSpan", 100_000)
+ROWS_PER_SPAN = Setting("spark.recordflow.rowsPerSpan", 250_000)
 
 # A lookup table that measures more than this is shuffled instead of broadcast.
 BROADCAST_BYTES = Setting("spark.recordflow.broadcastBytes", 64 * 1024 * 1024)

@@ -158,14 +158,16 @@ class BatchTable:
         return sorted(self._at(batch.folder) for batch in replaced)
 
     def _committed(self) -> list[_Batch]:
-        batches = []
-        for found in filter(None, map(_FOLDER.fullmatch, folders.names_in(self.spark, self.path))):
+        # If a stopped run still finishes a batch that its successor has written too, one counts.
+        batches = {}
+        names = sorted(folders.names_in(self.spark, self.path))
+        for found in filter(None, map(_FOLDER.fullmatch, names)):
             folder = found.group()
             if folder in self._complete or folders.exists(self.spark, self._at(folder, "_SUCCESS")):
                 number, first, until = map(int, found.groups(default="0"))
-                batches.append(_Batch(number, range(first, until), folder))
-        self._complete = {batch.folder for batch in batches}
-        return sorted(batches, key=lambda batch: batch.number)
+                batches[number] = _Batch(number, range(first, until), folder)
+        self._complete = {batch.folder for batch in batches.values()}
+        return [batches[number] for number in sorted(batches)]
 
     def _at(self, *names: str) -> str:
         return "/".join([self.path, *names])

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from recordflow.functions.text import to_bytes
+from recordflow.schemas import COORDINATES, PARTITION
 from recordflow.sources.batches import COMPRESSIONS
 
 CONNECTOR = "kafka"
@@ -96,8 +97,14 @@ class Broker:
             options["maxOffsetsPerTrigger"] = str(records_per_batch)
         return options
 
-    def publish(self, records: DataFrame) -> None:
-        """Send a table of records. Those of one task arrive in order, those of several may not."""
+    def publish(self, records: DataFrame, keep_order: bool = False) -> None:
+        """Send a table of records. Any ``partition_id`` they have must exist on the broker.
+
+        Many tasks send at once, so records arrive in no fixed order. ``keep_order`` sends each
+        partition in the order of its ``record_offset`` instead, which only one task can do.
+        """
+        if keep_order:
+            records = records.repartition(*PARTITION).sortWithinPartitions(*COORDINATES)
         to_wire(records).write.save(format=CONNECTOR, mode="append", **self.writer_options())
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
@@ -113,7 +120,7 @@ class Broker:
     ) -> DataFrame:
         """The records of some topics from ``start`` to their current end."""
         options = self.reader_options(topics, group, start)
-        return from_wire(spark.read.format(CONNECTOR).options(**options).load())
+        return from_wire(spark.read.load(format=CONNECTOR, **options))
 
     def subscribe(
         self,
@@ -125,7 +132,7 @@ class Broker:
     ) -> DataFrame:
         """The records of some topics as a stream, which any streaming job can take."""
         options = self.reader_options(topics, group, start, records_per_batch)
-        return from_wire(spark.readStream.format(CONNECTOR).options(**options).load())
+        return from_wire(spark.readStream.load(format=CONNECTOR, **options))
 
     def _connection(self) -> dict[str, str]:
         options = {"bootstrap.servers": ",".join(self.servers), **self.client_options}

@@ -109,6 +109,7 @@ class TopicStore:
         window = SplitWindow(messages, PARTITION, order)
         sent = window.row_count
         if not sent:
+            logger.info("there is nothing new to produce to %s", self.path)
             return 0
         records = window.with_columns(messages, {"record_offset": count_before()})
         if not self.is_new:

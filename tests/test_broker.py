@@ -1,9 +1,12 @@
 """What is handed to the broker connector and made of its rows. The addresses are made up."""
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
+from pyspark.sql.streaming import DataStreamReader
 
+from recordflow.plans.topics.jobs import broker_bridge
 from recordflow.sources.broker import Broker, from_wire, to_wire
-from tests.support import at, frame, rows_of
+from tests.support import at, frame, rows_of, write_tables
 
 SERVERS = ["one.invalid:9092", "two.invalid:9092"]
 CONNECTOR_ROW = (
@@ -63,3 +66,46 @@ def test_unrouted_messages_leave_the_partition_to_the_client(spark):
     (sent,) = to_wire(frame(spark, schema, [("t", None, b"v", at(0))])).collect()
     assert (sent.partition, sent.key, sent.value) == (None, None, b"v")
     assert dict(sent.headers) == {"record_ts": b"1740960000000000"}
+
+
+@pytest.fixture
+def connector_calls(spark, monkeypatch):
+    """Note what would be handed to the connector, and answer reads with no rows."""
+    calls = {}
+
+    def save(writer, **options):
+        calls["save"] = options, writer._df.collect()
+
+    def load(reader, **options):
+        calls["load"] = options
+        return frame(spark, CONNECTOR_ROW, [])
+
+    monkeypatch.setattr(DataFrameWriter, "save", save)
+    monkeypatch.setattr(DataFrameReader, "load", load)
+    monkeypatch.setattr(DataStreamReader, "load", load)
+    return calls
+
+
+def test_the_bridge_sends_the_log_and_reads_its_topics_back(
+    spark, tmp_path, configure, connector_calls
+):
+    configure("spark.recordflow.broker.servers", SERVERS[0])
+    records = [(topic, 1, 0, None, b"v", None, at(0)) for topic in "ab"]
+    result = broker_bridge(spark, write_tables(tmp_path, topic_records=records), group="g")
+    options, sent = connector_calls["save"]
+    assert options["kafka.bootstrap.servers"] == SERVERS[0]
+    assert [row[:4] for row in sent] == [("a", 1, None, b"v"), ("b", 1, None, b"v")]
+    assert sorted(connector_calls["load"]["subscribe"].split(",")) == ["a", "b"]
+    assert connector_calls["load"]["kafka.group.id"] == "g" and result.count() == 0
+
+
+def test_records_can_be_sent_in_offset_order(spark, connector_calls):
+    records = frame(spark, "topic_records", [("t", 0, n, None, b"%d" % n) for n in (2, 0, 1)])
+    Broker(SERVERS).publish(records, keep_order=True)
+    assert [row.value for row in connector_calls["save"][1]] == [b"0", b"1", b"2"]
+
+
+def test_a_subscription_has_the_columns_of_the_log(spark, connector_calls):
+    stream = Broker(SERVERS).subscribe(spark, ["t"], start="latest")
+    assert connector_calls["load"]["startingOffsets"] == "latest"
+    assert stream.dtypes == frame(spark, "topic_records", []).dtypes

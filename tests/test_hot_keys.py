@@ -11,8 +11,9 @@ from recordflow import settings
 from recordflow.operators import split_window as running
 from recordflow.operators.joins import lookup_join, measure_bytes
 from recordflow.operators.reduce import medians
-from recordflow.operators.split_window import SPAN, SplitWindow
+from recordflow.operators.split_window import SplitWindow
 from recordflow.operators.time_range import split_evenly
+from recordflow.operators.topic_stats import find_offset_gaps
 from tests.support import at, frame, rows_of
 
 
@@ -65,8 +66,9 @@ def test_spans_are_balanced_when_one_group_and_one_instant_hold_most_rows(spark,
     rows = spark.range(60_000).selectExpr(
         "if(id % 3 = 0, id, -1) AS name", "if(id % 2 = 0, id * id, 0) AS time", "id"
     )
-    spanned = SplitWindow(rows, ["name"], ["time", "id"]).with_spans(rows)
-    assert spanned.groupBy("name", SPAN).count().agg(F.max("count")).first()[0] < 2500
+    numbered = running.with_running(rows, ["name"], ["time", "id"], n=running.count_before())
+    per_task = numbered.groupBy(F.spark_partition_id()).agg(F.count("n").alias("size"), F.max("n"))
+    assert max(task.size for task in per_task.collect()) < 2500
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -90,6 +92,7 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, configure):
     configure(settings.BROADCAST_BYTES.name, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.enabled", "false")
+    configure(settings.ROWS_PER_SPAN.name, 100_000)
     rows = spark.range(400_000).selectExpr("if(id % 2 = 0, 1, id) AS key", "id")
     joined = lookup_join(rows, spark.range(400_000).toDF("key"), ["key"])
     per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
@@ -105,6 +108,13 @@ def test_medians_are_exact_across_spans(readings, as_if_large):
     assert found == {name: [len(own), statistics.median(own)] for name, own in values.items()}
 
 
+def test_gaps_are_found_at_the_edges_of_full_words(spark, as_if_large):
+    offsets = [-65, *range(-64, 192), *range(256, 320), 321, 383, 385, 2**63 - 1]
+    records = frame(spark, "topic_records", [("t", 0, offset) for offset in offsets])
+    gaps = rows_of(find_offset_gaps(records), "first_missing", "last_missing")
+    assert gaps == [(192, 255), (320, 320), (322, 382), (384, 384), (386, 2**63 - 2)]
+
+
 @pytest.mark.parametrize("column", ["time", "tie"])
 def test_even_loads_hold_every_row_once_and_in_order(readings, column):
     loads = [rows_of(load, column) for load in split_evenly(readings, column, 3)]

@@ -1,5 +1,6 @@
 """Stored tables, topics, text files and working folders."""
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -42,6 +43,12 @@ def test_a_half_written_batch_is_invisible_and_can_be_written_again(spark, numbe
     assert rows_of(numbers.read()) == [(0,), (1,)]
 
 
+def test_a_batch_that_two_runs_completed_counts_once(spark, numbers, tmp_path):
+    numbers.append(spark.range(2), 0)
+    shutil.copytree(next(tmp_path.iterdir()), tmp_path / f"batch=000000-{'f' * 32}")
+    assert rows_of(numbers.read()) == [(0,), (1,)]
+
+
 def test_vacuum_removes_only_what_the_same_object_wrote(spark, numbers, tmp_path):
     BatchTable(spark, str(tmp_path), "id bigint").append(spark.range(1))
     (foreign,) = tmp_path.iterdir()
