@@ -19,6 +19,12 @@ EXACT_TIMES = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# Everything up to the next escape of half a surrogate pair that lacks its other half.
+_UNPAIRED_SURROGATE = (
+    r"\G((?:[^\\]|\\[^u]|\\u(?![dD][89a-fA-F])|\\u[dD][89abAB]..\\u[dD][c-fC-F])*+)"
+    r"\\u\p{XDigit}{4}"
+)
+
 
 def to_json(value: Column) -> Column:
     """A struct or array as JSON text, members in order and nulls written out."""
@@ -38,13 +44,20 @@ def with_document(rows: DataFrame, source: ColumnOrName, name: str = "document")
     parsed as the first member of an object whose second is named by the text's own hash: if
     anything follows the value, that object is malformed or does not consist of just those two.
     """
-    text, seal = to_text(source, on_invalid="null"), F.xxhash64(source).cast("string")
+    text, seal = _mend_surrogates(F.col("_json")), F.xxhash64(source).cast("string")
     sealed = F.concat(F.lit('{"":'), text, F.lit(',"'), seal, F.lit('":0}'))
-    parsed = compute_once(rows, _sealed=members(F.try_parse_json(sealed)))
+    decoded = rows.withColumn("_json", to_text(source, on_invalid="null"))
+    parsed = compute_once(decoded, _sealed=members(F.try_parse_json(sealed))).drop("_json")
     intact = (F.size("_sealed") == 2) & F.map_contains_key("_sealed", seal)
     return compute_once(parsed, **{name: F.when(intact, F.col("_sealed")[""])}).drop("_sealed")
 
 
+def _mend_surrogates(text: Column) -> Column:
+    """Let unpaired surrogates stand for U+FFFD. Spark would make "?" of them, or fail on them."""
+    mended = F.regexp_replace(text, _UNPAIRED_SURROGATE, r"$1\\ufffd")
+    return F.when(text.contains(r"\ud") | text.contains(r"\uD"), mended).otherwise(text)
+
+
 def member(document: ColumnOrName, name: str) -> Column:
     """The member with exactly this name; null if it is missing or the document is no object."""
     if '"' in name or "?" in name or not name:

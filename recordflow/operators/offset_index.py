@@ -20,21 +20,30 @@ from recordflow.sources.workspace import stage
 BLOCK = 1024
 
 
+def with_stretch(records: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
+    """Add ``stretch``: the first offset of the record's stretch, inside which no ``mark`` lies.
+
+    A record is at or above a mark of its partition exactly if its stretch is.
+    """
+
+    def block_of(offset: str) -> Column:
+        return F.col(offset).bitwiseAND(-BLOCK).alias("_block")
+
+    blocks = marks.groupBy(*PARTITION, block_of(mark)).agg(F.collect_set(mark).alias("_marks"))
+    blocked = records.select("*", block_of("record_offset"))
+    last_mark = F.array_max(F.filter("_marks", lambda offset: offset <= F.col("record_offset")))
+    marked = lookup_join(blocked, blocks, [*PARTITION, "_block"], "left")
+    return marked.select(*records.columns, F.coalesce(last_mark, "_block").alias("stretch"))
+
+
 def records_from(records: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
     """For each distinct partition and offset ``mark`` in ``marks``, what lies at or above it.
 
     Gives the number of those records as ``records_from`` and the time at which the first of them
     was stored as ``oldest_from``.
     """
-
-    def block_of(offset: str) -> Column:
-        return F.col(offset).bitwiseAND(-BLOCK).alias("block")
-
-    blocks = marks.groupBy(*PARTITION, block_of(mark)).agg(F.collect_set(mark).alias("marks"))
-    blocked = records.select(*COORDINATES, "appended_at", block_of("record_offset"))
-    last_mark = F.array_max(F.filter("marks", lambda offset: offset <= F.col("record_offset")))
-    placed = lookup_join(blocked, blocks, [*PARTITION, "block"], "left").select(
-        *PARTITION, F.coalesce(last_mark, "block").alias(mark), "appended_at"
+    placed = with_stretch(records.select(*COORDINATES, "appended_at"), marks, mark).select(
+        *PARTITION, F.col("stretch").alias(mark), "appended_at"
     )
     stretches = stage(
         placed.unionByName(marks.select(*PARTITION, mark, F.lit(True).alias("asked")), True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.clock import utc_day
 from recordflow.operators.joins import lookup_join
-from recordflow.operators.offset_index import BLOCK, with_records_between
+from recordflow.operators.offset_index import BLOCK, with_records_between, with_stretch
 from recordflow.operators.reduce import top_rows
 from recordflow.operators.topic_stats import partition_ranges
 from recordflow.schemas import GROUP_PARTITION, PARTITION
@@ -147,16 +147,21 @@ def translate(positions: DataFrame, position_map: DataFrame) -> DataFrame:
     each new partition a group starts at its first unread record, so it loses none. ``rereads``
     counts the records behind that one which it had already read.
     """
+    stretches = (
+        with_stretch(position_map, positions, "next_offset")
+        .groupBy(*PARTITION, F.col("stretch").alias("record_offset"), "new_partition")
+        .agg(F.count("*").alias("records"), F.min("new_offset").alias("first"))
+    )
     readers = positions.select("group_id", "topic").distinct()
-    end = F.max("new_offset") + 1
-    start = F.coalesce(F.min(F.when(_is_pending(), F.col("new_offset"))), end)
+    end, pending = F.sum("records"), F.sum(F.when(_is_pending(), F.col("records")).otherwise(0))
+    start = F.coalesce(F.min(F.when(_is_pending(), F.col("first"))), end)
     return (
-        _for_each_reader(position_map, readers, positions)
+        _for_each_reader(stretches, readers, positions)
         .groupBy("group_id", "topic", "new_partition")
         .agg(
             start.alias("next_offset"),
-            F.count_if(_is_pending()).alias("pending_records"),
-            (end - start - F.count_if(_is_pending())).alias("rereads"),
+            pending.alias("pending_records"),
+            (end - start - pending).alias("rereads"),
         )
         .withColumnRenamed("new_partition", "partition_id")
     )

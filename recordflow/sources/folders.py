@@ -30,7 +30,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return [entry.getPath().getName() for entry in file_system.listStatus(location)]
+    # The paths are joined in the JVM, because each call into it takes a good part of a millisecond.
+    hadoop = spark._jvm.org.apache.hadoop
+    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listed = hadoop.util.StringUtils.join("\n", spark._jvm.java.util.Arrays.asList(paths))
+    return [path.rpartition("/")[2] for path in listed.splitlines()]
 
 
 def make(spark: SparkSession, folder: str) -> None:

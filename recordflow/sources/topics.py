@@ -126,9 +126,14 @@ class TopicStore:
         """Store records at the coordinates they have, skipping those that are already there."""
         self._write(gather_for_writing(self.missing(records, COORDINATES), *PARTITION))
 
-    def missing(self, rows: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Those of ``rows`` whose ``identity`` columns match no stored record."""
-        return self._records.missing(rows, identity)
+    def missing(
+        self, rows: DataFrame, identity: Sequence[str], among: Column | None = None
+    ) -> DataFrame:
+        """Those of ``rows`` whose ``identity`` columns match no stored record.
+
+        ``among`` narrows down the records that have to be searched.
+        """
+        return self._records.missing(rows, identity, among)
 
     def replay(
         self, topics: Sequence[str] | None = None, partitions: Sequence[int] | None = None

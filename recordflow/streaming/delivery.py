@@ -124,6 +124,7 @@ class DeliveryWatch(StreamJob):
             new.unionByName(listed, allowMissingColumns=True),
             self._arrivals.read().where(nearby.covers("appended_at")),
         )
+        # Only two verdicts change the list: a listed send confirmed, and a new one unconfirmed.
         news = F.col("confirmed") == F.col("listed").isNotNull()
         self._verdicts.upsert(verdicts.where(news), batch_id)
 

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from recordflow.functions.clock import slot_start
+from recordflow.functions.clock import HOUR, slot_start
 from recordflow.functions.sample_lines import sample_line
 from recordflow.loaders.metrics import SAMPLE_SCHEMA
 from recordflow.operators.joins import lookup_join
-from recordflow.operators.scrapes import find_outages, scraped_samples, succeeded
+from recordflow.operators.reduce import keep_last
+from recordflow.operators.scrapes import SCRAPE_ORDER, find_outages, scraped_samples, succeeded
 from recordflow.operators.series import SAMPLE, finite, newest, with_label_text
 from recordflow.schemas import SERIES, TARGET
 from recordflow.sources.batches import BatchTable, MergeTable
@@ -71,18 +72,24 @@ class Resampler(StreamJob):
 class OutageTracker(StreamJob):
     """Keeps a table of open and closed outages: runs of at least ``failures`` failed scrapes.
 
-    A late scrape can lengthen, split or close an earlier outage. So each batch works out the
-    outages of the targets it names anew, from their last success before its earliest scrape.
+    A late scrape can lengthen, split or close an earlier outage, but none that ended before the
+    success preceding it. So each batch works out the outages of its targets anew from such a
+    success, the *anchor*, and reads only that much of the stored scrapes.
     """
 
     def __init__(self, spark: SparkSession, folder: str, failures: int = 3) -> None:
         super().__init__(spark, folder)
         self.failures = failures
         target = "job_name string, instance_name string"
+        scrape = f"scrape_id bigint, {target}, scraped_at timestamp"
         self._history = BatchTable(
+            spark, f"{folder}/scrapes", f"{scrape}, failed boolean", partition_by=["failed"]
+        )
+        self._hourly_successes = MergeTable(
             spark,
-            f"{folder}/scrapes",
-            f"scrape_id bigint, {target}, scraped_at timestamp, failed boolean",
+            f"{folder}/hourly-successes",
+            f"{scrape}, hour timestamp",
+            lambda successes: keep_last(successes, [*TARGET, "hour"], SCRAPE_ORDER),
         )
         self._outages = BatchTable(
             spark,
@@ -101,24 +108,42 @@ class OutageTracker(StreamJob):
     @scratch_scope()
     def _track(self, attempts: DataFrame, batch_id: int) -> None:
         self._history.append(attempts, batch_id)
-        history = self._history.read()
-        new = attempts.groupBy(*TARGET).agg(F.min("scraped_at").alias("since"))
-        place = F.struct("scraped_at", "scrape_id")
-        settled = ~F.col("failed") & (F.col("scraped_at") < F.col("since"))
-        anchors = stage(
-            lookup_join(history, new, TARGET)
-            .groupBy(*TARGET, "since")
-            .agg(F.max(F.when(settled, place)).alias("anchor"))
-        )
-        anchor = F.col("anchor")
-        unsettled = lookup_join(history, anchors, TARGET).where(anchor.isNull() | (place > anchor))
-        renewed = find_outages(stage(unsettled.select(*history.columns).distinct()), self.failures)
+        hourly = attempts.withColumn("hour", slot_start("scraped_at", HOUR))
+        self._hourly_successes.upsert(hourly.where(~F.col("failed")), batch_id)
+        anchors = stage(self._find_anchors(hourly))
+        renewed = find_outages(stage(self._scrapes_after(anchors)), self.failures)
         began = F.struct(
             F.col("down_at").alias("scraped_at"), F.col("first_scrape_id").alias("scrape_id")
         )
         kept = (
             self.result()
             .join(anchors, list(TARGET), "left")
-            .where(F.col("since").isNull() | (began < anchor))
+            .where(F.col("since").isNull() | (began < F.col("anchor")))
         )
         self._outages.replace(renewed.unionByName(kept.select(*renewed.columns)), batch_id)
+
+    def _find_anchors(self, hourly: DataFrame) -> DataFrame:
+        """Per target of a batch: its first hour, ``since``, and the last success before that."""
+        touched = hourly.groupBy(*TARGET).agg(F.min("hour").alias("since"))
+        earlier = F.when(F.col("hour") < F.col("since"), F.struct(*SCRAPE_ORDER))
+        successes = touched.join(self._hourly_successes.read(), list(TARGET), "left")
+        return successes.groupBy(*TARGET, "since").agg(F.max(earlier).alias("anchor"))
+
+    def _scrapes_after(self, anchors: DataFrame) -> DataFrame:
+        """The distinct scrapes after each target's anchor; all of them if it has none."""
+        anchor, failed = F.col("anchor"), F.col("failed")
+        since, oldest_anchor, all_anchored = anchors.agg(
+            F.unix_micros(F.min("since")),
+            F.unix_micros(F.min("anchor.scraped_at")),
+            F.every(anchor.isNotNull()),
+        ).first()
+
+        def not_before(epoch_micros: int | None) -> Column:
+            return F.col("scraped_at") >= F.timestamp_micros(F.lit(epoch_micros))
+
+        # Between a target's anchor and its first hour in the batch there are only failures.
+        history = self._history.read()
+        failures = history.where(failed & not_before(oldest_anchor) if all_anchored else failed)
+        recent = failures.unionByName(history.where(~failed & not_before(since)))
+        after = anchor.isNull() | (F.struct(*SCRAPE_ORDER) > anchor)
+        return lookup_join(recent, anchors, TARGET).where(after).select(*history.columns).distinct()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -165,12 +166,16 @@ class OrderNotifier(StreamJob):
 
     @scratch_scope()
     def _screen(self, orders: DataFrame, batch_id: int) -> None:
-        self._debouncer.feed(stage(orders), batch_id, self._confirm)
+        orders = stage(orders)
+        if period := TimeRange.of(orders, "received_at"):
+            self._debouncer.feed(orders, batch_id, partial(self._confirm, period))
 
-    def _confirm(self, orders: DataFrame, batch_id: int) -> None:
+    def _confirm(self, period: TimeRange, orders: DataFrame, batch_id: int) -> None:
+        # A repeated request may arrive after the debouncer has forgotten it.
+        unconfirmed = self.outbox.missing(orders, ["request_id"], among=period.covers("record_ts"))
         content = {field.member: field.column for field in SHOP_ORDER}
         payload = json_object(requestId="request_id", **content)
         messages = as_messages(
-            stage(orders), CONFIRMATIONS_TOPIC, payload, key="user_id", sent_at="received_at"
+            stage(unconfirmed), CONFIRMATIONS_TOPIC, payload, key="user_id", sent_at="received_at"
         )
         self.outbox.publish(messages, REQUEST_ORDER, batch_id=batch_id)

@@ -1,4 +1,7 @@
-"""Column expressions, checked against Python's own codecs and parsers."""
+"""Column expressions, checked against Python's own codecs and parsers.
+
+The ill-formed bytes and broken JSON are made up for the tests.
+"""
 
 import json
 import uuid
@@ -108,6 +111,14 @@ def test_members_are_found_by_their_exact_name(spark, name):
     assert read_json(spark, [payload], lambda value: doc.as_integer(doc.member(value, name))) == [1]
 
 
+def test_unpaired_surrogate_escapes_read_as_replacement_characters(spark):
+    texts = [r'"\ud800x\uDC00"', r'"\ud83d\ud83d\udef6"', r'"\\ud800"', r'"\ud8zz"']
+    expected = ["\ufffdx\ufffd", "\ufffd\U0001f6f6", "\\ud800", None]
+    assert read_json(spark, [text.encode() for text in texts], doc.as_string) == expected
+    names = [rb'{"?":1,"\ud800":2}', rb'{"\ud801":1,"\ud800":2}']
+    assert read_json(spark, names, doc.is_object) == [True, False]
+
+
 def test_json_objects_keep_order_and_nulls(spark):
     encoded = evaluate(spark, "string", [None, 'a"'], doc.json_object(z="x", a=F.lit(1)))
     assert encoded == ['{"z":null,"a":1}', '{"z":"a\\"","a":1}']

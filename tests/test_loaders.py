@@ -1,4 +1,7 @@
-"""Batch loads give the same tables when they are repeated, overlap or come out of order."""
+"""Batch loads give the same tables when they are repeated, overlap or come out of order.
+
+The malformed lines and dead letters are made up for the tests.
+"""
 
 import json
 from datetime import timedelta

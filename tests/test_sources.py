@@ -129,6 +129,7 @@ def test_a_partition_is_replayed_without_touching_other_files(spark, odd_data, t
     records = read_table(spark, odd_data, "topic_records")
     archive = TopicStore(spark, str(tmp_path), headers=LOG_HEADERS)
     archive.archive(records)
+    # The damage is made up for the test: reading any of these files would fail.
     for file in tmp_path.rglob("*.parquet"):
         if not file.match("topic_folder=orders-*/partition_id=2/*"):
             file.write_bytes(b"ruined for this test")
