@@ -172,7 +172,7 @@ def find_outliers(
 ) -> DataFrame:
     """Samples more than ``spreads`` median absolute deviations from their series' median.
 
-    Both medians are exact. Short series and those without spread are not judged.
+    Both medians are exact. Short series and those without spread are left out.
     """
     series = LABELLED_TARGET
     values = stage(one_per_time(finite(samples, metric), series))

@@ -103,7 +103,7 @@ def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_recommendations(
     spark: SparkSession, data_dir: str, *, held_out: timedelta = 48 * HOUR
 ) -> DataFrame:
-    """Suggest five new products to each user, keeping the latest orders aside to judge them by."""
+    """Suggest five new products to each user, keeping the latest orders aside to test them on."""
     requests = read_table(spark, data_dir, "order_requests")
     cut_off = requests.agg(shift(F.max("received_at"), -held_out)).scalar()
     training = requests.where(F.col("received_at") <= cut_off)

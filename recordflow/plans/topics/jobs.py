@@ -179,7 +179,7 @@ def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find records over ten minutes out of time order, to judge how long to wait for stragglers."""
+    """Find records over ten minutes out of time order, to learn how long to wait for stragglers."""
     return topic_stats.find_late_records(read_table(spark, data_dir, "topic_records"))
 
 

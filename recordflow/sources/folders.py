@@ -31,9 +31,8 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     if not file_system.exists(location):
         return []
     # The paths are joined in the JVM, because each call into it takes a good part of a millisecond.
-    hadoop = spark._jvm.org.apache.hadoop
-    paths = hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
-    listed = hadoop.util.StringUtils.join("\n", spark._jvm.java.util.Arrays.asList(paths))
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listed = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
     return [path.rpartition("/")[2] for path in listed.splitlines()]
 
 

@@ -107,12 +107,12 @@ class DeliveryWatch(StreamJob):
     def writer(self, send_log: DataFrame, records: DataFrame) -> DataStreamWriter:
         arrivals = records.where(names_its_send()).select(*SEND, "appended_at")
         events = send_log.select(*self._ATTEMPT).unionByName(arrivals, allowMissingColumns=True)
-        return events.writeStream.foreachBatch(self._judge)
+        return events.writeStream.foreachBatch(self._match)
 
     def result(self) -> DataFrame:
         return self._verdicts.merged().where(~F.col("confirmed")).drop("confirmed")
 
-    def _judge(self, events: DataFrame, batch_id: int) -> None:
+    def _match(self, events: DataFrame, batch_id: int) -> None:
         period = TimeRange.of(events, F.coalesce("sent_at", "appended_at"))
         if period is None:
             return

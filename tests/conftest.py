@@ -33,7 +33,7 @@ def sample_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    """Sample tables large enough to judge estimates and models by."""
+    """Sample tables large enough to test estimates and models on."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 
