@@ -68,6 +68,10 @@ class MergedSamples:
             samples = samples.unionByName(taken_over)
         self._table.upsert(finite(samples))
 
+    def expire(self, retention: timedelta = RETENTION, as_of: datetime | None = None) -> int:
+        """Apply :func:`expire_samples` to this store."""
+        return expire_samples(self._table, retention, as_of)
+
     def read(self) -> DataFrame:
         """The samples, each with its ``origin``: ``stored``, ``scraped`` or ``both``."""
         return self._table.merged()

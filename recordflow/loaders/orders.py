@@ -91,5 +91,6 @@ class DeadLetterRedrive:
         recovered = self.topics.replay().select(
             *report, to_text("record_value").alias("value_text")
         )
-        handled = recovered.unionByName(self.quarantine.read().select(*report), True)
+        hopeless = self.quarantine.read().select(*report)
+        handled = recovered.unionByName(hopeless, allowMissingColumns=True)
         return handled.withColumnsRenamed({new: old for old, new in self._ORIGIN.items()})

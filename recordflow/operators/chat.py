@@ -23,13 +23,12 @@ def with_chat_line(records: DataFrame) -> DataFrame:
     return parsed.select(*records.columns, chat_line("document").alias("line"))
 
 
-def fan_out(records: DataFrame, subscriptions: DataFrame) -> DataFrame:
+def fan_out(records: DataFrame, subscriptions: DataFrame, period: TimeRange) -> DataFrame:
     """Give every subscription its own copy of the records stored while it was present.
 
-    That is from ``joined_at`` until before ``left_at``. A record is compared only with the
-    subscriptions that were present at about its time.
+    That is from ``joined_at`` until before ``left_at``. ``period`` must cover the records'
+    ``appended_at``. A record is compared only with the subscriptions present at about its time.
     """
-    period = TimeRange.of(records, "appended_at") or TimeRange(0, 0)
     width = (period.last - period.first) // CELLS + 1
 
     def cell(epoch_micros: Column) -> Column:

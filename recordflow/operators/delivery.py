@@ -16,6 +16,7 @@ from recordflow.operators.joins import lookup_join
 from recordflow.operators.reduce import keep_first, percentile_rank, values_at_ranks
 from recordflow.operators.split_window import max_before, with_running
 from recordflow.schemas import APPEND_ORDER, PARTITION, SEND
+from recordflow.sources.workspace import stage
 
 FLUSH_TIME = timedelta(seconds=10)
 
@@ -71,7 +72,7 @@ def count_undelivered(
     attempts = match_attempts(send_log.select(*SEND), records).select(*SEND, "appended_at")
     never = F.col("appended_at").isNull()
     return (
-        lookup_join(attempts, flush_ends, ["producer_id"])
+        lookup_join(attempts, stage(flush_ends), ["producer_id"])
         .groupBy("producer_id")
         .agg(
             F.count("*").alias("attempts"),

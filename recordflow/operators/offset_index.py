@@ -45,8 +45,9 @@ def records_from(records: DataFrame, marks: DataFrame, mark: str) -> DataFrame:
     placed = with_stretch(records.select(*COORDINATES, "appended_at"), marks, mark).select(
         *PARTITION, F.col("stretch").alias(mark), "appended_at"
     )
+    asked = marks.select(*PARTITION, mark, F.lit(True).alias("asked"))
     stretches = stage(
-        placed.unionByName(marks.select(*PARTITION, mark, F.lit(True).alias("asked")), True)
+        placed.unionByName(asked, allowMissingColumns=True)
         .groupBy(*PARTITION, mark)
         .agg(
             F.count("appended_at").alias("records"),

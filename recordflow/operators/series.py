@@ -177,9 +177,9 @@ def find_outliers(
     series = LABELLED_TARGET
     values = stage(one_per_time(finite(samples, metric), series))
     centres = medians(values, series, "sample_value").where(F.col("size") >= least_samples)
-    centred = lookup_join(
-        values, stage(centres.select(*series, F.col("median").alias("usual"))), series
-    ).withColumn("distance", F.abs(F.col("sample_value") - F.col("usual")))
+    usual = stage(centres.select(*series, F.col("median").alias("usual")))
+    distance = F.abs(F.col("sample_value") - F.col("usual"))
+    centred = stage(lookup_join(values, usual, series).withColumn("distance", distance))
     widths = medians(centred, series, "distance").select(*series, F.col("median").alias("spread"))
     return (
         lookup_join(centred, stage(widths.where(F.col("spread") > 0)), series)
@@ -199,7 +199,7 @@ def forecast_growth(samples: DataFrame, metric: str, ahead: timedelta = DAY) ->
     hours = micros_between("last_ts", "sample_ts") / micros(HOUR)
     height = F.col("sample_value") - F.col("least")
     lines = (
-        lookup_join(one_per_time(values, series), origins, series)
+        lookup_join(one_per_time(values, series), stage(origins), series)
         .groupBy(*series, "last_ts", "least")
         .agg(
             F.count("*").alias("samples"),

@@ -41,8 +41,8 @@ def posted_orders(requests: DataFrame) -> DataFrame:
 
 
 def distinct_orders(requests: DataFrame) -> DataFrame:
-    """One row for each request that orders a positive quantity."""
-    return posted_orders(requests).distinct()
+    """One row for each request that orders a positive quantity. Repeated rows are never parsed."""
+    return posted_orders(requests.dropDuplicates(["request_id"]))
 
 
 def enrich_orders(orders: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from recordflow.plans.topics.jobs import topic_repartition
 from recordflow.schemas import COORDINATES, PARTITION, POSITION
 from recordflow.sources.batches import write_report
 from recordflow.sources.tables import read_table
+from recordflow.sources.workspace import stage
 from recordflow.streaming.counters import PollCounter
 from recordflow.streaming.readers import LogCopier
 
@@ -138,7 +139,7 @@ def end_to_end_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.saved_positions(read_table(spark, data_dir, "offset_commits"))
+    return stage(positions.saved_positions(read_table(spark, data_dir, "offset_commits")))
 
 
 def _pending(spark: SparkSession, data_dir: str) -> DataFrame:

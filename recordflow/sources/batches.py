@@ -202,6 +202,11 @@ class MergeTable(BatchTable):
         super().__init__(spark, path, schema)
         self._merge = merge
 
+    def append(
+        self, rows: DataFrame, batch_id: int | None = None, replaces: range = range(0)
+    ) -> int:
+        return super().append(self._merge(rows.to(self.schema)), batch_id, replaces)
+
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> int:
         """Merge ``rows`` into the table as one batch and return its number."""
         batch_id = self.next_batch_id() if batch_id is None else batch_id
@@ -209,10 +214,9 @@ class MergeTable(BatchTable):
         while (batch_id + 1) % (reach * self.FAN_IN) == 0:
             reach *= self.FAN_IN
         absorbed = range(batch_id + 1 - reach, batch_id)
-        rows = rows.to(self.schema)
         if absorbed:
-            rows = rows.unionByName(self.read(absorbed))
-        return self.append(self._merge(rows), batch_id, replaces=absorbed)
+            rows = rows.to(self.schema).unionByName(self.read(absorbed))
+        return self.append(rows, batch_id, replaces=absorbed)
 
     def merged(self) -> DataFrame:
         """The table's content, one row per key."""

@@ -13,8 +13,9 @@ from recordflow.functions.text import folder_name
 from recordflow.operators.bursts import merge_sessions
 from recordflow.operators.chat import fan_out, with_chat_line
 from recordflow.operators.messages import CHAT_TOPIC
-from recordflow.operators.payloads import CHAT, read_fields
+from recordflow.operators.payloads import Field, read_fields
 from recordflow.operators.records import gather_for_writing, of_topics
+from recordflow.operators.time_range import TimeRange
 from recordflow.schemas import COORDINATES
 from recordflow.sources.batches import BatchTable, MergeTable
 from recordflow.streaming.job import StreamJob
@@ -51,7 +52,10 @@ class ChatFanOut(StreamJob):
         return self._screens.read().where(own).drop("group_folder")
 
     def _show(self, messages: DataFrame, batch_id: int) -> None:
-        shown = fan_out(with_chat_line(messages), self.subscriptions)
+        period = TimeRange.of(messages, "appended_at")
+        if period is None:
+            return
+        shown = fan_out(with_chat_line(messages), self.subscriptions, period)
         gathered = gather_for_writing(shown, "group_id", "partition_id")
         self._screens.append(gathered.withColumn("group_folder", folder_name("group_id")), batch_id)
 
@@ -79,8 +83,8 @@ class ChatSessions(StreamJob):
         )
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        messages = read_fields(of_topics(records, self.topic), CHAT).dropna(subset="user_name")
-        pieces = messages.select(
+        messages = read_fields(of_topics(records, self.topic), [Field("user_name", "user")])
+        pieces = messages.dropna(subset="user_name").select(
             "user_name",
             F.col("appended_at").alias("first_at"),
             F.col("appended_at").alias("last_at"),

@@ -19,6 +19,7 @@ from recordflow.operators.shop_orders import (
     REQUEST_ORDER,
     SHOP_ORDER,
     decode_orders,
+    distinct_orders,
     enrich_orders,
     posted_orders,
 )
@@ -157,7 +158,7 @@ class OrderNotifier(StreamJob):
         )
 
     def writer(self, requests: DataFrame) -> DataStreamWriter:
-        return posted_orders(requests).writeStream.foreachBatch(self._screen)
+        return requests.writeStream.foreachBatch(self._screen)
 
     def result(self) -> DataFrame:
         received_at = F.col("record_ts").alias("received_at")
@@ -165,9 +166,9 @@ class OrderNotifier(StreamJob):
         return confirmed.select("request_id", "user_id", "product_id", "quantity", received_at)
 
     @scratch_scope()
-    def _screen(self, orders: DataFrame, batch_id: int) -> None:
-        orders = stage(orders)
-        if period := TimeRange.of(orders, "received_at"):
+    def _screen(self, requests: DataFrame, batch_id: int) -> None:
+        if period := TimeRange.of(requests, "received_at"):
+            orders = stage(distinct_orders(requests))
             self._debouncer.feed(orders, batch_id, partial(self._confirm, period))
 
     def _confirm(self, period: TimeRange, orders: DataFrame, batch_id: int) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from recordflow.plans.topics.jobs import broker_bridge
 from recordflow.sources.broker import Broker, from_wire, to_wire
-from tests.support import at, frame, rows_of, write_tables
+from tests.support import Inbox, at, frame, rows_of, write_tables
 
 SERVERS = ["one.invalid:9092", "two.invalid:9092"]
 CONNECTOR_ROW = (
@@ -109,3 +109,13 @@ def test_a_subscription_has_the_columns_of_the_log(spark, connector_calls):
     stream = Broker(SERVERS).subscribe(spark, ["t"], start="latest")
     assert connector_calls["load"]["startingOffsets"] == "latest"
     assert stream.dtypes == frame(spark, "topic_records", []).dtypes
+
+
+def test_a_stream_is_sent_in_the_connector_format(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("recordflow.sources.broker.CONNECTOR", "parquet")
+    inbox = Inbox(spark, tmp_path / "inbox", "topic_records")
+    inbox.land([("t", 2, 0, b"k", b"v")])
+    writer = Broker(SERVERS).stream_writer(inbox.stream()).trigger(availableNow=True)
+    sink, progress = str(tmp_path / "sink"), str(tmp_path / "progress")
+    writer.start(sink, checkpointLocation=progress).awaitTermination()
+    assert rows_of(spark.read.parquet(sink).drop("headers")) == [("t", 2, b"k", b"v")]

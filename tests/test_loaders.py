@@ -121,6 +121,15 @@ def test_merging_the_same_scrapes_again_changes_no_sample(spark, odd_data, tmp_p
     assert_same(store.read(), run_sql(plain_sql(metrics.metrics_merge), odd_data))
 
 
+def test_a_merged_store_stays_merged_when_samples_expire(spark, tmp_path):
+    store = MergedSamples(spark, str(tmp_path))
+    for value in (2, 1):
+        scrapes = [(second, "j", "i", at(second), 10, 200, f"m {value}") for second in (0, 9)]
+        store.load(frame(spark, "scrape_bodies", scrapes))
+    store.expire(timedelta(seconds=5))
+    assert rows_of(store.read(), "sample_ts", "sample_value") == [(at(9), 2)]
+
+
 def test_expiry_rewrites_only_the_batches_it_has_to(spark, tmp_path):
     store = BatchTable(spark, str(tmp_path), TABLES["metric_samples"])
     for seconds in ([0, 1], [2, 3, 3], [4, 5]):

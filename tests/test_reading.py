@@ -5,6 +5,7 @@ import zlib
 from random import Random
 
 import pytest
+from pyspark.errors import PySparkException
 
 from recordflow import settings
 from recordflow.operators.backlog import cut_into_reads
@@ -12,7 +13,7 @@ from recordflow.operators.handlers import EachRecord
 from recordflow.operators.polls import PollError, split_errors
 from recordflow.operators.records import in_partition_order
 from recordflow.operators.serde import Serde
-from recordflow.plans.payloads.jobs import custom_serde
+from recordflow.plans.payloads.jobs import custom_serde, utf8_transcode
 from recordflow.plans.readers.jobs import backlog_catch_up, bounded_read, read_from_positions
 from recordflow.plans.topics.jobs import each_record_in_order
 from recordflow.schemas import COORDINATES, GROUP_PARTITION, PARTITION, RECORD
@@ -118,6 +119,11 @@ def test_read_errors_can_be_skipped_or_fatal(spark):
         split_errors(polls, "fail")
 
 
+def test_transcoding_can_fail_on_ill_formed_bytes(spark, odd_data):
+    with pytest.raises(PySparkException, match="INVALID_UTF8"):
+        utf8_transcode(spark, odd_data, fail_on_invalid=True).collect()
+
+
 def test_python_serializers_agree_with_the_built_in_form(spark, odd_data):
     def dumps(draft):
         payload = b""

@@ -92,6 +92,13 @@ def test_offsets_go_on_from_earlier_runs(spark, tmp_path):
     assert rows_of(topics.ends()) == [("a", 1, 1), ("a", 2, 3), ("b", 2, 1)]
 
 
+def test_a_store_can_route_as_jvm_clients_do(spark, tmp_path, as_if_large):
+    topics = TopicStore(spark, str(tmp_path), partitions=3, key_hash="murmur2")
+    topics.publish(messages(spark, *((n, "a", key) for n, key in enumerate("012012"))), ["seq"])
+    places = rows_of(topics.replay(), "record_value", "partition_id", "record_offset")
+    assert [place[1:] for place in places] == [(2, 0), (0, 0), (2, 1), (2, 2), (0, 1), (2, 3)]
+
+
 def test_a_store_refuses_another_number_of_partitions(spark, tmp_path):
     TopicStore(spark, str(tmp_path), partitions=3).create()
     with pytest.raises(ValueError, match="routes keys by crc32-modulo-3"):
