@@ -34,6 +34,7 @@ SPAN = "_span"
 # the table of inherited values, which has at most two rows for each cut point.
 MAX_DEPTH = 15
 SAMPLES_PER_SPAN = 32
+MIN_ROWS_PER_SPAN = 256
 
 
 @dataclass(frozen=True)
@@ -91,16 +92,19 @@ class SplitWindow:
     Building it counts ``rows`` and samples their ``by`` and ``order`` columns, so they should be
     cheap to read again. It then applies to any DataFrame with those columns: the sample only
     affects the balance of tasks, never a result. Rows that tie in ``order`` stay in one span, so
-    reduce heavy ties first.
+    reduce heavy ties first. ``min_spans`` spreads a table of few rows over that many tasks, too.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> None:
+    def __init__(
+        self, rows: DataFrame, by: Sequence[str], order: Sequence[str], min_spans: int = 1
+    ) -> None:
         self.by, self.order = list(by), list(order)
         self.row_count = rows.count()
         self._is_divided = F.lit(False)
         self._search_steps: list[Column] = []
         spark = rows.sparkSession
         spans = math.ceil(self.row_count / settings.ROWS_PER_SPAN.get(spark))
+        spans = max(spans, min(min_spans, self.row_count // MIN_ROWS_PER_SPAN))
         if spans > 1:
             spans = max(spans, spark.sparkContext.defaultParallelism)
             self._choose_cuts(rows, 2 ** min(MAX_DEPTH, (spans - 1).bit_length()))

@@ -33,8 +33,9 @@ def plain_sql(job: Job) -> str | None:
     It is the file named after the job, beside the job's code. ``{{ name column }}`` in such a file
     stands for the file ``shared_sql/name.sql``, with the column in place of ``$input``.
     """
-    file = resources.files(job.__module__.rpartition(".")[0]) / f"{job.__name__}.sql"
-    return _expand(file.read_text(encoding="utf-8")) if file.is_file() else None
+    package = job.__module__.rpartition(".")[0]
+    file = resources.files(package) / f"{job.__name__}.sql" if package else None
+    return _expand(file.read_text(encoding="utf-8")) if file and file.is_file() else None
 
 
 def _expand(sql: str) -> str:
