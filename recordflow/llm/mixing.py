@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.functions.columns import floor_div
-from recordflow.llm.rows import ROW_KEY, distinct_documents, row_key, running, source_key
+from recordflow.llm.rows import (
+    ROW_KEY,
+    distinct_documents,
+    row_key,
+    running,
+    shuffle_tasks,
+    source_key,
+)
 from recordflow.llm.text import word_count
 from recordflow.operators.joins import lookup_join
 from recordflow.operators.split_window import count_before, group_sum, sum_before
@@ -69,7 +76,7 @@ class Mixture:
         columns = "doc_id", "size", "source_size", "target", "taken", "source", "first_slot"
         return rows.join(taken, "row", "left").fillna(0, "taken").select(*columns)
 
-    def documents(self, words_per_task: int = 4_000_000) -> DataFrame:
+    def documents(self, min_task_words: int = 1_000_000) -> DataFrame:
         """The mix as whole input rows in the order of their slots, once for each epoch they are in.
 
         The one document at which a source reaches its target is in if at least half of it is.
@@ -78,7 +85,7 @@ class Mixture:
         uses = self.pieces.where(middle.between(0, F.col("length") - 1)).select(*ROW_KEY, "slot")
         rows = lookup_join(distinct_documents(self.docs, self.sizes), stage(uses), ROW_KEY)
         words = self.targets.agg(F.sum("words")).first()[0] or 1
-        tasks = math.ceil(words / words_per_task)
+        tasks = min(math.ceil(words / min_task_words), shuffle_tasks(self.docs))
         return (
             rows.repartitionById(tasks, (F.col("slot") / self.slots * tasks).cast("int"))
             .sortWithinPartitions("slot", *ROW_KEY)

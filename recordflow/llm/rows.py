@@ -40,11 +40,15 @@ def source_key(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("+"), source), F.lit("~")).alias("source_key")
 
 
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def running(
     rows: DataFrame, by: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:
     """Add running values over the groups ``by``, or over all rows, using every shuffle task."""
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = rows.withColumn("_all", F.lit(0))
-    window = SplitWindow(grouped, by or ["_all"], order, min_spans=tasks)
+    window = SplitWindow(grouped, by or ["_all"], order, min_spans=shuffle_tasks(rows))
     return window.with_columns(grouped, columns).drop("_all")

@@ -57,7 +57,7 @@ def test_neither_partitioning_nor_size_changes_the_mix(odd_mix, odd_docs, as_if_
 
 
 def test_whole_documents_come_once_for_each_epoch_they_are_in(odd_mix, odd_docs):
-    mixed = odd_mix.documents(words_per_task=20_000)
+    mixed = odd_mix.documents(min_task_words=20_000)
     assert mixed.dtypes == odd_docs.dtypes
     expected = Counter()
     for row in dicts_of(odd_mix.usage().where(F.col("size") > 0)):
