@@ -5,47 +5,46 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import tiktoken
 from tokenizers import Tokenizer
 
-# How byte-level BPE cuts a text into words before it merges their bytes.
-BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-_STRETCH = 1 << 14
-_END_OF_WORD = re.compile(r"(?<=\S) ")
+# How byte-level BPE cuts a text into words before it merges their bytes. It also leaves the last
+# character of a run of white space to the next word. That rule is applied apart from the pattern,
+# since a pattern that looks ahead needs a backtracking matcher, which takes twice as long.
+BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
+# Unlike Unicode, Python takes the four ASCII separators for white space.
+_WHITE_RUN = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
 
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``.
 
     ``definition`` is the content of a tokenizer file. A plain byte-level BPE vocabulary is run
-    through ``tiktoken``, which finds the same ids five times as fast because it tracks no offsets.
+    through ``tiktoken``, which finds the same ids ten times as fast because it tracks no offsets.
     """
 
     def __init__(self, definition: str) -> None:
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
         parts = json.loads(definition)
+        self._definition = definition
         self._added = [token["content"] for token in parts["added_tokens"]]
         self._fast = _as_tiktoken(parts) if _is_plain_byte_level(parts) else None
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
         if self._fast is None or any(token in text for token in self._added):
-            return self._encode_exactly(text)
-        return np.concatenate([self._encode_stretch(stretch) for stretch in _stretches(text)])
-
-    def _encode_stretch(self, text: str) -> np.ndarray:
-        # The fast encoder's pattern matching runs out of stack on an endless word.
-        if len(text) > 2 * _STRETCH:
-            return self._encode_exactly(text)
-        return np.array(self._fast.encode_ordinary(text), np.uint32)
+            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+        encoded = [self._fast.encode_to_numpy(part) for part in _cut_white_runs(text)]
+        return np.concatenate(encoded)
 
-    def _encode_exactly(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
 
 def vocabulary_size(definition: str) -> int:
@@ -53,12 +52,13 @@ def vocabulary_size(definition: str) -> int:
     return Tokenizer.from_str(definition).get_vocab_size()
 
 
-def _stretches(text: str) -> Iterator[str]:
-    """Cut a long text between words, where no token can reach across."""
+def _cut_white_runs(text: str) -> Iterator[str]:
+    """Cut a text before the last character of each run of white space that a word follows."""
     start = 0
-    while cut := _END_OF_WORD.search(text, start + _STRETCH):
-        yield text[start : cut.start()]
-        start = cut.start()
+    for run in _WHITE_RUN.finditer(text):
+        if run.end() < len(text):
+            yield text[start : run.end() - 1]
+            start = run.end() - 1
     yield text[start:]
 
 

@@ -20,7 +20,7 @@ from tests.support import dicts_of, grouped, in_order, table_rows
 QUEUES = st.lists(
     st.tuples(st.integers(0, 300), st.sampled_from([0, 0.01, 1, 2, 5.5])), min_size=1, max_size=6
 ).filter(lambda queues: any(supply for supply, _ in queues))
-FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\t", "\xa0", "'s", "'", "a", "1", "<|endoftext|>"])
+FRAGMENTS = st.sampled_from([*" \n\t\x1c\x85\xa0\u2003'a1", "  ", "\n\n", "'s", "<|endoftext|>"])
 
 
 @pytest.fixture(scope="module")
