@@ -1,7 +1,7 @@
 """Strict JSON: parse a payload once into a variant, then read members without coercion.
 
 Strict means exactly one RFC 8259 value in valid UTF-8, with no member name repeated in any object.
-Spark's parser adds limits of its own, such as 1,000 levels of nesting and 1,000 digits in a number.
+Spark's parser adds limits of its own, which :func:`is_over_limit` tells apart from broken JSON.
 """
 
 from __future__ import annotations
@@ -25,6 +25,12 @@ _UNPAIRED_SURROGATE = (
     r"\\u\p{XDigit}{4}"
 )
 
+# The limits of Spark's parser: levels of nesting, and characters of a number, a member's name and a
+# whole text. The last is that of a single string; below it no text is too large for a variant.
+MAX_DEPTH, MAX_NUMBER, MAX_NAME, MAX_TEXT = 999, 1_000, 50_000, 20_000_000
+
+_STRING = r'"((?:[^"\\]++|\\.)*+)"?'
+
 
 def to_json(value: Column) -> Column:
     """A struct or array as JSON text, members in order and nulls written out."""
@@ -52,6 +58,33 @@ def with_document(rows: DataFrame, source: ColumnOrName, name: str = "document")
     return compute_once(parsed, **{name: F.when(intact, F.col("_sealed")[""])}).drop("_sealed")
 
 
+def is_over_limit(source: ColumnOrName) -> Column:
+    """Whether a text that Spark could not parse may yet be JSON, but beyond the parser's limits.
+
+    Its brackets must balance, so a large value that is merely cut off does not count.
+    """
+
+    def enter(state: Column, bracket: Column) -> Column:
+        step = F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+        return F.array(state[0] + step, F.greatest(state[1], state[0] + step))
+
+    text = to_text(source, on_invalid="null")
+    bare = F.regexp_replace(text, _STRING, " ")
+    strings = F.regexp_extract_all(text, F.lit(_STRING + r"(?:\s*:)?"), 0)
+    too_long = (
+        bare.rlike(rf"(?<![\d.eE+-])[\d.eE+-]{{{MAX_NUMBER + 1}}}")
+        | F.exists(strings, lambda name: name.endswith(":") & (F.length(name) > MAX_NAME + 3))
+        | (F.length(text) > MAX_TEXT)
+    )
+    over = F.aggregate(
+        F.split(F.regexp_replace(bare, r"[^\[\]{}]+", ""), ""),
+        F.array(F.lit(0), F.lit(0)),
+        enter,
+        lambda state: (state[0] == 0) & ((state[1] > MAX_DEPTH) | too_long),
+    )
+    return F.coalesce(F.when(F.octet_length(source) > MAX_NUMBER, over), F.lit(False))
+
+
 def _mend_surrogates(text: Column) -> Column:
     """Let unpaired surrogates stand for U+FFFD. Spark would make "?" of them, or fail on them."""
     mended = F.regexp_replace(text, _UNPAIRED_SURROGATE, r"$1\\ufffd")

@@ -57,10 +57,10 @@ def read_fields(
 def decode_json(records: DataFrame, fields: Sequence[Field], check_types: bool = True) -> DataFrame:
     """Add a column for each field, and a ``status`` that says whether the value could be decoded.
 
-    The status is the first that applies of ``no_value``, ``bad_utf8``, ``bad_json``,
-    ``not_object``, ``bad_field`` and ``ok``. Fields are null unless it is ``ok``. Missing members
-    count as null and further members are ignored. Without ``check_types`` a member of the wrong
-    type counts as null too, instead of giving ``bad_field``.
+    The status is the first that applies of ``no_value``, ``bad_utf8``, ``over_limit`` (too deep or
+    too long for Spark's parser), ``bad_json``, ``not_object``, ``bad_field`` and ``ok``. Fields are
+    null unless it is ``ok``. Missing members count as null and further members are ignored. Without
+    ``check_types`` a member of the wrong type counts as null too, instead of giving ``bad_field``.
     """
     decoded = _with_fields(doc.with_document(records, "record_value"), fields)
     mistyped = [
@@ -68,10 +68,11 @@ def decode_json(records: DataFrame, fields: Sequence[Field], check_types: bool =
         for field in fields
         if check_types
     ]
+    unparsed = F.when(doc.is_over_limit("record_value"), "over_limit").otherwise("bad_json")
     status = (
         F.when(F.col("record_value").isNull(), "no_value")
         .when(to_text("record_value", "null").isNull(), "bad_utf8")
-        .when(F.col("document").isNull(), "bad_json")
+        .when(F.col("document").isNull(), unparsed)
         .when(~doc.is_object("document"), "not_object")
         .when(reduce(lambda left, right: left | right, mistyped, F.lit(False)), "bad_field")
         .otherwise("ok")
@@ -95,9 +96,11 @@ def payload_leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Every scalar, empty object and empty array of each strict JSON value, at any depth.
 
     Gives the columns ``keep``, the leaf's RFC 6901 ``pointer``, its ``kind``, and its
-    ``text_value`` or ``number_value``.
+    ``text_value`` or ``number_value``. A value that is too deep or too long for Spark's parser
+    gives one row of the kind ``over_limit``, so that it is not lost unnoticed.
     """
-    parsed = doc.with_document(records, "record_value").where(F.col("document").isNotNull())
+    readable = F.col("document").isNotNull() | doc.is_over_limit("record_value")
+    parsed = doc.with_document(records, "record_value").where(readable)
     # Most values are flat objects, whose members Spark's generated code can take apart by itself.
     # Any other value goes on whole, and only then is it carried along with the exploded rows.
     split = parsed.withColumn("members", doc.members("document"))
@@ -113,7 +116,7 @@ def payload_leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     leaves = top.select(*keep, F.inline(found))
     kind = F.col("kind")
     text, number = (F.try_variant_get("node", "$", sql_type) for sql_type in ("string", "double"))
-    return leaves.withColumn("kind", doc.kind_of("node")).select(
+    return leaves.withColumn("kind", F.coalesce(doc.kind_of("node"), F.lit("over_limit"))).select(
         *keep,
         "pointer",
         kind,

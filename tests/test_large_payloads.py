@@ -5,7 +5,7 @@ import struct
 from random import Random
 
 from recordflow.functions.routing import MURMUR_MULTIPLIER, MURMUR_SEED, murmur2
-from recordflow.operators.payloads import payload_leaves
+from recordflow.operators.payloads import FOOD_ORDER, decode_json, payload_leaves
 from tests.support import frame, rows_of
 
 
@@ -43,3 +43,26 @@ def test_deep_values_give_the_leaves_of_every_level(spark):
     for depth in (31, 32, 33, 900):
         expected = [("/1" * level + "/0", 7) for level in range(depth)] + [("/1" * depth, 8)]
         assert leaves(spark, "[7," * depth + "8" + "]" * depth) == sorted(expected)
+
+
+def test_values_beyond_the_limits_of_the_parser_are_reported(spark):
+    # The cut-off and broken values are made up for the test.
+    cases = [
+        ('{"a":' * 999 + "1" + "}" * 999, "ok"),
+        ('{"a":' * 1000 + "1" + "}" * 1000, "over_limit"),
+        ('{"a":' + "1" * 1000 + "}", "ok"),
+        ('{"a":' + "1" * 1001 + "}", "over_limit"),
+        ('{"' + "a" * 50_000 + '":1}', "ok"),
+        ('{"' + "a" * 50_001 + '":1}', "over_limit"),
+        ('{"a":"' + "a" * 20_000_001 + '"}', "over_limit"),
+        ('{"a":' * 2000, "bad_json"),
+        ('{"a":"' + "[" * 2000 + "1" * 2000 + "]" * 2000 + '",}', "bad_json"),
+        ("[" + "[]," * 2000 + "]", "bad_json"),
+    ]
+    values = [(number, text.encode()) for number, (text, _) in enumerate(cases)]
+    records = frame(spark, "id int, record_value binary", values)
+    statuses = rows_of(decode_json(records, FOOD_ORDER).select("id", "status"))
+    assert statuses == [(number, status) for number, (_, status) in enumerate(cases)]
+    kinds = {"ok": "number", "over_limit": "over_limit"}
+    found = rows_of(payload_leaves(records, ["id"]), "id", "kind")
+    assert found == [(number, kinds[status]) for number, status in statuses if status in kinds]
