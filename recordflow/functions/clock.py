@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,6 +12,7 @@ from recordflow.functions.columns import ColumnOrName, as_column, floor_div
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 _LOCAL_STAMP = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d\z"
 
@@ -21,6 +22,11 @@ def micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
 
 
+def epoch_micros(instant: datetime) -> int:
+    """An instant in microseconds since the epoch. One without a zone is in local time."""
+    return micros(instant.astimezone(timezone.utc) - EPOCH)
+
+
 def interval_text(length: timedelta) -> str:
     """A length of time as Spark's windows, watermarks and triggers take it."""
     return f"{micros(length)} microseconds"
@@ -43,8 +49,8 @@ def slot_number(time: ColumnOrName, length: timedelta) -> Column:
 
 def slot_start(time: ColumnOrName, length: timedelta) -> Column:
     """The start of the epoch-aligned interval of the given length that holds ``time``."""
-    epoch_micros = F.unix_micros(time)
-    return F.timestamp_micros(epoch_micros - F.pmod(epoch_micros, F.lit(micros(length))))
+    elapsed = F.unix_micros(time)
+    return F.timestamp_micros(elapsed - F.pmod(elapsed, F.lit(micros(length))))
 
 
 def utc_day(time: ColumnOrName) -> Column:

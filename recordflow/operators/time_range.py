@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.functions.clock import micros
+from recordflow.functions.clock import EPOCH, epoch_micros, micros
 from recordflow.functions.columns import ColumnOrName
 
 
 @dataclass(frozen=True)
 class TimeRange:
-    """Epoch microseconds from ``first`` to ``last``, both included."""
+    """Epoch microseconds from ``first`` to ``last``, both included. By default, all time."""
 
-    first: int
-    last: int
+    first: int = epoch_micros(datetime.min.replace(tzinfo=timezone.utc))
+    last: int = epoch_micros(datetime.max.replace(tzinfo=timezone.utc))
 
     @classmethod
     def of(cls, rows: DataFrame, time: ColumnOrName) -> TimeRange | None:
@@ -30,6 +30,15 @@ class TimeRange:
         """The range with ``margin`` added at both ends."""
         return TimeRange(self.first - micros(margin), self.last + micros(margin))
 
+    def onward(self) -> TimeRange:
+        """The range from the same start, without an end."""
+        return TimeRange(self.first)
+
+    def iso_days(self) -> list[str]:
+        """The UTC dates of its first and last instant, as text."""
+        ends = (min(max(end, TimeRange.first), TimeRange.last) for end in (self.first, self.last))
+        return [(EPOCH + timedelta(microseconds=end)).date().isoformat() for end in ends]
+
     def covers(self, time: str) -> Column:
         """A filter on a timestamp column that Spark can push into a Parquet scan."""
         bounds = (F.timestamp_micros(F.lit(bound)) for bound in (self.first, self.last))

@@ -8,6 +8,9 @@ from urllib.parse import quote
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# Readers of a table skip folders whose name starts with an underscore.
+REPLACED = "_replaced"
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -42,8 +45,17 @@ def make(spark: SparkSession, folder: str) -> None:
     file_system.mkdirs(location)
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a path that is not in use."""
+    file_system, destination = _locate(spark, target)
+    file_system.mkdirs(destination.getParent())
+    _, origin = _locate(spark, source)
+    if file_system.exists(destination) or not file_system.rename(origin, destination):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 class OwnFolder:
-    """A new folder under ``parent`` with a unique name. No other folder is ever removed."""
+    """A new folder under ``parent`` with a unique name. Only what was written here is removed."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
         self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -58,3 +70,32 @@ class OwnFolder:
     def remove_at_exit(self) -> None:
         """Remove the folder when the process ends."""
         self._file_system.deleteOnExit(self._location)
+
+
+class SwapFolder:
+    """The folder of a stored table, whose entries get swapped for newly written ones.
+
+    An entry that this object put there is removed when it is retired. Any other is kept, under
+    ``_replaced`` in the same folder, for the table's owner to remove.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark, self.path = spark, path
+        self._kept = f"{path}/{REPLACED}/{uuid.uuid4().hex}"
+        self._own: set[str] = set()
+
+    def put(self, written: OwnFolder, name: str) -> None:
+        """Move the entry ``name`` of a folder written in this run to the same name here."""
+        move(self._spark, f"{written.path}/{name}", f"{self.path}/{name}")
+        self._own.add(name)
+
+    def retire(self, name: str) -> None:
+        """Take an entry out of the table, if it is there."""
+        file_system, location = _locate(self._spark, f"{self.path}/{name}")
+        if name in self._own:
+            self._own.remove(name)
+            file_system.delete(location, True)
+        elif file_system.exists(location):
+            if exists(self._spark, f"{self._kept}/{name}"):
+                self._kept = f"{self.path}/{REPLACED}/{uuid.uuid4().hex}"
+            move(self._spark, f"{self.path}/{name}", f"{self._kept}/{name}")

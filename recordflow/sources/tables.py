@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from recordflow.schemas import TABLES
+from recordflow.sources import folders
 
 # An unreadable file must stop a job, even on a cluster that is set to skip such files.
 _STRICT = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
@@ -23,19 +27,40 @@ def read_topic(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return read_table(spark, data_dir, "topic_records").where(F.col("topic") == topic)
 
 
+def table_files(spark: SparkSession, data_dir: str, table: str) -> list[str]:
+    """The names of a table's files in order; none if they lie in partition folders."""
+    names = folders.names_in(spark, f"{data_dir}/{table}.parquet")
+    return sorted(name for name in names if name[0] not in "_." and "=" not in name)
+
+
+def only_files(names: Sequence[str]) -> dict[str, str]:
+    """The reader option that shows just the files with these names."""
+    escaped = (re.sub(r"\W", r"\\\g<0>", name) for name in names)
+    return {"pathGlobFilter": "{" + ",".join(escaped) + "}"}
+
+
 def follow_folder(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int | None = None,
+    **options: str | int,
 ) -> DataFrame:
-    """A stream of the Parquet files that land in ``folder``."""
-    reader = spark.readStream.schema(schema).options(**_STRICT)
+    """A stream of the Parquet files that land in ``folder``; ``options`` are those of Spark."""
+    reader = spark.readStream.schema(schema).options(**_STRICT, **options)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
 def follow_table(
-    spark: SparkSession, data_dir: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    files_per_batch: int | None = None,
+    **options: str | int,
 ) -> DataFrame:
     """The table ``<data_dir>/<table>.parquet`` as a stream."""
     # A stream source takes a single file only when it is named by a pattern.
-    return follow_folder(spark, f"{data_dir}/{{{table}.parquet}}", TABLES[table], files_per_batch)
+    pattern = f"{data_dir}/{{{table}.parquet}}"
+    return follow_folder(spark, pattern, TABLES[table], files_per_batch, **options)
