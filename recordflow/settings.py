@@ -30,5 +30,8 @@ HOT_KEY_SALTS = Setting("spark.recordflow.hotKeySalts", 1024)
 # The most input files that a streaming job takes into one batch.
 FILES_PER_BATCH = Setting("spark.recordflow.filesPerBatch", 10_000)
 
+# The number of partitions of a streaming aggregation's state, which its first run fixes for good.
+STATE_PARTITIONS = Setting("spark.recordflow.statePartitions", 16)
+
 # The folder in which jobs keep their tables and progress from one run to the next.
 STATE_DIR = "spark.recordflow.stateDir"

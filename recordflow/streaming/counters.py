@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from recordflow import settings
 from recordflow.functions.clock import HOUR, MINUTE, interval_text
 from recordflow.operators.polls import count_polls
 from recordflow.operators.topic_stats import total_bytes
@@ -25,8 +26,8 @@ class _CountingJob(StreamJob):
         super().__init__(spark, folder)
         # Every state partition writes files in every batch, and adaptive execution cannot merge
         # them, so a number that suits large batch shuffles would be far too many.
-        cores = spark.sparkContext.defaultParallelism
-        self.query_settings["spark.sql.shuffle.partitions"] = str(cores)
+        partitions = settings.STATE_PARTITIONS.get(spark)
+        self.query_settings["spark.sql.shuffle.partitions"] = str(partitions)
 
         def newest_counts(rows: DataFrame) -> DataFrame:
             # Counts only grow, so the newest is the greatest.

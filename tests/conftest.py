@@ -15,6 +15,7 @@ from tests.support import AS_IF_LARGE, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.recordflow.statePartitions": "4",
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "3000",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -26,15 +27,21 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
+def data_root() -> str:
+    """The folder that holds the sample tables in several sizes."""
+    return os.environ.get("TEST_DATA_DIR") or pytest.fail("set TEST_DATA_DIR to the sample tables")
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root: str) -> str:
     """The smallest folder of sample tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return f"{data_root}/sf0.001"
 
 
 @pytest.fixture(scope="session")
-def large_data() -> str:
+def large_data(data_root: str) -> str:
     """Sample tables large enough to test estimates and models on."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{data_root}/sf0.1"
 
 
 @pytest.fixture(scope="session")

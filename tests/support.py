@@ -142,7 +142,7 @@ class Inbox:
     """A folder in which a test lands files for a stream."""
 
     def __init__(self, spark: SparkSession, folder: Path, table: str) -> None:
-        folder.mkdir()
+        folder.mkdir(parents=True)
         self._spark, self.folder, self._table, self._files = spark, folder, table, 0
 
     def land(self, rows: Iterable[Mapping | tuple]) -> None:
@@ -156,6 +156,12 @@ class Inbox:
         return follow_folder(self._spark, str(self.folder), TABLES[self._table], files_per_batch)
 
 
+def files_in(folder: Path) -> set[str]:
+    """The data files that a reader of the folder sees, by their path within it."""
+    paths = (file.relative_to(folder) for file in folder.rglob("part-*"))
+    return {str(path) for path in paths if not any(part.startswith("_") for part in path.parts)}
+
+
 @contextmanager
 def side_by_side(request: pytest.FixtureRequest, work: Callable[..., object]) -> Iterator[dict]:
     """Start ``work`` for each selected case of a test module, since jobs on few rows mostly wait.
