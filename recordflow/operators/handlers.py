@@ -169,6 +169,19 @@ class EachRecord(Handler):
             yield pa.RecordBatch.from_pylist(outputs, self._arrow_schema)
 
 
+class EachRecordAlone(EachRecord, SplittableHandler):
+    """A handler made of a function ``record -> output``, so many tasks can share a partition."""
+
+    def __init__(self, convert: Callable[[dict], dict | None], schema: str) -> None:
+        super().__init__(lambda state, record: (state, convert(record)), schema)
+
+    def summarize(self, chunks: Chunks) -> None:
+        """There is no state, so there is nothing to pass on."""
+
+    def advance(self, state: None, summary: None) -> None:
+        """There is no state to advance."""
+
+
 class RunningChecksum(SplittableHandler):
     """Counts a partition's records and keeps the CRC-32 of all their values joined in order.
 

@@ -22,23 +22,33 @@ _FIELD_BYTES = 8
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
 ) -> DataFrame:
     """Join many, possibly skewed ``rows`` to a ``lookup`` that has few rows for each key.
 
     The lookup is measured first, so stage it if it is costly. If it is small it is broadcast and
-    the rows are not shuffled. Otherwise both sides are shuffled, with the hot keys salted.
+    the rows are not shuffled. Otherwise both sides are shuffled, with the hot keys salted. Give
+    the ``size`` that :func:`measure_bytes` found earlier, and it is not measured again.
     """
-    return prepare_lookup(rows, lookup, on, how)(lookup)
+    return prepare_lookup(rows, lookup, on, how, size)(lookup)
 
 
 def prepare_lookup(
-    rows: DataFrame, example: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    example: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    size: int | None = None,
 ) -> Callable[[DataFrame], DataFrame]:
     """:func:`lookup_join` for many lookups of the size of ``example``, measuring only once."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep its own unmatched rows, as {how!r} asks")
-    if measure_bytes(example) <= settings.BROADCAST_BYTES.get(rows.sparkSession):
+    size = measure_bytes(example) if size is None else size
+    if size <= settings.BROADCAST_BYTES.get(rows.sparkSession):
         return lambda lookup: rows.join(F.broadcast(lookup), list(on), how)
     if rows.isStreaming:
         # A stream cannot be searched for hot keys ahead of time; adaptive execution splits them.

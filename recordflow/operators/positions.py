@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from recordflow.functions.clock import utc_day
 from recordflow.operators.joins import lookup_join
+from recordflow.operators.offset_filters import already_read, covering
 from recordflow.operators.offset_index import BLOCK, with_records_between, with_stretch
 from recordflow.operators.reduce import top_rows
 from recordflow.operators.topic_stats import partition_ranges
@@ -24,6 +25,12 @@ def saved_positions(commits: DataFrame) -> DataFrame:
     return commits.groupBy(*GROUP_PARTITION).agg(last)
 
 
+def policy_basis() -> Column:
+    """What a ``reset_policy`` means: ``earliest``, ``latest`` (also if unset) or ``error``."""
+    policy = F.coalesce("reset_policy", F.lit("latest"))
+    return F.when(policy.isin("earliest", "latest"), policy).otherwise("error")
+
+
 def resolve_starts(subscriptions: DataFrame, saved: DataFrame, records: DataFrame) -> DataFrame:
     """The position from which each group starts in each partition of its topic, and its ``basis``.
 
@@ -31,12 +38,8 @@ def resolve_starts(subscriptions: DataFrame, saved: DataFrame, records: DataFram
     ``earliest`` and ``latest``, which is also the default. Any other policy is an ``error`` and
     gives no offset.
     """
-    policy = F.coalesce("reset_policy", F.lit("latest"))
-    basis = (
-        F.when(F.col("next_offset").isNotNull(), "saved")
-        .when(policy.isin("earliest", "latest"), policy)
-        .otherwise("error")
-    )
+    policy = policy_basis()
+    basis = F.when(F.col("next_offset").isNotNull(), "saved").otherwise(policy)
     reset = F.when(policy == "earliest", F.col("first_offset")).when(
         policy == "latest", F.col("end_offset")
     )
@@ -55,7 +58,8 @@ def read_from(records: DataFrame, positions: DataFrame) -> DataFrame:
     reads the whole partition.
     """
     starts = positions.select(*GROUP_PARTITION, "next_offset")
-    pending = lookup_join(records, starts, PARTITION).where(_is_pending())
+    wanted = records.where(covering(starts, first=F.col("next_offset")))
+    pending = lookup_join(wanted, starts, PARTITION).where(is_pending())
     return pending.select("group_id", *records.columns)
 
 
@@ -64,11 +68,13 @@ def skip_read(records: DataFrame, positions: DataFrame) -> DataFrame:
 
     Works on streams, so a file stream can start from saved or resolved positions.
     """
-    placed = lookup_join(records, positions.select(*PARTITION, "next_offset"), PARTITION, "left")
-    return placed.where(_is_pending()).select(*records.columns)
+    unread = records.where(~already_read(positions))
+    placed = lookup_join(unread, positions.select(*PARTITION, "next_offset"), PARTITION, "left")
+    return placed.where(is_pending()).select(*records.columns)
 
 
-def _is_pending() -> Column:
+def is_pending() -> Column:
+    """Whether a record lies at or after the ``next_offset`` beside it, or there is none."""
     return F.col("next_offset").isNull() | (F.col("record_offset") >= F.col("next_offset"))
 
 
@@ -84,12 +90,13 @@ def next_records(
     """Each subscribed group's next ``limit`` records of every partition, numbered ``batch_index``.
 
     A group without a saved position starts at the earliest record. Counting the records in each
-    block of offsets first shows which blocks a group needs, so the rest of its backlog is neither
-    copied nor sorted.
+    block of offsets first, which reads no payloads, shows which blocks a group needs. The rest of
+    its backlog is then neither read, copied nor sorted.
     """
     block_end = F.col("record_offset").bitwiseOR(BLOCK - 1)
-    blocks = records.groupBy(*PARTITION, block_end.alias("record_offset")).count()
-    ahead = _for_each_reader(blocks, subscriptions, saved).where(_is_pending())
+    subscribed = records.where(covering(subscriptions))
+    blocks = subscribed.groupBy(*PARTITION, block_end.alias("record_offset")).count()
+    ahead = _for_each_reader(blocks, subscriptions, saved).where(is_pending())
     # The first block may have been read already, so only the later ones are sure to count.
     sure = F.when(F.col("place") > 1, F.col("count")).otherwise(0)
     so_far = F.sum(sure).over(Window.partitionBy(*GROUP_PARTITION).orderBy("record_offset"))
@@ -99,8 +106,11 @@ def next_records(
         .where(F.col("sure_before") < limit)
         .select(*GROUP_PARTITION, "next_offset", block_end.alias("_block"))
     )
-    near = lookup_join(records.withColumn("_block", block_end), needed, [*PARTITION, "_block"])
-    taken = top_rows(near.where(_is_pending()), GROUP_PARTITION, ["record_offset"], limit)
+    first = F.greatest(F.min("next_offset"), F.min("_block") - (BLOCK - 1))
+    reach = needed.groupBy(*GROUP_PARTITION).agg(first.alias("from"), F.max("_block").alias("to"))
+    wanted = records.where(covering(reach, F.col("from"), F.col("to")))
+    near = lookup_join(wanted.withColumn("_block", block_end), needed, [*PARTITION, "_block"])
+    taken = top_rows(near.where(is_pending()), GROUP_PARTITION, ["record_offset"], limit)
     batch_index = (F.col("place").cast("bigint") - 1).alias("batch_index")
     return taken.select("group_id", *records.columns, batch_index)
 
@@ -153,8 +163,8 @@ def translate(positions: DataFrame, position_map: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("records"), F.min("new_offset").alias("first"))
     )
     readers = positions.select("group_id", "topic").distinct()
-    end, pending = F.sum("records"), F.sum(F.when(_is_pending(), F.col("records")).otherwise(0))
-    start = F.coalesce(F.min(F.when(_is_pending(), F.col("first"))), end)
+    end, pending = F.sum("records"), F.sum(F.when(is_pending(), F.col("records")).otherwise(0))
+    start = F.coalesce(F.min(F.when(is_pending(), F.col("first"))), end)
     return (
         _for_each_reader(stretches, readers, positions)
         .groupBy("group_id", "topic", "new_partition")

@@ -45,14 +45,23 @@ def distinct_orders(requests: DataFrame) -> DataFrame:
     return posted_orders(requests.dropDuplicates(["request_id"]))
 
 
-def enrich_orders(orders: DataFrame, products: DataFrame, users: DataFrame) -> DataFrame:
-    """Add names, price and amount from the catalog's latest entries; unknown ids give nulls."""
+def enrich_orders(
+    orders: DataFrame,
+    products: DataFrame,
+    users: DataFrame,
+    product_bytes: int | None = None,
+    user_bytes: int | None = None,
+) -> DataFrame:
+    """Add names, price and amount from the catalog's latest entries; unknown ids give nulls.
+
+    The two tables are measured unless their sizes are given.
+    """
     product = products.select(
         F.col("id").alias("product_id"), F.col("name").alias("product_name"), "price_cents"
     )
     user = users.select(F.col("id").alias("user_id"), F.col("name").alias("user_name"))
-    priced = lookup_join(orders, product, ["product_id"], "left")
-    return lookup_join(priced, user, ["user_id"], "left").select(
+    priced = lookup_join(orders, product, ["product_id"], "left", product_bytes)
+    return lookup_join(priced, user, ["user_id"], "left", user_bytes).select(
         *orders.columns,
         "product_name",
         "user_name",
