@@ -51,18 +51,24 @@ class Broker:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Broker | None:
-        """The broker that the ``spark.recordflow.broker.*`` settings describe, if they name one."""
+        """The broker that the ``spark.recordflow.broker.*`` settings describe, if they name one.
 
-        def setting(name: str, default: object) -> str:
-            return spark.conf.get(f"spark.recordflow.broker.{name}", str(default))
+        Settings under ``spark.recordflow.broker.client.`` become the ``client_options``.
+        """
+
+        def under(prefix: str, named: Mapping[str, str]) -> dict[str, str]:
+            return {key.removeprefix(prefix): named[key] for key in named if key.startswith(prefix)}
 
-        if not setting("servers", ""):
+        given = under("spark.recordflow.broker.", spark.conf.getAll)
+        if not given.get("servers"):
             return None
         return cls(
-            servers=setting("servers", "").split(","),
-            compression=setting("compression", cls.compression),
-            acks=setting("acks", cls.acks),
-            retries=int(setting("retries", cls.retries)),
+            servers=given["servers"].split(","),
+            compression=given.get("compression", cls.compression),
+            acks=given.get("acks", cls.acks),
+            retries=int(given.get("retries", cls.retries)),
+            retry_backoff_ms=int(given.get("retryBackoffMs", cls.retry_backoff_ms)),
+            client_options=under("client.", given),
         )
 
     def writer_options(self) -> dict[str, str]:
