@@ -5,16 +5,16 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from recordflow import settings
-from recordflow.plans.index import all_jobs
+from recordflow.plans.index import Job, all_jobs
 from recordflow.session import get_session
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
     """List the jobs, or run one and show or save its result."""
-    jobs = all_jobs()
+    jobs = jobs or all_jobs()
     parser = argparse.ArgumentParser(
         prog="recordflow", description="Run a job over a folder of tables, or list the jobs."
     )

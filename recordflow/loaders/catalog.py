@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from recordflow.operators import catalog
 from recordflow.operators.reduce import keep_last
+from recordflow.operators.time_range import TimeRange
 from recordflow.sources.batches import BatchTable, MergeTable
+from recordflow.sources.stored import DayTable
 from recordflow.sources.workspace import scratch_scope, stage
 
 _ENTRY_PLACE = "fetched_at timestamp, page_id bigint, position int"
@@ -48,34 +50,37 @@ class EntryTable:
 
 
 class PriceHistory:
-    """The periods in which each product's prices held.
+    """The periods in which each product's prices held, filed by the day on which they ended.
 
-    The quotes are kept too, because a late page can split a period in the middle.
+    The quotes are kept too, because a late page can split a period in the middle. A load reads the
+    quotes and periods from its earliest new quote on, and rewrites the days on which it changes a
+    period: as a rule, the open periods and those that it closes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._quotes = MergeTable(
-            spark,
-            f"{folder}/quotes",
-            f"product_id string, price_cents bigint, {_ENTRY_PLACE}",
-            catalog.last_quotes,
-        )
-        self._periods = BatchTable(
-            spark,
-            f"{folder}/periods",
-            "product_id string, valid_from timestamp, valid_to timestamp, price_cents bigint",
-        )
+        quote = f"product_id string, price_cents bigint, {_ENTRY_PLACE}"
+        period = "product_id string, valid_from timestamp, valid_to timestamp, price_cents bigint"
+        self._quotes = DayTable(spark, f"{folder}/quotes", quote, "fetched_at")
+        self._periods = DayTable(spark, f"{folder}/periods", period, "valid_to")
 
     @scratch_scope()
-    def load(self, pages: DataFrame) -> None:
-        """Add the quotes of ``pages`` and work out anew the periods of the products they name."""
-        batch_id = self._quotes.upsert(catalog.price_quotes(pages))
-        # This also takes in an earlier load that stopped before it had written its periods.
-        unapplied = range(self._periods.next_batch_id(), batch_id + 1)
-        touched = self._quotes.read(unapplied).select("product_id").distinct()
-        quotes = stage(self._quotes.merged().join(touched, "product_id", "left_semi"))
-        untouched = self._periods.read().join(touched, "product_id", "left_anti")
-        self._periods.replace(untouched.unionByName(catalog.price_periods(quotes)), batch_id)
+    def load(self, pages: DataFrame, batch_id: int | None = None) -> None:
+        """Merge in the quotes of ``pages``. A load that was stopped has to be repeated."""
+        quoted = stage(catalog.price_quotes(pages))
+        new = stage(self._quotes.missing(quoted, ["page_id"], batch_id))
+        period = TimeRange.of(new, "fetched_at")
+        if period is None:
+            return
+        since, products = period.onward(), new.select("product_id").distinct()
+        stale = self._periods.read(since).join(products, "product_id", "semi")
+        # A period that was running at the start stands for all the quotes before.
+        running = stale.where(~since.covers("valid_from")).select(
+            "product_id", "price_cents", F.col("valid_from").alias("fetched_at")
+        )
+        stored = self._quotes.read(since).join(products, "product_id", "semi")
+        quotes = new.unionByName(stored).unionByName(running, allowMissingColumns=True)
+        self._periods.exchange(stale, catalog.price_periods(stage(catalog.last_quotes(quotes))))
+        self._quotes.append(new, batch_id)
 
     def read(self) -> DataFrame:
         """One row per product and period; ``valid_to`` is null for the current price."""

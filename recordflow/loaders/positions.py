@@ -24,8 +24,10 @@ class PositionTable:
         self._table = MergeTable(
             spark,
             path,
-            f"{POSITION}, saved_offset bigint, basis string, revision bigint",
-            lambda rows: keep_last(rows, GROUP_PARTITION, ["revision"]),
+            f"{POSITION}, saved_offset bigint, basis string, revision bigint, commit_id bigint",
+            lambda rows: keep_last(
+                rows, GROUP_PARTITION, ["revision"], commit_id=F.max("commit_id")
+            ),
         )
 
     def read(self) -> DataFrame:
@@ -33,15 +35,34 @@ class PositionTable:
         return self._table.merged().select(*GROUP_PARTITION, "next_offset").dropna()
 
     def save(self, positions: DataFrame) -> None:
-        """Set positions as they are, for instance those of a broker's commit log."""
-        self._upsert(positions.withColumn("basis", F.lit("saved")))
+        """Set positions as they are."""
+        saved = {"saved_offset": F.col("next_offset"), "basis": F.lit("saved")}
+        self._upsert(positions.withColumns(saved))
+
+    def apply_commits(self, commits: DataFrame) -> None:
+        """Save the positions of a broker's commit log, but only commits that were not seen before.
+
+        An old commit thus never takes back a position that has moved on since.
+        """
+        last = keep_last(commits, GROUP_PARTITION, ["commit_id"])
+        applied = self._table.merged().select(*GROUP_PARTITION, F.col("commit_id").alias("applied"))
+        compared = last.join(applied, list(GROUP_PARTITION), "left")
+        self.save(compared.where("applied IS NULL OR commit_id > applied"))
 
     def advance(self, processed: DataFrame, resets: DataFrame | None = None) -> DataFrame:
         """Move past ``processed`` records and apply explicit ``resets``.
 
-        Returns all positions, each with the ``saved_offset`` that it replaced and its ``basis``.
+        Returns all positions, each with the ``saved_offset`` that was last saved for it and the
+        ``basis`` on which it stands where it does. The same input again gives the same rows.
         """
-        return self._upsert(advance(self.read(), processed, resets))
+        before = self._table.merged().select(
+            *GROUP_PARTITION, "saved_offset", F.col("basis").alias("earlier")
+        )
+        after = advance(self.read(), processed, resets).drop("saved_offset")
+        has_stayed = (F.col("basis") == "kept") & F.col("earlier").isin("processed", "explicit")
+        basis = F.when(has_stayed, F.col("earlier")).otherwise(F.col("basis"))
+        both = after.join(before, list(GROUP_PARTITION), "left")
+        return self._upsert(both.withColumn("basis", basis))
 
     def resolve(self, subscriptions: DataFrame, records: DataFrame) -> DataFrame:
         """Return where each subscribed group starts, and save that as its position.

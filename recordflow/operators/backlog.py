@@ -12,11 +12,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.operators.handlers import Chunks, SplittableHandler, handle_in_order
-from recordflow.schemas import GROUP_PARTITION
+from recordflow.operators.offset_filters import covering
+from recordflow.schemas import COORDINATES, GROUP_PARTITION, PARTITION
+from recordflow.sources.workspace import stage
 
 
 class _OpenRead(NamedTuple):
@@ -28,18 +31,22 @@ class _OpenRead(NamedTuple):
 
 
 class _Stretch(NamedTuple):
-    """What a stretch of records does to the open read.
+    """What a stretch of records does to the open read of any group.
 
     ``head`` holds the bytes before each of its first records. ``endings`` holds, for each record
     that can begin its first new read, the reads begun and the records and bytes of the last one.
+    ``joined`` holds the same for each group whose backlog begins in the stretch.
     """
 
     records: int
     head: np.ndarray
     endings: np.ndarray
+    joined: dict[str, _OpenRead]
 
 
 class _ReadCutter(SplittableHandler):
+    """Cuts a partition for all its groups at once. A row with a ``group_id`` marks a position."""
+
     schema = (
         "group_id string, topic string, partition_id bigint, round_no bigint, "
         "first_offset bigint, last_offset bigint, records bigint, value_bytes bigint"
@@ -47,51 +54,61 @@ class _ReadCutter(SplittableHandler):
 
     def __init__(self, max_records: int, max_bytes: int) -> None:
         self.max_records, self.max_bytes = max_records, max_bytes
-        self.initial = _OpenRead(number=0, records=max_records, size=0)
-
-    def handle(self, state: _OpenRead, chunks: Chunks) -> Chunks:
-        for chunk in chunks:
-            before = np.cumsum(np.append(0, chunk["size"]), dtype=np.int64)
-            read_ends = self._read_ends(before)
-            edges = [0, self._room(state, before)]
-            while edges[-1] < len(chunk):
-                edges.append(read_ends[edges[-1]])
-            # The first piece belongs to the open read and is empty if nothing more fits into it.
-            filled = np.flatnonzero(np.diff(edges))
-            starts, ends = np.take(edges, filled), np.take(edges, filled + 1)
-            offsets = chunk["record_offset"].to_numpy()
-            pieces = {
-                **{name: chunk[name].take(starts) for name in GROUP_PARTITION},
-                "round_no": state.number + filled,
-                "first_offset": offsets[starts],
-                "last_offset": offsets[ends - 1],
-                "records": ends - starts,
-                "value_bytes": before[ends] - before[starts],
-            }
-            yield pa.record_batch(pieces)
-            if filled[-1]:
-                state = _OpenRead(state.number + filled[-1], 0, 0)
-            state = _joined(state, pieces["records"][-1], pieces["value_bytes"][-1])
+        self.initial: dict[str, _OpenRead] = {}
+
+    def handle(self, state: dict[str, _OpenRead], chunks: Chunks) -> Chunks:
+        for rows in chunks:
+            chunk, before, joining = _split(rows)
+            offsets, read_ends = chunk["record_offset"].to_numpy(), self._read_ends(before)
+            beginnings = {group: [0, self._room(read, before)] for group, read in state.items()}
+            for group, first in joining.items():
+                state[group], beginnings[group] = _OpenRead(0, self.max_records, 0), [first, first]
+            for group, edges in beginnings.items():
+                while edges[-1] < len(chunk):
+                    edges.append(read_ends[edges[-1]])
+                # The first piece belongs to the open read and is empty if nothing more fits in.
+                filled, read = np.flatnonzero(np.diff(edges)), state[group]
+                if not len(filled):
+                    continue
+                starts, ends = np.take(edges, filled), np.take(edges, filled + 1)
+                pieces = {
+                    "group_id": pa.repeat(group, len(filled)),
+                    **{name: chunk[name].take(starts) for name in PARTITION},
+                    "round_no": read.number + filled,
+                    "first_offset": offsets[starts],
+                    "last_offset": offsets[ends - 1],
+                    "records": ends - starts,
+                    "value_bytes": before[ends] - before[starts],
+                }
+                yield pa.record_batch(pieces)
+                if filled[-1]:
+                    read = _OpenRead(read.number + filled[-1], 0, 0)
+                state[group] = _joined(read, pieces["records"][-1], pieces["value_bytes"][-1])
 
     def summarize(self, chunks: Chunks) -> _Stretch:
-        sizes = np.concatenate([[0], *(chunk["size"].to_numpy() for chunk in chunks)])
-        before, count = np.cumsum(sizes, dtype=np.int64), len(sizes) - 1
-        read_ends = self._read_ends(before)
+        records, before, joining = _split(pa.Table.from_batches(chunks))
+        count, read_ends = len(records), self._read_ends(before)
+        inside = {group: first for group, first in joining.items() if first < count}
         # Follow all possible beginnings at once until each has reached the stretch's last read.
-        last = np.arange(min(count, self.max_records + 1))
+        last = np.array([*inside.values(), *range(min(count, self.max_records + 1))], np.int64)
         begun = np.ones_like(last)
         while (moving := read_ends[last] < count).any():
             last = np.where(moving, read_ends[last], last)
             begun += moving
         endings = np.column_stack([begun, count - last, before[count] - before[last]])
-        return _Stretch(count, before[: self.max_records + 1], endings)
+        joined = dict.fromkeys(joining, _OpenRead(0, self.max_records, 0))
+        joined.update(zip(inside, map(_OpenRead._make, endings.tolist())))
+        return _Stretch(count, before[: self.max_records + 1], endings[len(inside) :], joined)
+
+    def advance(self, state: dict[str, _OpenRead], summary: _Stretch) -> dict[str, _OpenRead]:
+        return {group: self._after(read, summary) for group, read in state.items()} | summary.joined
 
-    def advance(self, state: _OpenRead, summary: _Stretch) -> _OpenRead:
-        room = self._room(state, summary.head)
+    def _after(self, read: _OpenRead, summary: _Stretch) -> _OpenRead:
+        room = self._room(read, summary.head)
         if room == summary.records:
-            return _joined(state, room, summary.head[room])
+            return _joined(read, room, summary.head[room])
         begun, records, size = summary.endings[room].tolist()
-        return _OpenRead(state.number + begun, records, size)
+        return _OpenRead(read.number + begun, records, size)
 
     def _room(self, state: _OpenRead, before: np.ndarray) -> int:
         """How many leading records still fit into the open read."""
@@ -109,16 +126,32 @@ def _joined(state: _OpenRead, records: int, size: int) -> _OpenRead:
     return _OpenRead(int(state.number), int(state.records + records), int(state.size + size))
 
 
-def cut_into_reads(pending: DataFrame, max_records: int, max_bytes: int) -> DataFrame:
-    """The reads that work off each group's pending records, numbered from 1 in ``round_no``.
+def _split(rows: pa.RecordBatch | pa.Table) -> tuple[pa.RecordBatch, np.ndarray, dict[str, int]]:
+    """The records, the bytes before each and after the last, and each joining group's first."""
+    is_position = pc.is_valid(rows["group_id"])
+    places = np.flatnonzero(is_position)
+    firsts = (places - np.arange(len(places))).tolist()
+    records = rows.filter(pc.invert(is_position))
+    before = np.cumsum(np.append(0, records["size"]), dtype=np.int64)
+    return records, before, dict(zip(rows["group_id"].drop_null().to_pylist(), firsts))
+
+
+def cut_into_reads(
+    records: DataFrame, positions: DataFrame, max_records: int, max_bytes: int
+) -> DataFrame:
+    """The reads that take each group from its positions to the end, numbered ``round_no`` from 1.
 
-    Each takes as many records as fit both limits, in offset order, and always at least one.
+    Each takes as many records as fit both limits, in offset order, and always at least one. The
+    size of a record is shuffled once, however many groups have yet to read it.
     """
     if max_records < 1:
         raise ValueError("a read must be allowed at least one record")
     size = F.coalesce(F.octet_length("record_value"), F.lit(0)).alias("size")
-    sized = pending.select(*GROUP_PARTITION, "record_offset", size)
-    pieces = handle_in_order(sized, _ReadCutter(max_records, max_bytes), by=GROUP_PARTITION)
+    sizes = records.where(covering(positions, F.col("next_offset"))).select(*COORDINATES, size)
+    marks = positions.select(*GROUP_PARTITION, F.col("next_offset").alias("record_offset"))
+    # A position has no size, which sorts it ahead of the record that it names.
+    rows, order = sizes.unionByName(marks, allowMissingColumns=True), ["record_offset", "size"]
+    pieces = handle_in_order(stage(rows), _ReadCutter(max_records, max_bytes), order=order)
     return pieces.groupBy(*GROUP_PARTITION, "round_no").agg(
         F.min("first_offset").alias("first_offset"),
         (F.max("last_offset") + 1).alias("next_offset"),

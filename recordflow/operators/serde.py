@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType, DataType, LongType, StringType, StructType
 
+from recordflow.functions.columns import ColumnOrName
 from recordflow.functions.text import to_bytes
 
 
@@ -52,6 +53,42 @@ def _each_value(function: Callable[[Any], Any], result: DataType) -> Callable[[C
     return F.arrow_udf(apply, result)
 
 
+def converted_value(
+    value: ColumnOrName, loads: Callable[[bytes], Any], dumps: Callable[[Any], bytes | None]
+) -> Column:
+    """A struct of ``dumps(loads(value))`` as ``value``, or else the ``error`` that either raised.
+
+    A null stays null without reaching them, and a value that fails affects no other.
+    """
+
+    def attempt(payload: bytes | None) -> tuple[bytes | None, str | None]:
+        try:
+            written = None if payload is None else dumps(loads(payload))
+            return None if written is None else bytes(memoryview(written)), None
+        except Exception as error:
+            described = f"{type(error).__name__}: {error}"
+            return None, described.encode(errors="backslashreplace").decode()
+
+    def convert(values: pa.Array) -> pa.Array:
+        outcome = pa.struct([("value", pa.binary()), ("error", pa.string())])
+        return pa.array(map(attempt, values.to_pylist()), outcome)
+
+    return F.arrow_udf(convert, "value binary, error string")(value)
+
+
+def read_frame(frame: bytes) -> tuple[int, list[int]]:
+    """A probe's frame: its number in 4 big-endian bytes, then one byte for each reading."""
+    if len(frame) < 4:
+        raise ValueError(f"a frame has at least 4 bytes, not {len(frame)}")
+    return int.from_bytes(frame[:4], "big"), list(frame[4:])
+
+
+def write_frame_text(frame: tuple[int, list[int]]) -> bytes:
+    """A frame as decimal text, such as ``256:7,255``."""
+    number, readings = frame
+    return f"{number}:{','.join(map(str, readings))}".encode()
+
+
 def length_prefixed(schema: str) -> Serde:
     """A compact binary form for rows of strings and bigints that stays in the JVM.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from recordflow.operators.messages import purchase_messages
 from recordflow.operators.records import text_fields
 from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
 from recordflow.schemas import COORDINATES
-from recordflow.sources.batches import write_report
+from recordflow.sources.stored import write_report
 from recordflow.sources.tables import read_table
 from recordflow.sources.topics import TopicStore
 from recordflow.sources.workspace import new_folder
@@ -53,9 +55,11 @@ def dedupe_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     return sends.select(*COORDINATES, "producer_id", "producer_seq", value_hex, "copies")
 
 
-def dedupe_retries_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_retries_stream(
+    spark: SparkSession, data_dir: str, *, lateness: timedelta = timedelta(0)
+) -> DataFrame:
     """Drop retried copies from a live log, remembering each send for only ten minutes."""
-    job = RetryFilter(spark, job_folder(spark, "clean-log"))
+    job = RetryFilter(spark, job_folder(spark, "clean-log"), lateness=lateness)
     clean = catch_up_with_restarts(job, data_dir, "topic_records")
     return clean.select(*COORDINATES, "producer_id", "producer_seq", "appended_at")
 

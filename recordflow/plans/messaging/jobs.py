@@ -16,9 +16,9 @@ from recordflow.operators.positions import saved_positions
 from recordflow.operators.records import of_topics, text_fields
 from recordflow.operators.topic_stats import describe_partitions
 from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
-from recordflow.sources.batches import write_report
-from recordflow.sources.decoded import DecodedTable
+from recordflow.sources.decoded import DecodedReport
 from recordflow.sources.lines import lines_from_column, lines_from_files
+from recordflow.sources.stored import write_report
 from recordflow.sources.tables import read_table, read_topic
 from recordflow.sources.topics import TopicStore
 from recordflow.sources.workspace import new_folder
@@ -86,12 +86,12 @@ def purchases_generate(
 
 
 def purchases_consume(
-    spark: SparkSession, data_dir: str, *, group: str = "purchase-printer"
+    spark: SparkSession, data_dir: str, *, group: str = "purchase-printer", start: str = "earliest"
 ) -> DataFrame:
     """Follow the purchases topic as a reader group and print each record once, across a restart."""
     topic = messages.PURCHASES_TOPIC
     printer = LinePrinter(spark, job_folder(spark, "printed-purchases"), topic, group)
-    return catch_up_with_restarts(printer, data_dir, "topic_records", topic=topic)
+    return catch_up_with_restarts(printer, data_dir, "topic_records", topic=topic, start=start)
 
 
 def lines_publish(
@@ -171,11 +171,11 @@ def food_orders_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(reports, f"{folder}/delivery-reports").drop("report")
 
 
-def food_orders_track(spark: SparkSession, data_dir: str) -> DataFrame:
+def food_orders_track(spark: SparkSession, data_dir: str, *, start: str = "earliest") -> DataFrame:
     """Follow the orders topic, decode each order and set unreadable records aside with a status."""
     topic = messages.ORDERS_TOPIC
     tracker = JsonTracker(spark, job_folder(spark, "tracked-orders"), topic, payloads.FOOD_ORDER)
-    return catch_up_with_restarts(tracker, data_dir, "topic_records", topic=topic)
+    return catch_up_with_restarts(tracker, data_dir, "topic_records", topic=topic, start=start)
 
 
 def posts_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,7 +194,7 @@ def posts_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     No position is kept, so every run reads everything again.
     """
     columns = "author string, post_text string, created_at timestamp_ntz"
-    table = DecodedTable(spark, job_folder(spark, "decoded-posts"), columns)
+    table = DecodedReport(spark, job_folder(spark, "decoded-posts"), columns)
     table.replace(payloads.decode_posts(read_topic(spark, data_dir, messages.POSTS_TOPIC)))
     return table.decoded()
 

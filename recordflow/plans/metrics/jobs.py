@@ -6,14 +6,13 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recordflow.loaders.metrics import RETENTION, MergedSamples, SampleCollector, expire_samples
+from recordflow.loaders.metrics import RETENTION, MergedSamples, SampleCollector
 from recordflow.operators import histograms, scrapes, series
 from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
-from recordflow.schemas import TABLES
-from recordflow.sources.batches import BatchTable, write_report
+from recordflow.sources.stored import write_report
 from recordflow.sources.tables import read_table
-from recordflow.sources.workspace import new_folder
 from recordflow.streaming.metrics import MetricsRelay, OutageTracker, Resampler
+from recordflow.streaming.retention import RetainedSamples
 
 
 def metrics_collect(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,11 +51,10 @@ def metrics_retain(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Remove the samples that are older than the retention from a copy of the metric store."""
-    store = BatchTable(spark, new_folder(spark, "metric-store"), TABLES["metric_samples"])
-    store.append(read_table(spark, data_dir, "metric_samples"))
-    expire_samples(store, retention, as_of)
-    store.vacuum()
-    return series.with_label_text(store.read()).select(*series.SAMPLE)
+    store = RetainedSamples(spark, job_folder(spark, "metric-store"))
+    catch_up(store, data_dir, "metric_samples")
+    store.expire(retention, as_of)
+    return series.with_label_text(store.result()).select(*series.SAMPLE)
 
 
 def metrics_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.loaders.orders import DeadLetterRedrive
 from recordflow.operators.messages import ORDERS_TOPIC
 from recordflow.operators.payloads import member_drift, payload_leaves
-from recordflow.operators.records import presence_flags, transcode_values
-from recordflow.operators.serde import Serde, length_prefixed
+from recordflow.operators.records import hex_fields, presence_flags, transcode_values
+from recordflow.operators.serde import Serde, length_prefixed, read_frame, write_frame_text
 from recordflow.plans.running import catch_up_with_restarts, job_folder
 from recordflow.sources.tables import read_table, read_topic
-from recordflow.streaming.schema_evolution import EvolvingTable
+from recordflow.streaming.conversion import TopicConverter
+from recordflow.streaming.schema_evolution import MAX_COLUMNS, EvolvingTable
 
 
 def field_presence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,25 @@ def custom_serde(spark: SparkSession, data_dir: str, *, serde: Serde | None = No
     return serde.deserialize(values).select("draft_id", value_hex, *fields)
 
 
+def topic_convert_stream(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    source: str = "probe-frames",
+    target: str = "probe-readings",
+    loads: Callable[[bytes], Any] = read_frame,
+    dumps: Callable[[Any], bytes | None] = write_frame_text,
+) -> DataFrame:
+    """Republish a topic in another format, and set aside the values that cannot be converted.
+
+    By default it turns the binary frames of probes into text.
+    """
+    folder = job_folder(spark, "converted", source, target)
+    converter = TopicConverter(spark, folder, source, target, loads, dumps)
+    outcomes = catch_up_with_restarts(converter, data_dir, "topic_records", topic=source)
+    return outcomes.select("partition_id", "record_offset", "status", *hex_fields())
+
+
 def dead_letter_redrive(
     spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC
 ) -> DataFrame:
@@ -58,8 +81,8 @@ def payload_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_schema_evolve(
-    spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC
+    spark: SparkSession, data_dir: str, *, topic: str = ORDERS_TOPIC, max_columns: int = MAX_COLUMNS
 ) -> DataFrame:
     """Follow a JSON topic into a typed table that widens as new members and types arrive."""
-    table = EvolvingTable(spark, job_folder(spark, "evolving-table", topic), topic)
+    table = EvolvingTable(spark, job_folder(spark, "evolving-table", topic), topic, max_columns)
     return catch_up_with_restarts(table, data_dir, "topic_records", topic=topic)

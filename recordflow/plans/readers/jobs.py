@@ -8,20 +8,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.functions.clock import MINUTE
+from recordflow.functions.clock import HOUR, MINUTE, shift
 from recordflow.loaders.positions import PositionTable
 from recordflow.operators import lag, polls, positions
 from recordflow.operators.backlog import cut_into_reads
 from recordflow.operators.records import hex_fields
 from recordflow.operators.topic_stats import offset_span, total_bytes
-from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
+from recordflow.plans.running import catch_up, catch_up_with_restarts, deliveries_of, job_folder
 from recordflow.plans.topics.jobs import topic_repartition
 from recordflow.schemas import COORDINATES, PARTITION, POSITION
-from recordflow.sources.batches import write_report
+from recordflow.sources.stored import write_report
 from recordflow.sources.tables import read_table
-from recordflow.sources.workspace import stage
+from recordflow.sources.workspace import scratch_scope, stage
 from recordflow.streaming.counters import PollCounter
-from recordflow.streaming.readers import LogCopier
+from recordflow.streaming.groups import GroupFollower
+from recordflow.streaming.readers import ScheduledCopier
 
 # Explicit resets as group, topic, partition and next offset.
 RESETS = (("line-printer", "test-topic", 0, 100),)
@@ -29,7 +30,7 @@ RESETS = (("line-printer", "test-topic", 0, 100),)
 
 def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out and save where each group starts: at its saved position or by its policy."""
-    starts = _position_table(spark, data_dir).resolve(
+    starts = _position_table(spark, data_dir, "start-positions").resolve(
         read_table(spark, data_dir, "subscriptions"), read_table(spark, data_dir, "topic_records")
     )
     return starts.withColumnRenamed("next_offset", "start_offset")
@@ -37,7 +38,9 @@ def start_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_from_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read for every group the records from its saved position in each partition onward."""
-    return _pending(spark, data_dir).select("group_id", *COORDINATES, *hex_fields())
+    records = read_table(spark, data_dir, "topic_records")
+    pending = positions.read_from(records, _saved(spark, data_dir))
+    return pending.select("group_id", *COORDINATES, *hex_fields())
 
 
 def bounded_read(spark: SparkSession, data_dir: str, *, limit: int = 100) -> DataFrame:
@@ -58,26 +61,59 @@ def advance_positions(
     """Move the saved positions past what readers have received, and apply explicit resets."""
     received = polls.deliveries(read_table(spark, data_dir, "poll_results"))
     explicit = spark.createDataFrame(list(resets), POSITION).coalesce(1)
-    return _position_table(spark, data_dir).advance(received, explicit)
+    return _position_table(spark, data_dir, "positions").advance(received, explicit)
 
 
 def drain_and_resume(
-    spark: SparkSession, data_dir: str, *, deliveries: int = 3, time_limit: timedelta = 10 * MINUTE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    deliveries: int = 3,
+    time_limit: timedelta = 10 * MINUTE,
+    until_done: bool = True,
 ) -> DataFrame:
-    """Copy the log in scheduled runs that each stop by themselves, and describe the copy."""
-    copier = LogCopier(spark, job_folder(spark, "drained-log"))
-    copied = catch_up_with_restarts(
-        copier, data_dir, "topic_records", deliveries=deliveries, time_limit=time_limit
-    )
+    """Copy the log in scheduled runs that each stop by themselves, and describe the copy.
+
+    The table ``runs`` beside the copy says whether each run finished. Without ``until_done``, what
+    a run leaves pending waits for the next call.
+    """
+    copier = ScheduledCopier(spark, job_folder(spark, "drained-log"), time_limit)
+    with scratch_scope():
+        for landed in deliveries_of(copier, data_dir, "topic_records", deliveries):
+            while not copier.run(landed) and until_done:
+                continue
     value_bytes = total_bytes("record_value").alias("value_bytes")
-    return copied.groupBy(*PARTITION).agg(*offset_span(), value_bytes)
+    return copier.result().groupBy(*PARTITION).agg(*offset_span(), value_bytes)
+
+
+def subscriptions_follow_stream(
+    spark: SparkSession, data_dir: str, *, joined_ago: timedelta = 48 * HOUR
+) -> DataFrame:
+    """Follow the log for every subscribed group, from its saved position or else by its policy.
+
+    A new group counts as having joined ``joined_ago`` before the newest record. The partitions in
+    which a group can start nowhere are listed in the report ``unread-partitions``.
+    """
+    records = read_table(spark, data_dir, "topic_records")
+    joined = records.agg(shift(F.max("appended_at"), -joined_ago)).scalar()
+    commits = read_table(spark, data_dir, "offset_commits").where(F.col("committed_at") < joined)
+    follower = GroupFollower(spark, job_folder(spark, "followed-subscriptions"))
+    follower.admit(
+        read_table(spark, data_dir, "subscriptions"),
+        positions.saved_positions(commits),
+        records.where(F.col("appended_at") < joined),
+    )
+    write_report(follower.unread_partitions(records), f"{follower.folder}/unread-partitions")
+    read = catch_up_with_restarts(follower, data_dir, "topic_records")
+    return read.select("group_id", *COORDINATES, "basis", F.hex("record_value").alias("value_hex"))
 
 
 def backlog_catch_up(
     spark: SparkSession, data_dir: str, *, max_records: int = 500, max_bytes: int = 16_384
 ) -> DataFrame:
     """Cut every group's backlog into successive reads bounded by record count and bytes."""
-    return cut_into_reads(_pending(spark, data_dir), max_records, max_bytes)
+    records = read_table(spark, data_dir, "topic_records")
+    return cut_into_reads(records, _saved(spark, data_dir), max_records, max_bytes)
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,13 +178,7 @@ def _saved(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage(positions.saved_positions(read_table(spark, data_dir, "offset_commits")))
 
 
-def _pending(spark: SparkSession, data_dir: str) -> DataFrame:
-    return positions.read_from(
-        read_table(spark, data_dir, "topic_records"), _saved(spark, data_dir)
-    )
-
-
-def _position_table(spark: SparkSession, data_dir: str) -> PositionTable:
-    table = PositionTable(spark, job_folder(spark, "positions"))
-    table.save(_saved(spark, data_dir))
+def _position_table(spark: SparkSession, data_dir: str, name: str) -> PositionTable:
+    table = PositionTable(spark, job_folder(spark, name))
+    table.apply_commits(read_table(spark, data_dir, "offset_commits"))
     return table

@@ -6,31 +6,39 @@ run takes up only what is new. Without it, every run starts from nothing in a ne
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from recordflow import settings
+from recordflow.operators.positions import skip_read
 from recordflow.operators.records import of_topics
+from recordflow.operators.topic_stats import partition_ranges
 from recordflow.schemas import ARRIVAL_TIMES
+from recordflow.sources.batches import BatchTable
 from recordflow.sources.folders import safe_name
-from recordflow.sources.tables import follow_table, read_table
-from recordflow.sources.workspace import new_folder
-from recordflow.streaming.job import StreamJob
+from recordflow.sources.tables import follow_table, only_files, read_table, table_files
+from recordflow.sources.workspace import new_folder, scratch_scope
+from recordflow.streaming.job import StreamJob, deliver
 
 
 def job_folder(spark: SparkSession, name: str, *variant: object) -> str:
     """The folder for the output ``name``. Runs that differ in ``variant`` are kept apart."""
-    if state_dir := spark.conf.get(settings.STATE_DIR, None):
+    if state_dir := _state_dir(spark):
         return "/".join([state_dir.rstrip("/"), name, *(safe_name(str(part)) for part in variant)])
     return new_folder(spark, name)
 
 
-def catch_up(job: StreamJob, data_dir: str, *tables: str) -> DataFrame:
-    """Let a streaming job read the files of its tables that it has not seen; return its result."""
-    job.drain(*(_follow(job.spark, data_dir, table) for table in tables))
-    return job.result()
+def catch_up(job: StreamJob, data_dir: str, *tables: str, start: str = "earliest") -> DataFrame:
+    """Let a streaming job read the files of its tables that it has not seen; return its result.
+
+    A job on the log may ``start`` at the ``latest`` record instead. That is settled by its first
+    run, so later runs miss nothing that has arrived since.
+    """
+    from_start = _starting(job, data_dir, start)
+    streams = (follow_table(job.spark, data_dir, table, **job.batch_limits) for table in tables)
+    job.drain(*map(from_start, streams))
+    return _result(job)
 
 
 def catch_up_with_restarts(
@@ -40,23 +48,62 @@ def catch_up_with_restarts(
     *,
     topic: str | None = None,
     unused: Sequence[str] = (),
-    deliveries: int = 2,
-    time_limit: timedelta | None = None,
+    start: str = "earliest",
 ) -> DataFrame:
-    """Like :func:`catch_up`, for a job that is meant to be stopped and restarted.
+    """Like :func:`catch_up`, but the job stops and restarts after each of :func:`deliveries_of`."""
+    from_start = _starting(job, data_dir, start)
+    with scratch_scope():
+        for stream in deliveries_of(job, data_dir, table, topic=topic, unused=unused):
+            job.drain(from_start(stream))
+    return _result(job)
+
+
+def deliveries_of(
+    job: StreamJob,
+    data_dir: str,
+    table: str,
+    count: int = 2,
+    *,
+    topic: str | None = None,
+    unused: Sequence[str] = (),
+) -> Iterator[DataFrame]:
+    """The streams of a table that successive runs of a job get.
 
-    With a state folder, each run is such a restart. A run without one has no successor, so it
-    replays the table in ``deliveries`` and restarts the job after each. It leaves out what the job
-    would not read: topics other than ``topic``, and the ``unused`` columns.
+    With a state folder, each run is a restart of the one before, so there is one. A run without
+    has no successor, and gets the table in ``count`` deliveries: it is shown one more file each
+    time, and all of them the last time. Only a table that is a single file has to be copied for
+    that, without topics other than ``topic`` and without the ``unused`` columns.
     """
-    if job.spark.conf.get(settings.STATE_DIR, None):
-        job.drain(_follow(job.spark, data_dir, table), time_limit=time_limit)
-        return job.result()
-    history = read_table(job.spark, data_dir, table).drop(*unused)
-    if topic is not None:
-        history = of_topics(history, topic)
-    return job.backfill(history, ARRIVAL_TIMES[table], deliveries, time_limit)
+    spark, limits = job.spark, job.batch_limits
+    files = [] if _state_dir(spark) else table_files(spark, data_dir, table)
+    if len(files) == 1:
+        history = read_table(spark, data_dir, table).drop(*unused)
+        history = history if topic is None else of_topics(history, topic)
+        yield from deliver(history, ARRIVAL_TIMES[table], count, **limits)
+        return
+    # A job without limits needs all pending files at once.
+    for shown in range(1, min(count, len(files)) if limits else 0):
+        yield follow_table(spark, data_dir, table, **limits, **only_files(files[:shown]))
+    yield follow_table(spark, data_dir, table, **limits)
+
+
+def _state_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get(settings.STATE_DIR, None)
+
+
+def _result(job: StreamJob) -> DataFrame:
+    if not _state_dir(job.spark):
+        job.finish()
+    return job.result()
 
 
-def _follow(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return follow_table(spark, data_dir, table, settings.FILES_PER_BATCH.get(spark))
+def _starting(job: StreamJob, data_dir: str, start: str) -> Callable[[DataFrame], DataFrame]:
+    """A filter that leaves out the records from before the job's start."""
+    if start not in ("earliest", "latest"):
+        raise ValueError(f"start must be 'earliest' or 'latest', not {start!r}")
+    schema = "topic string, partition_id bigint, next_offset bigint"
+    saved = BatchTable(job.spark, f"{job.folder}/start", schema)
+    if start == "latest" and not job.has_run:
+        ends = partition_ranges(read_table(job.spark, data_dir, "topic_records"))
+        saved.append(ends.withColumnRenamed("end_offset", "next_offset"), batch_id=0)
+    return lambda stream: skip_read(stream, saved.read()) if saved.batch_ids() else stream

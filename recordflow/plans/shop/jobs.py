@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.clock import HOUR, shift
-from recordflow.loaders.catalog import EntryTable, PriceHistory
+from recordflow.loaders.catalog import EntryTable
 from recordflow.loaders.orders import OrderIntake
 from recordflow.operators import catalog, shop_orders
 from recordflow.operators.messages import ORDERS_TOPIC
@@ -16,10 +16,16 @@ from recordflow.operators.product_flow import rank_by_flow
 from recordflow.operators.recommendations import recommend_products
 from recordflow.operators.time_range import split_evenly
 from recordflow.plans.running import catch_up_with_restarts, job_folder
-from recordflow.sources.batches import write_report
+from recordflow.sources.stored import write_report
 from recordflow.sources.tables import read_table
 from recordflow.sources.workspace import stage
-from recordflow.streaming.shop import CatalogFollower, OrderEnricher, OrderNotifier, UserTotals
+from recordflow.streaming.shop import (
+    CatalogFollower,
+    OrderEnricher,
+    OrderNotifier,
+    PriceFollower,
+    UserTotals,
+)
 
 
 def shop_orders_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,12 +59,10 @@ def shop_catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_report(catalog.export_pages(products), job_folder(spark, "catalog-pages"))
 
 
-def product_price_history(spark: SparkSession, data_dir: str, *, loads: int = 2) -> DataFrame:
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the product lists, load by load, into a table of the periods in which prices held."""
-    history = PriceHistory(spark, job_folder(spark, "price-history"))
-    for pages in split_evenly(read_table(spark, data_dir, "catalog_pages"), "page_id", loads):
-        history.load(pages)
-    return history.read()
+    follower = PriceFollower(spark, job_folder(spark, "price-history"))
+    return catch_up_with_restarts(follower, data_dir, "catalog_pages")
 
 
 def shop_orders_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,9 +93,11 @@ def shop_user_totals_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return catch_up_with_restarts(totals, data_dir, "order_requests")
 
 
-def shop_notifications_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def shop_notifications_stream(
+    spark: SparkSession, data_dir: str, *, lateness: timedelta = timedelta(0)
+) -> DataFrame:
     """Write one confirmation per order to an outbox topic, holding back double submissions."""
-    notifier = OrderNotifier(spark, job_folder(spark, "confirmations"))
+    notifier = OrderNotifier(spark, job_folder(spark, "confirmations"), lateness=lateness)
     return catch_up_with_restarts(notifier, data_dir, "order_requests")
 
 

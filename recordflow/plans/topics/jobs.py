@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recordflow.functions.clock import DAY, shift
 from recordflow.functions.render import record_block
+from recordflow.functions.text import folder_name
 from recordflow.operators import forecasts, sketches, topic_stats
+from recordflow.operators.compaction import compact
 from recordflow.operators.handlers import Handler, RunningChecksum, handle_in_order
 from recordflow.operators.messages import (
     ORDERS_TOPIC,
@@ -17,6 +21,7 @@ from recordflow.operators.messages import (
     purchase_messages,
     route_to_existing,
 )
+from recordflow.operators.positions import saved_positions
 from recordflow.operators.records import (
     compare_routes,
     hex_fields,
@@ -27,13 +32,14 @@ from recordflow.operators.records import (
 from recordflow.operators.time_range import split_evenly
 from recordflow.plans.running import catch_up, catch_up_with_restarts, job_folder
 from recordflow.schemas import APPEND_ORDER, COORDINATES, LOG_HEADERS
-from recordflow.sources.batches import write_report
 from recordflow.sources.broker import Broker, from_wire, to_wire
+from recordflow.sources.stored import write_report
 from recordflow.sources.tables import read_table, read_topic
 from recordflow.sources.topics import TopicStore
 from recordflow.sources.workspace import new_folder, stage
 from recordflow.streaming.counters import ThroughputCounter
 from recordflow.streaming.readers import LatestByKey, TopicSubscriber
+from recordflow.streaming.retention import RetainedLog
 
 logger = logging.getLogger(__name__)
 
@@ -41,11 +47,15 @@ SUBSCRIBED_TOPICS = ("purchases", "depot.notes", "probe-frames", "retired-feed")
 
 
 def topics_subscribe(
-    spark: SparkSession, data_dir: str, *, topics: Sequence[str] = SUBSCRIBED_TOPICS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    topics: Sequence[str] = SUBSCRIBED_TOPICS,
+    start: str = "earliest",
 ) -> DataFrame:
     """Follow several topics at once and land each in a folder of its own."""
     job = TopicSubscriber(spark, job_folder(spark, "subscribed-topics", *sorted(topics)), topics)
-    landed = catch_up(job, data_dir, "topic_records")
+    landed = catch_up(job, data_dir, "topic_records", start=start)
     return landed.select(*COORDINATES, "record_ts", *hex_fields())
 
 
@@ -71,9 +81,34 @@ def topic_archive(spark: SparkSession, data_dir: str, *, compression: str = "zst
     folder = job_folder(spark, "archive")
     archive = TopicStore(spark, folder, headers=LOG_HEADERS, compression=compression)
     archive.archive(read_table(spark, data_dir, "topic_records"))
-    return archive.replay().select(
-        *COORDINATES, "record_ts", "appended_at", "producer_id", "producer_seq", *hex_fields()
-    )
+    return _in_full(archive.replay())
+
+
+def topic_compact(
+    spark: SparkSession, data_dir: str, *, grace: timedelta = DAY, as_of: datetime | None = None
+) -> DataFrame:
+    """Write a copy of the log with only the last record of every key in each partition.
+
+    Deletions stay for ``grace``, counted back from ``as_of`` or else from the newest record.
+    """
+    records = read_table(spark, data_dir, "topic_records")
+    now = records.agg(F.max("appended_at")).scalar() if as_of is None else F.lit(as_of)
+    filed = compact(records, shift(now, -grace)).withColumn("topic_folder", folder_name("topic"))
+    return _in_full(write_report(filed, job_folder(spark, "compacted-log"), ["topic_folder"]))
+
+
+def topic_expire(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    retention: timedelta = 7 * DAY,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Cut the aged head off each partition of a copy of the log, and report what goes unread."""
+    log = RetainedLog(spark, job_folder(spark, "retained-log"))
+    catch_up(log, data_dir, "topic_records")
+    positions = stage(saved_positions(read_table(spark, data_dir, "offset_commits")))
+    return log.expire(positions, retention, as_of)
 
 
 def topic_append(spark: SparkSession, data_dir: str, *, batches: int = 2) -> DataFrame:
@@ -114,13 +149,14 @@ def broker_bridge(
 ) -> DataFrame:
     """Publish the log to the broker named in ``spark.recordflow.broker.servers`` and read it back.
 
-    Without that setting this is a dry run, as the column ``sent`` shows: the rows that would be
-    sent are written to a folder and decoded from there, and have no offsets.
+    Each partition is sent in the order of its offsets, so no deletion overtakes its value. Without
+    that setting this is a dry run, as the column ``sent`` shows: the rows that would be sent are
+    written to a folder and decoded from there, and have no offsets.
     """
     records = read_table(spark, data_dir, "topic_records")
     broker = Broker.from_session(spark)
     if broker:
-        broker.publish(records)
+        broker.publish(records, keep_order=True)
         topics = records.agg(F.collect_set("topic")).first()[0]
         received = broker.replay(spark, topics, group, start) if topics else records
     else:
@@ -221,3 +257,8 @@ def heavy_keys_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def value_size_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give percentiles of the value sizes of each topic, for choosing batch and fetch sizes."""
     return sketches.size_percentiles(read_table(spark, data_dir, "topic_records"))
+
+
+def _in_full(records: DataFrame) -> DataFrame:
+    headers = "record_ts", "appended_at", "producer_id", "producer_seq"
+    return records.select(*COORDINATES, *headers, *hex_fields())

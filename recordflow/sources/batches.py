@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from recordflow.sources import folders
+from recordflow.sources.stored import no_rows
 
 COMPRESSIONS = ("none", "gzip", "snappy", "lz4", "zstd")
 
@@ -127,8 +128,7 @@ class BatchTable:
         if paths:
             rows = self.spark.read.load(paths, self._file_format, with_folder, basePath=self.path)
         else:
-            # The limit tells the optimizer that there are no rows, so joins with them vanish.
-            rows = self.spark.range(0).select().to(with_folder).limit(0)
+            rows = no_rows(self.spark, with_folder)
         number = F.substring_index("batch", "-", 1).cast("bigint")
         return rows.select(*self.schema.names, number.alias("batch_id"))
 
@@ -223,10 +223,3 @@ class MergeTable(BatchTable):
         batch_ids = self.batch_ids()
         rows = self.read(batch_ids)
         return self._merge(rows).select(*self.schema.names) if len(batch_ids) > 1 else rows
-
-
-def write_report(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Make ``rows`` the current content of the table at ``path`` and return them as stored."""
-    table = BatchTable(rows.sparkSession, path, rows.schema.toNullable(), partition_by=partition_by)
-    table.replace(rows)
-    return table.read()

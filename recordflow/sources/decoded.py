@@ -6,31 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.sources.batches import BatchTable
+from recordflow.sources.stored import Report
 
 
-class DecodedTable:
+class _Decoded:
     """Records with a ``status`` and the decoded ``columns``, given as DDL.
 
     Those whose status is not ``ok`` go to a folder of their own and keep their bytes. One write
     fills both folders, so the records are decoded once and the two never get out of step.
     """
 
-    def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
-        self._table = BatchTable(
-            spark,
-            path,
-            f"partition_id bigint, record_offset bigint, status string, {columns}, "
-            "record_value binary, outcome string",
-            partition_by=["outcome"],
-        )
-
-    def append(self, records: DataFrame, batch_id: int | None = None) -> None:
-        """Add a batch of records, unless ``batch_id`` shows that it is a replay."""
-        self._table.append(self._sorted_out(records), batch_id)
+    _storage: type[BatchTable | Report]
 
-    def replace(self, records: DataFrame) -> None:
-        """Make ``records`` the whole content."""
-        self._table.replace(self._sorted_out(records))
+    def __init__(self, spark: SparkSession, path: str, columns: str) -> None:
+        place = "partition_id bigint, record_offset bigint, status string"
+        schema = ", ".join(filter(None, [place, columns, "record_value binary, outcome string"]))
+        self._table = self._storage(spark, path, schema, partition_by=["outcome"])
 
     def read(self) -> DataFrame:
         """Every record with its status."""
@@ -54,3 +45,23 @@ class DecodedTable:
         outcome = F.when(failed, "quarantined").otherwise("decoded")
         kept_bytes = F.when(failed, F.col("record_value"))
         return records.withColumns({"outcome": outcome, "record_value": kept_bytes})
+
+
+class DecodedTable(_Decoded):
+    """Decoded records and their quarantine, added batch by batch."""
+
+    _storage = BatchTable
+
+    def append(self, records: DataFrame, batch_id: int | None = None) -> None:
+        """Add a batch of records, unless ``batch_id`` shows that it is a replay."""
+        self._table.append(self._sorted_out(records), batch_id)
+
+
+class DecodedReport(_Decoded):
+    """Decoded records and their quarantine, written anew each time."""
+
+    _storage = Report
+
+    def replace(self, records: DataFrame) -> None:
+        """Make ``records`` the whole content."""
+        self._table.replace(self._sorted_out(records))

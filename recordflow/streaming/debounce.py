@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from abc import abstractmethod
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,37 +12,88 @@ from pyspark.sql import functions as F
 from recordflow.functions.clock import shift
 from recordflow.operators.bursts import first_of_bursts
 from recordflow.sources.batches import BatchTable
+from recordflow.streaming.job import StreamJob
 
 
-class Debouncer:
-    """Lets a row pass unless it follows another of its key by at most ``pause``.
+class LateRowsError(RuntimeError):
+    """Rows have arrived that are older than some whose fate is already published."""
 
-    ``key`` declares the key columns as DDL; rows with a null among them always pass. ``order`` is
-    the time column followed by tie breakers, and batches must arrive in that order. Between batches
-    only the keys of the last ``pause`` are remembered, in a table at ``path``.
+
+class Debouncer(StreamJob):
+    """A job that lets a row pass unless it follows another of its ``key`` by at most ``pause``.
+
+    ``order`` is the time column followed by tie breakers, and rows with a null in their key always
+    pass. Between batches only the keys of the last ``pause`` are remembered.
+
+    What has passed cannot be taken back, so three things keep batch cuts from changing the result.
+    A run takes all pending files as one batch, however the rows are spread over them. The rows of
+    the newest instant, and those within ``lateness`` of it, are held until later ones arrive or the
+    input ends. And a row that is older still stops the job with a :class:`LateRowsError`.
 
     Spark's ``dropDuplicatesWithinWatermark`` would not do: it keeps an arbitrary copy rather than
     the first, and a dropped copy does not renew its memory.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: str, order: Sequence[str], pause: timedelta
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: Sequence[str],
+        order: Sequence[str],
+        pause: timedelta,
+        lateness: timedelta,
     ) -> None:
-        self.memory = BatchTable(spark, path, f"{key}, {order[0]} timestamp")
-        *self._key, self._time = self.memory.schema.names
-        self._order, self._pause = order, pause
+        super().__init__(spark, folder)
+        self.batch_limits = {}
+        self.memory = BatchTable(spark, f"{folder}/recent", f"{schema}, settled boolean")
+        self._key, self._order, self._time = key, order, order[0]
+        self._pause, self._lateness = pause, lateness
 
-    def feed(
-        self, rows: DataFrame, batch_id: int, sink: Callable[[DataFrame, int], object]
-    ) -> None:
-        """Hand the passing rows of a batch to ``sink``, which must ignore a replayed batch."""
-        key, time = self._key, self._time
-        unkeyed = F.greatest(F.lit(False), *(F.col(name).isNull() for name in key))
-        keyed, seen = rows.where(~unkeyed), self.memory.read()
-        passing = first_of_bursts(keyed, seen, key, self._order, self._pause)
+    @abstractmethod
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        """Write rows that have passed, unless ``batch_id`` shows that they are a replay."""
+
+    def feed(self, rows: DataFrame, batch_id: int) -> None:
+        """Judge a batch together with the rows that were held."""
+        # The odd numbers are left for the ends of the input.
+        step = 2 * batch_id
+        if self.memory.is_replay(step):
+            return
+        rows, time, settled = rows.to(self.memory.schema), F.col(self._time), F.col("settled")
+        unkeyed = F.greatest(F.lit(False), *(F.col(name).isNull() for name in self._key))
+        known = rows.where(~unkeyed).withColumn("settled", F.lit(False)).union(self.memory.read())
+        oldest, last_settled = F.min(F.when(~settled, time)), F.max(F.when(settled, time))
+        newest, is_late, *times = known.agg(
+            F.unix_micros(F.max(time)), oldest <= last_settled, oldest, last_settled
+        ).first()
+        if is_late:
+            raise LateRowsError(
+                f"{self.folder} got a row of {times[0]} after it had settled those up to "
+                f"{times[1]}; start it in a new folder with a greater lateness"
+            )
+        horizon = shift(F.timestamp_micros(F.lit(newest or 0)), -self._lateness)
+        ripe = settled | (time < horizon)
+        self._settle(known.where(ripe), known.where(~ripe), rows.where(unkeyed), step)
+
+    def finish(self) -> None:
+        known, step = self.memory.read(), self.memory.next_batch_id()
+        if step % 2:
+            self._settle(known, known.limit(0), known.limit(0), step)
+
+    def pending(self) -> DataFrame:
+        """The held rows that will pass unless an earlier one of their key still arrives."""
+        return self._passing(self.memory.read())
+
+    def _passing(self, rows: DataFrame) -> DataFrame:
+        new, seen = rows.where(~F.col("settled")).drop("settled"), rows.where("settled")
+        return first_of_bursts(new, seen, self._key, self._order, self._pause)
+
+    def _settle(self, ripe: DataFrame, held: DataFrame, unkeyed: DataFrame, step: int) -> None:
         # The output goes first: if it has to be replayed, the memory is still as it was.
-        sink(passing.unionByName(rows.where(unkeyed)), batch_id)
-        times = keyed.select(*key, time).unionByName(seen)
-        recent = times.where(F.col(time) >= times.agg(shift(F.max(time), -self._pause)).scalar())
-        self.memory.replace(recent.groupBy(*key).agg(F.max(time).alias(time)), batch_id)
+        self.publish(self._passing(ripe).unionByName(unkeyed.drop("settled")), step)
+        time = self._time
+        recent = ripe.where(F.col(time) >= ripe.agg(shift(F.max(time), -self._pause)).scalar())
+        seen = recent.groupBy(*self._key).agg(F.max(time).alias(time), F.lit(True).alias("settled"))
+        self.memory.replace(held.unionByName(seen, allowMissingColumns=True), step)
         self.memory.vacuum()

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from recordflow.operators.delivery import FLUSH_TIME, names_its_send
 from recordflow.operators.time_range import TimeRange
 from recordflow.schemas import APPEND_ORDER, SEND, TABLES
 from recordflow.sources.batches import BatchTable, MergeTable
+from recordflow.sources.stored import DayTable
 from recordflow.sources.topics import TopicStore
 from recordflow.streaming.debounce import Debouncer
 from recordflow.streaming.job import StreamJob
@@ -54,24 +54,32 @@ class StreamPublisher(StreamJob):
             self.on_published(batch_id, count)
 
 
-class RetryFilter(StreamJob):
-    """Copies a log that arrives in the order it was stored, without the retried copies.
+class RetryFilter(Debouncer):
+    """Copies a log without the retried copies.
 
-    A copy is dropped if the one before it was stored at most ``memory`` earlier.
+    A copy is dropped if the one before it was stored at most ``memory`` earlier. Records may reach
+    the job up to ``lateness`` after ones that were stored later.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, memory: timedelta = 10 * MINUTE) -> None:
-        super().__init__(spark, folder)
-        self.debouncer = Debouncer(spark, f"{folder}/recent", _SEND_SCHEMA, APPEND_ORDER, memory)
-        self._clean = BatchTable(spark, f"{folder}/clean", TABLES["topic_records"])
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        memory: timedelta = 10 * MINUTE,
+        lateness: timedelta = timedelta(0),
+    ) -> None:
+        schema = TABLES["topic_records"]
+        super().__init__(spark, folder, schema, SEND, APPEND_ORDER, memory, lateness)
+        self.clean = BatchTable(spark, f"{folder}/clean", schema)
 
     def writer(self, records: DataFrame) -> DataStreamWriter:
-        return records.writeStream.foreachBatch(
-            partial(self.debouncer.feed, sink=self._clean.append)
-        )
+        return records.writeStream.foreachBatch(self.feed)
+
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
+        self.clean.append(rows, batch_id)
 
     def result(self) -> DataFrame:
-        return self._clean.read()
+        return self.clean.read().unionByName(self.pending())
 
 
 class DeliveryWatch(StreamJob):
@@ -94,8 +102,8 @@ class DeliveryWatch(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.timeout, self.clock_lead = timeout, clock_lead
-        self._arrivals = BatchTable(
-            spark, f"{folder}/arrivals", f"{_SEND_SCHEMA}, appended_at timestamp"
+        self._arrivals = DayTable(
+            spark, f"{folder}/arrivals", f"{_SEND_SCHEMA}, appended_at timestamp", "appended_at"
         )
         self._verdicts = MergeTable(
             spark,
@@ -120,10 +128,8 @@ class DeliveryWatch(StreamJob):
         self._arrivals.append(events.where(F.col("appended_at").isNotNull()), batch_id)
         new = events.where(F.col("sent_at").isNotNull()).select(*self._ATTEMPT)
         listed = self.result().where(nearby.covers("sent_at")).withColumn("listed", F.lit(True))
-        verdicts = self._confirm(
-            new.unionByName(listed, allowMissingColumns=True),
-            self._arrivals.read().where(nearby.covers("appended_at")),
-        )
+        attempts = new.unionByName(listed, allowMissingColumns=True)
+        verdicts = self._confirm(attempts, self._arrivals.read(nearby))
         # Only two verdicts change the list: a listed send confirmed, and a new one unconfirmed.
         news = F.col("confirmed") == F.col("listed").isNotNull()
         self._verdicts.upsert(verdicts.where(news), batch_id)

@@ -12,10 +12,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from recordflow import settings
 from recordflow.functions.clock import interval_text
 from recordflow.operators.time_range import split_evenly
+from recordflow.sources import folders
 from recordflow.sources.tables import follow_folder
-from recordflow.sources.workspace import scratch_folder, scratch_scope
+from recordflow.sources.workspace import scratch_folder
 
 logger = logging.getLogger(__name__)
 
@@ -34,6 +36,13 @@ class StreamJob(ABC):
         self.folder = folder
         # Session settings that hold for this job's query only.
         self.query_settings: dict[str, str] = {}
+        # The file source's options for how much one batch takes.
+        self.batch_limits = {"maxFilesPerTrigger": settings.FILES_PER_BATCH.get(spark)}
+
+    @property
+    def has_run(self) -> bool:
+        """Whether the job has any progress saved."""
+        return folders.exists(self.spark, f"{self.folder}/progress")
 
     @abstractmethod
     def writer(self, *streams: DataFrame) -> DataStreamWriter:
@@ -62,29 +71,21 @@ class StreamJob(ABC):
                 finished = True
             else:
                 finished = query.awaitTermination(max(time_limit.total_seconds(), _POLL_SECONDS))
-                while not finished and query.lastProgress is None:
+                while not finished and not self._has_gone_on(query):
                     finished = query.awaitTermination(_POLL_SECONDS)
         finally:
             query.stop()
         logger.info("%s %s", self.folder, "finished" if finished else "reached its time limit")
         return bool(finished)
 
-    @scratch_scope()
-    def backfill(
-        self,
-        history: DataFrame,
-        time: str,
-        deliveries: int = 2,
-        time_limit: timedelta | None = None,
-    ) -> DataFrame:
-        """Feed a stored table to the job in the order of its ``time`` and return the result.
-
-        The job stops after each delivery and restarts from its saved progress for the next.
-        """
-        for stream in deliver(history, time, deliveries):
-            while not self.drain(stream, time_limit=time_limit):
-                continue
-        return self.result()
+    def finish(self) -> None:
+        """Write out whatever the job holds back for rows that may yet come, since none will."""
+
+    def _has_gone_on(self, query: StreamingQuery) -> bool:
+        """Whether the query has completed a batch and found work for another."""
+        done = query.lastProgress
+        planned = f"{self.folder}/progress/offsets"
+        return done is not None and folders.exists(self.spark, f"{planned}/{done.batchId + 1}")
 
     def _launch(self, writer: DataStreamWriter) -> StreamingQuery:
         # A query takes a copy of the session's settings when it starts.
@@ -96,7 +97,7 @@ class StreamJob(ABC):
             return writer.start(checkpointLocation=f"{self.folder}/progress")
 
 
-def deliver(history: DataFrame, time: str, deliveries: int) -> Iterator[DataFrame]:
+def deliver(history: DataFrame, time: str, deliveries: int, **limits: int) -> Iterator[DataFrame]:
     """Land a table's rows, unchanged, in successive stretches of ``time``.
 
     Yields the stream of the landing folder after each delivery.
@@ -105,4 +106,4 @@ def deliver(history: DataFrame, time: str, deliveries: int) -> Iterator[DataFram
     inbox = scratch_folder(spark, "inbox")
     for delivery in split_evenly(history, time, deliveries):
         delivery.write.parquet(inbox, mode="append")
-        yield follow_folder(spark, inbox, history.schema)
+        yield follow_folder(spark, inbox, history.schema, **limits)

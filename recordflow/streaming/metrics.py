@@ -4,19 +4,20 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from recordflow.functions.clock import HOUR, slot_start
+from recordflow.functions.clock import HOUR, micros, slot_start
 from recordflow.functions.sample_lines import sample_line
 from recordflow.loaders.metrics import SAMPLE_SCHEMA
 from recordflow.operators.joins import lookup_join
-from recordflow.operators.reduce import keep_last
 from recordflow.operators.scrapes import SCRAPE_ORDER, find_outages, scraped_samples, succeeded
 from recordflow.operators.series import SAMPLE, finite, newest, with_label_text
+from recordflow.operators.time_range import TimeRange
 from recordflow.schemas import SERIES, TARGET
-from recordflow.sources.batches import BatchTable, MergeTable
+from recordflow.sources.batches import MergeTable
+from recordflow.sources.stored import DayTable, Report
 from recordflow.sources.workspace import scratch_scope, stage
 from recordflow.streaming.job import StreamJob
 
@@ -27,9 +28,7 @@ class MetricsRelay(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._newest = MergeTable(spark, f"{folder}/newest", SAMPLE_SCHEMA, newest)
-        self.export = BatchTable(
-            spark, f"{folder}/export", "line string", file_format="text", compression="none"
-        )
+        self.export = Report(spark, f"{folder}/export", "line string", file_format="text")
 
     def writer(self, scrapes: DataFrame) -> DataStreamWriter:
         return scrapes.where(succeeded()).writeStream.foreachBatch(self._relay)
@@ -39,7 +38,7 @@ class MetricsRelay(StreamJob):
 
     def _relay(self, scrapes: DataFrame, batch_id: int) -> None:
         self._newest.upsert(finite(scraped_samples(scrapes)), batch_id)
-        self.export.replace(self.result(), batch_id)
+        self.export.replace(self.result())
 
 
 class Resampler(StreamJob):
@@ -74,76 +73,83 @@ class OutageTracker(StreamJob):
 
     A late scrape can lengthen, split or close an earlier outage, but none that ended before the
     success preceding it. So each batch works out the outages of its targets anew from such a
-    success, the *anchor*, and reads only that much of the stored scrapes.
+    success, the *anchor*. Scrapes are filed by their day and outages by that of their recovery, so
+    a batch reads only the days since its anchors and rewrites only those on which outages change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, failures: int = 3) -> None:
         super().__init__(spark, folder)
         self.failures = failures
         target = "job_name string, instance_name string"
-        scrape = f"scrape_id bigint, {target}, scraped_at timestamp"
-        self._history = BatchTable(
-            spark, f"{folder}/scrapes", f"{scrape}, failed boolean", partition_by=["failed"]
-        )
-        self._hourly_successes = MergeTable(
+        scrape = f"scrape_id bigint, {target}, scraped_at timestamp, failed boolean"
+        place = "struct<scraped_at: timestamp, scrape_id: bigint>"
+        self._failed = DayTable(spark, f"{folder}/failures", scrape, "scraped_at")
+        self._succeeded = DayTable(spark, f"{folder}/successes", scrape, "scraped_at")
+        self._targets = MergeTable(
             spark,
-            f"{folder}/hourly-successes",
-            f"{scrape}, hour timestamp",
-            lambda successes: keep_last(successes, [*TARGET, "hour"], SCRAPE_ORDER),
+            f"{folder}/targets",
+            f"{target}, first_at timestamp, first_success {place}, last_success {place}",
+            lambda rows: rows.groupBy(*TARGET).agg(
+                F.min("first_at").alias("first_at"),
+                F.min("first_success").alias("first_success"),
+                F.max("last_success").alias("last_success"),
+            ),
         )
-        self._outages = BatchTable(
+        self._outages = DayTable(
             spark,
             f"{folder}/outages",
             f"first_scrape_id bigint, {target}, down_at timestamp, alert_at timestamp, "
             "failed_scrapes bigint, recovered_at timestamp",
+            "recovered_at",
         )
 
     def writer(self, scrapes: DataFrame) -> DataStreamWriter:
-        attempts = scrapes.withColumn("failed", ~succeeded()).to(self._history.schema)
+        attempts = scrapes.withColumn("failed", ~succeeded()).to(self._failed.schema)
         return attempts.writeStream.foreachBatch(self._track)
 
     def result(self) -> DataFrame:
         return self._outages.read()
 
     @scratch_scope()
-    def _track(self, attempts: DataFrame, batch_id: int) -> None:
-        self._history.append(attempts, batch_id)
-        hourly = attempts.withColumn("hour", slot_start("scraped_at", HOUR))
-        self._hourly_successes.upsert(hourly.where(~F.col("failed")), batch_id)
-        anchors = stage(self._find_anchors(hourly))
-        renewed = find_outages(stage(self._scrapes_after(anchors)), self.failures)
-        began = F.struct(
-            F.col("down_at").alias("scraped_at"), F.col("first_scrape_id").alias("scrape_id")
-        )
-        kept = (
-            self.result()
-            .join(anchors, list(TARGET), "left")
-            .where(F.col("since").isNull() | (began < F.col("anchor")))
-        )
-        self._outages.replace(renewed.unionByName(kept.select(*renewed.columns)), batch_id)
-
-    def _find_anchors(self, hourly: DataFrame) -> DataFrame:
-        """Per target of a batch: its first hour, ``since``, and the last success before that."""
-        touched = hourly.groupBy(*TARGET).agg(F.min("hour").alias("since"))
-        earlier = F.when(F.col("hour") < F.col("since"), F.struct(*SCRAPE_ORDER))
-        successes = touched.join(self._hourly_successes.read(), list(TARGET), "left")
-        return successes.groupBy(*TARGET, "since").agg(F.max(earlier).alias("anchor"))
-
-    def _scrapes_after(self, anchors: DataFrame) -> DataFrame:
-        """The distinct scrapes after each target's anchor; all of them if it has none."""
-        anchor, failed = F.col("anchor"), F.col("failed")
-        since, oldest_anchor, all_anchored = anchors.agg(
-            F.unix_micros(F.min("since")),
-            F.unix_micros(F.min("anchor.scraped_at")),
-            F.every(anchor.isNotNull()),
-        ).first()
-
-        def not_before(epoch_micros: int | None) -> Column:
-            return F.col("scraped_at") >= F.timestamp_micros(F.lit(epoch_micros))
-
-        # Between a target's anchor and its first hour in the batch there are only failures.
-        history = self._history.read()
-        failures = history.where(failed & not_before(oldest_anchor) if all_anchored else failed)
-        recent = failures.unionByName(history.where(~failed & not_before(since)))
-        after = anchor.isNull() | (F.struct(*SCRAPE_ORDER) > anchor)
-        return lookup_join(recent, anchors, TARGET).where(after).select(*history.columns).distinct()
+    def _track(self, scrapes: DataFrame, batch_id: int) -> None:
+        attempts, failed, anchor = stage(scrapes.distinct()), F.col("failed"), F.col("anchor")
+        period = TimeRange.of(attempts, "scraped_at")
+        if period is None:
+            return
+        self._failed.append(attempts.where(failed), batch_id)
+        self._succeeded.append(attempts.where(~failed), batch_id)
+        anchors = self._find_anchors(attempts)
+
+        def after_anchor(rows: DataFrame, time: str, scrape_id: str) -> DataFrame:
+            place = F.struct(F.col(time).alias("scraped_at"), F.col(scrape_id).alias("scrape_id"))
+            later = lookup_join(rows, anchors, TARGET).where(anchor.isNull() | (place > anchor))
+            return later.select(*rows.columns)
+
+        # Between a target's anchor and its first scrape in the batch there are only failures.
+        begin = F.coalesce("anchor.scraped_at", F.least("first_at", "since.scraped_at"))
+        failures = self._failed.read(TimeRange.of(anchors, begin).onward())
+        recent = failures.union(self._succeeded.read(period.onward())).distinct()
+        renewed = find_outages(stage(after_anchor(recent, *SCRAPE_ORDER)), self.failures)
+        stale = after_anchor(self._outages.read(period.onward()), "down_at", "first_scrape_id")
+        self._outages.exchange(stale, renewed)
+
+        success = F.when(~failed, F.struct(*SCRAPE_ORDER))
+        marks = {"first_at": F.col("scraped_at"), "first_success": success, "last_success": success}
+        self._targets.upsert(attempts.withColumns(marks), batch_id)
+
+    def _find_anchors(self, attempts: DataFrame) -> DataFrame:
+        """Per target of a batch: its first scrape, ``since``, and the last success before that."""
+        place, since, last = F.struct(*SCRAPE_ORDER), F.col("since"), F.col("last_success")
+        touched = attempts.groupBy(*TARGET).agg(F.min(place).alias("since"))
+        known = touched.join(self._targets.merged(), list(TARGET), "left")
+        anchors, reach = stage(known.withColumn("anchor", F.when(last < since, last))), HOUR
+        # Only a late scrape comes before its target's last success. Look ever further back for it.
+        is_late = F.col("anchor").isNull() & (F.col("first_success") < since)
+        while late := TimeRange.of(anchors.where(is_late), "since.scraped_at"):
+            near = self._succeeded.read(TimeRange(late.first - micros(reach), late.last))
+            earlier = lookup_join(near, anchors.where(is_late), TARGET).where(place < since)
+            found = earlier.groupBy(*TARGET).agg(F.max(place).alias("found"))
+            both = anchors.join(found, list(TARGET), "left")
+            anchors = stage(both.withColumn("anchor", F.coalesce("anchor", "found")).drop("found"))
+            reach *= 8
+        return anchors

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +35,36 @@ class LogCopier(StreamJob):
         return self.spark.read.schema(TABLES["topic_records"]).parquet(self.output)
 
 
+class ScheduledCopier(LogCopier):
+    """Copies a log in runs that stop by themselves after ``time_limit``, and notes how each ended.
+
+    A run can only stop between batches, so these are sized to take a small part of the limit.
+    """
+
+    # About a twentieth of what one core copies in a second.
+    _BATCH_BYTES_PER_CORE_SECOND = 1 << 19
+
+    def __init__(self, spark: SparkSession, folder: str, time_limit: timedelta) -> None:
+        super().__init__(spark, folder)
+        self.time_limit = time_limit
+        core_seconds = spark.sparkContext.defaultParallelism * time_limit.total_seconds()
+        batch_bytes = max(1, int(core_seconds * self._BATCH_BYTES_PER_CORE_SECOND))
+        self.batch_limits = {"maxBytesPerTrigger": batch_bytes}
+
+    def run(self, records: DataFrame) -> bool:
+        """Make one run, and return whether it finished its pending work."""
+        started = F.lit(datetime.now(timezone.utc)).alias("started_at")
+        finished = self.drain(records, time_limit=self.time_limit)
+        ending = F.current_timestamp().alias("ended_at"), F.lit(finished).alias("finished")
+        outcome = self.spark.range(1, numPartitions=1).select(started, *ending)
+        outcome.write.parquet(f"{self.folder}/runs", mode="append")
+        return finished
+
+    def runs(self) -> DataFrame:
+        """When every run ``started_at`` and ``ended_at``, and whether it ``finished``."""
+        return self.spark.read.parquet(f"{self.folder}/runs")
+
+
 class TopicSubscriber(LogCopier):
     """Lands each of some topics in a folder of its own, including partitions that appear later."""
 

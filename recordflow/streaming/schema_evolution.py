@@ -6,11 +6,13 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from recordflow.functions import documents as doc
+from recordflow.functions.columns import compute_once
 from recordflow.operators.records import of_topics
 from recordflow.sources.batches import BatchTable
 from recordflow.sources.decoded import DecodedTable
@@ -20,12 +22,17 @@ from recordflow.streaming.job import StreamJob
 _SQL_TYPES = {
     "string": "string",
     "integer": "bigint",
+    "bigint": "bigint",
+    "decimal": "decimal(38, 0)",
     "number": "double",
     "boolean": "boolean",
     "object": "string",
     "array": "string",
 }
-_FIXED_COLUMNS = ("partition_id", "record_offset", "other_members")
+_WIDER = ("bigint", "number")
+_FIXED_COLUMNS = ("partition_id", "record_offset")
+
+MAX_COLUMNS = 5_000
 
 
 class _Slot(NamedTuple):
@@ -39,18 +46,29 @@ class _Slot(NamedTuple):
     def column(self) -> str:
         return f"slot_{self.number}"
 
+    @property
+    def typed_name(self) -> str:
+        return f"{self.type} {self.member}"
+
+
+class TooManyColumnsError(RuntimeError):
+    """A topic has more members and types than its table may have columns."""
+
 
 class EvolvingTable(StreamJob):
     """Lands a topic's JSON objects with a column for each top-level member.
 
-    A new member adds a column. An integer column widens to double when a fraction arrives. Any
-    other change of type adds a column beside the first, such as ``quantity_string``, so no value
-    is coerced. Earlier files are never rewritten. Members beyond ``max_columns`` are kept as JSON
-    in ``other_members``, and records that are no objects are quarantined.
+    A new member adds a column. An integer column widens to double when a fraction arrives, unless
+    it holds an integer that a double cannot. Any other change of type adds a column beside the
+    first, such as ``quantity_string``, so no value is coerced or rounded. Earlier files are never
+    rewritten, and records that are no objects are quarantined.
+
+    A batch that would need more than ``max_columns`` stored columns, as when member names are data,
+    raises :class:`TooManyColumnsError` and stores nothing. A restart with a higher limit goes on.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, topic: str, max_columns: int = 200
+        self, spark: SparkSession, folder: str, topic: str, max_columns: int = MAX_COLUMNS
     ) -> None:
         super().__init__(spark, folder)
         self.topic, self.max_columns = topic, max_columns
@@ -64,74 +82,74 @@ class EvolvingTable(StreamJob):
 
     def result(self) -> DataFrame:
         slots = self._known_slots()
+        # Small integers share the column of fractions or of large integers, whichever came first.
+        wider = {slot.member: slot.type for slot in reversed(slots) if slot.type in _WIDER}
         families: dict[tuple[str, str], list[str]] = {}
         for slot in slots:
-            kind = "number" if slot.type == "integer" else slot.type
+            kind = wider.get(slot.member, "number") if slot.type == "integer" else slot.type
             families.setdefault((slot.member, kind), []).append(slot.column)
         taken = set(_FIXED_COLUMNS)
         columns = [
             F.coalesce(*stored).alias(_claim_name(member, kind, taken))
             for (member, kind), stored in families.items()
         ]
-        objects = self._table(slots).decoded()
-        return objects.select("partition_id", "record_offset", *columns, "other_members")
+        return self._table(slots).decoded().select(*_FIXED_COLUMNS, *columns)
 
     def quarantined(self) -> DataFrame:
-        """The records that are no strict JSON objects, with their bytes."""
+        """The records that are no strict JSON objects or are over a limit, with their bytes."""
         return self._table([]).quarantined()
 
     def _land(self, records: DataFrame, batch_id: int) -> None:
         parsed = doc.with_document(records, "record_value")
-        objects = parsed.withColumn("members", doc.members("document"))
-        self._slots.append(self._new_slots(objects), batch_id)
+        present = F.map_filter(doc.members("document"), lambda _, value: ~F.is_variant_null(value))
+        objects = compute_once(parsed, typed=F.transform_keys(present, _typed_name))
+        slots = self._extend_slots(objects, batch_id)
+        values = {
+            slot.column: F.variant_get(F.col("typed")[slot.typed_name], "$", _SQL_TYPES[slot.type])
+            for slot in slots
+        }
+        status = (
+            F.when(F.col("typed").isNotNull(), "ok")
+            .when(F.col("document").isNull() & doc.is_over_limit("record_value"), "over_limit")
+            .otherwise("not_object")
+        )
+        self._table(slots).append(objects.withColumns({**values, "status": status}), batch_id)
+
+    def _extend_slots(self, objects: DataFrame, batch_id: int) -> list[_Slot]:
+        """Add slots for the members and types that have none yet, the most frequent first."""
         slots = self._known_slots()
-        filled = _fill_slots(objects, slots, full=len(slots) >= self.max_columns)
-        self._table(slots).append(filled, batch_id)
-
-    def _new_slots(self, objects: DataFrame) -> DataFrame:
-        """Slots for the members and types that have none yet, the most frequent first."""
-        used = len(self._known_slots())
-        members = objects.select(F.explode("members").alias("member", "value"))
-        counted = members.groupBy("member", doc.type_of("value").alias("type")).count()
-        unknown = self._slots.missing(counted.where(F.col("type") != "null"), ["member", "type"])
-        rank = F.struct(-F.col("count"), "member", "type")
-        admitted = unknown.orderBy(rank).limit(max(self.max_columns - used, 0))
-        listed = admitted.select(F.posexplode(F.sort_array(F.collect_list(rank))))
-        return listed.select((F.col("pos") + used).alias("number"), "col.member", "col.type")
+        counted = objects.select(F.explode(F.map_keys("typed")).alias("key")).groupBy("key").count()
+        names = counted.orderBy(F.desc("count"), F.regexp_replace("key", r"^\w+ ", ""), "key")
+        known = {slot.typed_name for slot in slots}
+        for name, _ in names.take(self.max_columns + 1):
+            if name not in known:
+                kind, _, member = name.partition(" ")
+                slots.append(_Slot(len(slots), member, kind))
+        if len(slots) > self.max_columns:
+            raise TooManyColumnsError(f"{self.topic} needs over {self.max_columns} columns")
+        if new := [slot._asdict() for slot in slots[len(known) :]]:
+            added = self.spark.createDataFrame(pa.Table.from_pylist(new), self._slots.schema)
+            self._slots.append(added.coalesce(1), batch_id)
+        return slots
 
     def _known_slots(self) -> list[_Slot]:
         return sorted(_Slot(*row) for row in self._slots.read().collect())
 
     def _table(self, slots: Sequence[_Slot]) -> DecodedTable:
-        columns = [f"{slot.column} {_SQL_TYPES[slot.type]}" for slot in slots]
-        schema = ", ".join([*columns, "other_members string"])
+        schema = ", ".join(f"{slot.column} {_SQL_TYPES[slot.type]}" for slot in slots)
         return DecodedTable(self.spark, f"{self.folder}/records", schema)
 
 
-def _fill_slots(objects: DataFrame, slots: Sequence[_Slot], full: bool) -> DataFrame:
-    """Add the slots' columns, ``other_members`` and ``status`` to rows with ``members``.
-
-    Members without a slot exist only once the table is ``full``.
-    """
-
-    def typed_name(member: Column, value: Column) -> Column:
-        return F.concat_ws(" ", doc.type_of(value), member)
-
-    names = {slot: f"{slot.type} {slot.member}" for slot in slots}
-    values = {
-        slot.column: F.variant_get(F.col("typed")[name], "$", _SQL_TYPES[slot.type])
-        for slot, name in names.items()
-    }
-
-    def has_no_slot(member: Column, value: Column) -> Column:
-        return ~F.is_variant_null(value) & ~typed_name(member, value).isin(list(names.values()))
-
-    others = F.nullif(F.to_json(F.map_filter("members", has_no_slot)), F.lit("{}"))
-    status = F.when(F.col("members").isNull(), "not_object").otherwise("ok")
-    typed = objects.withColumn("typed", F.transform_keys("members", typed_name))
-    return typed.withColumns(
-        {**values, "other_members": F.when(F.lit(full), others), "status": status}
+def _typed_name(member: Column, value: Column) -> Column:
+    """A member's stored type and name. Integers that a double would round get their own types."""
+    spark_type = F.schema_of_variant(value)
+    is_large = F.abs(F.try_variant_get(value, "$", _SQL_TYPES["decimal"])) > 2**53
+    kind = (
+        F.when((spark_type == "BIGINT") & is_large, "bigint")
+        .when(spark_type.like("DECIMAL(%,0)") & is_large, "decimal")
+        .otherwise(doc.type_of(value))
     )
+    return F.concat_ws(" ", kind, member)
 
 
 def _claim_name(member: str, kind: str, taken: set[str]) -> str:

@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from recordflow.functions.documents import json_object
-from recordflow.loaders.catalog import EntryTable
+from recordflow.loaders.catalog import EntryTable, PriceHistory
+from recordflow.operators.joins import measure_bytes
 from recordflow.operators.messages import ORDERS_TOPIC, as_messages
 from recordflow.operators.payloads import read_fields
 from recordflow.operators.records import of_topics
@@ -19,12 +19,11 @@ from recordflow.operators.shop_orders import (
     REQUEST_ORDER,
     SHOP_ORDER,
     decode_orders,
-    distinct_orders,
     enrich_orders,
     posted_orders,
 )
-from recordflow.operators.time_range import TimeRange
 from recordflow.sources.batches import BatchTable, MergeTable
+from recordflow.sources.stored import DayTable
 from recordflow.sources.topics import TopicStore
 from recordflow.sources.workspace import scratch_scope, stage
 from recordflow.streaming.debounce import Debouncer
@@ -33,6 +32,7 @@ from recordflow.streaming.job import StreamJob
 CONFIRMATIONS_TOPIC = "order-confirmations"
 
 _ORDER_SCHEMA = "product_id string, user_id string, quantity bigint"
+_REQUEST_SCHEMA = f"request_id bigint, received_at timestamp, {_ORDER_SCHEMA}"
 
 
 class CatalogFollower(StreamJob):
@@ -50,6 +50,20 @@ class CatalogFollower(StreamJob):
         return self.table.read()
 
 
+class PriceFollower(StreamJob):
+    """Keeps the history of the products' prices up to date as their pages land."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.history = PriceHistory(spark, folder)
+
+    def writer(self, pages: DataFrame) -> DataStreamWriter:
+        return pages.writeStream.foreachBatch(self.history.load)
+
+    def result(self) -> DataFrame:
+        return self.history.read()
+
+
 class OrderEnricher(StreamJob):
     """Adds product name, user name, price and amount to the shop orders of the orders topic.
 
@@ -61,6 +75,7 @@ class OrderEnricher(StreamJob):
     ) -> None:
         super().__init__(spark, folder)
         self.products, self.users = products, users
+        self._sizes = measure_bytes(products), measure_bytes(users)
         self._orders = BatchTable(
             spark,
             f"{folder}/orders",
@@ -78,21 +93,34 @@ class OrderEnricher(StreamJob):
         return self._orders.read()
 
     def _enrich(self, orders: DataFrame, batch_id: int) -> None:
-        self._orders.append(enrich_orders(orders, self.products, self.users), batch_id)
+        enriched = enrich_orders(orders, self.products, self.users, *self._sizes)
+        self._orders.append(enriched, batch_id)
 
 
-class UserTotals(StreamJob):
-    """Keeps each user's orders, units and latest product.
+class _OrderLedger:
+    """The orders seen so far, by which a repeated request is recognized however late it comes.
 
-    A ledger of counted orders recognizes a repeated request however late it comes. A copy has the
-    time of its original, so only the ledger rows from the batch's own stretch of time are read.
+    A copy has the time of its original, so a batch reads only the days of its own requests.
     """
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self._orders = DayTable(spark, f"{folder}/ledger", _REQUEST_SCHEMA, "received_at")
+
+    def enter(self, requests: DataFrame, batch_id: int) -> DataFrame:
+        """Note the orders that no other batch has brought, and return them."""
+        identity = ["request_id"]
+        unseen = self._orders.missing(requests.dropDuplicates(identity), identity, batch_id)
+        orders = stage(posted_orders(unseen))
+        self._orders.append(orders, batch_id)
+        return orders
+
+
+class UserTotals(StreamJob):
+    """Keeps each user's orders, units and latest product, counting a repeated request once."""
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._ledger = BatchTable(
-            spark, f"{folder}/ledger", f"request_id bigint, received_at timestamp, {_ORDER_SCHEMA}"
-        )
+        self._ledger = _OrderLedger(spark, folder)
         self._totals = MergeTable(
             spark,
             f"{folder}/totals",
@@ -107,14 +135,9 @@ class UserTotals(StreamJob):
     def result(self) -> DataFrame:
         return self._totals.merged().drop("request_id")
 
+    @scratch_scope()
     def _count(self, requests: DataFrame, batch_id: int) -> None:
-        period = TimeRange.of(requests, "received_at")
-        if period is None:
-            return
-        distinct = requests.dropDuplicates(["request_id"])
-        unseen = self._ledger.missing(distinct, ["request_id"], among=period.covers("received_at"))
-        self._ledger.append(posted_orders(unseen), batch_id)
-        single_orders = self._ledger.read([batch_id]).withColumns(
+        single_orders = self._ledger.enter(requests, batch_id).withColumns(
             {
                 "order_count": F.lit(1),
                 "units": F.col("quantity"),
@@ -137,11 +160,12 @@ class UserTotals(StreamJob):
         )
 
 
-class OrderNotifier(StreamJob):
+class OrderNotifier(Debouncer):
     """Publishes one confirmation per order to an outbox topic keyed by user.
 
     An order is held back as a double submission if the same user ordered the same quantity of the
-    same product at most ``pause`` before. Requests must arrive in the order they were received.
+    same product at most ``pause`` before. A new request may reach the job up to ``lateness`` after
+    ones that were received later, and a repeated one at any time.
     """
 
     def __init__(
@@ -150,9 +174,11 @@ class OrderNotifier(StreamJob):
         folder: str,
         pause: timedelta = timedelta(seconds=10),
         partitions: int = 3,
+        lateness: timedelta = timedelta(0),
     ) -> None:
-        super().__init__(spark, folder)
-        self._debouncer = Debouncer(spark, f"{folder}/recent", _ORDER_SCHEMA, REQUEST_ORDER, pause)
+        key = [field.column for field in SHOP_ORDER]
+        super().__init__(spark, folder, _REQUEST_SCHEMA, key, REQUEST_ORDER, pause, lateness)
+        self._ledger = _OrderLedger(spark, folder)
         self.outbox = TopicStore(
             spark, f"{folder}/outbox", partitions=partitions, headers="request_id bigint"
         )
@@ -160,23 +186,20 @@ class OrderNotifier(StreamJob):
     def writer(self, requests: DataFrame) -> DataStreamWriter:
         return requests.writeStream.foreachBatch(self._screen)
 
-    def result(self) -> DataFrame:
-        received_at = F.col("record_ts").alias("received_at")
-        confirmed = read_fields(self.outbox.replay(), SHOP_ORDER)
-        return confirmed.select("request_id", "user_id", "product_id", "quantity", received_at)
-
-    @scratch_scope()
-    def _screen(self, requests: DataFrame, batch_id: int) -> None:
-        if period := TimeRange.of(requests, "received_at"):
-            orders = stage(distinct_orders(requests))
-            self._debouncer.feed(orders, batch_id, partial(self._confirm, period))
-
-    def _confirm(self, period: TimeRange, orders: DataFrame, batch_id: int) -> None:
-        # A repeated request may arrive after the debouncer has forgotten it.
-        unconfirmed = self.outbox.missing(orders, ["request_id"], among=period.covers("record_ts"))
+    def publish(self, rows: DataFrame, batch_id: int) -> None:
         content = {field.member: field.column for field in SHOP_ORDER}
         payload = json_object(requestId="request_id", **content)
         messages = as_messages(
-            stage(unconfirmed), CONFIRMATIONS_TOPIC, payload, key="user_id", sent_at="received_at"
+            stage(rows), CONFIRMATIONS_TOPIC, payload, key="user_id", sent_at="received_at"
         )
         self.outbox.publish(messages, REQUEST_ORDER, batch_id=batch_id)
+
+    def result(self) -> DataFrame:
+        sent = read_fields(self.outbox.replay(), SHOP_ORDER)
+        columns = "request_id", "user_id", "product_id", "quantity", "received_at"
+        confirmed = sent.withColumnRenamed("record_ts", "received_at").select(*columns)
+        return confirmed.unionByName(self.pending())
+
+    @scratch_scope()
+    def _screen(self, requests: DataFrame, batch_id: int) -> None:
+        self.feed(self._ledger.enter(requests, batch_id), batch_id)

@@ -99,6 +99,22 @@ def test_the_bridge_sends_the_log_and_reads_its_topics_back(
     assert connector_calls["load"]["kafka.group.id"] == "g" and result.count() == 0
 
 
+def test_the_bridge_keeps_order_and_hands_on_client_options(
+    spark, tmp_path, configure, connector_calls
+):
+    given = {"servers": SERVERS[0], "retryBackoffMs": 50, "client.fetch.min.bytes": 9}
+    for name, value in given.items():
+        configure(f"spark.recordflow.broker.{name}", value)
+    inbox = Inbox(spark, tmp_path / "topic_records.parquet", "topic_records")
+    for offset, value in [(2, None), (0, b"first"), (1, b"second")]:
+        inbox.land([("t", 0, offset, b"key", value)])
+    broker_bridge(spark, str(tmp_path))
+    options, sent = connector_calls["save"]
+    assert [row.value for row in sent] == [b"first", b"second", None]
+    assert options["kafka.retry.backoff.ms"] == "50"
+    assert all(call["kafka.fetch.min.bytes"] == "9" for call in (options, connector_calls["load"]))
+
+
 def test_records_can_be_sent_in_offset_order(spark, connector_calls):
     records = frame(spark, "topic_records", [("t", 0, n, None, b"%d" % n) for n in (2, 0, 1)])
     Broker(SERVERS).publish(records, keep_order=True)

@@ -5,18 +5,19 @@ import zlib
 from random import Random
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
 
 from recordflow import settings
 from recordflow.operators.backlog import cut_into_reads
-from recordflow.operators.handlers import EachRecord
+from recordflow.operators.handlers import EachRecord, EachRecordAlone
 from recordflow.operators.polls import PollError, split_errors
 from recordflow.operators.records import in_partition_order
 from recordflow.operators.serde import Serde
 from recordflow.plans.payloads.jobs import custom_serde, utf8_transcode
 from recordflow.plans.readers.jobs import backlog_catch_up, bounded_read, read_from_positions
 from recordflow.plans.topics.jobs import each_record_in_order
-from recordflow.schemas import COORDINATES, GROUP_PARTITION, PARTITION, RECORD
+from recordflow.schemas import COORDINATES, GROUP_PARTITION, PARTITION, POSITION, RECORD
 from recordflow.sources.tables import read_table
 from tests.support import at, dicts_of, frame, grouped, in_order, rows_of, table_rows
 
@@ -56,6 +57,18 @@ def test_any_function_sees_each_partition_in_order(spark, odd_data, as_if_large)
     assert rows_of(each_record_in_order(spark, odd_data, handler=handler)) == in_order(expected)
 
 
+def test_a_function_without_state_shares_a_partition_among_tasks(spark, odd_data, as_if_large):
+    def with_task(record):
+        return {**record, "task": TaskContext.get().partitionId()}
+
+    schema = "topic string, partition_id bigint, record_offset bigint, task int"
+    handler = EachRecordAlone(with_task, schema)
+    rows = rows_of(each_record_in_order(spark, odd_data, handler=handler))
+    log = read_table(spark, odd_data, "topic_records")
+    assert [row[:3] for row in rows] == rows_of(log, *COORDINATES)
+    assert len({(*row[:2], row[3]) for row in rows}) > len({row[:2] for row in rows})
+
+
 def test_records_can_be_put_in_partition_order(spark, odd_data):
     records = read_table(spark, odd_data, "topic_records").select(*COORDINATES)
     assert list(map(tuple, in_partition_order(records).collect())) == rows_of(records)
@@ -86,12 +99,20 @@ def test_backlogs_are_worked_off_greedily(spark, odd_data, whole_or_cut):
 def test_reads_that_cross_spans_and_batches(spark, as_if_large, configure, limits):
     configure(settings.ROWS_PER_SPAN.name, 40)
     random = Random(2)
-    pending = [
-        {"group_id": "g", "topic": "t", "partition_id": 0, "record_offset": offset}
+    log = [
+        {"topic": "t", "partition_id": 0, "record_offset": offset}
         | {"size": (size := random.choice([0, 0, 0, 1, 2, 6, 12, 70])), "record_value": b"x" * size}
         for offset in random.sample(range(5000), 1200)
     ]
-    reads = cut_into_reads(frame(spark, f"group_id string, {RECORD}", pending), *limits)
+    starts = [0, 0, log[0]["record_offset"], *random.sample(range(5000), 9), 5000]
+    positions = [(f"g{number}", "t", 0, start) for number, start in enumerate(starts)]
+    pending = [
+        {"group_id": group, **record}
+        for group, _, _, start in positions
+        for record in log
+        if record["record_offset"] >= start
+    ]
+    reads = cut_into_reads(frame(spark, RECORD, log), frame(spark, POSITION, positions), *limits)
     assert rows_of(reads) == greedy_reads(pending, *limits)
 
 

@@ -5,10 +5,10 @@ import pytest
 
 from recordflow import settings
 from recordflow.plans.index import all_jobs, plain_sql
-from recordflow.schemas import APPEND_ORDER, TABLES
+from recordflow.schemas import TABLES
 from tests.support import assert_same, run_sql, session_with, side_by_side
 
-LOG = ("topic_records", APPEND_ORDER)
+LOG = ("topic_records", ["appended_at"])
 DRAFTS = ("order_drafts", ["draft_id"])
 REQUESTS = ("order_requests", ["received_at", "request_id"])
 SCRAPES = ("scrape_bodies", ["scraped_at"])
@@ -18,7 +18,7 @@ GROWTH = {
     "purchases_publish": DRAFTS,
     "purchases_consume": LOG,
     "lines_publish": ("console_inputs", ["input_id"]),
-    "lines_consume": DRAFTS,
+    "lines_consume": ("topic_records", ["record_offset"]),
     "food_orders_publish": DRAFTS,
     "posts_publish": ("post_drafts", ["post_id"]),
     "posts_consume": LOG,
@@ -36,10 +36,15 @@ GROWTH = {
     "target_outages_stream": SCRAPES,
     "shop_orders_intake": REQUESTS,
     "shop_daily_revenue": REQUESTS,
+    "shop_notifications_stream": ("order_requests", ["received_at"]),
+    "product_price_history": ("catalog_pages", ["body_text"]),
+    "metrics_retain": ("metric_samples", ["sample_ts"]),
+    "topic_compact": LOG,
+    "topic_convert_stream": LOG,
 }
 
-# These columns say what the latest run changed about a position, so they depend on earlier runs.
-ABOUT_THE_RUN = ("saved_offset", "basis")
+# Every run numbers the blocks that it prints from 0.
+ABOUT_THE_RUN = ("ordinal", "block")
 
 
 @pytest.fixture(scope="module")
