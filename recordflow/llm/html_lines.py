@@ -39,7 +39,7 @@ _CLOSED_BY = {
     "tr": {"tr"},
 }
 
-# Words in a class, id or role that mark page furniture, and words that only describe a layout.
+# Words in a class, id or role that mark page furniture, only describe a layout, or name a story.
 _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar "
     "header masthead banner footer contentinfo copyright "
@@ -49,6 +49,9 @@ _FURNITURE_WORDS = frozenset(
     "share sharing social comment comments reply replies".split()
 )
 _LAYOUT_WORDS = frozenset("has with without no tag category".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+_MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -82,11 +85,16 @@ class Line:
 def page_lines(html: str) -> list[Line]:
     """The lines of a page in order. Broken markup is read as far as it makes sense."""
     parser = _LineParser()
-    parser.feed(html)
+    parser.feed(shorten_references(html))
     parser.close()
     return parser.lines
 
 
+def shorten_references(html: str) -> str:
+    """The same page without numeric references of thousands of digits, which Python won't read."""
+    return _LONG_REFERENCE.sub(r"&#\1", html)
+
+
 class _LineParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -134,6 +142,10 @@ class _LineParser(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def close(self) -> None:
+        # Browsers drop a tag or comment that never ends. The base class would take quadratic time
+        # to hand it on as text.
+        if _MARKUP_START.match(self.rawdata):
+            self.rawdata = ""
         super().close()
         self._end_line()
         for element in self._open:
@@ -162,13 +174,14 @@ class _LineParser(HTMLParser):
         hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
         if tag in _NOT_SHOWN or (hidden and tag != "body"):
             return "hidden"
-        # An article's headline may sit in its header, and some sites wrap whole pages in a form.
-        headline = outer.excluded == "header" and outer.article and tag in HEADINGS
-        wrapped = outer.excluded == "form" and tag in ("main", "article")
-        if outer.excluded and not headline and not wrapped:
+        # A story's headline may sit in its header, and some sites wrap whole pages in a form.
+        headline = outer.excluded == "story header" and tag in HEADINGS
+        wrapped = outer.excluded == "form" and tag == "article"
+        declared = outer.excluded != "hidden" and "main" in (tag, attrs.get("role"))
+        if outer.excluded and not (headline or wrapped or declared):
             return outer.excluded
         if tag in _FURNITURE:
-            return tag
+            return "story header" if tag == "header" and outer.article else tag
         if tag == "article" and outer.article:
             return "comment"
         if not attrs or tag in ("html", "body", "main") or self._depths["pre"]:
@@ -178,5 +191,6 @@ class _LineParser(HTMLParser):
         for name in " ".join(attrs.get(kind) or "" for kind in kinds).split():
             words = {word.lower() for word in _NAME_WORD.findall(name)}
             if (found := words & _FURNITURE_WORDS) and not words & _LAYOUT_WORDS:
-                return min(found)
+                of_story = outer.article or words & _STORY_WORDS
+                return "story header" if found == {"header"} and of_story else min(found)
         return None

@@ -24,6 +24,8 @@ from recordflow.llm.text import decoded, for_python
 _MARKUP_BONUS = 8
 # A headline belongs to a region that begins at most this many lines below it.
 _HEADLINE_REACH = 3
+# An unmarked element beside or in a region goes on with it if it has this share of its dense text.
+_LEAST_PART = 0.25
 
 
 def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
@@ -81,19 +83,34 @@ def _content(lines: Sequence[Line], dense: Sequence[int]) -> list[Line]:
     def has_headline(region: Element) -> bool:
         return max(0, region.first_line - _HEADLINE_REACH) <= headline < region.end_line
 
-    weights: Counter[Element] = Counter()
+    def weight(region: Element) -> int:
+        return chars[region] * _MARKUP_BONUS ** ((region.tag == "article") + has_headline(region))
+
+    def continues(other: Element, region: Element) -> bool:
+        """Whether elements side by side are parts of one text, by markup or by their lines."""
+        if other.parent is not region.parent or "article" in (other.tag, region.tag):
+            return False
+        alike = (other.tag, other.classes) == (region.tag, region.classes)
+        if alike and (other.tag == "section" or other.classes):
+            return True
+        inside = lines[other.first_line : other.end_line]
+        only_paragraphs = all(line.text and line.block.tag == "p" for line in inside)
+        return only_paragraphs and chars[other] >= _LEAST_PART * chars[region]
+
+    chars: Counter[Element] = Counter()
     for number in dense:
-        home = homes[number]
-        bonus = _MARKUP_BONUS ** ((home.tag == "article") + has_headline(home))
-        weights[home] += len(lines[number].text) * bonus
-    best = max(weights, key=weights.__getitem__)
-    regions = [home for home in weights if home is best or _continues(home, best)]
+        chars[homes[number]] += len(lines[number].text)
+    best = max(chars, key=weight)
+    regions = [home for home in chars if home is best or continues(home, best)]
 
     chosen = {headline} if any(map(has_headline, regions)) else set()
     is_dense = set(dense)
     for region in regions:
         numbers = range(region.first_line, region.end_line)
-        core = [number for number in numbers if number in is_dense]
+        # Text that is nested more deeply, as in a thread of comments, does not extend the region.
+        large = (homes[n] for n in numbers if chars[homes[n]] >= _LEAST_PART * chars[region])
+        parts = {region, *(home for home in large if home.parent is region)}
+        core = [n for n in numbers if n in is_dense and homes[n] in parts]
         for number in numbers:
             # Short paragraphs at either end are sparse, but they stand beside the dense ones.
             block = lines[number].block
@@ -116,12 +133,6 @@ def _container(block: Element, known: dict[Element, Element]) -> Element:
     return found
 
 
-def _continues(other: Element, region: Element) -> bool:
-    """Whether two elements are sections of one text, since they stand side by side as equals."""
-    alike = (other.parent, other.tag, other.classes) == (region.parent, region.tag, region.classes)
-    return alike and region.tag != "article" and (region.tag == "section" or bool(region.classes))
-
-
 def _is_text(line: Line) -> bool:
     """False for furniture and for lists of links."""
     running_text = line.block.tag == "p" or line.block.tag in HEADINGS

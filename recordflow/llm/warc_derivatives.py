@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from recordflow.llm.html_lines import BLOCKS
+from recordflow.llm.html_lines import BLOCKS, shorten_references
 from recordflow.llm.text import for_python
 from recordflow.llm.warc import Message, digest, digest_matches
 
@@ -202,12 +202,16 @@ def _read_page(page: str) -> tuple[str, str | None, list[str]]:
     def replace(markup: re.Match[str]) -> str:
         tag = (markup[2] or "").lower()
         if tag == "a" and (target := _HREF.search(markup[0])):
-            links.append(html.unescape(target[target.lastindex]))
+            links.append(_unescape(target[target.lastindex]))
         elif tag == "title":
             titles.append(markup)
         return "\0" if tag in BLOCKS or tag == "title" else ""
 
-    blocks = html.unescape(_MARKUP.sub(replace, page)).split("\0")
+    blocks = _unescape(_MARKUP.sub(replace, page)).split("\0")
     lines = filter(None, (" ".join(block.split()) for block in blocks))
     title = page[titles[0].end() : titles[1].start()] if len(titles) > 1 else None
-    return "\n".join(lines), title and " ".join(html.unescape(title).split()), links
+    return "\n".join(lines), title and " ".join(_unescape(title).split()), links
+
+
+def _unescape(text: str) -> str:
+    return html.unescape(shorten_references(text))

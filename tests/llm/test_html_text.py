@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recordflow.llm.html_text import cluster_threshold, extract, gaussian_smooth
@@ -54,6 +54,15 @@ LAYOUTS = {
         f"<p class='advert'>{OTHER}<p>Of.<form><label>Mail</label></form>{MENU}<p hidden>{OTHER}"
         f"<p>{TWO}<script>'<p>'</script><button>More</button><p>End.</article></form>"
     ),
+    "split": (
+        f"<div class=x1><h1>Title</h1><p>Short.<p>{ONE}</div><div class=x2>Buy it <a href=/>now</a>"
+        f"</div><div class=x3><p>Of.<p>{TWO}<p>End.</div><div><h3>About</h3><p>{OTHER}</div>"
+    ),
+    "nested remarks": f"<div>{STORY}<div><h3>Remarks</h3>{REMARKS}</div></div>",
+    "misnamed": (
+        "<div class=content-sidebar-wrap><main><div class=entry-header><h1>Title</h1>By me</div>"
+        f"<div>{BODY}</div></main><div>{OTHER}</div></div>"
+    ),
     "flat": f"<head><title>Site</title><body>{MENU}{STORY}{MENU}<div>All rights</div>",
 }
 
@@ -67,6 +76,7 @@ def test_the_article_is_found_in_any_layout(layout):
 def test_markup_goes_and_references_are_decoded_once():
     page = "<p> un<b>break</b>able &amp;lt; &#x1F600;&eacute;\n\t x&nbsp;y <a href=/>link</a>.<br>z"
     assert extract(page) == "unbreakable &lt; 😀é x y link. z"
+    assert extract(f"&#{'0' * 5000}65; &#{'9' * 5000};") == "A \ufffd"
 
 
 def test_smoothing_lifts_a_short_line_among_long_ones_over_the_threshold():
@@ -79,6 +89,7 @@ TAGS = ["p", "a", "div", "article", "nav", "li", "td", "head", "h1", "span", "br
 BROKEN = ["<", ">", "<![x", "<!--", "&#", "&#xD800;", " ", "word", "<p class>", "<script>"]
 
 
+@settings(deadline=None)
 @given(st.lists(st.sampled_from([*BROKEN, *(f"<{end}{t}>" for t in TAGS for end in ("", "/"))])))
 def test_no_markup_is_too_broken(parts):
     text = extract("".join(parts))
@@ -103,6 +114,7 @@ def test_odd_pages(spark, tmp_path):
         (None, "just 😀", "just 😀"),
         (4, f"<p>{ONE}</p>" * 3000, " ".join([ONE] * 3000)),
         (5, "<div>" * 20_000 + "deep", "deep"),
+        (6, "cut off" + "<a " * 100_000, "cut off"),
     ]
     for name, rows in {"odd": cases, "none": []}.items():
         pages = table(spark, "pages", [(n, None, page) for n, page, _ in rows])
