@@ -14,9 +14,12 @@ from recordflow.llm.mixing import Mixture, mix_sources, repeating_weights
 from recordflow.llm.packing import pack_sequences
 from recordflow.llm.sharding import assign_shards
 from recordflow.llm.simhash import near_duplicate_groups
+from recordflow.llm.syncmers import shared_passages
 from recordflow.llm.tables import read_corpus
 from recordflow.llm.text import hex64, utf8
 from recordflow.llm.urls import ALLOW, BLOCK, UrlRule, judge_urls, seeds_by_name
+from recordflow.llm.warc import read_warc
+from recordflow.llm.warc_derivatives import derive_records
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -36,6 +39,16 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", hex64("fingerprint"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the passages that documents share with an earlier one, and where they stand in both."""
+    return shared_passages(read_corpus(spark, data_dir, "documents"))
+
+
+def archive_derivatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive metadata and plain-text records from the WARC files in the folder ``crawl``."""
+    return derive_records(read_warc(spark, f"{data_dir}/crawl"))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language with a model that never saw the ``held_out`` fifth."""
     docs = read_corpus(spark, data_dir, "documents")

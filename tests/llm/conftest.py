@@ -9,9 +9,9 @@ from tests.llm.corpus import odd_documents, table
 
 
 @pytest.fixture(scope="session")
-def corpus_data(sample_data: str) -> str:
+def corpus_data(data_root: str) -> str:
     """Sample tables with a thousand documents."""
-    return os.path.join(os.path.dirname(sample_data), "sf0.01")
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

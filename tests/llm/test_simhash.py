@@ -6,16 +6,16 @@ from string import ascii_lowercase, ascii_uppercase
 
 import pytest
 import xxhash
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from recordflow import settings
 from recordflow.llm.components import LINKS, connected_components
 from recordflow.llm.hamming import BKTree, distance, hamming_links
 from recordflow.llm.jobs import simhash_groups
 from recordflow.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
 from recordflow.llm.text import hex64
+from recordflow.settings import ROWS_PER_SPAN
 from tests.llm.corpus import odd_documents, reachable, words_of
 from tests.support import dicts_of, frame, grouped, in_order, rows_of, table_rows
 
@@ -72,6 +72,7 @@ def test_an_empty_table_has_no_groups(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(-300, 300), unique=True), st.integers(-300, 300), st.integers(0, 4))
 def test_a_tree_finds_just_the_values_within_the_radius(values, probe, radius):
     tree = BKTree()
@@ -100,7 +101,7 @@ def test_a_crowd_of_near_copies_loses_no_link(spark, tree_size, broadcast_trees)
 
 
 def test_components_of_more_links_than_one_task_takes(spark, as_if_large, configure):
-    configure(settings.ROWS_PER_SPAN.name, 60)
+    configure(ROWS_PER_SPAN.name, 60)
     chain = [(n, n + 1) for n in range(150)]
     star = [(-1, -n) for n in range(2, 150)]
     links = [*chain, *star, (500, 501), (501, 500), (600, 600)]

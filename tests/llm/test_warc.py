@@ -10,6 +10,7 @@ import json
 
 import pytest
 
+from recordflow.llm.jobs import archive_derivatives
 from recordflow.llm.warc import Message, read_warc, write_warc
 from recordflow.llm.warc_derivatives import derivatives, derive_records
 from tests.support import dicts_of, frame, in_order, rows_of
@@ -125,7 +126,8 @@ def test_written_archives_read_back_byte_for_byte(spark, tmp_path, compression):
 def test_damage_in_an_archive_is_reported_and_spares_the_other_records(spark, tmp_path):
     first, second, third = (response(b"text", HTML, name=name) + b"\r\n\r\n" for name in "abc")
     members = [gzip.compress(part) for part in (first, b"stray bytes\r\n", second, third)]
-    (tmp_path / "crawl.warc.gz").write_bytes(b"".join(members)[:-40])
-    rows = dicts_of(derive_records(read_warc(spark, str(tmp_path))))
+    (tmp_path / "crawl").mkdir()
+    (tmp_path / "crawl" / "one.warc.gz").write_bytes(b"".join(members)[:-40])
+    rows = dicts_of(archive_derivatives(spark, str(tmp_path)))
     assert {row["refers_to"] for row in rows if not row["error"]} == {"<urn:x:a>", "<urn:x:b>"}
     assert sum(bool(row["error"]) for row in rows) == 2
