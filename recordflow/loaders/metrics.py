@@ -12,6 +12,7 @@ from recordflow.functions.sample_lines import label_map
 from recordflow.operators.scrapes import parse_scrapes, scraped_samples
 from recordflow.operators.series import SAMPLE, finite, merge_samples, with_label_text
 from recordflow.sources.batches import BatchTable, MergeTable
+from recordflow.sources.stored import DayTable
 
 SAMPLE_SCHEMA = (
     "job_name string, instance_name string, metric_name string, label_text string, "
@@ -21,21 +22,29 @@ RETENTION = 200 * HOUR
 
 
 class SampleCollector:
-    """The samples of every scrape loaded so far, with malformed lines in a folder of their own."""
+    """The samples of every scrape loaded so far, with malformed lines in a folder of their own.
+
+    A ledger has one row for each loaded scrape, and a load reads only the days of its own scrapes.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._lines = BatchTable(
             spark,
-            path,
+            f"{path}/lines",
             f"scrape_id bigint, line_no bigint, {SAMPLE_SCHEMA}, labels map<string, string>, "
-            "line string, outcome string",
+            "scraped_at timestamp, line string, outcome string",
             partition_by=["outcome"],
         )
+        ledger = "scrape_id bigint, scraped_at timestamp"
+        self._ledger = DayTable(spark, f"{path}/ledger", ledger, "scraped_at")
 
     def load(self, scrapes: DataFrame) -> None:
         """Parse and store the scrapes that were not loaded before."""
         identity = ["scrape_id"]
-        lines = parse_scrapes(self._lines.missing(scrapes.dropDuplicates(identity), identity))
+        # A load enters the one before it, so the ledger is never ahead of the lines or left behind.
+        for last in self._lines.batch_ids()[-1:]:
+            self._ledger.append(self._lines.read([last]).to(self._ledger.schema).distinct(), last)
+        lines = parse_scrapes(self._ledger.missing(scrapes.dropDuplicates(identity), identity))
         well_formed = F.col("well_formed")
         stored = {
             "labels": label_map("label_text"),
@@ -46,7 +55,8 @@ class SampleCollector:
 
     def samples(self) -> DataFrame:
         """One row per sample line. ``labels`` maps each label's name to its unescaped text."""
-        return self._lines.read().where(F.col("outcome") == "sample").drop("line", "outcome")
+        samples = self._lines.read().where(F.col("outcome") == "sample")
+        return samples.drop("scraped_at", "line", "outcome")
 
     def quarantined(self) -> DataFrame:
         """One row per malformed line."""

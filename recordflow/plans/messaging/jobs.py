@@ -21,7 +21,7 @@ from recordflow.sources.lines import lines_from_column, lines_from_files
 from recordflow.sources.stored import write_report
 from recordflow.sources.tables import read_table, read_topic
 from recordflow.sources.topics import TopicStore
-from recordflow.sources.workspace import new_folder
+from recordflow.sources.workspace import new_folder, stage
 from recordflow.streaming.chat import ChatFanOut, ChatSessions
 from recordflow.streaming.readers import JsonTracker, LinePrinter
 
@@ -225,4 +225,5 @@ def _typed_lines(
     spark: SparkSession, data_dir: str, program: str, keep_empty: bool = True
 ) -> DataFrame:
     inputs = read_table(spark, data_dir, "console_inputs").where(F.col("program_name") == program)
-    return lines_from_column(inputs, "typed_text", keep_empty)
+    # Numbering reads the lines several times, and the texts should be split only once.
+    return stage(lines_from_column(inputs, "typed_text", keep_empty))

@@ -45,7 +45,6 @@ class BatchTable:
         schema: StructType | str,
         *,
         partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
         compression: str = "snappy",
     ) -> None:
         if compression not in COMPRESSIONS:
@@ -54,7 +53,6 @@ class BatchTable:
         self.path = path
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = partition_by
-        self._file_format = file_format
         self._compression = compression
         self._complete: set[str] = set()
         self._own_current: dict[int, folders.OwnFolder] = {}
@@ -96,11 +94,10 @@ class BatchTable:
         folder = folders.OwnFolder(self.spark, self.path, f"batch={batch_id:06d}{replacing}")
         (
             rows.to(self.schema)
-            .write.format(self._file_format)
-            .partitionBy(list(self._partition_by))
+            .write.partitionBy(list(self._partition_by))
             .option("compression", self._compression)
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .save(folder.path, mode="append")
+            .parquet(folder.path, mode="append")
         )
         for number in [number for number in self._own_current if number in replaces]:
             self._own_replaced[self._own_current.pop(number)] = time.monotonic()
@@ -126,7 +123,7 @@ class BatchTable:
         ]
         with_folder = StructType([*self.schema, StructField("batch", StringType())])
         if paths:
-            rows = self.spark.read.load(paths, self._file_format, with_folder, basePath=self.path)
+            rows = self.spark.read.load(paths, "parquet", with_folder, basePath=self.path)
         else:
             rows = no_rows(self.spark, with_folder)
         number = F.substring_index("batch", "-", 1).cast("bigint")

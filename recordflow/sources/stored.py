@@ -114,6 +114,8 @@ class DayTable:
         self, rows: DataFrame, identity: Sequence[str], batch_id: int | None = None
     ) -> DataFrame:
         """Those of ``rows`` whose ``identity`` no other batch has stored on any of their days."""
+        if not self.days():
+            return rows
         stored = self.read_days(self._days_of(rows), without_batch=batch_id)
         return rows.join(stored.select(*identity).distinct(), list(identity), "left_anti")
 
@@ -156,8 +158,8 @@ class DayTable:
         """
         columns = self.schema.names
 
-        def net(*parts: DataFrame) -> DataFrame:
-            return parts[0].union(parts[1]).groupBy(columns).agg(F.sum("_count").alias("_count"))
+        def net(some: DataFrame, others: DataFrame) -> DataFrame:
+            return some.union(others).groupBy(columns).agg(F.sum("_count").alias("_count"))
 
         def counted(rows: DataFrame, count: int) -> DataFrame:
             return rows.select(*columns, F.lit(count).alias("_count"))
