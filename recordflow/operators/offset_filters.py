@@ -22,16 +22,13 @@ def covering(ranges: DataFrame, first: Column | None = None, last: Column | None
     A bound that is null or not given is open, and a table without partitions stands for whole
     topics. Too many ranges are joined into one per partition, then per topic, then into one.
     """
-    bounds = {"first": (first, _LEAST), "last": (last, _GREATEST)}
-    closed = ranges.withColumns(
-        {name: F.coalesce(F.lit(bound), F.lit(end)) for name, (bound, end) in bounds.items()}
-    )
-    keys = [name for name in (*PARTITION, "first") if name in closed.columns]
-    while True:
-        hulls = closed.groupBy(keys).agg(F.min("first").alias("low"), F.max("last").alias("high"))
-        if len(found := hulls.take(MAX_RANGES + 1)) <= MAX_RANGES:
-            return _any_of(found)
-        keys.pop()
+    keys = [name for name in PARTITION if name in ranges.columns]
+    low, high = F.coalesce(F.lit(first), F.lit(_LEAST)), F.coalesce(F.lit(last), F.lit(_GREATEST))
+    hulls = ranges.select(*keys, low.alias("low"), high.alias("high"))
+    while len(found := hulls.take(MAX_RANGES + 1)) > MAX_RANGES:
+        hulls = hulls.groupBy(keys).agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        keys = keys[:-1]
+    return _any_of(found)
 
 
 def already_read(positions: DataFrame) -> Column:
@@ -43,7 +40,7 @@ def already_read(positions: DataFrame) -> Column:
 
 def _any_of(ranges: list[Row]) -> Column:
     # One SQL text spares a call into the JVM for every term, and is parsed into a balanced tree.
-    return F.expr(" OR ".join(f"({_condition(row.asDict())})" for row in ranges) or "false")
+    return F.expr(" OR ".join(sorted({_condition(row.asDict()) for row in ranges})) or "false")
 
 
 def _condition(span: dict) -> str:

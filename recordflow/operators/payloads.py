@@ -99,20 +99,21 @@ def payload_leaves(records: DataFrame, keep: Sequence[str]) -> DataFrame:
     ``text_value`` or ``number_value``. A value that is too deep or too long for Spark's parser
     gives one row of the kind ``over_limit``, so that it is not lost unnoticed.
     """
-    readable = F.col("document").isNotNull() | doc.is_over_limit("record_value")
-    parsed = doc.with_document(records, "record_value").where(readable)
+    parsed = doc.with_document(records, "record_value")
+    unparsed = F.when(F.col("document").isNull(), F.col("record_value")).alias("unparsed")
     # Most values are flat objects, whose members Spark's generated code can take apart by itself.
     # Any other value goes on whole, and only then is it carried along with the exploded rows.
     split = parsed.withColumn("members", doc.members("document"))
     whole = F.when(F.size("members") > 0, None).otherwise(F.col("document")).alias("whole")
     top = (
-        split.select(*keep, whole, "members")
-        .select(*keep, "whole", F.explode_outer("members"))
+        split.select(*keep, unparsed, whole, "members")
+        .select(*keep, "unparsed", "whole", F.explode_outer("members"))
         .withColumn("pointer", F.coalesce(_pointer_step(F.col("key")), F.lit("")))
         .withColumn("node", F.coalesce("value", "whole"))
     )
     here, nested = F.struct("pointer", "node"), doc.type_of("node").isin("object", "array")
-    found = F.when(nested, _leaves_under(here)).otherwise(F.array(here))
+    is_reported = F.col("node").isNotNull() | doc.is_over_limit("unparsed")
+    found = F.when(nested, _leaves_under(here)).when(is_reported, F.array(here))
     leaves = top.select(*keep, F.inline(found))
     kind = F.col("kind")
     text, number = (F.try_variant_get("node", "$", sql_type) for sql_type in ("string", "double"))

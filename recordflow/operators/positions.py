@@ -58,7 +58,7 @@ def read_from(records: DataFrame, positions: DataFrame) -> DataFrame:
     reads the whole partition.
     """
     starts = positions.select(*GROUP_PARTITION, "next_offset")
-    wanted = records.where(covering(starts, first=F.col("next_offset")))
+    wanted = records.where(covering(starts, F.col("next_offset")))
     pending = lookup_join(wanted, starts, PARTITION).where(is_pending())
     return pending.select("group_id", *records.columns)
 
