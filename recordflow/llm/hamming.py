@@ -3,8 +3,8 @@
 Cut the bits into ``radius + 1`` blocks, and two fingerprints within the radius agree on a whole
 block. So a *shard* holds the fingerprints that have the same ``bits`` under a ``mask``, and a
 fingerprint need only search the trees of its own shards. A crowded shard is cut again in the same
-way on the bits outside its mask. That bounds every tree, whether the crowd comes from the size of
-the corpus or from one huge family of near copies, and it loses no link.
+way on the bits in which its members differ. That bounds every tree, whether the crowd comes from
+the size of the corpus or from one huge family of near copies, and it loses no link.
 """
 
 from __future__ import annotations
@@ -98,14 +98,18 @@ def _shards(fingerprints: DataFrame, radius: int, tree_size: int) -> DataFrame:
         return pa.array(cut, pa.list_(pa.int64()))
 
     settled = []
+    agreed = F.bitwise_not(F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint")))
     uncut = fingerprints.withColumn("finer", F.lit(_finer_masks(0, radius)).cast("array<bigint>"))
     while True:
         members = uncut.select("fingerprint", F.explode("finer").alias("mask"))
         members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        crowded = members.groupBy(*_SHARD).count().where(F.col("count") > tree_size)
+        # Crowded shards that hold the same family are cut into the same parts.
+        members = members.distinct() if settled else members
+        sizes = members.groupBy(*_SHARD).agg(F.count("*").alias("size"), agreed.alias("agreed"))
+        crowded = sizes.where(F.col("size") > tree_size)
         if crowded.isEmpty():
             break
-        crowded = stage(crowded.select(*_SHARD, finer("mask").alias("finer")))
+        crowded = stage(crowded.select(*_SHARD, finer("agreed").alias("finer")))
         members = stage(lookup_join(members, crowded, _SHARD, "left"))
         settled.append(members.where(F.col("finer").isNull()).drop("finer"))
         uncut = members.where(F.col("finer").isNotNull())
