@@ -124,8 +124,8 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
         for batch in batches:
             encoder, rows = encoder or TextEncoder(shared.value), []
             names = zip(batch["doc_id"].to_pylist(), batch["source"].to_pylist())
-            for (doc_id, source), text in zip(names, decoded(batch["text"])):
-                ids = np.append(encoder.encode(text), end_id).astype(id_type)
+            for (doc_id, source), own in zip(names, encoder.encode(list(decoded(batch["text"])))):
+                ids = np.append(own, end_id).astype(id_type)
                 rows.append((doc_id, split, totals[source], len(ids), source, ids.tobytes()))
                 totals[source] += len(ids)
             yield _batch(rows, _TOKENIZED)

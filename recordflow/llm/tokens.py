@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cached_property
+from itertools import compress, pairwise
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -17,6 +19,8 @@ from tokenizers import Tokenizer
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+"
 # Unlike Unicode, Python takes the four ASCII separators for white space.
 _WHITE_RUN = re.compile(r"[^\S\x1c-\x1f][^\S\x1c-\x1f]+")
+# The bytes with which a white-space character can begin in UTF-8.
+_MAY_BE_WHITE = np.isin(np.arange(256), list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3"))
 
 
 class TextEncoder:
@@ -30,14 +34,21 @@ class TextEncoder:
         parts = json.loads(definition)
         self._definition = definition
         self._added = [token["content"] for token in parts["added_tokens"]]
-        self._fast = _as_tiktoken(parts) if _is_plain_byte_level(parts) else None
-
-    def encode(self, text: str) -> np.ndarray:
-        """The ids of a whole text."""
-        if self._fast is None or any(token in text for token in self._added):
-            return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        encoded = [self._fast.encode_to_numpy(part) for part in _cut_white_runs(text)]
-        return np.concatenate(encoded)
+        self._fast = _ByteLevelEncoder(parts["model"]) if _is_plain_byte_level(parts) else None
+
+    def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        """The ids of each whole text. The more texts there are, the more words they share."""
+        plain = [self._is_plain(text) for text in texts]
+        fast = self._fast.encode(list(compress(texts, plain))) if any(plain) else None
+        for text, is_plain in zip(texts, plain):
+            if is_plain:
+                yield next(fast)
+            else:
+                encoding = self._tokenizer.encode(text, add_special_tokens=False)
+                yield np.array(encoding.ids, np.uint32)
+
+    def _is_plain(self, text: str) -> bool:
+        return bool(self._fast) and not any(token in text for token in self._added)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -47,11 +58,64 @@ class TextEncoder:
         return tokenizer
 
 
+class _ByteLevelEncoder:
+    """Encodes each different word of a batch once.
+
+    A *word* reaches from the start of a text or one of :func:`_word_starts` up to the next. No
+    token crosses its ends, so it has the same ids wherever it stands.
+    """
+
+    def __init__(self, model: dict) -> None:
+        ranks = _byte_ranks(model)
+        self._token_bytes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
+        self._encoding = tiktoken.Encoding(
+            "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
+        data, bounds = _laid_out(pa.array([text.encode() for text in texts], pa.large_binary()))
+        is_cut = _word_starts(data, bounds)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        by_word, numbers = self._encode_words(words.dictionary), words.indices
+        spans = pairwise(np.searchsorted(cuts, bounds).tolist())
+        return (by_word.take(numbers[start:end]).values.to_numpy() for start, end in spans)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each word, from encoding the words end to end in a few long runs."""
+        data, bounds = _laid_out(words)
+        # The first word of a text might merge with the word before it, so it begins a new run.
+        breaks = bounds[~_word_starts(data, bounds)[bounds]]
+        runs = (data[start:end].tobytes().decode() for start, end in pairwise([0, *breaks]))
+        parts = (part for run in runs for part in _cut_white_runs(run))
+        ids = np.concatenate([self._encoding.encode_to_numpy(part) for part in parts])
+        firsts = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, side="right")
+        return pa.LargeListArray.from_arrays(firsts, ids)
+
+
 def vocabulary_size(definition: str) -> int:
     """The number of ids of a tokenizer."""
     return Tokenizer.from_str(definition).get_vocab_size()
 
 
+def _laid_out(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a new array of large binaries end to end, and the bounds of its values."""
+    _, offsets, data = values.buffers()
+    bounds = np.frombuffer(offsets, np.int64, len(values) + 1)
+    return np.frombuffer(data, np.uint8, bounds[-1]), bounds
+
+
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """True at each space that something other than white space follows within the same value."""
+    starts = np.zeros(len(data) + 1, bool)
+    spaces = np.flatnonzero(data[:-1] == ord(" "))
+    starts[spaces] = ~_MAY_BE_WHITE[data[1:][spaces]]
+    starts[bounds - 1] = False
+    return starts
+
+
 def _cut_white_runs(text: str) -> Iterator[str]:
     """Cut a text before the last character of each run of white space that a word follows."""
     start = 0
@@ -79,15 +143,12 @@ def _is_plain_byte_level(parts: dict) -> bool:
     return merged == list(range(256, 256 + len(merged)))
 
 
-def _as_tiktoken(parts: dict) -> tiktoken.Encoding:
+def _byte_ranks(model: dict) -> dict[bytes, int]:
     # Vocabularies spell a byte as its Latin-1 character, or from U+0100 on if that is not visible.
     invisible = [byte for byte in range(256) if byte == 32 or not chr(byte).isprintable()]
     to_latin1 = dict(enumerate(invisible, start=256))
-    ranks = {
+    return {
         token.translate(to_latin1).encode("latin-1"): number
-        for token, number in parts["model"]["vocab"].items()
-        if number < 256 + len(parts["model"]["merges"])
+        for token, number in model["vocab"].items()
+        if number < 256 + len(model["merges"])
     }
-    return tiktoken.Encoding(
-        "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
-    )

@@ -3,6 +3,7 @@
 import os
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pytest
@@ -48,21 +49,37 @@ def mixture_of(sequence):
     return counts
 
 
+def assert_agrees(encoder, tokenizer, texts):
+    found = [ids.tolist() for ids in encoder.encode(texts)]
+    assert found == [ids_of(tokenizer, text) for text in texts]
+
+
 @settings(max_examples=300, deadline=None)
-@given(parts=st.lists(FRAGMENTS | st.text()))
-def test_the_encoder_agrees_with_the_tokenizer(tokenizer, encoder, parts):
-    text = "".join(parts)
-    assert encoder.encode(text).tolist() == ids_of(tokenizer, text)
+@given(texts=st.lists(st.lists(FRAGMENTS | st.text()).map("".join)))
+def test_the_encoder_agrees_with_the_tokenizer(tokenizer, encoder, texts):
+    assert_agrees(encoder, tokenizer, texts)
+
+
+def test_a_text_has_the_same_ids_beside_any_other(tokenizer, encoder):
+    texts = ["".join(chars) for size in range(6) for chars in product(" \n\xa0's", repeat=size)]
+    assert_agrees(encoder, tokenizer, texts)
+    for pair in product(texts[:31], repeat=2):
+        assert_agrees(encoder, tokenizer, pair)
+
+
+def test_the_encoder_knows_every_kind_of_white_space(tokenizer, encoder):
+    spaces = [char for char in map(chr, range(0x3001)) if char.isspace()]
+    assert_agrees(encoder, tokenizer, [f"a{char} {char} {char}b {char}" for char in spaces])
 
 
 def test_the_encoder_agrees_on_very_long_texts_and_words(tokenizer, encoder):
-    for text in (prose(1, 20_000).replace("a ", "a \n\n  "), "ab" * 50_000, " " * 40_000 + "x"):
-        assert encoder.encode(text).tolist() == ids_of(tokenizer, text)
+    texts = prose(1, 20_000).replace("a ", "a \n\n  "), "ab" * 50_000, " " * 40_000 + "x"
+    assert_agrees(encoder, tokenizer, texts)
 
 
 def test_the_encoder_takes_other_kinds_of_tokenizer(tokenizer_file):
     other = Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json"))
-    assert TextEncoder(other.to_str()).encode("Two  Words").tolist() == ids_of(other, "Two  Words")
+    assert_agrees(TextEncoder(other.to_str()), other, ["Two  Words", ""])
 
 
 @settings(deadline=None)
