@@ -1,4 +1,4 @@
-"""Reduce a web page to lines of text, in one pass over the events of Python's HTML parser.
+"""Reduce a web page to lines of text, from the stream of events of Python's HTML parser.
 
 A line is the text between two block boundaries, whatever the line breaks in the source are. No
 document tree is built: a line only knows the chain of elements around it.
@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Collection
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -46,8 +47,10 @@ _FURNITURE_WORDS = frozenset(
     "sidebar aside complementary widget related "
     "ad ads advert adverts advertisement advertising sponsor sponsored promo "
     "cookie cookies consent notice alert popup modal dialog newsletter subscribe signup login "
-    "share sharing social comment comments reply replies".split()
+    "share sharing social comment comments commentlist disqus reply replies respond".split()
 )
+# Marks of furniture that sites also put on an element around the whole story.
+_MAY_WRAP_STORY = frozenset("form sidebar widget comment comments".split())
 _LAYOUT_WORDS = frozenset("has with without no tag category".split())
 _STORY_WORDS = frozenset("article entry post story".split())
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
@@ -55,6 +58,9 @@ _MARKUP_START = re.compile("<[a-zA-Z/!?]")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# The line and column of a start tag in the source.
+Position = tuple[int, int]
+
 
 @dataclass(eq=False)
 class Element:
@@ -70,6 +76,7 @@ class Element:
     excluded: str | None = None
     first_line: int = 0
     end_line: int = 0
+    position: Position = (0, 0)
 
 
 @dataclass(frozen=True)
@@ -81,13 +88,29 @@ class Line:
     tags: int
     block: Element
 
+    @property
+    def plain_chars(self) -> int:
+        """The number of characters outside links."""
+        return len(self.text) - self.link_chars
+
+    @property
+    def is_headline(self) -> bool:
+        return self.block.tag == "h1" and bool(self.text)
+
 
 def page_lines(html: str) -> list[Line]:
-    """The lines of a page in order. Broken markup is read as far as it makes sense."""
-    parser = _LineParser()
-    parser.feed(shorten_references(html))
-    parser.close()
-    return parser.lines
+    """The lines of a page in order. Broken markup is read as far as it makes sense.
+
+    Elements that look like furniture, but hold the headline and most of the text, only wrap the
+    story. A page with such wrappers is read a second time without regard to their marks.
+    """
+    html = shorten_references(html)
+    first = _LineParser().read(html)
+    if not first.around_headline or any(line.is_headline for line in first.lines):
+        return first.lines
+    second = _LineParser(wrappers=first.around_headline).read(html)
+    before, after = (sum(line.plain_chars for line in found.lines) for found in (first, second))
+    return second.lines if after > 2 * before else first.lines
 
 
 def shorten_references(html: str) -> str:
@@ -96,9 +119,11 @@ def shorten_references(html: str) -> str:
 
 
 class _LineParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, wrappers: Collection[Position] = ()) -> None:
         super().__init__(convert_charrefs=True)
         self.lines: list[Line] = []
+        self.around_headline: set[Position] = set()
+        self._wrappers = wrappers
         self._open = [Element("")]
         self._blocks = self._open.copy()
         self._depths: Counter[str] = Counter()
@@ -106,6 +131,11 @@ class _LineParser(HTMLParser):
         self._link_chars = self._tags = 0
         self._has_words = False
 
+    def read(self, html: str) -> _LineParser:
+        self.feed(html)
+        self.close()
+        return self
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             self._end_line()
@@ -116,7 +146,13 @@ class _LineParser(HTMLParser):
             return
         outer, named = self._open[-1], dict(attrs)
         element = Element(tag, named.get("class") or "", self._blocks[-1], outer.article)
-        element.excluded, element.first_line = self._exclusion(tag, named, outer), len(self.lines)
+        element.position, element.first_line = self.getpos(), len(self.lines)
+        element.excluded = self._exclusion(tag, named, outer)
+        if element.excluded in _MAY_WRAP_STORY:
+            if element.position in self._wrappers:
+                element.excluded = None
+            elif tag == "h1" and not self.around_headline:
+                self.around_headline = {around.position for around in self._open}
         if tag == "article":
             element.article = element
         self._open.append(element)
@@ -181,7 +217,8 @@ class _LineParser(HTMLParser):
         if outer.excluded and not (headline or wrapped or declared):
             return outer.excluded
         if tag in _FURNITURE:
-            return "story header" if tag == "header" and outer.article else tag
+            of_story = outer.article or self._depths["main"]
+            return "story header" if tag == "header" and of_story else tag
         if tag == "article" and outer.article:
             return "comment"
         if not attrs or tag in ("html", "body", "main") or self._depths["pre"]:

@@ -8,8 +8,11 @@ blurred flanks of the curve, decide where the text begins and ends.
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +29,13 @@ _MARKUP_BONUS = 8
 _HEADLINE_REACH = 3
 # An unmarked element beside or in a region goes on with it if it has this share of its dense text.
 _LEAST_PART = 0.25
+# The whole wording of headings above reader comments and above pointers to other stories.
+_APPENDIX_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:reader |user )?comments?|replies|kommentare|commentaires|comentarios)"
+    r"(?: ?\(\d+\))?:?|\d+ responses?|leave a (?:comment|reply)"
+    r"|(?:related|more) (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
 
 
 def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
@@ -45,13 +55,14 @@ def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
 
 def extract(html: str, sigma: float = 1.0) -> str:
     """The main text of one page."""
-    lines = page_lines(html)
+    lines = list(_blank_appendices(page_lines(html)))
     if not any(line.text for line in lines):
         return ""
     # Link text is how menus look dense, so it does not count.
-    ratios = np.log1p([(len(line.text) - line.link_chars) / max(line.tags, 1) for line in lines])
+    ratios = np.log1p([line.plain_chars / max(line.tags, 1) for line in lines])
     smoothed = gaussian_smooth(ratios, sigma)
-    dense = (smoothed >= cluster_threshold(smoothed)) & (ratios > 0)
+    mostly_plain = np.array([line.plain_chars > line.link_chars for line in lines])
+    dense = (smoothed >= cluster_threshold(smoothed)) & mostly_plain
     dense[ratios.argmax()] = True
     return " ".join(line.text for line in _content(lines, np.flatnonzero(dense).tolist()))
 
@@ -75,16 +86,25 @@ def cluster_threshold(values: np.ndarray) -> float:
     return float(threshold)
 
 
+def _blank_appendices(lines: Sequence[Line]) -> Iterator[Line]:
+    """Make furniture of what an ``_APPENDIX_HEADING`` heads, up to the next heading of its rank."""
+    rank, end = "", 0
+    for number, line in enumerate(lines):
+        tag = line.block.tag
+        if tag in HEADINGS and line.text and (number >= end or tag <= rank):
+            is_appendix = tag != "h1" and _APPENDIX_HEADING.fullmatch(line.text)
+            rank, end = tag, line.block.parent.end_line if is_appendix else 0
+        yield replace(line, text="", link_chars=0) if number < end else line
+
+
 def _content(lines: Sequence[Line], dense: Sequence[int]) -> list[Line]:
     known: dict[Element, Element] = {}
     homes = [_container(line.block, known) for line in lines]
-    headline = next((n for n, line in enumerate(lines) if line.block.tag == "h1" and line.text), -1)
-
-    def has_headline(region: Element) -> bool:
-        return max(0, region.first_line - _HEADLINE_REACH) <= headline < region.end_line
+    headlines = [number for number, line in enumerate(lines) if line.is_headline]
 
     def weight(region: Element) -> int:
-        return chars[region] * _MARKUP_BONUS ** ((region.tag == "article") + has_headline(region))
+        has_headline = _headline(region, lines, headlines) is not None
+        return chars[region] * _MARKUP_BONUS ** ((region.tag == "article") + has_headline)
 
     def continues(other: Element, region: Element) -> bool:
         """Whether elements side by side are parts of one text, by markup or by their lines."""
@@ -103,7 +123,10 @@ def _content(lines: Sequence[Line], dense: Sequence[int]) -> list[Line]:
     best = max(chars, key=weight)
     regions = [home for home in chars if home is best or continues(home, best)]
 
-    chosen = {headline} if any(map(has_headline, regions)) else set()
+    chosen = {_headline(region, lines, headlines) for region in regions} - {None}
+    above = min(region.first_line for region in regions) - 1
+    if not chosen and above >= 0 and _heads(lines[above].block, best):
+        chosen.add(above)
     is_dense = set(dense)
     for region in regions:
         numbers = range(region.first_line, region.end_line)
@@ -113,13 +136,38 @@ def _content(lines: Sequence[Line], dense: Sequence[int]) -> list[Line]:
         core = [n for n in numbers if n in is_dense and homes[n] in parts]
         for number in numbers:
             # Short paragraphs at either end are sparse, but they stand beside the dense ones.
-            block = lines[number].block
-            is_prose = block.article or block.tag in PROSE or block is region
-            if core[0] <= number <= core[-1] or (is_prose and homes[number] is region):
+            beside = homes[number] is region and _is_prose(lines[number], region)
+            if beside or core[0] <= number <= core[-1]:
                 chosen.add(number)
     return [lines[number] for number in sorted(chosen) if _is_text(lines[number])]
 
 
+def _headline(region: Element, lines: Sequence[Line], headlines: Sequence[int]) -> int | None:
+    """The first of the ``headlines`` in a region, or else the one just above it."""
+    place = bisect_left(headlines, region.first_line)
+    if place < len(headlines) and headlines[place] < region.end_line:
+        return headlines[place]
+    if not place or region.first_line - (above := headlines[place - 1]) > _HEADLINE_REACH:
+        return None
+    # A link above a text that begins with a heading of its own is the name of the site.
+    names_site = not lines[above].plain_chars and lines[region.first_line].block.tag in HEADINGS
+    return None if names_site else above
+
+
+def _heads(block: Element, region: Element) -> bool:
+    """Whether a block is a heading that opens the element around a region without markup."""
+    beside = block.tag in HEADINGS and block.parent is region.parent and region.tag != "article"
+    return beside and block.first_line == block.parent.first_line
+
+
+def _is_prose(line: Line, region: Element) -> bool:
+    """Whether a line at the edge of a region belongs to its text, unlike a row of links."""
+    block = line.block
+    if block.article or block.tag in HEADINGS:
+        return True
+    return (block.tag in PROSE or block is region) and line.link_chars <= line.plain_chars
+
+
 def _container(block: Element, known: dict[Element, Element]) -> Element:
     """The article around a block, or else the nearest element that groups several lines."""
     passed, element = [], block.article or block
@@ -136,4 +184,4 @@ def _container(block: Element, known: dict[Element, Element]) -> Element:
 def _is_text(line: Line) -> bool:
     """False for furniture and for lists of links."""
     running_text = line.block.tag == "p" or line.block.tag in HEADINGS
-    return bool(line.text) and (running_text or 2 * line.link_chars <= len(line.text))
+    return bool(line.text) and (running_text or line.link_chars <= line.plain_chars)

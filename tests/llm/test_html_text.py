@@ -21,6 +21,7 @@ ARTICLE = f"Title Short. {ONE} Of. {TWO} End."
 BODY = f"<p>Short.</p><p>{ONE}</p><p>Of.</p><p>{TWO}</p><p>End.</p>"
 STORY = f"<h1>Title</h1>{BODY}"
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>Section {n}</a></li>" for n in range(8)) + "</ul>"
+LINKS = "<p><a href=/>Home</a> | <a href=/about>About</a> | <a href=/terms>Terms</a></p>"
 REMARKS = f"<div><p>Name</p><p>{OTHER}</p></div>" * 9
 
 LAYOUTS = {
@@ -64,6 +65,31 @@ LAYOUTS = {
         f"<div>{BODY}</div></main><div>{OTHER}</div></div>"
     ),
     "flat": f"<head><title>Site</title><body>{MENU}{STORY}{MENU}<div>All rights</div>",
+    "linked site name": f"<div><h1><a href=/>Site</a></h1></div><div><h2>Title</h2>{BODY}</div>",
+    "two headlines": (
+        f"<div><h1>Site</h1>{MENU}</div><div><h1>Title</h1><div>{BODY}</div></div>"
+        f"<div><p>Name<p>{OTHER * 9}</div>"
+    ),
+    "heading apart": f"{MENU}<div><h2>Title</h2><div>{BODY}</div></div><div>All rights</div>",
+    "header in main": f"{MENU}<main><header><h1>Title</h1>By me</header>{BODY}</main>",
+    "rows of links": f"<body>{LINKS}{STORY}{LINKS}",
+    "headed remarks": f"<div>{STORY}</div><div><h3>9 comments</h3>{f'<p>{OTHER * 9}' * 9}</div>",
+    "remarks in the article": (
+        f"<article>{STORY}<h2>Comments (2)</h2><h3>Name</h3><p>{OTHER}<p>{OTHER}</article>"
+    ),
+    "pointers between sections": (
+        f"<article><h1>Title</h1><p>Short.<p>{ONE}<h2>Related posts</h2><p>{OTHER}"
+        f"<h2>Of.</h2><p>{TWO}<p>End.</article>"
+    ),
+    "in a form": f"<form><div>{MENU}</div><div>{STORY}</div><div>All rights</div></form>",
+    "in an article": f"<article><nav>{MENU}</nav><article>{STORY}</article></article>",
+    "in a widget": (
+        f"<div class=widget><div class='post comments-open'>{STORY}<p class=ad>Buy</div></div>"
+        f"<div class=widget><p>{OTHER * 9}</div><div>All rights</div>"
+    ),
+    "headline in a sidebar": (
+        f"<div class=sidebar><h1>About</h1><p>{OTHER}</div><div><h2>Title</h2>{BODY}</div>"
+    ),
 }
 
 
