@@ -14,8 +14,10 @@ import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import BinaryIO
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,23 +77,30 @@ def digest_matches(declared: str | None, data: bytes) -> bool | None:
     return value.rstrip("=") in (actual.hex(), in_base_32.rstrip("="))
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, path: str, whole_file_bytes: int = 64 << 20) -> DataFrame:
     """Every ``record`` of the plain or gzipped archives at ``path``, with its ``file``.
 
-    A task holds one file, of at most 2 GB as stored, and unpacks it a few records at a time. Bytes
-    that are no record, and what is left of a file that breaks off, come out as a record of their
-    own, so that whoever parses the records reports them.
+    Spark hands a task a file of up to ``whole_file_bytes`` in one piece. A larger one the task
+    streams itself through Arrow's file systems (local, HDFS, S3, GCS, Azure), so it holds a few
+    records at a time whatever the size. For storage that only Spark can open, raise the limit;
+    Spark's own is 2 GB.
+
+    Bytes that are no record, and what is left of a file that breaks off, come out as records of
+    their own, so that whoever parses the records reports them. A failed read fails the task.
     """
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch["path"].to_pylist(), batch["content"]):
-                for records in _in_batches(_records(content.as_py())):
-                    yield pa.record_batch({"file": [file] * len(records), "record": records})
+                with io.BufferedReader(_open(file, content)) as stream:
+                    for records in _in_batches(_records(stream)):
+                        yield pa.record_batch({"file": [file] * len(records), "record": records})
 
     files = spark.read.format("binaryFile").load(path)
-    contents = files.select("path", for_python("content").alias("content"))
-    return contents.mapInArrow(split, "file string, record binary")
+    is_small = F.col("length") <= whole_file_bytes
+    whole = files.where(is_small).select("path", for_python("content").alias("content"))
+    both = whole.unionByName(files.where(~is_small).select("path"), allowMissingColumns=True)
+    return both.mapInArrow(split, "file string, record binary")
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None:
@@ -103,26 +112,32 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> None
     present.write.text(path, compression=compression, lineSep=_RECORD_END)
 
 
-def _records(content: bytes) -> Iterator[bytes]:
-    stream: BinaryIO = io.BytesIO(content)
-    if content.startswith(_GZIP_MAGIC):
-        stream = gzip.open(stream)
-    lines: list[bytes] = []
+def _open(file: str, content: pa.BinaryScalar) -> pa.NativeFile:
+    if content.is_valid:
+        return pa.BufferReader(content.as_buffer())
+    uri = quote(re.sub("^s3a:", "s3:", file), safe=":/@")
+    file_system, path = FileSystem.from_uri(uri)
+    return file_system.open_input_stream(path, compression=None, buffer_size=_BATCH_BYTES)
+
+
+def _records(stored: io.BufferedReader) -> Iterator[bytes]:
+    stream = gzip.open(stored) if stored.peek(2).startswith(_GZIP_MAGIC) else stored
+    head = bytearray()
     try:
-        for line in stream:
-            if line.startswith(b"WARC/") and lines:
-                yield b"".join(lines)
-                lines = []
-            if lines or line.strip():
-                lines.append(line)
-            if lines and lines[0].startswith(b"WARC/") and not line.strip():
-                head = b"".join(lines)
-                yield head + _read(stream, Message.parse(head).content_length() or 0)
-                lines = []
-    except (EOFError, OSError, zlib.error):
-        lines.append(b"")
-    if lines:
-        yield b"".join(lines)
+        while line := stream.readline(_BATCH_BYTES):
+            if head and (line.startswith(b"WARC/") or len(head) >= _BATCH_BYTES):
+                yield bytes(head)
+                head.clear()
+            if head or line.strip():
+                head += line
+            if head.startswith(b"WARC/") and not line.strip():
+                yield bytes(head) + _read(stream, Message.parse(head).content_length() or 0)
+                head.clear()
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield bytes(head)
+    else:
+        if head:
+            yield bytes(head)
 
 
 def _read(stream: BinaryIO, length: int) -> bytes:

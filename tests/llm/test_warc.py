@@ -114,13 +114,24 @@ def test_every_odd_record_has_a_defined_outcome(spark):
     assert derive_records(frame(spark, schema, [])).collect() == []
 
 
+@pytest.mark.parametrize("whole_bytes", [0, 1 << 20], ids=["streamed", "whole"])
 @pytest.mark.parametrize("compression", ["none", "gzip"])
-def test_written_archives_read_back_byte_for_byte(spark, tmp_path, compression):
+def test_written_archives_read_back_byte_for_byte(spark, tmp_path, compression, whole_bytes):
     nested = b"\xff\r\n\r\n" + response(b"inner") + b"\r\n\r\n"
     records = [(response(body, name=str(n)),) for n, body in enumerate([nested, b"", b"\n" * 9])]
-    path = str(tmp_path / "archive")
+    path = str(tmp_path / "an archive é")
     write_warc(frame(spark, "record binary", [*records, (None,)]).repartition(2), path, compression)
-    assert rows_of(read_warc(spark, path), "record") == in_order(records)
+    assert rows_of(read_warc(spark, path, whole_bytes), "record") == in_order(records)
+
+
+def test_a_large_archive_is_never_loaded_whole(spark, tmp_path, configure):
+    configure("spark.sql.sources.binaryFile.maxLength", 1 << 20)
+    record, stray = response(b"text"), b"x" * (20 << 20) + b"\n"
+    (tmp_path / "small.warc").write_bytes(record)
+    (tmp_path / "large.warc").write_bytes(stray + record)
+    found = read_warc(spark, str(tmp_path), whole_file_bytes=1 << 20)
+    *whole, one, two, three = (size for size, in rows_of(found.selectExpr("length(record)")))
+    assert (whole, one + two + three) == ([len(record)] * 2, len(stray))
 
 
 def test_damage_in_an_archive_is_reported_and_spares_the_other_records(spark, tmp_path):
