@@ -32,7 +32,8 @@ def lookup_join(
 
     The lookup is measured first, so stage it if it is costly. If it is small it is broadcast and
     the rows are not shuffled. Otherwise both sides are shuffled, with the hot keys salted. Give
-    the ``size`` that :func:`measure_bytes` found earlier, and it is not measured again.
+    the ``size`` that :func:`measure_bytes` found earlier, and it is not measured again. Filter the
+    rows beforehand: Spark moves no filter below the salt.
     """
     return prepare_lookup(rows, lookup, on, how, size)(lookup)
 
@@ -80,7 +81,8 @@ def _prepare_salted(
     rows: DataFrame, on: Sequence[str], how: str
 ) -> Callable[[DataFrame], DataFrame]:
     salts = settings.HOT_KEY_SALTS.get(rows.sparkSession)
-    # The salt comes from the row's content, so a retried task sends it to the same place again.
+    # The salt comes from the row's content and its task, so that even equal rows are spread, and
+    # yet a retried task sends each row to the same place again.
     plain = [
         field.name
         for field in rows.schema
@@ -90,7 +92,8 @@ def _prepare_salted(
     key_hash = F.xxhash64(*(F.col(name).cast("string") for name in on))
     hashed = rows.withColumn("_key", key_hash)
     is_hot = in_set("_key", _hot_values(hashed, "_key"))
-    one_salt = F.when(is_hot, F.pmod(F.xxhash64(*plain), F.lit(salts))).otherwise(0).cast("int")
+    draw = F.xxhash64(*plain, F.spark_partition_id())
+    one_salt = F.when(is_hot, F.pmod(draw, F.lit(salts))).otherwise(0).cast("int")
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = hashed.withColumn("_salt", one_salt).drop("_key")
 

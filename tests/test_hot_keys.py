@@ -100,6 +100,18 @@ def test_salting_spreads_a_hot_key_over_the_tasks(spark, configure):
     assert max(per_task) < 1.3 * statistics.mean(per_task)
 
 
+def test_salting_spreads_equal_rows_too(spark, configure):
+    configure(settings.BROADCAST_BYTES.name, -1)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.adaptive.enabled", "false")
+    configure(settings.ROWS_PER_SPAN.name, 1000)
+    rows = spark.range(0, 32_000, numPartitions=32).select(F.lit(1).alias("key"))
+    joined = lookup_join(rows, spark.range(10).toDF("key"), ["key"])
+    per_task = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 32_000
+    assert max(per_task) <= 10_000
+
+
 def test_medians_are_exact_across_spans(readings, as_if_large):
     values = {}
     for name, value in rows_of(readings.dropna(subset="value"), "name", "value"):
