@@ -8,7 +8,7 @@ are shuffled once, and lanes are of one size however skewed the sources are.
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict, deque
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import islice
@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -163,32 +164,52 @@ class _Lanes:
 
     def fill(self, parts: pa.Table) -> pa.Table:
         """Make the sequences of one lane from its parts."""
-        first = parts["lane"][0].as_py() * self.windows
-        queues: dict[int, deque] = defaultdict(deque)
-        in_order = parts.drop_columns("lane").sort_by("doc_position").to_pydict()
-        for queue, *document, start, source, ids in zip(*in_order.values()):
-            queues[queue].append((document, start, source, np.frombuffer(ids, self.id_type)))
-        shares = enumerate(islice(self.schedule.windows(first), self.windows), first)
-        sequences = [(number, *self._sequence(queues, counts)) for number, counts in shares]
-        return pa.Table.from_batches([_batch(sequences, _SEQUENCE)])
-
-    def _sequence(self, queues: dict[int, deque], counts: list[int]) -> tuple[int, bytes, list]:
-        packed = np.full(self.schedule.window, self.pad_id, "<u4")
-        pieces, offset = [], 0
-        for queue, count in enumerate(counts):
-            end = offset + count
-            while offset < end:
-                document, start, source, ids = queues[queue].popleft()
-                length = min(len(ids), end - offset)
-                if length < len(ids):
-                    queues[queue].appendleft((document, start + length, source, ids[length:]))
-                packed[offset : offset + length] = ids[:length]
-                pieces.append((*document, start, length, offset, source))
-                offset += length
-        return offset, (packed[:offset] if offset.bit_count() == 1 else packed).tobytes(), pieces
+        first, window = parts["lane"][0].as_py() * self.windows, self.schedule.window
+        parts = parts.sort_by([("queue", "ascending"), ("doc_position", "ascending")])
+        queued = np.frombuffer(b"".join(parts["ids"].to_pylist()), self.id_type)
+        sizes = pc.binary_length(parts["ids"]).to_numpy() // self.id_type.itemsize
+        shares = np.array(list(islice(self.schedule.windows(first), self.windows)))
+        part, skipped, lengths = _pieces(sizes, shares)
+        places = _starts(lengths)
+
+        packed = np.full(len(shares) * window, self.pad_id, "<u4")
+        moves = np.repeat(_starts(sizes)[part] + skipped - places, lengths)
+        packed[: len(queued)] = queued[moves + np.arange(len(queued))]
+        tokens = shares.sum(axis=1).tolist()
+        ids = [
+            (sequence[:count] if count.bit_count() == 1 else sequence).tobytes()
+            for sequence, count in zip(packed.reshape(-1, window), tokens)
+        ]
+
+        owners = parts.drop_columns("ids").take(part)
+        own = {"start": owners["start"].to_numpy() + skipped, "length": lengths}
+        own["offset"] = places % window
+        fields = [own[n] if n in own else owners[n].combine_chunks() for n in _PIECE.names]
+        bounds = np.searchsorted(places, np.arange(len(shares) + 1) * window)
+        pieces = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(fields, _PIECE.names))
+        return pa.table([first + np.arange(len(shares)), tokens, ids, pieces], schema=_SEQUENCE)
 
     def _lane_at(self, queue: int, position: int) -> tuple[int, range]:
         """The lane that gets a position of a queue, and all positions that it gets from there."""
         lane = self.schedule.window_of(queue, position) // self.windows
         start, stop = (self.schedule.sent_before(n * self.windows)[queue] for n in (lane, lane + 1))
         return lane, range(start, stop)
+
+
+def _pieces(sizes: np.ndarray, shares: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each piece in packed order: its part, the part's tokens before it, and its length.
+
+    Parts of the given ``sizes`` lie end to end, queue after queue, and ``shares`` has the tokens
+    that each window takes from each queue. A piece begins wherever a part or a share does.
+    """
+    part_starts, share_starts = _starts(sizes), _starts(shares.T.ravel())
+    edges = np.union1d(sizes.cumsum(), share_starts)
+    begins, lengths = edges[:-1], np.diff(edges)
+    part = np.searchsorted(part_starts, begins, side="right") - 1
+    share = np.searchsorted(share_starts, begins, side="right") - 1
+    by_window = np.argsort(share % len(shares), kind="stable")
+    return part[by_window], (begins - part_starts[part])[by_window], lengths[by_window]
+
+
+def _starts(sizes: np.ndarray) -> np.ndarray:
+    return sizes.cumsum() - sizes
