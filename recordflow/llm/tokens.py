@@ -68,8 +68,11 @@ class _ByteLevelEncoder:
     def __init__(self, model: dict) -> None:
         ranks = _byte_ranks(model)
         self._token_bytes = np.array([len(token) for token in sorted(ranks, key=ranks.get)])
+        # Without any special token, the search for one stops at every byte. This one is never
+        # allowed, so its text is encoded like any other.
+        unused = {"<|unused|>": len(ranks)}
         self._encoding = tiktoken.Encoding(
-            "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={}
+            "byte_level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens=unused
         )
 
     def encode(self, texts: Sequence[str]) -> Iterator[np.ndarray]:
@@ -90,7 +93,8 @@ class _ByteLevelEncoder:
         breaks = bounds[~_word_starts(data, bounds)[bounds]]
         runs = (data[start:end].tobytes().decode() for start, end in pairwise([0, *breaks]))
         parts = (part for run in runs for part in _cut_white_runs(run))
-        ids = np.concatenate([self._encoding.encode_to_numpy(part) for part in parts])
+        encoded = [self._encoding.encode_to_numpy(part, disallowed_special=()) for part in parts]
+        ids = np.concatenate(encoded)
         firsts = np.searchsorted(self._token_bytes[ids].cumsum(), bounds, side="right")
         return pa.LargeListArray.from_arrays(firsts, ids)
 

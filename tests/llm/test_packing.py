@@ -77,6 +77,10 @@ def test_the_encoder_agrees_on_very_long_texts_and_words(tokenizer, encoder):
     assert_agrees(encoder, tokenizer, texts)
 
 
+def test_the_name_of_a_token_that_the_tokenizer_lacks_is_plain_text(tokenizer, encoder):
+    assert_agrees(encoder, tokenizer, ["<|unused|>", "a <|unused|> b<|unused|>"])
+
+
 def test_the_encoder_takes_other_kinds_of_tokenizer(tokenizer_file):
     other = Tokenizer.from_file(os.path.join(os.path.dirname(tokenizer_file), "word_bpe_49k.json"))
     assert_agrees(TextEncoder(other.to_str()), other, ["Two  Words", ""])
