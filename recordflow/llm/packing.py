@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from recordflow.llm.round_robin import DeficitRoundRobin
 from recordflow.llm.rows import running, source_key
 from recordflow.llm.text import decoded, for_python
-from recordflow.llm.tokens import TextEncoder, vocabulary_size
+from recordflow.llm.tokens import encoder_for, vocabulary_size
 from recordflow.operators.joins import lookup_join
 from recordflow.operators.split_window import sum_before
 from recordflow.sources.workspace import stage
@@ -121,9 +121,9 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split, totals, encoder = TaskContext.get().partitionId(), Counter(), None
+        split, totals = TaskContext.get().partitionId(), Counter()
         for batch in batches:
-            encoder, rows = encoder or TextEncoder(shared.value), []
+            encoder, rows = encoder_for(shared.value), []
             names = zip(batch["doc_id"].to_pylist(), batch["source"].to_pylist())
             for (doc_id, source), own in zip(names, encoder.encode(list(decoded(batch["text"])))):
                 ids = np.append(own, end_id).astype(id_type)

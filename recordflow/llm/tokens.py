@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator, Sequence
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import compress, pairwise
 
 import numpy as np
@@ -99,6 +99,12 @@ class _ByteLevelEncoder:
         return pa.LargeListArray.from_arrays(firsts, ids)
 
 
+@lru_cache(maxsize=1)
+def encoder_for(definition: str) -> TextEncoder:
+    """The encoder of a tokenizer, which a worker process builds once for all its tasks."""
+    return TextEncoder(definition)
+
+
 def vocabulary_size(definition: str) -> int:
     """The number of ids of a tokenizer."""
     return Tokenizer.from_str(definition).get_vocab_size()
