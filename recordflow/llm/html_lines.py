@@ -118,6 +118,10 @@ def shorten_references(html: str) -> str:
     return _LONG_REFERENCE.sub(r"&#\1", html)
 
 
+def _name_words(name: str) -> set[str]:
+    return {word.lower() for word in _NAME_WORD.findall(name)}
+
+
 class _LineParser(HTMLParser):
     def __init__(self, wrappers: Collection[Position] = ()) -> None:
         super().__init__(convert_charrefs=True)
@@ -217,7 +221,8 @@ class _LineParser(HTMLParser):
         if outer.excluded and not (headline or wrapped or declared):
             return outer.excluded
         if tag in _FURNITURE:
-            of_story = outer.article or self._depths["main"]
+            named = outer.tag != "body" and _name_words(outer.classes) & _STORY_WORDS
+            of_story = outer.article or self._depths["main"] or named
             return "story header" if tag == "header" and of_story else tag
         if tag == "article" and outer.article:
             return "comment"
@@ -226,7 +231,7 @@ class _LineParser(HTMLParser):
         # The id of a heading is made from its wording, so it says nothing about its role.
         kinds = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
         for name in " ".join(attrs.get(kind) or "" for kind in kinds).split():
-            words = {word.lower() for word in _NAME_WORD.findall(name)}
+            words = _name_words(name)
             if (found := words & _FURNITURE_WORDS) and not words & _LAYOUT_WORDS:
                 of_story = outer.article or words & _STORY_WORDS
                 return "story header" if found == {"header"} and of_story else min(found)

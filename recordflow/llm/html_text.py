@@ -33,9 +33,11 @@ _LEAST_PART = 0.25
 _APPENDIX_HEADING = re.compile(
     r"(?:\d+ )?(?:(?:reader |user )?comments?|replies|kommentare|commentaires|comentarios)"
     r"(?: ?\(\d+\))?:?|\d+ responses?|leave a (?:comment|reply)"
-    r"|(?:related|more) (?:articles|posts|stories)",
+    r"|join the (?:conversation|discussion)|(?:related|more) (?:articles|posts|stories)",
     re.IGNORECASE,
 )
+# Headings that an article may have itself. They only count above a thread of separate posts.
+_THREAD_HEADING = re.compile(r"(?:responses|reactions|discussion)(?: ?\(\d+\))?:?", re.IGNORECASE)
 
 
 def main_text(html: ColumnOrName, sigma: float = 1.0) -> Column:
@@ -87,16 +89,29 @@ def cluster_threshold(values: np.ndarray) -> float:
 
 
 def _blank_appendices(lines: Sequence[Line]) -> Iterator[Line]:
-    """Make furniture of what an ``_APPENDIX_HEADING`` heads, up to the next heading of its rank."""
+    """Make furniture of each appendix, from its heading up to the next heading of that rank."""
     rank, end = "", 0
     for number, line in enumerate(lines):
         tag = line.block.tag
         if tag in HEADINGS and line.text and (number >= end or tag <= rank):
-            is_appendix = tag != "h1" and _APPENDIX_HEADING.fullmatch(line.text)
+            is_appendix = tag != "h1" and _heads_appendix(lines, number)
             rank, end = tag, line.block.parent.end_line if is_appendix else 0
         yield replace(line, text="", link_chars=0) if number < end else line
 
 
+def _heads_appendix(lines: Sequence[Line], number: int) -> bool:
+    """Whether the heading in a line stands above comments or pointers to other stories."""
+    text, around = lines[number].text, lines[number].block.parent
+    if not _THREAD_HEADING.fullmatch(text):
+        return bool(_APPENDIX_HEADING.fullmatch(text))
+    if number != around.first_line:
+        return False
+    posts = {line.block.parent for line in lines[number + 1 : around.end_line]}
+    # Subsections begin with a heading, and the items of a list or table are no posts either.
+    titled = any(lines[post.first_line].block.tag in HEADINGS for post in posts)
+    return len(posts) > 1 and not titled and not any(post.tag in PROSE for post in posts)
+
+
 def _content(lines: Sequence[Line], dense: Sequence[int]) -> list[Line]:
     known: dict[Element, Element] = {}
     homes = [_container(line.block, known) for line in lines]
@@ -104,7 +119,16 @@ def _content(lines: Sequence[Line], dense: Sequence[int]) -> list[Line]:
 
     def weight(region: Element) -> int:
         has_headline = _headline(region, lines, headlines) is not None
-        return chars[region] * _MARKUP_BONUS ** ((region.tag == "article") + has_headline)
+        is_story = region.tag == "article" and not follows_story(region)
+        return chars[region] * _MARKUP_BONUS ** (is_story + has_headline)
+
+    def follows_story(article: Element) -> bool:
+        """Whether an article has no heading and comes after running text under the headline."""
+        if not headlines or headlines[-1] >= article.first_line:
+            return False
+        between = bisect_left(dense, article.first_line) - bisect_left(dense, headlines[-1])
+        inside = (lines[number] for number in range(article.first_line, article.end_line))
+        return between > _HEADLINE_REACH and not any(x.block.tag in HEADINGS for x in inside)
 
     def continues(other: Element, region: Element) -> bool:
         """Whether elements side by side are parts of one text, by markup or by their lines."""

@@ -87,6 +87,12 @@ LAYOUTS = {
         f"<div class=widget><div class='post comments-open'>{STORY}<p class=ad>Buy</div></div>"
         f"<div class=widget><p>{OTHER * 9}</div><div>All rights</div>"
     ),
+    "header in a post": (
+        f"<body class=single-post><header><h1>Site</h1></header>{MENU}"
+        f"<div class=post><header><h1>Title</h1>By me</header>{BODY}</div>"
+    ),
+    "thread in the article": f"<article>{STORY}<div><h2>Responses</h2>{REMARKS}</div></article>",
+    "remark as an article": f"<div>{STORY}</div><article><p>Name<p>{OTHER * 9}</article>",
     "headline in a sidebar": (
         f"<div class=sidebar><h1>About</h1><p>{OTHER}</div><div><h2>Title</h2>{BODY}</div>"
     ),
@@ -99,6 +105,20 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract(LAYOUTS[layout].replace("><p", ">\n  <p")) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "section",
+    [
+        f"<p>Yes.<p>{ONE}<p>No.<p>{TWO}",
+        f"<div><p>Yes.<p>{ONE}<p>No.<p>{TWO}</div>",
+        f"<div><h3>Yes.</h3><p>{ONE}</div><div><h3>No.</h3><p>{TWO}</div>",
+        f"<table><tr><td>Yes.<td>{ONE}<tr><td>No.<td>{TWO}</table>",
+    ],
+)
+def test_an_article_keeps_a_discussion_of_its_own(section):
+    page = f"<article>{STORY}<section><h2>Discussion</h2>{section}</section><p>Bye.</article>"
+    assert extract(page) == f"{ARTICLE} Discussion Yes. {ONE} No. {TWO} Bye."
+
+
 def test_markup_goes_and_references_are_decoded_once():
     page = "<p> un<b>break</b>able &amp;lt; &#x1F600;&eacute;\n\t x&nbsp;y <a href=/>link</a>.<br>z"
     assert extract(page) == "unbreakable &lt; 😀é x y link. z"
