@@ -106,10 +106,14 @@ def _heads_appendix(lines: Sequence[Line], number: int) -> bool:
         return bool(_APPENDIX_HEADING.fullmatch(text))
     if number != around.first_line:
         return False
-    posts = {line.block.parent for line in lines[number + 1 : around.end_line]}
-    # Subsections begin with a heading, and the items of a list or table are no posts either.
-    titled = any(lines[post.first_line].block.tag in HEADINGS for post in posts)
-    return len(posts) > 1 and not titled and not any(post.tag in PROSE for post in posts)
+    posts = set()
+    for below in range(number + 1, around.end_line):
+        post = lines[below].block.parent
+        # Sections begin with a heading, and the items of a list or table are no posts either.
+        if lines[post.first_line].block.tag in HEADINGS or post.tag in PROSE:
+            return False
+        posts.add(post)
+    return len(posts) > 1
 
 
 def _content(lines: Sequence[Line], dense: Sequence[int]) -> list[Line]:

@@ -119,6 +119,11 @@ def test_an_article_keeps_a_discussion_of_its_own(section):
     assert extract(page) == f"{ARTICLE} Discussion Yes. {ONE} No. {TWO} Bye."
 
 
+def test_deeply_nested_discussions_are_read_whole():
+    page = "<article>" + "<section><h2>Discussion</h2>" * 20_000
+    assert extract(page) == " ".join(["Discussion"] * 20_000)
+
+
 def test_markup_goes_and_references_are_decoded_once():
     page = "<p> un<b>break</b>able &amp;lt; &#x1F600;&eacute;\n\t x&nbsp;y <a href=/>link</a>.<br>z"
     assert extract(page) == "unbreakable &lt; 😀é x y link. z"
