@@ -130,6 +130,8 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int, id_type: np.dtype)
                 rows.append((doc_id, split, totals[source], len(ids), source, ids.tobytes()))
                 totals[source] += len(ids)
             yield _batch(rows, _TOKENIZED)
+        # Otherwise the worker holds on to the working memory of a batch through the later stages.
+        pa.default_memory_pool().release_unused()
 
     source = F.make_valid_utf8(F.col("source").cast("string")).alias("source")
     texts = docs.select("doc_id", source, for_python("text").alias("text"))
