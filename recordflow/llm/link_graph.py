@@ -39,18 +39,18 @@ def propagate_trust(
     edges = stage(lookup_join(ways, shares, _NODE))
     scores = stage(seeds.select(*_NODE).dropna().distinct().withColumn("score", F.lit(1.0)))
     restarts = scores.withColumn("score", F.lit(1.0 - damping))
-
-    # No round has more scores than there are seeds and targets, so one measurement holds for all.
-    reachable = edges.select("target", "trusted", F.lit(1.0)).union(scores).distinct()
-    along_edges = prepare_lookup(edges, reachable.toDF(*scores.columns), _NODE)
-    for done in range(1, rounds + 1):
-        passed = along_edges(scores).select("target", "trusted", F.col("score") * F.col("share"))
-        scores = restarts.union(passed).groupBy(*_NODE).agg(F.sum("score").alias("score"))
-        if done % _ROUNDS_PER_WRITE == 0 and done < rounds:
-            scores = stage(scores)
-
     trust, distrust = (
         F.sum(F.when(F.col("trusted") == kind, F.col("score")).otherwise(0.0))
         for kind in (True, False)
     )
-    return stage(scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")))
+
+    # No round has more scores than there are seeds and targets, so one measurement holds for all.
+    reachable = edges.select("target", "trusted", F.lit(1.0)).union(scores).distinct()
+    portion = F.col("score") * F.col("share")
+    with prepare_lookup(edges, reachable.toDF(*scores.columns), _NODE, rounds) as along_edges:
+        for done in range(1, rounds + 1):
+            passed = along_edges(scores).select("target", "trusted", portion)
+            scores = restarts.union(passed).groupBy(*_NODE).agg(F.sum("score").alias("score"))
+            if done % _ROUNDS_PER_WRITE == 0 and done < rounds:
+                scores = stage(scores)
+        return stage(scores.groupBy("host").agg(trust.alias("trust"), distrust.alias("distrust")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import types as T
 
 from recordflow import settings
 from recordflow.functions.columns import in_set
+from recordflow.sources.workspace import stage
 
 # Only this many of the busiest keys are salted. Any other holds less than a thousandth of the rows.
 MAX_HOT_KEYS = 1000
@@ -35,26 +38,50 @@ def lookup_join(
     the ``size`` that :func:`measure_bytes` found earlier, and it is not measured again. Filter the
     rows beforehand: Spark moves no filter below the salt.
     """
-    return prepare_lookup(rows, lookup, on, how, size)(lookup)
-
-
-def prepare_lookup(
-    rows: DataFrame,
-    example: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    size: int | None = None,
-) -> Callable[[DataFrame], DataFrame]:
-    """:func:`lookup_join` for many lookups of the size of ``example``, measuring only once."""
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a lookup cannot keep its own unmatched rows, as {how!r} asks")
-    size = measure_bytes(example) if size is None else size
+    size = measure_bytes(lookup) if size is None else size
     if size <= settings.BROADCAST_BYTES.get(rows.sparkSession):
-        return lambda lookup: rows.join(F.broadcast(lookup), list(on), how)
+        return rows.join(F.broadcast(lookup), list(on), how)
     if rows.isStreaming:
         # A stream cannot be searched for hot keys ahead of time; adaptive execution splits them.
-        return lambda lookup: rows.join(lookup, list(on), how)
-    return _prepare_salted(rows, on, how)
+        return rows.join(lookup, list(on), how)
+    salted, copies = _salt(rows, on)
+    return salted.join(copies(lookup), [*on, "_salt"], how).drop("_salt")
+
+
+@contextmanager
+def prepare_lookup(
+    rows: DataFrame, example: DataFrame, on: Sequence[str], times: float
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`lookup_join` for about ``times`` lookups of the size of ``example``.
+
+    Every broadcast is first collected on one machine, so the lookups are broadcast only if all of
+    them together are small. Otherwise the rows are salted, shuffled and sorted once, and each
+    lookup is shuffled to them. They are cached until the block ends, so stage results inside it.
+    """
+    spark = rows.sparkSession
+    if measure_bytes(example) * times <= settings.BROADCAST_BYTES.get(spark):
+        yield lambda lookup: rows.join(F.broadcast(lookup), list(on))
+        return
+    salted, copies = _salt(rows, on)
+    keys = [*on, "_salt"]
+    spans = math.ceil(max(rows.count(), example.count()) / settings.ROWS_PER_SPAN.get(spark))
+    tasks = max(spans, spark.sparkContext.defaultParallelism)
+    # Unless staged, a salt of all zeros is folded away and each join shuffles the rows anew.
+    placed = stage(salted).repartition(tasks, *keys).sortWithinPartitions(*keys).persist()
+
+    def join(lookup: DataFrame) -> DataFrame:
+        # Without the hint, Spark would itself broadcast each lookup that it finds small.
+        shuffled = copies(lookup).repartition(tasks, *keys).hint("merge")
+        return placed.join(shuffled, keys).drop("_salt")
+
+    try:
+        # Spark plans with the partitioning and order of a cache only once it is filled.
+        placed.count()
+        yield join
+    finally:
+        placed.unpersist()
 
 
 def measure_bytes(table: DataFrame) -> int:
@@ -77,9 +104,8 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     return fixed
 
 
-def _prepare_salted(
-    rows: DataFrame, on: Sequence[str], how: str
-) -> Callable[[DataFrame], DataFrame]:
+def _salt(rows: DataFrame, on: Sequence[str]) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """The rows with a ``_salt``, and a function that copies a lookup's rows for each salt."""
     salts = settings.HOT_KEY_SALTS.get(rows.sparkSession)
     # The salt comes from the row's content and its task, so that even equal rows are spread, and
     # yet a retried task sends each row to the same place again.
@@ -97,11 +123,10 @@ def _prepare_salted(
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
     salted = hashed.withColumn("_salt", one_salt).drop("_key")
 
-    def join(lookup: DataFrame) -> DataFrame:
-        copies = lookup.withColumn("_key", key_hash).withColumn("_salt", every_salt).drop("_key")
-        return salted.join(copies, [*on, "_salt"], how).drop("_salt")
+    def copies(lookup: DataFrame) -> DataFrame:
+        return lookup.withColumn("_key", key_hash).withColumn("_salt", every_salt).drop("_key")
 
-    return join
+    return salted, copies
 
 
 def _hot_values(rows: DataFrame, column: str) -> list[int]:

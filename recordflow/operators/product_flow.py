@@ -45,14 +45,17 @@ def rank_by_flow(orders: DataFrame, damping: float = 0.85, tolerance: float = 0.
             F.lit(1.0).alias("score"), (F.max("share") > 0).alias("leads_on")
         )
     )
-    along_links = prepare_lookup(links, scores, ["source"])
     jumping = F.col("score") * F.when(F.col("leads_on"), 1 - damping).otherwise(1.0)
     (total, jump), moved = scores.agg(F.sum("score"), F.avg(jumping)).first(), math.inf
-    while total and moved > tolerance / (2 + tolerance):
-        for _ in range(STEPS_PER_STAGE):
-            scores = _arrive(along_links(scores), damping, jump)
-        scores = stage(scores)
-        total, jump, moved = scores.agg(F.sum("score"), F.avg(jumping), F.max("moved")).first()
+    settled = tolerance / (2 + tolerance)
+    # Each step shrinks the movement by about the factor ``damping``.
+    likely_steps = STEPS_PER_STAGE + (math.log(settled, damping) if damping else 0)
+    with prepare_lookup(links, scores, ["source"], likely_steps) as along_links:
+        while total and moved > settled:
+            for _ in range(STEPS_PER_STAGE):
+                scores = _arrive(along_links(scores), damping, jump)
+            scores = stage(scores)
+            total, jump, moved = scores.agg(F.sum("score"), F.avg(jumping), F.max("moved")).first()
     return scores.select("source", F.col("score") / F.lit(total)).toDF("product_id", "score")
 
 

@@ -5,11 +5,13 @@ import random
 import numpy as np
 import pytest
 
+from recordflow import settings
+from recordflow.llm import link_graph
 from recordflow.llm.jobs import URL_RULES, url_verdicts
 from recordflow.llm.link_graph import propagate_trust
 from recordflow.llm.urls import host_links, judge_urls, seeds_by_name
 from tests.llm.corpus import table
-from tests.support import dicts_of, frame, in_order, rows_of, table_rows
+from tests.support import dicts_of, frame, in_order, rows_of, staged_plans, table_rows
 
 SEEDS = "host string, trusted boolean"
 
@@ -82,6 +84,17 @@ def test_scores_are_personalised_page_rank(spark, request, large, rounds):
     assert np.allclose(found, expected)
 
 
+def test_scores_that_fit_one_broadcast_are_not_broadcast_at_every_step(
+    spark, configure, monkeypatch
+):
+    configure(settings.BROADCAST_BYTES.name, 200)
+    plans = staged_plans(monkeypatch, link_graph)
+    links = frame(spark, "host string, target string", [("a", "b")])
+    scores = propagate_trust(links, frame(spark, SEEDS, [("a", True)]), rounds=2)
+    assert dict(rows_of(scores, "host", "trust")) == pytest.approx({"a": 0.15, "b": 0.85 * 0.15})
+    assert "Join" in plans[-1] and "Broadcast" not in plans[-1]
+
+
 def test_linking_to_a_blocked_host_is_what_blocks(spark):
     pages = [
         page(1, "big-casino.org", "victim.com"),

@@ -10,6 +10,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from types import ModuleType
 
 import duckdb
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql.types import StructType
 from recordflow import settings
 from recordflow.schemas import TABLES
 from recordflow.sources.tables import follow_folder
+from recordflow.sources.workspace import stage
 
 START = datetime(2025, 3, 3, tzinfo=timezone.utc)
 NOT_JSON = object()
@@ -81,6 +83,18 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def staged_plans(monkeypatch: pytest.MonkeyPatch, module: ModuleType) -> list[str]:
+    """A list that receives the physical plan of every result that ``module`` stages."""
+    plans: list[str] = []
+
+    def record(rows: DataFrame) -> DataFrame:
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return stage(rows)
+
+    monkeypatch.setattr(module, "stage", record)
+    return plans
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Sort rows with nulls first, and by their floats only where all else is equal."""
 

@@ -9,7 +9,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from recordflow.operators import sketches
+from recordflow import settings
+from recordflow.operators import product_flow, sketches
 from recordflow.operators.forecasts import forecast_throughput
 from recordflow.operators.product_flow import rank_by_flow
 from recordflow.operators.recommendations import recommend_products
@@ -18,7 +19,7 @@ from recordflow.plans.delivery.jobs import delivery_receipts, send_loss_model
 from recordflow.plans.shop.jobs import product_flow_rank, product_recommendations
 from recordflow.plans.topics import jobs as topics
 from recordflow.sources.tables import read_table
-from tests.support import at, dicts_of, frame, grouped, rows_of, table_rows
+from tests.support import at, dicts_of, frame, grouped, rows_of, staged_plans, table_rows
 
 ORDER = "request_id bigint, received_at timestamp, user_id string, product_id string"
 
@@ -160,6 +161,18 @@ def test_flow_scores_with_a_trap_a_dead_end_and_a_loner(spark):
     assert sum(scores.values()) == pytest.approx(1)
 
 
+def test_flow_scores_that_fit_one_broadcast_are_not_broadcast_at_every_step(
+    spark, configure, monkeypatch
+):
+    configure(settings.BROADCAST_BYTES.name, 1000)
+    plans = staged_plans(monkeypatch, product_flow)
+    orders = frame(spark, ORDER, [(n, at(0), "u", product) for n, product in enumerate("abcacbd")])
+    scores = dict(rows_of(rank_by_flow(orders)))
+    assert scores == pytest.approx(exact_flow_scores(dicts_of(orders)), rel=0.001)
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def owned_products(orders):
     baskets = grouped(orders, "user_id")
     return {user: {order["product_id"] for order in own} for (user,), own in baskets.items()}

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recordflow import settings
 from recordflow.operators import split_window as running
-from recordflow.operators.joins import lookup_join, measure_bytes
+from recordflow.operators.joins import lookup_join, measure_bytes, prepare_lookup
 from recordflow.operators.reduce import medians
 from recordflow.operators.split_window import SplitWindow
 from recordflow.operators.time_range import split_evenly
@@ -88,6 +88,25 @@ def test_a_lookup_is_broadcast_only_if_it_measures_small(spark, readings, config
     assert "Broadcast" not in plan_of(lookup_join(readings, lookup, ["name"]))
 
 
+@pytest.mark.parametrize("rows_per_span", [50, 1000])
+def test_repeated_lookups_are_broadcast_only_if_small_together(
+    spark, readings, configure, rows_per_span
+):
+    lookup = frame(spark, "value bigint, label string", [(0, "a"), (0, "b"), (5, None), (None, "")])
+    configure(settings.BROADCAST_BYTES.name, 3 * measure_bytes(lookup))
+    configure(settings.ROWS_PER_SPAN.name, rows_per_span)
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with prepare_lookup(readings, lookup, ["value"], times=3) as join:
+        assert "BroadcastHashJoin" in plan_of(join(lookup))
+    with prepare_lookup(readings, lookup, ["value"], times=4) as join:
+        joined = join(lookup)
+        assert rows_of(joined) == rows_of(readings.join(lookup, "value"))
+        assert "Broadcast" not in plan_of(joined)
+        # Spark adds no shuffle of its own, so the rows stay where they were placed.
+        assert "ENSURE_REQUIREMENTS" not in plan_of(joined)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_salting_spreads_a_hot_key_over_the_tasks(spark, configure):
     configure(settings.BROADCAST_BYTES.name, -1)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
