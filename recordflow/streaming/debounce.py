@@ -6,14 +6,21 @@ from abc import abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampType
 
-from recordflow.functions.clock import shift
+from recordflow.functions.clock import micros, slot_number
 from recordflow.operators.bursts import first_of_bursts
 from recordflow.sources.batches import BatchTable
 from recordflow.streaming.job import StreamJob
 
+# To summarize a batch, the pause and lateness together are cut into this many slots of time.
+_SLOTS = 16
+
+# The slots are dealt in turn to this many groups: a prime, so that regular times do not share one.
+_GROUPS = 67
+
 
 class LateRowsError(RuntimeError):
     """Rows have arrived that are older than some whose fate is already published."""
@@ -23,7 +30,7 @@ class Debouncer(StreamJob):
     """A job that lets a row pass unless it follows another of its ``key`` by at most ``pause``.
 
     ``order`` is the time column followed by tie breakers, and rows with a null in their key always
-    pass. Between batches only the keys of the last ``pause`` are remembered.
+    pass. Between batches only the keys and times of about the last ``pause`` are remembered.
 
     What has passed cannot be taken back, so three things keep batch cuts from changing the result.
     A run takes all pending files as one batch, however the rows are spread over them. The rows of
@@ -55,45 +62,70 @@ class Debouncer(StreamJob):
         """Write rows that have passed, unless ``batch_id`` shows that they are a replay."""
 
     def feed(self, rows: DataFrame, batch_id: int) -> None:
-        """Judge a batch together with the rows that were held."""
+        """Judge a batch together with the rows that were held.
+
+        Spark reads a stream's batch anew, with all its columns, for every use of it. So all that
+        has to be known beforehand comes from one summary.
+        """
         # The odd numbers are left for the ends of the input.
         step = 2 * batch_id
         if self.memory.is_replay(step):
             return
-        rows, time, settled = rows.to(self.memory.schema), F.col(self._time), F.col("settled")
+        rows = rows.to(self.memory.schema).withColumn("settled", F.lit(False))
+        remembered, time = self.memory.read(), F.unix_micros(self._time)
         unkeyed = F.greatest(F.lit(False), *(F.col(name).isNull() for name in self._key))
-        known = rows.where(~unkeyed).withColumn("settled", F.lit(False)).union(self.memory.read())
-        oldest, last_settled = F.min(F.when(~settled, time)), F.max(F.when(settled, time))
-        newest, is_late, *times = known.agg(
-            F.unix_micros(F.max(time)), oldest <= last_settled, oldest, last_settled
-        ).first()
-        if is_late:
+        groups = self._summarize(rows.union(remembered).withColumn("unkeyed", unkeyed))
+        new, settled = _times(groups, settled=False), _times(groups, settled=True)
+        if new and settled and min(new) <= max(settled):
+            oldest, last_settled = map(TimestampType().fromInternal, (min(new), max(settled)))
             raise LateRowsError(
-                f"{self.folder} got a row of {times[0]} after it had settled those up to "
-                f"{times[1]}; start it in a new folder with a greater lateness"
+                f"{self.folder} got a row of {oldest} after it had settled those up to "
+                f"{last_settled}; start it in a new folder with a greater lateness"
             )
-        horizon = shift(F.timestamp_micros(F.lit(newest or 0)), -self._lateness)
-        ripe = settled | (time < horizon)
-        self._settle(known.where(ripe), known.where(~ripe), rows.where(unkeyed), step)
+        horizon = max(new + settled, default=0) - micros(self._lateness)
+        known, ripe = rows.where(~unkeyed).union(remembered), F.col("settled") | (time < horizon)
+        passing = self._passing(known.where(ripe))
+        if any(group.unkeyed for group in groups):
+            passing = passing.unionByName(rows.where(unkeyed).drop("settled"))
+        # Held and future rows are later than every ripe one, so any ripe time is a safe limit.
+        reached = max([*settled, *(at for at in new if at < horizon)], default=horizon)
+        self._settle(passing, known.where(time >= reached - micros(self._pause)), ripe, step)
 
     def finish(self) -> None:
-        known, step = self.memory.read(), self.memory.next_batch_id()
+        step = self.memory.next_batch_id()
         if step % 2:
-            self._settle(known, known.limit(0), known.limit(0), step)
+            self._settle(self.pending(), self.memory.read(), F.lit(True), step)
 
     def pending(self) -> DataFrame:
         """The held rows that will pass unless an earlier one of their key still arrives."""
-        return self._passing(self.memory.read())
+        known, has_ended = self.memory.read(), self.memory.next_batch_id() % 2 == 0
+        return self._passing(known.limit(0) if has_ended else known)
+
+    def _summarize(self, rows: DataFrame) -> list[Row]:
+        """The ``first`` and ``last`` time, in microseconds, of a fixed number of groups of rows.
+
+        Neighbouring slots go to different groups, so the ends of the latest slots are among them.
+        """
+        slot = slot_number(self._time, (self._pause + self._lateness) / _SLOTS or self._pause)
+        groups = rows.groupBy("unkeyed", "settled", F.pmod(slot, F.lit(_GROUPS)))
+        time = F.unix_micros(self._time)
+        return groups.agg(F.min(time).alias("first"), F.max(time).alias("last")).collect()
 
     def _passing(self, rows: DataFrame) -> DataFrame:
         new, seen = rows.where(~F.col("settled")).drop("settled"), rows.where("settled")
         return first_of_bursts(new, seen, self._key, self._order, self._pause)
 
-    def _settle(self, ripe: DataFrame, held: DataFrame, unkeyed: DataFrame, step: int) -> None:
+    def _settle(self, passing: DataFrame, recent: DataFrame, ripe: Column, step: int) -> None:
+        """Publish, then remember the ``recent`` rows: of the ``ripe`` ones only key and time."""
         # The output goes first: if it has to be replayed, the memory is still as it was.
-        self.publish(self._passing(ripe).unionByName(unkeyed.drop("settled")), step)
-        time = self._time
-        recent = ripe.where(F.col(time) >= ripe.agg(shift(F.max(time), -self._pause)).scalar())
-        seen = recent.groupBy(*self._key).agg(F.max(time).alias(time), F.lit(True).alias("settled"))
-        self.memory.replace(held.unionByName(seen, allowMissingColumns=True), step)
+        self.publish(passing, step)
+        others = recent.drop(*self._key, self._time, "settled").columns
+        if_held = {name: F.when(~ripe, F.col(name)) for name in others}
+        self.memory.replace(recent.withColumns({**if_held, "settled": ripe}), step)
         self.memory.vacuum()
+
+
+def _times(groups: Sequence[Row], settled: bool) -> list[int]:
+    """The times that a summary gives of the keyed rows that are, or are not, ``settled``."""
+    chosen = [group for group in groups if not group.unkeyed and group.settled == settled]
+    return [time for group in chosen for time in (group.first, group.last) if time is not None]

@@ -12,7 +12,7 @@ from recordflow.plans.delivery.jobs import dedupe_retries_stream
 from recordflow.plans.shop.jobs import shop_notifications_stream
 from recordflow.streaming.delivery import RetryFilter
 from recordflow.streaming.shop import OrderNotifier
-from tests.support import Inbox, at, rows_of
+from tests.support import Inbox, at, frame, rows_of
 
 
 def record(seconds, number, key):
@@ -81,3 +81,53 @@ def test_held_orders_are_confirmed_when_the_input_ends(spark, tmp_path):
     inbox.land([order(5, 2, 7), order(65, 4, 7), order(99, 5, 7)])
     notifier.drain(inbox.stream())
     assert rows_of(notifier.result(), "request_id") == [(1,), (3,), (5,)]
+
+
+@pytest.mark.parametrize("other_key, passes", [(7, 3), (None, 4)])
+def test_a_batch_is_read_only_a_few_times(spark, tmp_path, other_key, passes):
+    records = [record(100 * n, n, n if n % 2 else other_key) for n in range(40)]
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    # As with a stream's batch, no filter reaches the source of these rows.
+    rows = frame(spark, "topic_records", records).coalesce(1)
+    RetryFilter(spark, str(tmp_path)).feed(rows.mapInArrow(count, rows.schema), 0)
+    assert rows_read.value == passes * len(records)
+
+
+def test_null_keys_null_times_equal_rows_and_empty_batches(spark, tmp_path):
+    timeless = [("t", n, 0, None, b"v", None, None, 1, key) for n, key in [(8, 7), (9, None)]]
+    batches = [
+        [],
+        timeless,
+        2 * [record(0, 0, 7), record(0, 1, None), record(900, 2, 8)],
+        [],
+        # A row without a key is never late, and does not make others late.
+        [record(-5000, 3, None), record(5000, 4, None)],
+        [record(600, 5, 7), record(900, 6, 8)],
+    ]
+    job = RetryFilter(spark, str(tmp_path))
+    for batch_id, records in enumerate(batches):
+        job.feed(frame(spark, "topic_records", records), batch_id)
+    expected = [(number, b"v") for number in (0, 1, 1, 2, 3, 4, 9)]
+    assert rows_of(job.result(), "partition_id", "record_value") == expected
+    job.finish()
+    assert rows_of(job.result(), "partition_id", "record_value") == expected
+    assert job.pending().isEmpty()
+
+
+# After the longer silence, the newest row is summarized together with the last one before it.
+@pytest.mark.parametrize("silence", [5000, 67 * 600])
+def test_keys_from_before_a_long_silence_are_remembered(spark, tmp_path, silence):
+    job = RetryFilter(spark, str(tmp_path))
+    first = [record(100 * n, n, n) for n in range(31)] + [record(3000 + silence, 31, 31)]
+    job.feed(frame(spark, "topic_records", first), 0)
+    remembered = dict(rows_of(job.memory.read(), "producer_seq", "record_value"))
+    assert set(range(24, 32)) <= set(remembered) <= set(range(23, 32))
+    assert [key for key, value in remembered.items() if value] == [31]
+    job.feed(frame(spark, "topic_records", [record(3001, 32, 24), record(3001, 33, 25)]), 1)
+    assert rows_of(job.result(), "partition_id") == [(number,) for number in range(33)]
