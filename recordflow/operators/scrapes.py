Drop unused metric lines before monitoring_dashboard shuffles scrapes

Symptom: monitoring_dashboard shuffled whole scrape bodies to drop repeats, although it uses the lines of only four counters.
Evidence: On 101,000 scrapes (6 MB of Parquet) that exchange wrote 14.4 of the job's 46 shuffle MB, and the line filter ran only after it.
Fix: parse_scrapes empties the lines of other metrics before the shuffle. Line numbers and the handling of repeated ids stay as they were.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 349 -> 322 s, shuffle 0.54 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 920 -> 871 s, shuffle 3.21 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 330 -> 346 s, shuffle 0.54 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -30,6 +30,8 @@ def parse_scrapes(scrapes: DataFrame, metrics: Sequence[str] | None = None) -> D
     columns of other lines are null. With ``metrics``, only lines that start with one of those names
     are parsed at all.
     """
+    if metrics is not None:
+        scrapes = scrapes.withColumn("body_text", _only_lines_of(metrics))
     # Dropping repeats first also spreads the work: scrapes compress so well that one small file can
     # hold minutes of parsing, and shuffling a body costs far less than parsing it.
     bodies = scrapes.where(succeeded()).dropDuplicates(["scrape_id"])
@@ -40,10 +42,7 @@ def parse_scrapes(scrapes: DataFrame, metrics: Sequence[str] | None = None) -> D
         "scraped_at",
         F.posexplode(F.split("body_text", "\n")).alias("line_no", "line"),
     )
-    if metrics is None:
-        lines = lines.where(~sample_lines.is_remark(line))
-    else:
-        lines = lines.where(line.rlike(rf"\A\s*+(?:{'|'.join(map(re.escape, metrics))})[ {{]"))
+    lines = lines.where(~sample_lines.is_remark(line))
     name, labels, number, millis = (F.get("fields", index) for index in range(4))
     sorted_labels = sample_lines.label_text(sample_lines.label_pairs(labels))
     labelled = lines.withColumn("fields", sample_lines.sample_fields(line)).withColumn(
@@ -68,6 +67,13 @@ def parse_scrapes(scrapes: DataFrame, metrics: Sequence[str] | None = None) -> D
     )
 
 
+def _only_lines_of(metrics: Sequence[str]) -> Column:
+    """The body with the lines of these metrics where they are, and all other lines left empty."""
+    names = "|".join(map(re.escape, metrics))
+    # With the flag d, only a line feed ends a line.
+    return F.regexp_replace("body_text", rf"(?md)^(?![^\S\n]*+(?:{names})[ {{]).++", "")
+
+
 def scraped_samples(scrapes: DataFrame, metrics: Sequence[str] | None = None) -> DataFrame:
     """The samples of :func:`parse_scrapes`, without the malformed lines."""
     return parse_scrapes(scrapes, metrics).where("well_formed").drop("line", "well_formed")
