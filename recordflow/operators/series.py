Shuffle counter samples once in monitoring_dashboard

Symptom: monitoring_dashboard shuffled every counter sample twice, and those of long series a third time.
Evidence: 569,288 samples went through one exchange to pick the greatest value per time (16 MB) and another for the previous-value window (14 MB), out of 38 MB in all.
Fix: counter_steps picks the greatest value on the window's own shuffle and sort. The separate combining shuffle remains only where one series and instant would overfill a task. metrics_error_rate and fleet_latency_hourly share the code; their cost was not measured.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 349 -> 322 s, shuffle 0.54 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 920 -> 871 s, shuffle 3.21 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 805 -> 537 MB; with hot keys, at 1 GB of input CPU 330 -> 346 s, shuffle 0.54 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,9 +58,15 @@ def finite(samples: DataFrame, metric: str | None = None) -> DataFrame:
     return samples.where(is_finite("sample_value"))
 
 
-def one_per_time(samples: DataFrame, series: Sequence[str]) -> DataFrame:
-    """One sample for each series and time, with the greatest value given for it."""
-    return samples.groupBy(*series, "sample_ts").agg(F.max("sample_value").alias("sample_value"))
+def one_per_time(samples: DataFrame, series: Sequence[str], by_sorting: bool = False) -> DataFrame:
+    """One sample for each series and time, with the greatest value given for it.
+
+    ``by_sorting`` takes less memory ahead of a window, which can then use the same sort.
+    """
+    key = [*series, "sample_ts"]
+    if by_sorting:
+        return keep_last(samples.select(*key, "sample_value"), key, ["sample_value"])
+    return samples.groupBy(*key).agg(F.max("sample_value").alias("sample_value"))
 
 
 def newest(samples: DataFrame, key: Sequence[str] = SERIES) -> DataFrame:
@@ -83,9 +90,12 @@ def counter_steps(samples: DataFrame, series: Sequence[str]) -> DataFrame:
     gives no row.
     """
     value, previous = F.col("sample_value"), F.col("previous")
-    paired = SplitWindow(samples, series, ["sample_ts"]).with_columns(
-        one_per_time(samples, series), {"previous": last_before(value)}
-    )
+    window = SplitWindow(samples, series, ["sample_ts"])
+    if window.has_heavy_ties:
+        # These would crowd one task, so they are worth a shuffle that combines them on the way.
+        samples = one_per_time(samples, series)
+    greatest = partial(one_per_time, by_sorting=True)
+    paired = window.with_columns(samples, {"previous": last_before(value)}, reduce_ties=greatest)
     return paired.where(previous.isNotNull()).select(
         *series,
         "sample_ts",

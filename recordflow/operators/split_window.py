@@ -92,7 +92,8 @@ class SplitWindow:
     Building it counts ``rows`` and samples their ``by`` and ``order`` columns, so they should be
     cheap to read again. It then applies to any DataFrame with those columns: the sample only
     affects the balance of tasks, never a result. Rows that tie in ``order`` stay in one span, so
-    reduce heavy ties first. ``min_spans`` spreads a table of few rows over that many tasks, too.
+    reduce them first if there are many: ``has_heavy_ties`` tells whether some tie is larger than a
+    span. ``min_spans`` spreads a table of few rows over that many tasks, too.
     """
 
     def __init__(
@@ -100,6 +101,7 @@ class SplitWindow:
     ) -> None:
         self.by, self.order = list(by), list(order)
         self.row_count = rows.count()
+        self.has_heavy_ties = False
         self._is_divided = F.lit(False)
         self._search_steps: list[Column] = []
         spark = rows.sparkSession
@@ -115,9 +117,18 @@ class SplitWindow:
         return bool(self._search_steps)
 
     def with_columns(
-        self, rows: DataFrame, columns: Mapping[str, Running], descending: bool = False
+        self,
+        rows: DataFrame,
+        columns: Mapping[str, Running],
+        descending: bool = False,
+        reduce_ties: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None,
     ) -> DataFrame:
-        """Add running values. With ``descending``, "earlier" rows are those of greater order."""
+        """Add running values. With ``descending``, "earlier" rows are those of greater order.
+
+        ``reduce_ties`` gets the rows once they are shuffled, and the columns that group them, so it
+        needs no shuffle of its own. It is for :func:`last_before`: of the rows that tie in order it
+        must keep the greatest value, or with ``descending`` the least, as later spans inherit that.
+        """
         direction = F.desc if descending else F.asc
 
         def over(running: Running, value: Column, by: list[str], order: list[str]) -> Column:
@@ -128,7 +139,8 @@ class SplitWindow:
         def of_span(running: Running) -> Column:
             if not running.depends_on_order:
                 return running.aggregate(running.value)
-            place = F.when(running.value.isNotNull(), F.struct(*self.order))
+            order = [*self.order, running.value] if reduce_ties else self.order
+            place = F.when(running.value.isNotNull(), F.struct(*order))
             return (F.min_by if descending else F.max_by)(running.value, place)
 
         inherited = {f"_inherited_{name}": running for name, running in columns.items()}
@@ -140,9 +152,11 @@ class SplitWindow:
                 .agg(*(of_span(running).alias(name) for name, running in inherited.items()))
                 .withColumns({n: over(r, F.col(n), self.by, [SPAN]) for n, r in inherited.items()})
             )
-            rows = self._attach(self.one_task_per_span(self.with_spans(rows)), inheritance)
+            rows = self.one_task_per_span(self.with_spans(rows))
+            rows = self._attach(reduce_ties(rows, keys) if reduce_ties else rows, inheritance)
         else:
             keys = self.by
+            rows = reduce_ties(rows.repartition(*keys), keys) if reduce_ties else rows
             rows = rows.withColumns({name: F.lit(None) for name in inherited})
         values = {
             name: running.combine(over(running, running.value, keys, self.order), F.col(source))
@@ -188,6 +202,7 @@ class SplitWindow:
             .select("cut._group", F.to_json("cut", EXACT_TIMES))
             .collect()
         )
+        self.has_heavy_ties = len(set(cuts)) < len(cuts)
         self._is_divided = in_set("_group", (group for group, _ in cuts))
         # A binary search, with one expression for each level of the search tree.
         level_type = ArrayType(sample.select("_group", *self.order).schema)

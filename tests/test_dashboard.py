@@ -1,10 +1,14 @@
 """The dashboard shuffles only what it needs, and counts odd scrapes and samples rightly."""
 
+from random import Random
+
 import pytest
+from pyspark.sql import functions as F
 
+from recordflow import settings
 from recordflow.operators.scrapes import parse_scrapes
-from recordflow.operators.series import dashboard_figures
-from tests.support import at, frame, rows_of
+from recordflow.operators.series import counter_steps, dashboard_figures
+from tests.support import at, frame, in_order, rows_of
 
 
 def scrapes_of(spark, rows):
@@ -59,3 +63,49 @@ def test_scrapes_without_counters_still_count_for_health(spark):
     figures = dashboard_figures(scrapes_of(spark, rows))
     assert rows_of(figures) == [("j", "i", at(0), 5, 0.8, 5.0, 0.0, 0.0, None)]
     assert dashboard_figures(scrapes_of(spark, [])).isEmpty()
+
+
+def readings(spark, seconds):
+    """20,000 rising values of one series, each at the time that the SQL ``seconds`` gives it."""
+    return spark.range(20_000).select(
+        (F.col("id") / 20_000).cast("int").alias("name"),
+        F.timestamp_seconds(F.expr(seconds)).alias("sample_ts"),
+        F.col("id").cast("double").alias("sample_value"),
+    )
+
+
+@pytest.mark.parametrize("rows_per_span", [1000, 100_000])
+def test_counter_samples_are_shuffled_once(spark, configure, shuffled, rows_per_span):
+    configure(settings.ROWS_PER_SPAN.name, rows_per_span)
+    steps = counter_steps(readings(spark, "id"), ["name"])
+    assert 20_000 <= shuffled(steps, "shuffleRecordsWritten") < 21_000
+
+
+def test_a_crowded_instant_is_reduced_before_it_is_shuffled(spark, configure, shuffled):
+    configure(settings.ROWS_PER_SPAN.name, 1000)
+    steps = counter_steps(readings(spark, "least(id, 100)"), ["name"])
+    assert shuffled(steps, "shuffleRecordsWritten") < 1000
+    assert rows_of(steps, "step") == [*99 * [(1.0,)], (19_900.0,)]
+
+
+@pytest.mark.parametrize("rows_per_span", [4, 100, 1000])
+def test_steps_use_the_greatest_value_of_each_time(spark, configure, rows_per_span):
+    configure(settings.ROWS_PER_SPAN.name, rows_per_span)
+    random, names, times = Random(2), ["hot", "", None], [None, *map(at, range(60))]
+    rows = [
+        (*random.choices(names, [8, 1, 1]), random.choice(times), random.choice([None, *range(9)]))
+        for _ in range(400)
+    ]
+    expected = []
+    for name in names:
+        before = None
+        for time in times:
+            values = [value for *key, value in rows if key == [name, time]]
+            now = max((float(value) for value in values if value is not None), default=None)
+            if before is not None and now is not None:
+                expected.append((name, time, now if now < before else now - before, now < before))
+            elif before is not None and values:
+                expected.append((name, time, None, None))
+            before = before if now is None else now
+    samples = frame(spark, "name string, sample_ts timestamp, sample_value double", rows)
+    assert rows_of(counter_steps(samples, ["name"])) == in_order(expected)
